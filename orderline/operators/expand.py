@@ -1,0 +1,46 @@
+"""Operators that make rows: calendars without gaps, and numbered copies of a row."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderline.schedule import Day, day_literal
+from orderline.session import parallelism
+from orderline.workspace import materialize
+
+COPIES_PER_CHUNK = 100_000
+
+
+def each_day(first: Column, last: Column) -> Column:
+    """Generator: one row per day from ``first`` through ``last``; none if that range is empty."""
+    numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
+    return F.explode(F.transform(numbers, lambda number: F.date_from_unix_date(number)))
+
+
+def fill_calendar(daily: DataFrame, first: Day | None = None, last: Day | None = None) -> DataFrame:
+    """Give a table with one row per ``dt`` a row of nulls for each day that it lacks.
+
+    The calendar runs from ``first`` through ``last``, by default the table's own least and
+    greatest day. Rows outside it, and a row without a day, are left out.
+    """
+    daily = materialize(daily)
+    bounds = daily.agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
+    start = F.col("first") if first is None else day_literal(first)
+    end = F.col("last") if last is None else day_literal(last)
+    return bounds.select(each_day(start, end).alias("dt")).join(daily, "dt", "left")
+
+
+def number_copies(
+    rows: DataFrame, times: Column, name: str, chunk_size: int = COPIES_PER_CHUNK
+) -> DataFrame:
+    """Repeat each row ``times`` times and number its copies from 1 in the column ``name``.
+
+    The copies are made in chunks that are spread over the cluster first, so that a row with
+    billions of copies is not left to one task.
+    """
+    starts = F.when(times > 0, F.sequence(F.lit(1).cast("long"), times, F.lit(chunk_size)))
+    end = F.least(F.col("_start") + (chunk_size - 1), times)
+    return (
+        rows.withColumn("_start", F.explode(starts))
+        .repartition(parallelism(rows.sparkSession), "_start", *rows.columns)
+        .select(*rows.columns, F.explode(F.sequence("_start", end)).alias(name))
+    )
