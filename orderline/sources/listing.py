@@ -1,5 +1,6 @@
 """Files in a store as tables: the uploads in a landing folder, and the files of a stage."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ def list_files(source: DataFrame) -> DataFrame:
 
     A scan never shows files of 0 bytes. This listing, which Spark holds already, does.
     """
-    no_empty_host = F.regexp_replace("value", r"\A(\w+):///", "$1:/")
-    return storage.input_files(source).select(no_empty_host.alias("file"))
+    paths = pa.table({"file": pa.array(storage.input_files(source), pa.string())})
+    no_empty_host = F.regexp_replace("file", r"\A(\w+):///", "$1:/")
+    return source.sparkSession.createDataFrame(paths).select(no_empty_host.alias("file"))
 
 
 def _files_below(spark: SparkSession, root: str) -> DataFrame:

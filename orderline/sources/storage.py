@@ -83,9 +83,7 @@ def load(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFram
         return reader.load(pattern)
 
 
-def input_files(source: DataFrame) -> DataFrame:
-    """``source.inputFiles()`` as a column ``value``, without passing each name through Python."""
-    spark = source.sparkSession
-    names = spark._jvm.java.util.Arrays.asList(source._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+def input_files(source: DataFrame) -> list[str]:
+    """``source.inputFiles()``, fetched in one call to the JVM instead of one call per file."""
+    strings = getattr(source.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join(" \n", source._jdf.inputFiles()).split()
