@@ -6,7 +6,7 @@ cents and a remainder that is normally zero. Whole numbers add up exactly in a d
 order, for as long as the total itself can be told apart from its neighbouring cent.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from orderline.functions.text import as_column, matches
@@ -18,14 +18,15 @@ _HUGE = 1e13
 
 
 def finite(amount: Column | str) -> Column:
-    """The amount, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
+    """The amount, or null if it is NaN or infinite. Infinity times zero is NaN."""
     amount = as_column(amount)
-    return F.when(F.abs(amount) < float("inf"), amount)
+    return F.nanvl(amount + amount * 0, F.lit(None))
 
 
 def strict_amount(text: Column | str) -> Column:
     """A finite decimal number with optional sign and exponent; null for any other text."""
-    return F.when(matches(text, _DECIMAL), finite(as_column(text).try_cast("double")))
+    text = as_column(text)
+    return finite(F.when(matches(text, _DECIMAL), text.try_cast("double")))
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -45,14 +46,23 @@ def remainder(amount: Column | str) -> Column:
     return as_column(amount) - cents(amount) / 100
 
 
-def rounded(amount: Column | str) -> Column:
-    """Two decimals, halves away from zero. Binary noise is removed first, so it tips no half."""
-    return F.round(F.round(amount, 9), 2)
+def from_parts(cents_sum: Column | str, remainder_sum: Column | str) -> Column:
+    """The amount that sums of :func:`cents` and :func:`remainder` stand for, in two decimals.
 
+    Halves go away from zero. The remainder loses its binary noise first, so that tips no half.
+    """
+    cents_sum, remainder_sum = as_column(cents_sum), as_column(remainder_sum)
+    in_cents = cents_sum + F.rint(remainder_sum * 1e8) / 1e6
+    return (
+        F.when(remainder_sum == 0, cents_sum / 100)
+        .when(F.abs(remainder_sum) < _HUGE, F.round(in_cents) / 100)
+        .otherwise(F.round(cents_sum / 100 + remainder_sum, 2))
+    )
 
-def from_parts(cents_sum: Column | str, remainder_sum: Column | str) -> Column:
-    """The rounded amount that sums of :func:`cents` and of :func:`remainder` stand for."""
-    return rounded(as_column(cents_sum) / 100 + as_column(remainder_sum))
+
+def rounded(amount: Column | str) -> Column:
+    """A finite amount in two decimals, halves away from zero."""
+    return from_parts(cents(amount), remainder(amount))
 
 
 def subtotal(amount: Column | str) -> Column:
@@ -62,7 +72,12 @@ def subtotal(amount: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the rounded sum of the finite amounts, or null if there are none."""
-    return rounded(subtotal(amount))
+    return from_parts(F.sum(cents(amount)), F.sum(remainder(amount)))
+
+
+def total_over(amount: Column | str, window: WindowSpec) -> Column:
+    """:func:`total` over a window."""
+    return from_parts(F.sum(cents(amount)).over(window), F.sum(remainder(amount)).over(window))
 
 
 def total_or_zero(amount: Column | str) -> Column:

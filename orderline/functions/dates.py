@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from orderline.functions.text import as_column, matches
 
 _YEAR = r"(?!0000)[0-9]{4}"
-_US_DATE = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})"
+_US_DATE = rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}"
 _ISO_DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 
 
 def us_date(text: Column | str) -> Column:
     """A real date written exactly M/D/YYYY, with or without leading zeros."""
-    return F.when(
-        matches(text, _US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2").try_cast("date")
-    )
+    text = as_column(text)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return F.when(matches(text, _US_DATE), year_first.try_cast("date"))
 
 
 def iso_date(text: Column | str) -> Column:
     """A real date written exactly YYYY-MM-DD."""
-    return F.when(matches(text, _ISO_DATE), as_column(text).try_cast("date"))
+    text = as_column(text)
+    return F.when(matches(text, _ISO_DATE), text.try_cast("date"))
 
 
 def line_date(text: Column | str) -> Column:

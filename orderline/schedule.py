@@ -1,6 +1,7 @@
 """The daily schedule: when it began, how long a run waits, and what a run date looks like."""
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,14 +33,17 @@ def day_literal(value: Day) -> Column:
     return F.lit(run_date(value).isoformat()).cast("date")
 
 
-def within(day: Column, first_day: Day | None, last_day: Day | None) -> Column:
-    """Whether a day lies in a range, either end of which may be open."""
-    inside = day.isNotNull()
-    if first_day is not None:
-        inside &= day >= day_literal(first_day)
-    if last_day is not None:
-        inside &= day <= day_literal(last_day)
-    return inside
+def within(first_day: Day | None, last_day: Day | None) -> Column:
+    """Whether ``dt`` lies in a range, either end of which may be open."""
+    day = F.col("dt")
+    inside = day.isNotNull() if first_day is None else day >= day_literal(first_day)
+    return inside if last_day is None else inside & (day <= day_literal(last_day))
+
+
+def among(days: Iterable[Day]) -> Column:
+    """Whether ``dt`` is one of ``days``, in a form that prunes a scan."""
+    constants = ", ".join(f"DATE '{run_date(day)}'" for day in days)
+    return F.expr(f"dt IN ({constants})") if constants else F.lit(False)
 
 
 def deadline(day: Column) -> Column:

@@ -88,7 +88,14 @@ FACT = struct_of(
 FACT_COLUMNS = tuple(FACT.names)
 
 MARKER = struct_of(
-    folder=TEXT, ok=BOOLEAN, message=TEXT, n_records=LONG, n_files=LONG, drop_id=LONG, dt=DATE
+    folder=TEXT,
+    ok=BOOLEAN,
+    message=TEXT,
+    n_records=LONG,
+    n_files=LONG,
+    drop_id=LONG,
+    dt=DATE,
+    ym=TEXT,
 )
 
 MASTER_LINES = struct_of(**dict.fromkeys(MASTER_COLUMNS, TEXT))

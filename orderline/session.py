@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Adaptive execution splits the partitions of a join that one key makes too large.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,19 +36,30 @@ def build_session(
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and give the caller's values back after it."""
     before = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key, value in settings.items() if before[key] != value]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in changed:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        for key in changed:
+            if before[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, before[key])
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that keeps the cluster busy with one stage."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """The number of tasks that keeps the cluster busy with one stage.
+
+    A cluster may still be growing, so there Spark's default number of partitions is a floor.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -38,17 +38,17 @@ class Lake:
 
     @property
     def day_markers(self) -> PartitionedTable:
-        """One JSON marker per raw day folder."""
-        return PartitionedTable(self.spark, self.path("day_markers"), schemas.MARKER, "dt", "json")
+        """One JSON marker per raw day folder, in the form of :attr:`markers`."""
+        return PartitionedTable(self.spark, self.path("day_markers"), schemas.MARKER, "ym", "json")
 
     @property
     def markers(self) -> PartitionedTable:
-        """One JSON marker per upload folder, filed under the folder's day.
+        """One JSON marker per upload folder, filed under the month of the folder's day.
 
         A folder has one marker, not an ok and a fail marker, so an old success cannot outlive
-        a later failure. A day's markers share a file, so many feeds do not mean many files.
+        a later failure. Each marker is a line of its own, so many feeds do not mean many files.
         """
-        return PartitionedTable(self.spark, self.path("markers"), schemas.MARKER, "dt", "json")
+        return PartitionedTable(self.spark, self.path("markers"), schemas.MARKER, "ym", "json")
 
     @property
     def curated(self) -> PartitionedTable:

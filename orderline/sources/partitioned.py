@@ -15,33 +15,66 @@ from pyspark.sql.types import StructType
 
 from orderline.session import SKEW_SETTINGS, parallelism, scoped_settings
 from orderline.sources import storage
-from orderline.sources.tables import empty_table
+from orderline.sources.tables import counts_table, empty_table
 
 Partition = str | None
+Sizes = Mapping[Partition, int]
 
-ROWS_PER_FILE = 4_000_000
+# A partition is never split below the first number of rows, and always above the second.
+SMALL_FILE_ROWS = 1_000_000
+LARGE_FILE_ROWS = 10_000_000
 
-# Far more shuffle partitions than days in a usual write, so that few days share one.
+# More shuffle partitions than days in a usual write, so that few days share one.
 _LEAST_WRITE_SLOTS = 1024
 
-# A partition beyond the advisory size is split among tasks. Tiny ones are not merged into a
-# single task either, because writing many small days is all opening and closing of files.
-WRITE_SETTINGS = {
-    **SKEW_SETTINGS,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+# Tiny partitions are not merged into a single task, because writing many small days is all
+# opening and closing of files.
+WRITE_SETTINGS = {**SKEW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class RowCountMismatch(RuntimeError):
     """Rows were lost or gained between two steps that must keep them all."""
 
 
-def rebalanced(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together; under ``WRITE_SETTINGS`` a large one is split."""
+def partitions_of(rows: DataFrame, column: str = "dt") -> list[Partition]:
+    """The partitions in which ``rows`` lie."""
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return sorted((row[0] for row in values.collect()), key=str)
+
+
+def partition_sizes(rows: DataFrame, column: str = "dt", weight: str | None = None) -> Sizes:
+    """The number of rows in each partition, or the sum of their ``weight`` column."""
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(column).agg(size.alias("size"))
+    return dict(sizes.select(F.col(column).cast("string"), "size").collect())
+
+
+def rebalanced(rows: DataFrame, column: str = "dt") -> DataFrame:
+    """Bring each partition's rows together. One beyond Spark's advisory size is split."""
     return rows.hint("rebalance", max(_LEAST_WRITE_SLOTS, parallelism(rows.sparkSession)), column)
 
 
+def spread_by_size(rows: DataFrame, sizes: Sizes, column: str = "dt") -> DataFrame:
+    """Like :func:`rebalanced`, but from known ``sizes``, so a small partition is never split.
+
+    The salt is the number of the input split. A retried task finds the same salt again, and
+    copies of a single row are spread too, which a hash of the row would not do.
+    """
+    spark, n_rows = rows.sparkSession, sum(sizes.values())
+    n_tasks = max(parallelism(spark), math.ceil(n_rows / LARGE_FILE_ROWS))
+    limit = max(n_rows / n_tasks, SMALL_FILE_ROWS)
+    shares = {value: math.ceil(size / limit) for value, size in sizes.items() if size > limit}
+    if not shares:
+        return rows.repartition(n_tasks, column)
+    one_per_partition = F.broadcast(counts_table(spark, shares, "_value", "_shares"))
+    return (
+        rows.withColumn("_split", F.spark_partition_id())
+        .join(one_per_partition, F.col(column).cast("string").eqNullSafe(F.col("_value")), "left")
+        .repartition(2 * n_tasks, column, F.col("_split") % F.col("_shares"))
+        .select(*rows.columns)
+    )
+
+
 def write_partitions(
     rows: DataFrame,
     path: str,
@@ -57,51 +90,17 @@ def write_partitions(
     Overwriting replaces only the partitions that occur in ``rows``, and only once every task
     has succeeded. ``rebalance=False`` saves the shuffle if the rows are laid out already.
     """
-    spark = rows.sparkSession
     if rebalance:
         rows = rebalanced(rows, column)
     written = Observation()
-    values = F.collect_set(F.struct(column))[column].cast("array<string>")
-    writer = (
-        rows.observe(written, values.alias("values"))
-        .write.partitionBy(column)
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**(options or {}))
-    )
-    with scoped_settings(spark, WRITE_SETTINGS):
+    values = F.collect_set(column).cast("array<string>").alias("values")
+    has_null = F.bool_or(F.col(column).isNull()).alias("has_null")
+    writer = rows.observe(written, values, has_null).write.partitionBy(column)
+    writer = writer.options(**{"partitionOverwriteMode": "dynamic", **(options or {})})
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.save(path, format=file_format, mode=mode)
-    return sorted(written.get["values"], key=str)
-
-
-def partitions_of(rows: DataFrame, column: str = "dt") -> list[Partition]:
-    """The partitions in which ``rows`` lie."""
-    values = rows.select(column).distinct().select(F.col(column).cast("string"))
-    return sorted((row[0] for row in values.collect()), key=str)
-
-
-def partition_sizes(rows: DataFrame, column: str = "dt") -> dict[Partition, int]:
-    """The number of rows in each partition."""
-    counts = rows.groupBy(column).count().select(F.col(column).cast("string"), "count")
-    return {value: count for value, count in counts.collect()}
-
-
-def _spread(rows: DataFrame, column: str, sizes: Mapping[Partition, int], limit: int) -> DataFrame:
-    """Send each partition to one task, and one of over ``limit`` rows to several.
-
-    The salt is the number of the input split. A retried task finds the same salt again, and
-    copies of a single row are spread too, which a hash of the row would not do.
-    """
-    shares = {value: math.ceil(size / limit) for value, size in sizes.items() if size > limit}
-    n_tasks = max(parallelism(rows.sparkSession), 2 * math.ceil(sum(sizes.values()) / limit))
-    if not shares:
-        return rows.repartition(n_tasks, column)
-    large = rows.sparkSession.createDataFrame(list(shares.items()), "_value string, _shares int")
-    return (
-        rows.withColumn("_split", F.spark_partition_id())
-        .join(F.broadcast(large), F.col(column).cast("string").eqNullSafe(F.col("_value")), "left")
-        .repartition(n_tasks, column, F.col("_split") % F.col("_shares"))
-        .select(*rows.columns)
-    )
+    seen = written.get
+    return sorted(seen["values"]) + ([None] if seen["has_null"] else [])
 
 
 @dataclass(frozen=True)
@@ -113,7 +112,6 @@ class PartitionedTable:
     schema: StructType
     column: str = "dt"
     file_format: str = "parquet"
-    rows_per_file: int = ROWS_PER_FILE
 
     def holds(self, partitions: Iterable[object] | None = None) -> bool:
         """Whether any of the given partitions, or any partition at all, has a folder."""
@@ -132,7 +130,7 @@ class PartitionedTable:
             .options(basePath=self.path, pathGlobFilter=f"*.{self.file_format}")
         )
         source = self.path if partitions is None else self._pattern(partitions)
-        return storage.load(self.spark, reader, source).select(*self.schema.names)
+        return self._conform(storage.load(self.spark, reader, source))
 
     def create(self, rows: DataFrame) -> list[Partition]:
         """Make ``rows`` the whole table, in place of any table that was there."""
@@ -151,26 +149,28 @@ class PartitionedTable:
         self.recover()
         return self._write(rows, rebalance=rebalance)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same partition and ``keys``.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
+        """Put ``rows``, one per key, in place of stored rows with the same partition and ``keys``.
 
         ``rows`` is read several times, so it should be stored or cached.
         """
-        names = list(dict.fromkeys([self.column, *keys]))
+        names = [self.column, *keys]
         changed = rows.select(*names).alias("changed")
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in names]
 
         def merge(stored: DataFrame) -> DataFrame:
-            others = stored.alias("stored").join(changed.distinct(), same_key, "left_anti")
-            return others.unionByName(rows.select(*self.schema.names))
+            others = stored.alias("stored").join(changed, same_key, "left_anti")
+            return others.unionByName(self._conform(rows))
 
-        self.rewrite(partitions_of(rows, self.column), merge)
+        partitions = partitions_of(rows, self.column)
+        self.rewrite(partitions, merge)
+        return partitions
 
     def rewrite(
         self,
         partitions: Sequence[Partition],
         change: Callable[[DataFrame], DataFrame],
-        expected_sizes: Mapping[Partition, int] | None = None,
+        expected_sizes: Sizes | None = None,
     ) -> None:
         """Replace the rows of ``partitions`` with ``change(those rows)``.
 
@@ -181,36 +181,37 @@ class PartitionedTable:
         self.recover()
         if not partitions:
             return
-        changed = change(self.read(partitions)).select(*self.schema.names)
+        changed = self._conform(change(self.read(partitions)))
         if not self.holds(partitions):
             self._write(changed)
             return
         with storage.folder_until_success(self.spark, f"{self.path}/_pending") as pending:
             with scoped_settings(changed.sparkSession, SKEW_SETTINGS):
                 changed.write.parquet(f"{pending}/rows")
-            found = partition_sizes(self._pending_rows(pending), self.column)
-            sizes = {**dict.fromkeys(partitions, 0), **found}
-            if expected_sizes is not None and sizes != dict(expected_sizes):
-                wrong = [value for value in sizes if sizes[value] != expected_sizes.get(value)]
-                raise RowCountMismatch(f"Unexpected row counts for {self.column} in {wrong}")
-            storage.write_text(self.spark, f"{pending}/ready", json.dumps(list(sizes.items())))
-            self._publish(pending, sizes)
+            if expected_sizes is not None:
+                require_sizes(self._pending_rows(pending), expected_sizes, self.column)
+            storage.write_text(self.spark, f"{pending}/ready", json.dumps(list(partitions)))
+            self._publish(pending, partitions, expected_sizes)
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that stopped while it was replacing files."""
         for ready in storage.glob(self.spark, f"{self.path}/_pending/*/ready"):
-            pending = ready.removesuffix("/ready")
-            if not storage.exists(self.spark, f"{pending}/done"):
-                self._publish(pending, dict(json.loads(storage.read_text(self.spark, ready))))
-
-    def _publish(self, pending: str, sizes: Mapping[Partition, int]) -> None:
-        rows = _spread(self._pending_rows(pending), self.column, sizes, self.rows_per_file)
-        self._write(rows, rebalance=False)
-        no_rows = empty_table(self.spark, self.schema).drop(self.column)
-        for value in [value for value, size in sizes.items() if not size and self.holds([value])]:
-            folder = f"{self.path}/{self.column}={value or storage.NULL_PARTITION}"
+            partitions = json.loads(storage.read_text(self.spark, ready))
+            self._publish(ready.removesuffix("/ready"), partitions, None)
+
+    def _publish(self, pending: str, partitions: Sequence[Partition], sizes: Sizes | None) -> None:
+        rows = self._pending_rows(pending)
+        if sizes is not None:
+            rows = spread_by_size(rows, sizes, self.column)
+        written = self._write(rows, rebalance=sizes is None)
+        for value in set(partitions) - set(written):
+            self._clear(value)
+        storage.rename(self.spark, f"{pending}/ready", f"{pending}/published")
+
+    def _clear(self, partition: Partition) -> None:
+        for folder in storage.glob(self.spark, self._pattern([partition])):
+            no_rows = empty_table(self.spark, self.schema).drop(self.column)
             no_rows.write.save(folder, format=self.file_format, mode="overwrite")
-        storage.write_text(self.spark, f"{pending}/done", "")
 
     def _pending_rows(self, pending: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{pending}/rows")
@@ -218,6 +219,21 @@ class PartitionedTable:
     def _pattern(self, partitions: Iterable[object] | None) -> str:
         return storage.partition_pattern(self.path, self.column, partitions)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names)
+
     def _write(self, rows: DataFrame, **how: object) -> list[Partition]:
-        rows = rows.select(*self.schema.names)
+        rows = self._conform(rows)
         return write_partitions(rows, self.path, self.column, file_format=self.file_format, **how)
+
+
+def require_sizes(rows: DataFrame, expected: Sizes, column: str = "dt") -> None:
+    """Raise unless ``rows`` fill exactly the ``expected`` partitions, each with as many rows."""
+    found = partition_sizes(rows, column)
+    wrong = {
+        value: (found.get(value, 0), expected.get(value, 0))
+        for value in sorted({*found, *expected}, key=str)
+        if found.get(value) != expected.get(value)
+    }
+    if wrong:
+        raise RowCountMismatch(f"Rows found and expected differ by {column}: {wrong}")

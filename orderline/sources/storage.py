@@ -32,17 +32,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a control file a new name in one step."""
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small control file, which appears whole or not at all."""
-    file_system, location = resolve(spark, path)
-    draft = location.suffix(".draft")
+    file_system, draft = resolve(spark, f"{path}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not write {path}")
+    rename(spark, f"{path}.draft", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,15 @@
 """Plain Parquet tables: the folder of input tables, and results that are written whole."""
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderline import schemas
+from orderline.session import SKEW_SETTINGS, scoped_settings
+from orderline.sources import storage
 
 INPUT_TABLES = {
     "master_lines": schemas.MASTER_LINES,
@@ -19,8 +24,14 @@ INPUT_TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/NAME.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``data_dir/NAME.parquet``, or else ``data_dir/NAME``, with its declared schema.
+
+    The second form is how a lake stores its fact table, so every report also runs on a lake.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not storage.exists(spark, path):
+        path = f"{data_dir}/{name}"
+    return storage.load(spark, spark.read.format("parquet").schema(INPUT_TABLES[name]), path)
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +41,19 @@ def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the whole table at ``path`` and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    with scoped_settings(rows.sparkSession, SKEW_SETTINGS):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def counts_table(
+    spark: SparkSession, counts: Mapping[str | None, int], key: str, value: str
+) -> DataFrame:
+    """A small mapping from text to numbers as a table with the columns ``key`` and ``value``."""
+    keys, values = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+    return spark.createDataFrame(pa.table({key: keys, value: values}))

@@ -1,11 +1,13 @@
-"""Intermediate results, kept in the shared folder so that they outlive lost executors."""
+"""Intermediate results, kept so that they outlive lost executors."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderline.session import SKEW_SETTINGS, scoped_settings
+from orderline.session import SKEW_SETTINGS, is_single_machine, scoped_settings
 from orderline.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderline-"))
     return context.getCheckpointDir()
@@ -47,3 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     with scoped_settings(spark, SKEW_SETTINGS):
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a ``with`` block. Lost blocks are computed again.
+
+    Unlike :func:`materialize` this leaves nothing behind, so a stream can use it in every batch.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
