@@ -154,3 +154,19 @@ def identity_groups(master: DataFrame) -> DataFrame:
         .join(sizes, "group_id", "left")
         .select("customer_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
+
+
+def best_linked_customers(master: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` people with the highest sales over all the ids of their identity group."""
+    per_id = (
+        master.withColumn("sales", amounts.parse_amount("sales"))
+        .groupBy("customer_id")
+        .agg(amounts.subtotal("sales").alias("sales"))
+    )
+    return (
+        per_id.join(identity_groups(master), "customer_id")
+        .groupBy("group_id", "group_size")
+        .agg(total_sales())
+        .orderBy(*best_first("group_id"))
+        .limit(n)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderline.functions.dates import date_key, key_date, us_date
-from orderline.operators.expand import fill_calendar
+from orderline.operators.calendar import fill_calendar
 from orderline.schemas import DATE, LONG, TEXT, struct_of
 
 # A name or category is kept with the day it was last seen on, so that states can be merged.

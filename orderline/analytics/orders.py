@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderline.analytics.sales import total_sales
 from orderline.functions import amounts
 from orderline.functions.dates import key_date, month_label
-from orderline.operators.expand import each_day
-from orderline.operators.ordered import scan_in_order
+from orderline.operators.calendar import day_by_day, each_day
+from orderline.operators.rows import with_costly_columns
 from orderline.workspace import materialize
 
 
@@ -35,17 +35,18 @@ def summarise_orders(fact: DataFrame) -> DataFrame:
     )
 
 
-def _shipments(fact: DataFrame, *keys: str) -> DataFrame:
-    """Lines and sales per pair of date keys, so that each key is turned into a date only once."""
-    return (
-        fact.groupBy(*keys, "order_date_key", "ship_date_key")
-        .agg(
-            F.count("*").alias("n_lines"),
-            amounts.subtotal("sales").alias("sales"),
-            key_date(F.max("order_date_key")).alias("ordered"),
-            key_date(F.max("ship_date_key")).alias("shipped"),
+def with_key_dates(lines: DataFrame) -> DataFrame:
+    """Add the days ``ordered`` and ``shipped``, and keep the rows that have the first."""
+    days = {"ordered": key_date("order_date_key"), "shipped": key_date("ship_date_key")}
+    return with_costly_columns(lines, days).where(F.col("ordered").isNotNull())
+
+
+def shipments(fact: DataFrame, *keys: str) -> DataFrame:
+    """Lines and sales per pair of date keys, so that few keys have to be turned into dates."""
+    return with_key_dates(
+        fact.groupBy(*keys, "order_date_key", "ship_date_key").agg(
+            F.count("*").alias("n_lines"), amounts.subtotal("sales").alias("sales")
         )
-        .where(F.col("ordered").isNotNull())
     )
 
 
@@ -64,7 +65,7 @@ def ship_lags(fact: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("n_up_to") * 100 >= F.col("n_all") * percent, lag))
 
     return (
-        _shipments(fact, "ship_mode")
+        shipments(fact, "ship_mode")
         .groupBy(
             "ship_mode",
             month_label("ordered").alias("ym"),
@@ -94,22 +95,21 @@ def backlog(fact: DataFrame) -> DataFrame:
     usable = F.col("ship_date_key").isNull() | (F.col("shipped") >= F.col("ordered"))
     sign = 1 - 2 * F.col("is_shipment")
     changes = materialize(
-        _shipments(fact)
+        shipments(fact)
         .where(usable)
-        .select("*", F.posexplode(F.array("ordered", "shipped")).alias("is_shipment", "as_of"))
-        .groupBy("as_of")
+        .select("*", F.posexplode(F.array("ordered", "shipped")).alias("is_shipment", "dt"))
+        .groupBy("dt")
         .agg(
             F.sum(sign * F.col("n_lines")).alias("n_lines"),
             amounts.subtotal(sign * F.col("sales")).alias("sales"),
             F.bool_or(sign > 0).alias("has_orders"),
         )
     )
-    span = changes.where("has_orders").agg(F.min("as_of").alias("a"), F.max("as_of").alias("z"))
-    calendar = span.select(each_day(F.col("a"), F.col("z")).alias("as_of"))
-    running = {
-        "n_open": F.col("n_lines"),
-        "cents": amounts.cents("sales"),
-        "remainder": amounts.remainder("sales"),
-    }
-    days = scan_in_order(calendar.join(changes, "as_of", "left"), [], ["as_of"], totals=running)
-    return days.select("as_of", "n_open", amounts.from_parts("cents", "remainder").alias("open_sales"))
+    span = changes.where("has_orders").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
+    calendar = span.select(each_day(F.col("first"), F.col("last")).alias("dt"))
+    days = calendar.join(changes, "dt", "left").fillna({"n_lines": 0, "sales": 0.0})
+    return days.select(
+        F.col("dt").alias("as_of"),
+        F.sum("n_lines").over(day_by_day()).alias("n_open"),
+        amounts.total_over("sales", day_by_day()).alias("open_sales"),
+    )

@@ -2,18 +2,13 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from orderline.analytics.sales import best_first, total_sales
 from orderline.functions import amounts
-from orderline.operators.baskets import TILE_SIZE, Baskets, basket_members
+from orderline.operators.baskets import TILE_SIZE, Baskets
 from orderline.operators.ordered import scan_in_order
-from orderline.schemas import DOUBLE, INT, LONG, TEXT, struct_of
-from orderline.session import parallelism
-from orderline.sources.tables import empty_table
 from orderline.workspace import materialize
 
 # A product is in the first class whose percentage the products ranked before it stay under.
@@ -21,12 +16,6 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 MIN_BASKETS = 5
 ONE_BASKET_IN = 2000
-PRODUCT_SETS = struct_of(products=ArrayType(TEXT), n_products=INT, n_orders=LONG, support=DOUBLE)
-
-DAMPING = 0.85
-PAGERANK_STEPS = 20
-_PAGERANK_GIANTS = 8
-_STEPS_PER_SAVE = 4
 
 
 def abc_classes(fact: DataFrame) -> DataFrame:
@@ -35,13 +24,12 @@ def abc_classes(fact: DataFrame) -> DataFrame:
     # Shares are compared in whole cents, so a product exactly on a limit is classed right.
     in_cents = amounts.cents("total_sales") + amounts.remainder("total_sales") * 100
     selling = materialize(totals.where(F.col("total_sales") > 0).withColumn("cents", in_cents))
-    ranked = scan_in_order(
-        selling, [], best_first("product_id"), totals={"sales_rank": F.lit(1), "up_to": F.col("cents")}
-    )
+    running = {"sales_rank": F.lit(1), "up_to": F.col("cents")}
+    ranked = scan_in_order(selling, [], best_first("product_id"), totals=running)
     everything = selling.agg(F.sum("cents")).scalar()
+    before = F.col("up_to") - F.col("cents")
     abc_class = F.lit("C")
     for name, percent in reversed(ABC_LIMITS.items()):
-        before = F.col("up_to") - F.col("cents")
         abc_class = F.when(before * 100 < everything * percent, name).otherwise(abc_class)
     return ranked.select(
         "product_id",
@@ -52,35 +40,24 @@ def abc_classes(fact: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_products(members: DataFrame, min_baskets: int) -> DataFrame:
-    """A set is never in more baskets than any of its products, so rarer ones can be left out."""
-    counts = members.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
-    return materialize(counts.where(F.col("n_baskets") >= min_baskets))
-
-
 def bought_together(
     fact: DataFrame, min_baskets: int = MIN_BASKETS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` orders, with confidence and lift.
 
-    With fewer giants than ``min_baskets``, every such pair also shares an ordinary order. So
-    the pairs are found there, and the giants only add to their counts.
+    A pair is never in more orders than either product, so rarer products need no counting. And
+    with fewer giant orders than ``min_baskets``, each such pair also shares an ordinary order.
+    So the pairs are found there, and the giants only add to their counts.
     """
-    members = basket_members(fact)
-    n_orders = members.agg(F.count_distinct("order_id")).scalar()
-    frequent = _frequent_products(members, min_baskets)
-    candidates = materialize(members.join(frequent, "product_id", "left_semi"))
-    baskets = Baskets.of(candidates, min(min_baskets - 1, 62), tile_size)
-    known = materialize(
-        frequent.join(baskets.giant_masks(), "product_id", "left").fillna({"giant_mask": 0})
-    )
+    baskets = Baskets.of(fact, min_baskets - 1, tile_size)
+    frequent = materialize(baskets.products().where(F.col("n_baskets") >= min_baskets))
     shared_giants = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     both, a, b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
     return (
-        baskets.pair_counts()
-        .where(F.col("n_both") >= min_baskets - baskets.n_giants)
-        .join(known.toDF("product_a", "n_a", "mask_a"), "product_a")
-        .join(known.toDF("product_b", "n_b", "mask_b"), "product_b")
+        baskets.pair_counts(frequent)
+        .where(F.col("n_both") >= min_baskets - len(baskets.giants))
+        .join(frequent.toDF("product_a", "n_a", "mask_a"), "product_a")
+        .join(frequent.toDF("product_b", "n_b", "mask_b"), "product_b")
         .withColumn("n_both", F.col("n_both") + shared_giants)
         .where(F.col("n_both") >= min_baskets)
         .select(
@@ -90,116 +67,23 @@ def bought_together(
             "n_a",
             "n_b",
             (both / a).alias("confidence"),
-            (both * n_orders / (a * b)).alias("lift"),
+            (both * baskets.count() / (a * b)).alias("lift"),
         )
     )
 
 
 def frequent_sets(
-    fact: DataFrame, min_baskets: int = MIN_BASKETS, one_basket_in: int = ONE_BASKET_IN
+    fact: DataFrame,
+    min_baskets: int = MIN_BASKETS,
+    one_basket_in: int = ONE_BASKET_IN,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """All sets of two or more products that enough orders hold, mined with parallel FP-growth.
-
-    A set needs ``min_baskets`` orders and one order in ``one_basket_in``. Orders are gathered
-    only after rarer products are removed, which bounds their length by ``one_basket_in`` times
-    the mean order size, whatever the size of the table.
-    """
-    members = basket_members(fact)
-    n_orders = members.select("order_id").distinct().count()
-    needed = max(min_baskets, math.ceil(n_orders / one_basket_in))
-    baskets = materialize(
-        members.join(_frequent_products(members, needed), "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    n_mined = baskets.count()
-    if n_mined < needed:
-        return empty_table(fact.sparkSession, PRODUCT_SETS)
-    # The miner rounds its share up to a count; half an order less makes that count exact.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_mined, numPartitions=parallelism(fact.sparkSession))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") > 1)
-        .select(
-            F.sort_array("items").alias("products"),
-            F.size("items").alias("n_products"),
-            F.col("freq").alias("n_orders"),
-            (F.col("freq") / n_orders).alias("support"),
-        )
+    """The sets of products that ``min_baskets`` orders hold, and one in ``one_basket_in`` too."""
+    baskets = Baskets.of(fact, min_baskets - 1, tile_size)
+    n_baskets = baskets.count()
+    return baskets.frequent_sets(max(min_baskets, math.ceil(n_baskets / one_basket_in))).select(
+        "products",
+        F.size("products").alias("n_products"),
+        "n_orders",
+        (F.col("n_orders") / n_baskets).alias("support"),
     )
-
-
-def _neighbours_in_giants(masks: DataFrame, n_giants: int) -> Column:
-    """How many other products share a giant with a product, looked up by its ``giant_mask``."""
-    classes = masks.groupBy("giant_mask").count().collect() if n_giants else []
-    reached = [sum(n for other, n in classes if other & mask) for mask in range(1 << n_giants)]
-    return F.get(F.lit([max(n - 1, 0) for n in reached]), F.col("giant_mask").cast("int"))
-
-
-def _product_graph(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
-    """The graph's ``nodes`` with their degree and total weight, and its ``edges`` both ways.
-
-    The edges leave out the giants, whereas the figures of the nodes include them.
-    """
-    pairs = baskets.pair_counts()
-    ends = F.array("product_a", "product_b")
-    edges = materialize(
-        pairs.select("*", F.posexplode(ends).alias("end", "source")).select(
-            "source", ends[1 - F.col("end")].alias("product_id"), F.col("n_both").alias("weight")
-        )
-    )
-    nodes = materialize(
-        baskets.members.groupBy("product_id").agg(
-            F.sum(F.col("size") - 1).alias("strength"), F.bit_or("giant_bit").alias("giant_mask")
-        )
-    )
-    masks = nodes.select("product_id", "giant_mask")
-    apart = edges
-    if baskets.n_giants:
-        apart = edges.join(masks, "product_id").join(masks.toDF("source", "other_mask"), "source")
-        apart = apart.where(F.col("giant_mask").bitwiseAND(F.col("other_mask")) == 0)
-    degree = F.zeroifnull("count") + _neighbours_in_giants(masks, baskets.n_giants)
-    counted = nodes.join(apart.groupBy("product_id").count(), "product_id", "left")
-    return materialize(counted.select("product_id", "strength", degree.alias("n_neighbours"))), edges
-
-
-def _flow_through_giants(giants: DataFrame, scores: DataFrame) -> DataFrame:
-    """Within a giant, each product receives what all its products hand on, less its own part."""
-    handed = giants.join(scores, "product_id").withColumn("part", F.col("score") / F.col("strength"))
-    one_per_giant = handed.groupBy("giant_bit").agg(F.sum("part").alias("pool"))
-    return handed.join(F.broadcast(one_per_giant), "giant_bit").select(
-        "product_id", (F.col("pool") - F.col("part")).alias("flow")
-    )
-
-
-def centrality(
-    fact: DataFrame, n_steps: int = PAGERANK_STEPS, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """Weighted PageRank of products, where an edge weighs as many orders as two products share."""
-    baskets = Baskets.of(basket_members(fact), _PAGERANK_GIANTS, tile_size)
-    nodes, edges = _product_graph(baskets)
-    n_nodes = max(nodes.count(), 1)
-    strengths = nodes.select("product_id", "strength")
-    shares = materialize(
-        edges.join(strengths.toDF("source", "strength"), "source").select(
-            "source", "product_id", (F.col("weight") / F.col("strength")).alias("share")
-        )
-    )
-    giants = baskets.members.where(F.col("giant_bit") != 0).join(strengths, "product_id")
-    if baskets.n_giants:
-        giants = materialize(giants)
-
-    scores = nodes.select("product_id", F.lit(1 / n_nodes).alias("score"))
-    for step in range(1, n_steps + 1):
-        flows = shares.join(scores.toDF("source", "score"), "source").select(
-            "product_id", (F.col("score") * F.col("share")).alias("flow")
-        )
-        if baskets.n_giants:
-            flows = flows.unionByName(_flow_through_giants(giants, scores))
-        score = (1 - DAMPING) / n_nodes + DAMPING * F.sum("flow")
-        scores = flows.groupBy("product_id").agg(score.alias("score"))
-        if baskets.n_giants or step % _STEPS_PER_SAVE == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "product_id").select("product_id", "n_neighbours", "score")

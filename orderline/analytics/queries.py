@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderline.analytics import customers, dimensions, orders, products, sales, sketches
+from orderline.analytics.centrality import page_ranks
 from orderline.operators.places import match_places
 from orderline.sources.lake import Lake
 from orderline.sources.tables import read_fact, read_table, save_table
@@ -33,6 +34,11 @@ def monthly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.year_over_year(read_fact(spark, data_dir))
 
 
+def monthly_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's gross sales and the refunds that its net total hides."""
+    return sales.refunds_by_month(read_fact(spark, data_dir))
+
+
 def state_monthly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, rank and growth on the year before for each state and month."""
     return sales.state_year_over_year(read_fact(spark, data_dir))
@@ -98,6 +104,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(read_table(spark, data_dir, "master_lines"))
 
 
+def top_linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten people who spent most, counting all their customer ids together."""
+    return customers.best_linked_customers(read_table(spark, data_dir, "master_lines"))
+
+
 def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of where each customer's orders went."""
     history = dimensions.location_history(read_fact(spark, data_dir))
@@ -127,7 +138,7 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's PageRank among the products that it is bought with."""
-    return products.centrality(read_fact(spark, data_dir))
+    return page_ranks(read_fact(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

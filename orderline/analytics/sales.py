@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderline.functions import amounts
 from orderline.functions.dates import month_label, month_start
 from orderline.functions.text import null_if_empty
-from orderline.operators.expand import fill_calendar
+from orderline.operators.calendar import day_by_day, fill_calendar
 
 TOP_N = 10
 MOVING_AVERAGE_DAYS = (7, 28)
@@ -50,10 +50,11 @@ def year_over_year(fact: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         Window.partitionBy(*keys, F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
     )
     now, before = F.col("total_sales"), F.col("prev_year_sales")
+    growth = F.try_divide(100 * (now - before), before)
     return (
         _monthly_totals(fact.where(F.col("dt").isNotNull()), keys)
         .withColumn("prev_year_sales", F.max("total_sales").over(year_before))
-        .select(*keys, "ym", now, before, F.try_divide(100 * (now - before), before).alias("yoy_pct"))
+        .select(*keys, "ym", now, before, growth.alias("yoy_pct"))
     )
 
 
@@ -71,38 +72,44 @@ def state_year_over_year(fact: DataFrame) -> DataFrame:
 
 
 def sales_trend(fact: DataFrame) -> DataFrame:
-    """Sales on a calendar without gaps, with moving averages and the year-to-date total.
-
-    Each year is a window of its own, which also gets a copy of the last weeks of the year before.
-    """
-    daily = fact.groupBy("dt").agg(amounts.subtotal("sales").alias("sales"))
-    years = F.array(F.year("dt"), F.year(F.date_add("dt", max(MOVING_AVERAGE_DAYS))))
-    by_day = Window.partitionBy("year_no").orderBy("dt")
-    in_own_year = F.year("dt") == F.col("year_no")
-    own_sales = F.when(in_own_year, F.col("sales"))
-
-    def average(span: WindowSpec, n_days: int) -> Column:
-        mean = F.sum("total_sales").over(span) / n_days
-        return F.when(F.count("*").over(span) == n_days, mean).alias(f"avg_{n_days}d")
-
-    year_to_date = amounts.from_parts(
-        F.sum(amounts.cents(own_sales)).over(by_day),
-        F.sum(amounts.remainder(own_sales)).over(by_day),
-    )
+    """Sales on a calendar without gaps, with moving averages and the year-to-date total."""
+
+    def moving_average(n_days: int) -> Column:
+        span = day_by_day().rowsBetween(1 - n_days, 0)
+        is_whole = F.count("*").over(span) == n_days
+        return F.when(is_whole, F.avg("total_sales").over(span)).alias(f"avg_{n_days}d")
+
+    year_so_far = Window.partitionBy(F.year("dt")).orderBy("dt")
     return (
-        fill_calendar(daily)
+        fill_calendar(fact.groupBy("dt").agg(amounts.subtotal("sales").alias("sales")))
         .fillna({"sales": 0.0})
-        .select("*", amounts.rounded("sales").alias("total_sales"))
-        .withColumn("year_no", F.explode(F.array_distinct(years)))
+        .withColumn("total_sales", amounts.rounded("sales"))
         .select(
             "dt",
-            "year_no",
             "total_sales",
-            *[average(by_day.rowsBetween(1 - n, 0), n) for n in MOVING_AVERAGE_DAYS],
-            year_to_date.alias("ytd_sales"),
+            *map(moving_average, MOVING_AVERAGE_DAYS),
+            amounts.total_over("sales", year_so_far).alias("ytd_sales"),
+        )
+    )
+
+
+def refunds_by_month(fact: DataFrame) -> DataFrame:
+    """Split each month's net sales into what was sold and what was refunded."""
+    amount = amounts.finite("sales")
+    return (
+        fact.groupBy(month_start("dt").alias("month"))
+        .agg(
+            F.count_if(amount < 0).alias("n_refunds"),
+            amounts.total_or_zero(F.when(amount > 0, amount)).alias("gross_sales"),
+            amounts.total_or_zero(F.when(amount < 0, -amount)).alias("refunded"),
+        )
+        .select(
+            month_label("month").alias("ym"),
+            "n_refunds",
+            "gross_sales",
+            "refunded",
+            F.try_divide("refunded", "gross_sales").alias("refund_rate"),
         )
-        .where(in_own_year)
-        .drop("year_no")
     )
 
 

@@ -73,14 +73,3 @@ def header(text: Column | str, separator: str = ",") -> Column:
 def absent(names: Column | str, columns: Iterable[str]) -> Column:
     """The header names of those ``columns`` that a header lacks, in alphabetical order."""
     return F.array_except(F.lit(sorted(map(header_name, columns))), names)
-
-
-def positions(names: str, wanted: Iterable[str]) -> Column:
-    """For each wanted name its first index in the column ``names``, from 0, or -1 if absent."""
-    lookups = ", ".join(f"int(array_position({names}, '{name}')) - 1" for name in wanted)
-    return F.expr(f"array({lookups})")
-
-
-def pick(values: str, places: str, columns: Iterable[str]) -> list[Column]:
-    """The entries of the array ``values`` at the :func:`positions` in ``places``, as columns."""
-    return [F.expr(f"get({values}, {places}[{i}]) AS {name}") for i, name in enumerate(columns)]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderline.models.clustering import cluster_customers
 from orderline.models.holdout import cutoff_day
-from orderline.operators.expand import number_copies
 from orderline.operators.ordered import scan_in_order, top_per_group
+from orderline.operators.rows import number_copies
 from orderline.workspace import materialize
 
 HELD_OUT_DAYS = 90

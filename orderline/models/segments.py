@@ -21,10 +21,10 @@ def segment_customers(fact: DataFrame, n_segments: int = N_SEGMENTS) -> DataFram
         "sales_z": F.log1p(F.greatest("total_sales", F.lit(0.0))),
     }
     customers = customer_profiles(fact)
-    moments = customers.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in features.values()]).first()
+    moments = [F.array(F.min(x), F.max(x), F.avg(x), F.stddev_pop(x)) for x in features.values()]
     standardised = [
-        ((value - mean) / deviation if deviation else F.lit(0.0)).alias(name)
-        for (name, value), (mean, deviation) in zip(features.items(), moments)
+        ((features[name] - mean) / deviation if least < most else F.lit(0.0)).alias(name)
+        for name, (least, most, mean, deviation) in zip(features, customers.agg(*moments).first())
     ]
     points = customers.select("customer_id", *standardised).withColumn(
         "features", array_to_vector(F.array(*features))

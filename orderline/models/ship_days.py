@@ -8,7 +8,8 @@ that are clipped so that the rare very late shipment does not drag them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions.dates import key_date
+from orderline.analytics.orders import shipments, with_key_dates
+from orderline.functions.dates import date_key
 from orderline.models.holdout import cutoff_day
 from orderline.workspace import materialize
 
@@ -24,6 +25,18 @@ def _label(name: str) -> Column:
     return F.coalesce(F.lower(F.trim(name)), F.lit(""))
 
 
+def _with_factors(lines: DataFrame) -> DataFrame:
+    """The lines that shipped, with their ``actual_days`` and what was known when ordering."""
+    columns = {
+        "actual_days": F.datediff("shipped", "ordered"),
+        "mode": _label("ship_mode"),
+        "region": _label("state"),
+        "weekday": F.weekday("ordered"),
+        "month": F.month("ordered"),
+    }
+    return lines.withColumns(columns).where(F.col("actual_days") >= 0)
+
+
 def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
     """Add to ``estimate`` the effect for each row's keys; unseen keys have none."""
     keys = [name for name in effects.columns if name != "effect"]
@@ -33,34 +46,19 @@ def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
 
 def predict_ship_days(fact: DataFrame) -> DataFrame:
     """Predict the lines ordered in the table's last 90 days from all earlier ones."""
-    ordered = F.col("ordered")
-    lines = (
-        fact.withColumn("ordered", key_date("order_date_key"))
-        .withColumns(
-            {
-                "actual_days": F.datediff(key_date("ship_date_key"), ordered),
-                "mode": _label("ship_mode"),
-                "region": _label("state"),
-                "weekday": F.weekday(ordered),
-                "month": F.month(ordered),
-            }
-        )
-        .where(F.col("actual_days") >= 0)
-    )
-    histogram = materialize(
-        lines.groupBy("ordered", "mode", *FACTORS, "actual_days").agg(F.count("*").alias("n"))
-    )
+    histogram = materialize(_with_factors(shipments(fact, "ship_mode", "state")).drop("sales"))
     cutoff = cutoff_day(histogram, "ordered", HELD_OUT_DAYS)
-    training, held_out = histogram.where(ordered <= cutoff), lines.where(ordered > cutoff)
+    training = histogram.where(F.col("ordered") <= cutoff)
+    held_out = _with_factors(with_key_dates(fact.where(F.col("order_date_key") > date_key(cutoff))))
 
-    median_days = F.percentile("actual_days", 0.5, F.col("n"))
-    overall = training.agg(F.zeroifnull(median_days)).first()[0]
+    median_days = F.percentile("actual_days", 0.5, F.col("n_lines"))
+    overall = F.lit(training.agg(F.zeroifnull(median_days)).first()[0])
     error = F.col("actual_days") - F.col("estimate")
     clipped = F.greatest(F.least(error, F.lit(MAX_ERROR_DAYS)), F.lit(-MAX_ERROR_DAYS))
-    mean_error = F.sum(clipped * F.col("n")) / (F.sum("n") + PRIOR_LINES)
+    mean_error = F.sum(clipped * F.col("n_lines")) / (F.sum("n_lines") + PRIOR_LINES)
     fits = [(["mode"], median_days - overall)] + [(["mode", name], mean_error) for name in FACTORS]
 
-    training, held_out = (rows.withColumn("estimate", F.lit(overall)) for rows in (training, held_out))
+    training, held_out = (rows.withColumn("estimate", overall) for rows in (training, held_out))
     for keys, effect in fits:
         effects = materialize(training.groupBy(*keys).agg(effect.alias("effect")))
         training, held_out = _add_effect(training, effects), _add_effect(held_out, effects)

@@ -4,75 +4,84 @@ Joining order lines to themselves would give one task the square of the largest
 measures avoid that, and neither drops a line:
 
 * The few giant orders are never expanded. Each product carries a bit mask of the giants that
-  hold it, and two masks tell how many of them a pair shares.
+  hold it, and the masks of some products tell how many giants hold them all.
 * Every other order is cut into tiles of a few dozen products, and pairs are counted per tile or
   per two tiles. Each unit of work is bounded, and partial sums are taken before the shuffle.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.session import parallelism
 from orderline.workspace import materialize
 
 TILE_SIZE = 64
-
-
-def basket_members(fact: DataFrame) -> DataFrame:
-    """One stored row per order and different product in it."""
-    return materialize(fact.select("order_id", "product_id").dropna().distinct())
+LEAST_GIANT_TILES = 4
+_MASK_BITS = 62
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The orders with two or more products, split into giants and the rest.
+    """The orders as sets of products.
 
-    ``members`` has ``order_id``, ``product_id``, the order's ``size``, and its ``giant_bit``,
-    which is a power of two for a giant and 0 for any other order.
+    ``members`` has a row per ``order_id`` and ``product_id``. ``wide`` has the ``n_tiles`` of
+    each order that needs more than one. ``giants`` are the ids of the very largest orders.
     """
 
     members: DataFrame
-    n_giants: int
-    tile_size: int
+    wide: DataFrame
+    giants: list[str]
 
     @classmethod
-    def of(cls, members: DataFrame, max_giants: int, tile_size: int = TILE_SIZE) -> "Baskets":
-        """Make giants of the ``max_giants`` largest orders, as far as they exceed one tile."""
-        sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-        sizes = materialize(sizes.where(F.col("size") > 1))
-        wide = sizes.where(F.col("size") > tile_size).orderBy(F.desc("size"), "order_id")
-        giants = [row.order_id for row in wide.take(max_giants)]
-        giant_bit = F.lit(0).cast("long")
-        for place, order_id in enumerate(giants):
-            giant_bit = F.when(F.col("order_id") == order_id, 1 << place).otherwise(giant_bit)
-        sized = members.join(sizes, "order_id").withColumn("giant_bit", giant_bit)
-        return cls(sized, len(giants), tile_size)
+    def of(cls, fact: DataFrame, max_giants: int, tile_size: int = TILE_SIZE) -> "Baskets":
+        """Store the baskets of a fact table, and set aside up to ``max_giants`` of them."""
+        members = materialize(fact.select("order_id", "product_id").dropna().distinct())
+        n_tiles = F.ceil(F.count("*") / tile_size).alias("n_tiles")
+        wide = materialize(members.groupBy("order_id").agg(n_tiles).where(F.col("n_tiles") > 1))
+        largest = wide.orderBy(F.desc("n_tiles"), "order_id").take(min(max_giants, _MASK_BITS))
+        return cls(members, wide, [order for order, n in largest if n >= LEAST_GIANT_TILES])
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.members.select("order_id").distinct().count()
+
+    def products(self) -> DataFrame:
+        """Each ``product_id`` with its ``n_baskets`` and its ``giant_mask``."""
+        return self.members.groupBy("product_id").agg(
+            F.count("*").alias("n_baskets"), self._giant_mask()
+        )
 
     def giant_masks(self) -> DataFrame:
-        """``giant_mask`` for each ``product_id`` that a giant holds."""
-        in_giants = self.members.where(F.col("giant_bit") != 0)
-        return in_giants.groupBy("product_id").agg(F.bit_or("giant_bit").alias("giant_mask"))
-
-    def pair_counts(self) -> DataFrame:
-        """``n_both``: the orders other than giants that hold ``product_a`` < ``product_b``."""
-        n_tiles = F.ceil(F.col("size") / self.tile_size)
-        tiles = (
-            self.members.where(F.col("giant_bit") == 0)
-            .groupBy(
-                "order_id",
-                n_tiles.alias("n_tiles"),
-                F.pmod(F.xxhash64("product_id"), n_tiles).alias("tile"),
-            )
-            .agg(F.collect_list("product_id").alias("products"))
-        )
-        later = F.slice("products", F.col("place") + 2, F.size("products"))
-        within = tiles.select("products", F.posexplode("products").alias("place", "one")).select(
-            "one", F.explode(later).alias("other")
-        )
+        """The ``giant_mask`` of each ``product_id`` that a giant holds."""
+        return self.in_giants().groupBy("product_id").agg(self._giant_mask())
+
+    def in_giants(self) -> DataFrame:
+        """The members of the giants."""
+        return self.members.where(F.col("order_id").isin(self.giants))
+
+    def in_others(self) -> DataFrame:
+        """The members of all orders but the giants."""
+        return self.members.where(~F.col("order_id").isin(self.giants))
+
+    def pair_counts(self, products: DataFrame | None = None) -> DataFrame:
+        """``n_both``: the orders other than giants that hold ``product_a`` < ``product_b``.
+
+        If ``products`` are given, only their pairs are counted.
+        """
+        members = self.in_others()
+        if products is not None:
+            members = members.join(products, "product_id", "left_semi")
+        tile = F.pmod(F.xxhash64("product_id"), "n_tiles").alias("tile")
+        items = F.collect_list("product_id").alias("items")
+        narrow = members.join(self.wide, "order_id", "left_anti").groupBy("order_id").agg(items)
+        tiles = members.join(self.wide, "order_id").groupBy("order_id", tile).agg(items)
+        within = _pairs_within(narrow.unionByName(tiles.drop("tile")))
         return (
-            within.unionByName(_across_tiles(tiles.where(F.col("n_tiles") > 1)))
+            within.select("one", "other")
+            .unionByName(_pairs_across(tiles))
             .groupBy(
                 F.least("one", "other").alias("product_a"),
                 F.greatest("one", "other").alias("product_b"),
@@ -80,17 +89,64 @@ class Baskets:
             .agg(F.count("*").alias("n_both"))
         )
 
-
-def _across_tiles(tiles: DataFrame) -> DataFrame:
+    def frequent_sets(self, needed: int) -> DataFrame:
+        """The sets of two or more ``products`` whose ``n_orders`` is at least ``needed``.
+
+        Sets grow by one product per pass: within an order, two frequent sets that differ only in
+        their last product make a candidate. Only frequent products are ever gathered, so a list
+        is no longer than the members divided by ``needed``. There must be fewer giants than
+        ``needed``, so that each frequent set turns up in some other order.
+        """
+        frequent = materialize(self.products().where(F.col("n_baskets") >= needed))
+        no_prefix = F.array().cast("array<string>")
+        found = self.in_others().join(frequent, "product_id").withColumn("prefix", no_prefix)
+        the_set = ["prefix", "product_id", "giant_mask"]
+        n_orders = (F.count("*") + F.bit_count("giant_mask")).alias("n_orders")
+        passes: list[DataFrame] = []
+        while not passes or not passes[-1].isEmpty():
+            candidates = _grow(found)
+            counted = candidates.groupBy(*the_set).agg(n_orders)
+            passes.append(materialize(counted.where(F.col("n_orders") >= needed)))
+            found = candidates.join(passes[-1], the_set, "left_semi")
+        products = F.array_append("prefix", F.col("product_id")).alias("products")
+        return reduce(DataFrame.unionByName, passes).select(products, "n_orders")
+
+    def _giant_mask(self) -> Column:
+        bit = F.lit(0).cast("long")
+        for place, order_id in enumerate(self.giants):
+            bit = F.when(F.col("order_id") == order_id, 1 << place).otherwise(bit)
+        return F.bit_or(bit).alias("giant_mask")
+
+
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    """Add ``one`` entry of a short list of ``items``, and each ``other`` that comes after it."""
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    firsts = lists.select("*", F.posexplode("items").alias("place", "one"))
+    return firsts.withColumn("other", F.explode(later))
+
+
+def _pairs_across(tiles: DataFrame) -> DataFrame:
     """Send each tile to the earlier tiles of its order, which lie all over the cluster."""
     visitors = tiles.where(F.col("tile") > 0).select(
         "order_id",
         F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile"),
-        F.col("products").alias("visiting"),
+        F.col("items").alias("visiting"),
     )
     return (
         visitors.repartition(parallelism(tiles.sparkSession), "order_id", "tile")
         .join(tiles, ["order_id", "tile"])
-        .select(F.explode("products").alias("one"), "visiting")
+        .select(F.explode("items").alias("one"), "visiting")
         .select("one", F.explode("visiting").alias("other"))
     )
+
+
+def _grow(found: DataFrame) -> DataFrame:
+    """From the sets in each order, as ``prefix`` and last ``product_id``, to the next larger."""
+    items = F.sort_array(F.collect_list(F.struct("product_id", "giant_mask"))).alias("items")
+    siblings = found.groupBy("order_id", "prefix").agg(items).where(F.size("items") > 1)
+    return _pairs_within(materialize(siblings)).select(
+        "order_id",
+        F.array_append("prefix", F.col("one.product_id")).alias("prefix"),
+        "other.product_id",
+        F.col("one.giant_mask").bitwiseAND(F.col("other.giant_mask")).alias("giant_mask"),
+    )

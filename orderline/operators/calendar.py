@@ -1,14 +1,11 @@
-"""Operators that make rows: calendars without gaps, and numbered copies of a row."""
+"""Tables with one row per calendar day. Their size depends on the span of time, not on the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderline.schedule import Day, day_literal
-from orderline.session import parallelism
 from orderline.workspace import materialize
 
-COPIES_PER_CHUNK = 100_000
-
 
 def each_day(first: Column, last: Column) -> Column:
     """Generator: one row per day from ``first`` through ``last``; none if that range is empty."""
@@ -29,18 +26,10 @@ def fill_calendar(daily: DataFrame, first: Day | None = None, last: Day | None =
     return bounds.select(each_day(start, end).alias("dt")).join(daily, "dt", "left")
 
 
-def number_copies(
-    rows: DataFrame, times: Column, name: str, chunk_size: int = COPIES_PER_CHUNK
-) -> DataFrame:
-    """Repeat each row ``times`` times and number its copies from 1 in the column ``name``.
+def day_by_day() -> WindowSpec:
+    """A window over a table that has been reduced to one row per ``dt``.
 
-    The copies are made in chunks that are spread over the cluster first, so that a row with
-    billions of copies is not left to one task.
+    A single task scans it, which is right for 365 rows a year and for nothing that grows with
+    the lines. For those, see :func:`orderline.operators.ordered.scan_in_order`.
     """
-    starts = F.when(times > 0, F.sequence(F.lit(1).cast("long"), times, F.lit(chunk_size)))
-    end = F.least(F.col("_start") + (chunk_size - 1), times)
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .repartition(parallelism(rows.sparkSession), "_start", *rows.columns)
-        .select(*rows.columns, F.explode(F.sequence("_start", end)).alias(name))
-    )
+    return Window.orderBy("dt")

@@ -19,7 +19,7 @@ def slice_days(
     lines = master.withColumns(
         {"dt": us_date("order_date"), **{name: us_date(name).cast("string") for name in dates}}
     )
-    return lines.where(within(F.col("dt"), first_day, last_day))
+    return lines.where(within(first_day, last_day))
 
 
 def quarantined_rows(master: DataFrame, first_day: Day | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions import csv_text
+from orderline.functions import layouts
 from orderline.functions.amounts import strict_amount
 from orderline.functions.text import matches
 from orderline.operators.staging import is_data_file
@@ -31,16 +31,16 @@ def _text_records(stage_files: DataFrame) -> DataFrame:
     """One row per record of a data file, with its text under the fact's column names."""
     names = F.transform(F.coalesce("column_names", F.array()), lambda name: F.lower(name))
     files = stage_files.where(is_data_file()).withColumn("names", names)
-    layout = {"width": F.size("names"), "places": csv_text.positions("names", _BOUND_COLUMNS)}
+    layout = {"width": F.size("names"), "places": layouts.positions("names", _BOUND_COLUMNS)}
     records = files.withColumns(layout).select(
-        "file_id", "dt", *layout, F.posexplode("records").alias("index", "values")
+        "file_id", "dt", *layout, F.posexplode("records").alias("index", "fields")
     )
     return records.select(
         "file_id",
         "dt",
         (F.col("index") + 1).alias("record_no"),
-        (F.zeroifnull(F.array_size("values")) == F.col("width")).alias("fits"),
-        *[F.get("values", F.col("places")[i]).alias(n) for i, n in enumerate(_BOUND_COLUMNS)],
+        (F.zeroifnull(F.array_size("fields")) == F.col("width")).alias("fits"),
+        *layouts.pick("fields", "places", _BOUND_COLUMNS),
     )
 
 

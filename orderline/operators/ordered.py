@@ -31,9 +31,11 @@ def scan_in_order(
     totals, previous = totals or {}, previous or {}
     in_block = Window.partitionBy("_block", *keys).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    n_blocks = parallelism(rows.sparkSession)
     blocks = materialize(
-        rows.repartitionByRange(parallelism(rows.sparkSession), *keys, *order)
+        rows.repartitionByRange(n_blocks, *keys, *order)
         .withColumn("_block", F.spark_partition_id())
+        .repartitionById(n_blocks, "_block")
         .select(
             "*",
             F.lead(F.lit(False), 1, True).over(in_block).alias("_is_last"),

@@ -1,10 +1,12 @@
-"""Cleaning where an order goes: postal codes, and the spellings of cities and states."""
+"""Telling which spellings of a city and state mean the same place."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions import amounts
-from orderline.functions.text import matches, null_if_empty, strip
+from orderline.functions.text import null_if_empty, strip
+from orderline.operators.joins import lookup
+from orderline.operators.repairs import repaired_postal_code
 from orderline.workspace import materialize
 
 # Accented lower-case Latin letters, and the plain letter that is typed for each.
@@ -18,31 +20,6 @@ _BEFORE_NOTE = r"(?U)\A\s*+((?:(?!\s[-–]\s)[^,;(\r\n])*+)"
 TYPO_RARITY = 4
 
 
-def repaired_postal_code(code: Column | str) -> Column:
-    """A code that was read as a number gets its five digits back; a hopeless one gives null."""
-    code = F.trim(code)
-    digits = F.substring_index(code, ".", 1)
-    return F.when(matches(code, r"[0-9]{1,5}(?:\.0)?"), F.lpad(digits, 5, "0")).when(
-        matches(code, "[0-9]{5}-[0-9]{4}"), code
-    )
-
-
-def postal_code_report(lines: DataFrame) -> DataFrame:
-    """Each different postal code with its repair, what that amounts to, and its row count."""
-    status = (
-        F.when(null_if_empty(F.trim("postal_code")).isNull(), "missing")
-        .when(F.col("repaired").isNull(), "invalid")
-        .when(F.col("repaired") == F.col("postal_code"), "kept")
-        .otherwise("repaired")
-    )
-    return (
-        lines.groupBy("postal_code")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("repaired", repaired_postal_code("postal_code"))
-        .select("postal_code", "repaired", status.alias("status"), "n_rows")
-    )
-
-
 def _bare_name(text: str) -> Column:
     """A name without notes and stray spaces; empty if it is missing."""
     name = F.regexp_replace(F.regexp_extract(text, _BEFORE_NOTE, 1), r"(?U)\s++", " ")
@@ -107,29 +84,24 @@ def match_places(lines: DataFrame) -> DataFrame:
             }
         )
     )
+    corrected = lookup(spellings, _typos(spellings), ["state_key", "city_key"])
+    placed = materialize(corrected.withColumn("place_key", F.coalesce("place_key", "city_key")))
+
+    def totals(lines_name: str, sales_name: str) -> list[Column]:
+        return [F.sum("n_lines").alias(lines_name), amounts.total("sales").alias(sales_name)]
+
     place = ["state_key", "place_key"]
-    placed = materialize(
-        spellings.join(_typos(spellings), ["state_key", "city_key"], "left").withColumn(
-            "place_key", F.coalesce("place_key", "city_key")
-        )
-    )
-    place_totals = placed.groupBy(*place).agg(
-        F.sum("n_lines").alias("place_lines"), amounts.total("sales").alias("place_sales")
-    )
-    return (
-        placed.groupBy("state", "city", *place)
-        .agg(F.sum("n_lines").alias("n_lines"), amounts.total("sales").alias("total_sales"))
-        .join(place_totals, place)
-        .join(_commonest(placed, place, "city_name", "matched_city"), place)
-        .join(_commonest(placed, ["state_key"], "state_name", "matched_state"), "state_key")
-        .select(
-            "state",
-            "city",
-            null_if_empty("matched_state").alias("matched_state"),
-            null_if_empty("matched_city").alias("matched_city"),
-            "n_lines",
-            "total_sales",
-            "place_lines",
-            "place_sales",
-        )
+    places = placed.groupBy(*place).agg(*totals("place_lines", "place_sales"))
+    places = places.join(_commonest(placed, place, "city_name", "matched_city"), place)
+    states = _commonest(placed, ["state_key"], "state_name", "matched_state")
+    own_totals = placed.groupBy("state", "city", *place).agg(*totals("n_lines", "total_sales"))
+    return lookup(own_totals, lookup(places, states, ["state_key"]), place).select(
+        "state",
+        "city",
+        null_if_empty("matched_state").alias("matched_state"),
+        null_if_empty("matched_city").alias("matched_city"),
+        "n_lines",
+        "total_sales",
+        "place_lines",
+        "place_sales",
     )

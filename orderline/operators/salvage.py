@@ -44,21 +44,20 @@ def _layout(separator: str) -> Column:
 
 
 def reread(drops: DataFrame) -> DataFrame:
-    """Replace ``body`` with how the file reads leniently, and say whether it is ``salvaged``."""
-    about = [name for name in drops.columns if name != "body"]
+    """How each upload reads leniently, and whether it is ``salvaged`` by that."""
     first_line = csv_text.first_line("text")
     semicolons_win = F.regexp_count(first_line, F.lit(";")) > F.regexp_count(first_line, F.lit(","))
     layout = F.when(semicolons_win, _layout(";")).otherwise(_layout(","))
     is_complete = F.size(csv_text.absent("header", REQUIRED_COLUMNS)) == 0
     return (
-        drops.select(*about, F.inline(F.array(_decoded(F.col("body")))))
+        drops.select("drop_id", "object_key", F.inline(F.array(_decoded(F.col("body")))))
         .select("*", F.inline(F.array(layout)))
         .withColumn("salvaged", (F.col("n_records") > 0) & is_complete)
     )
 
 
-def salvaged_lines(reread_drops: DataFrame, keep: list[str]) -> DataFrame:
-    """The text lines of the files that :func:`reread` could salvage."""
-    salvaged = reread_drops.where("salvaged")
-    parts = [bind_lines(salvaged.where(F.col("separator") == s), keep, s) for s in SEPARATORS]
+def salvaged_lines(reread_drops: DataFrame) -> DataFrame:
+    """The text lines of the files that :func:`reread` could salvage, each with its origin."""
+    salvaged, origin = reread_drops.where("salvaged"), ["drop_id", "object_key"]
+    parts = [bind_lines(salvaged.where(F.col("separator") == s), origin, s) for s in SEPARATORS]
     return reduce(DataFrame.unionByName, parts)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.dates import iso_date
+from orderline.operators.joins import join_days
 from orderline.operators.ordered import join_as_of, top_per_group
 from orderline.schemas import FACT_COLUMNS
 from orderline.workspace import materialize
@@ -14,11 +15,19 @@ def is_data_file() -> Column:
     return F.col("file_name").endswith(".parquet")
 
 
+def newest_version_times(staged: DataFrame) -> DataFrame:
+    """For each day the ``staged_at`` of its newest finished version."""
+    return staged.where(is_data_file()).groupBy("dt").agg(F.max("staged_at").alias("staged_at"))
+
+
+def version_rows(staged: DataFrame, one_per_day: DataFrame) -> DataFrame:
+    """The rows of the versions named by ``dt`` and ``staged_at``. No line is shuffled."""
+    return join_days(staged.where(is_data_file()), one_per_day, "left_semi", also=["staged_at"])
+
+
 def current_versions(staged: DataFrame) -> DataFrame:
-    """The rows of each day's newest finished version. The lines are not shuffled."""
-    finished = staged.where(is_data_file())
-    one_per_day = finished.groupBy("dt").agg(F.max("staged_at").alias("staged_at"))
-    return finished.join(F.broadcast(one_per_day), ["dt", "staged_at"], "left_semi")
+    """The rows of each day's newest finished version."""
+    return version_rows(staged, newest_version_times(staged))
 
 
 def newest_order_lines(staged: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions import csv_text, object_keys
+from orderline.functions.dates import month_label
 from orderline.functions.object_keys import LANDING, Convention
-from orderline.operators.uploads import watched_drops, with_contents
+from orderline.operators.rows import with_costly_columns
+from orderline.operators.uploads import watched_drops, with_text
 from orderline.schemas import MARKER, REQUIRED_COLUMNS
 
 # Marker messages. Whatever watches the markers matches on this wording.
@@ -16,20 +18,27 @@ VALIDATED = "Validated %d rows"
 NO_SUCH_KEY = "S3 error: no such key"
 
 
-def fault() -> Column:
-    """The first rule that a file breaks, or null, from ``is_utf8``, ``n_records``, ``header``."""
-    missing = csv_text.absent("header", REQUIRED_COLUMNS)
-    return (
+def _missing_columns() -> Column:
+    return csv_text.absent("header", REQUIRED_COLUMNS)
+
+
+def _with_verdict(files: DataFrame) -> DataFrame:
+    """Add ``ok`` and ``message`` from ``is_utf8``, ``n_records`` and ``header``."""
+    missing = _missing_columns()
+    fault = (
         F.when(~F.col("is_utf8"), NOT_UTF8)
         .when(F.col("n_records") == 0, NO_DATA)
         .when(F.size(missing) > 0, F.format_string(MISSING_COLUMNS, F.array_join(missing, "', '")))
     )
+    message = F.coalesce(fault, F.format_string(VALIDATED, "n_records"))
+    return files.withColumns({"ok": fault.isNull(), "message": message})
 
 
-def _with_verdict(rows: DataFrame) -> DataFrame:
-    """Turn the column ``fault`` into ``ok`` and ``message``."""
-    message = F.coalesce("fault", F.format_string(VALIDATED, "n_records"))
-    return rows.withColumns({"ok": F.col("fault").isNull(), "message": message}).drop("fault")
+def inspect_drops(drops: DataFrame, convention: Convention = LANDING) -> DataFrame:
+    """The uploads that follow the convention, each with its text, header and verdict."""
+    files = with_text(watched_drops(drops, convention))
+    counted = with_costly_columns(files, {"n_records": csv_text.count_data_records("text")})
+    return _with_verdict(counted.withColumn("is_utf8", F.col("text").isNotNull()))
 
 
 def judge_drops(drops: DataFrame, convention: Convention = LANDING) -> DataFrame:
@@ -37,9 +46,7 @@ def judge_drops(drops: DataFrame, convention: Convention = LANDING) -> DataFrame
 
     Each file is judged in the task that reads it. Only these small rows go on to any shuffle.
     """
-    files = with_contents(watched_drops(drops, convention))
-    about = ["drop_id", "object_key", "feed", "folder", "dt", "dropped_at", "n_records"]
-    return _with_verdict(files.select(*about, fault().alias("fault")))
+    return inspect_drops(drops, convention).drop("bucket", "body", "text", "header", "is_utf8")
 
 
 def _latest_verdict() -> Column:
@@ -47,25 +54,33 @@ def _latest_verdict() -> Column:
     return F.max_by(verdict, F.struct("dropped_at", "drop_id")).alias("latest")
 
 
+def _as_markers(folders: DataFrame) -> DataFrame:
+    return folders.withColumn("ym", month_label("dt")).select(*MARKER.names)
+
+
 def folder_markers(verdicts: DataFrame) -> DataFrame:
     """One marker per folder, for its latest drop. ``verdicts`` may be a stream."""
-    return (
+    return _as_markers(
         verdicts.groupBy("folder")
         .agg(_latest_verdict(), F.count("drop_id").alias("n_files"))
         .select("*", "latest.*", object_keys.folder_date("folder").alias("dt"))
-        .select(*MARKER.names)
     )
 
 
-def day_markers(files: DataFrame) -> DataFrame:
-    """One marker per raw day folder, which is ok only if every one of its ``files`` is."""
-    days = files.groupBy("dt").agg(
-        F.min(fault()).alias("fault"),
-        F.sum("n_records").alias("n_records"),
-        F.count("*").alias("n_files"),
+def day_markers(days: DataFrame, files: DataFrame) -> DataFrame:
+    """One marker per ``dt`` of ``days``. A day's ``files`` are judged together, by the worst."""
+    folders = (
+        days.join(files, "dt", "left")
+        .groupBy("dt")
+        .agg(
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.max_by("header", F.size(_missing_columns())).alias("header"),
+            F.zeroifnull(F.sum("n_records")).alias("n_records"),
+            F.count("file").alias("n_files"),
+        )
     )
     identity = {"folder": F.concat(F.lit("dt="), "dt"), "drop_id": F.lit(None).cast("long")}
-    return _with_verdict(days).withColumns(identity).select(*MARKER.names)
+    return _as_markers(_with_verdict(folders).withColumns(identity))
 
 
 def readiness(verdicts: DataFrame) -> DataFrame:

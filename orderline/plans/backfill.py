@@ -5,21 +5,22 @@ part is recorded as finished only after its check. A day that was loaded but not
 simply loaded again, which replaces it.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.operators.ingest import slice_days
-from orderline.plans.daily import TWO_RETRIES, Retry, promote, quarantine
-from orderline.schedule import FIRST_DAY, Day
+from orderline.operators.joins import join_days
+from orderline.plans.daily import promote, quarantine
+from orderline.plans.retries import TWO_RETRIES, Retry
+from orderline.schedule import FIRST_DAY, Day, run_date
 from orderline.schemas import DATE, LONG, struct_of
 from orderline.sources import storage
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import partitions_of
-from orderline.sources.tables import empty_table
+from orderline.sources.partitioned import Sizes, partitions_of
+from orderline.sources.tables import counts_table, empty_table
 
 FINISHED_DAYS = struct_of(dt=DATE, n_rows=LONG)
 
@@ -42,14 +43,9 @@ def finished_days(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(FINISHED_DAYS).parquet(path)
 
 
-def _record_finished(lake: Lake, row_counts: Mapping[str, int]) -> None:
-    entries = pa.table(
-        {
-            "dt": pa.array(row_counts.keys(), pa.string()).cast(pa.date32()),
-            "n_rows": pa.array(row_counts.values(), pa.int64()),
-        }
-    )
-    one_file = lake.spark.createDataFrame(entries).coalesce(1)
+def _record_finished(lake: Lake, row_counts: Sizes) -> None:
+    entries = counts_table(lake.spark, row_counts, "dt", "n_rows")
+    one_file = entries.withColumn("dt", F.col("dt").cast("date")).coalesce(1)
     one_file.write.mode("append").parquet(lake.path("finished_days"))
 
 
@@ -67,10 +63,10 @@ def backfill_steps(
     The caller may stop at any report. Smaller parts lose less work then; by default all days
     form one part.
     """
-    lines = slice_days(master, first_day, last_day)
-    one_per_day = finished_days(lake).select("dt").distinct()
-    retry.run(quarantine, lake, master, min(str(first_day), str(FIRST_DAY)))
-    days = retry.run(lake.raw.replace, lines.join(F.broadcast(one_per_day), "dt", "left_anti"))
+    finished = finished_days(lake).select("dt").distinct()
+    open_lines = join_days(slice_days(master, first_day, last_day), finished, "left_anti")
+    retry.run(quarantine, lake, master, min(run_date(first_day), FIRST_DAY))
+    days = retry.run(lake.raw.replace, open_lines)
     size = days_per_part or max(len(days), 1)
     parts = [days[start : start + size] for start in range(0, len(days), size)]
     for part_no, part in enumerate(parts, start=1):

@@ -5,51 +5,26 @@ repeated after a failure and a whole history costs no more scans than a single d
 """
 
 import logging
-import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import TypeVar
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions import amounts
+from orderline.operators.calendar import fill_calendar
 from orderline.operators.curation import curate
-from orderline.operators.expand import fill_calendar
 from orderline.operators.ingest import quarantined_rows, slice_days
 from orderline.operators.validation import day_markers
 from orderline.plans.loads import load_days
-from orderline.quality.fact import require_row_counts
-from orderline.schedule import Day, run_date
+from orderline.plans.retries import TWO_RETRIES, Retry
+from orderline.schedule import Day, among, run_date
 from orderline.sources.csv_files import RawFiles
 from orderline.sources.lake import Lake
-from orderline.sources.tables import save_table
+from orderline.sources.partitioned import Sizes, require_sizes
+from orderline.sources.tables import days_table, save_table
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
-
-@dataclass(frozen=True)
-class Retry:
-    """How often, and after how many seconds, a failed step is tried again."""
-
-    times: int = 2
-    delay: float = 5.0
-
-    def run(self, step: Callable[..., Result], *arguments: object) -> Result:
-        """Call ``step`` until it succeeds; the last failure is raised."""
-        for attempt in range(1, self.times + 1):
-            try:
-                return step(*arguments)
-            except Exception:
-                log.exception("Attempt %d of %s failed", attempt, step.__name__)
-                time.sleep(self.delay)
-        return step(*arguments)
-
-
-TWO_RETRIES = Retry()
-
 
 def ingest(
     lake: Lake, master: DataFrame, first_day: Day | None = None, last_day: Day | None = None
@@ -63,32 +38,36 @@ def quarantine(lake: Lake, master: DataFrame, first_day: Day | None = None) -> D
     return save_table(quarantined_rows(master, first_day), lake.path("ingest_quarantine"))
 
 
-def validate_days(lake: Lake, days: Sequence[Day] | None = None) -> RawFiles:
+def validate_days(lake: Lake, days: Sequence[Day]) -> RawFiles:
     """Validate raw day folders and write a marker for each. Returns the opened files."""
     raw = lake.raw.open(days)
-    lake.day_markers.replace(day_markers(raw.record_counts()))
+    lake.day_markers.upsert(day_markers(days_table(lake.spark, days), raw.files()), ["dt"])
     return raw
 
 
-def passed_days(lake: Lake, days: Sequence[Day] | None = None) -> dict[str, int]:
+def passed_days(lake: Lake, days: Sequence[Day]) -> Sizes:
     """The gate: the days whose stored marker is ok, each with its validated row count."""
-    markers = lake.day_markers.read(days).where("ok").select("dt", "n_records")
-    return {str(day): n_records for day, n_records in markers.collect()}
+    passed = lake.day_markers.read_days(days).where("ok")
+    return dict(sorted(passed.select(F.col("dt").cast("string"), "n_records").collect()))
 
 
 def curate_days(lake: Lake, run_ds: Day | None = None) -> list[str]:
     """Overwrite the curated folder of one day, or of every real day that has a raw folder."""
-    days = None if run_ds is None else [run_date(run_ds)]
-    return lake.curated.replace(curate(lake.raw.open(days).lines()))
+    raw = lake.raw.open(None if run_ds is None else [run_ds])
+    return lake.curated.replace(curate(raw.lines()))
 
 
 def _curate_ingested(lake: Lake, raw: RawFiles, rejected: Sequence[str]) -> None:
     """Ingest has sized these files by day already, so their rows need no second shuffle."""
-    lines = raw.lines().where(~F.col("dt").isin([run_date(day) for day in rejected]))
-    lake.curated.replace(curate(lines), rebalance=False)
+    lake.curated.replace(curate(raw.lines().where(~among(rejected))), rebalance=False)
+
+
+def check_loaded(lake: Lake, validated: Sizes) -> None:
+    """Raise unless each day has rows in the fact table, and as many as were ``validated``."""
+    require_sizes(lake.fact.read(list(validated)), validated)
 
 
-def promote(lake: Lake, days: Sequence[str], retry: Retry = TWO_RETRIES) -> dict[str, int]:
+def promote(lake: Lake, days: Sequence[str], retry: Retry = TWO_RETRIES) -> Sizes:
     """Take freshly ingested days into the fact table. Returns the row count of each loaded day.
 
     A day whose marker is not ok goes no further, and keeps whatever was loaded for it before.
@@ -97,9 +76,13 @@ def promote(lake: Lake, days: Sequence[str], retry: Retry = TWO_RETRIES) -> dict
         return {}
     raw = retry.run(validate_days, lake, days)
     passed = retry.run(passed_days, lake, days)
-    retry.run(_curate_ingested, lake, raw, [day for day in days if day not in passed])
+    rejected = [day for day in days if day not in passed]
+    if rejected:
+        log.warning("Validation rejected %s", ", ".join(rejected))
+    retry.run(_curate_ingested, lake, raw, rejected)
     retry.run(load_days, lake, list(passed))
-    retry.run(require_row_counts, lake.fact, passed)
+    retry.run(check_loaded, lake, passed)
+    log.info("Loaded %d rows on %d day(s)", sum(passed.values()), len(passed))
     return passed
 
 
@@ -121,7 +104,7 @@ def day_outcomes(
         .groupBy("dt")
         .agg(F.count("*").alias("n_rows"), amounts.total("sales").alias("total_sales"))
     )
-    daily = lake.day_markers.read(days).join(loaded, "dt", "left")
+    daily = lake.day_markers.read_days(days).join(loaded, "dt", "left")
     status = F.when(F.col("ok"), "loaded").when(~F.col("ok"), "rejected").otherwise("skipped")
     return fill_calendar(daily, first_day, last_day).select(
         "dt",

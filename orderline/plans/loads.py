@@ -1,22 +1,23 @@
 """The loader: copying staged rows into the fact table, by day or by order."""
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderline.functions.dates import iso_date, utc_time
 from orderline.operators import name_binding
+from orderline.operators.joins import join_days
 from orderline.operators.staging import (
     current_versions,
     is_data_file,
     newest_order_lines,
+    version_rows,
     versions_seen,
 )
 from orderline.schedule import Day, run_date
-from orderline.schemas import LOAD_CALLS
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable, partitions_of
+from orderline.sources.partitioned import Partition, PartitionedTable, partitions_of
 from orderline.sources.tables import save_table
 from orderline.workspace import materialize
 
@@ -61,26 +62,27 @@ def serve_calls(fact: PartitionedTable, staged: DataFrame, calls: DataFrame) ->
     is_valid, found_nothing = F.col("dt").isNotNull(), F.col("staged_at").isNull()
     untouched = fact.read(partitions_of(seen.where(is_valid & found_nothing)))
     one_per_day = untouched.groupBy("dt").agg(F.count("*").alias("n_before"))
+    message = F.when(is_valid, F.concat(F.lit(LOADED), "run_ds")).otherwise(REJECTED)
     answers = materialize(
-        seen.join(F.broadcast(one_per_day), "dt", "left").select(
+        join_days(seen, one_per_day, "left").select(
             "call_id",
             "run_ds",
-            F.when(is_valid, F.concat(F.lit(LOADED), "run_ds")).otherwise(REJECTED).alias("message"),
+            message.alias("message"),
             F.zeroifnull("n_staged").alias("rows_loaded"),
             F.when(is_valid, F.coalesce("n_staged", "n_before", F.lit(0))).alias("rows_in_day"),
         )
     )
-    last_per_day = seen.groupBy("dt").agg(F.max("staged_at").alias("staged_at"))
-    lines = staged.where(is_data_file())
-    fact.replace(lines.join(F.broadcast(last_per_day), ["dt", "staged_at"], "left_semi"))
+    last_seen = seen.groupBy("dt").agg(F.max("staged_at").alias("staged_at"))
+    fact.replace(version_rows(staged, last_seen))
     return answers
 
 
 def call_loader(fact: PartitionedTable, staged: DataFrame, run_ds: str | None) -> Row:
     """Serve one call now. ``run_ds`` is unchecked text; a bad one is answered, not raised."""
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    call = fact.spark.createDataFrame([(1, run_ds, now)], LOAD_CALLS)
-    that_day = staged.where(F.col("dt") == F.lit(run_ds).cast("string").try_cast("date"))
+    text = F.lit(run_ds).cast("string")
+    now = utc_time(F.current_timestamp())
+    call = fact.spark.range(1).toDF("call_id").withColumns({"run_ds": text, "called_at": now})
+    that_day = staged.where(F.col("dt") == iso_date(text))
     return serve_calls(fact, that_day, call).drop("call_id").first()
 
 
@@ -96,12 +98,12 @@ def load_by_name(lake: Lake, stage_files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_errors"), first_error.alias("first_error")),
         lake.path("aborted_days"),
     )
-    sound_files = stage_files.join(F.broadcast(aborted.select("dt")), "dt", "left_anti")
+    sound_files = join_days(stage_files, aborted.select("dt"), "left_anti")
     lake.fact.create(name_binding.fact_rows(sound_files))
     return aborted
 
 
-def upsert_orders(fact: PartitionedTable, staged: DataFrame) -> list[str | None]:
+def upsert_orders(fact: PartitionedTable, staged: DataFrame) -> list[Partition]:
     """Replace every staged order's lines, wherever they lie. Returns the days rewritten."""
     fact.recover()
     corrections = materialize(newest_order_lines(staged))

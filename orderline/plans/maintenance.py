@@ -1,70 +1,70 @@
 """Upkeep of the stored fact table. Each job rewrites only the days that need it."""
 
-import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.operators.expand import number_copies
-from orderline.operators.places import postal_code_report, repaired_postal_code
+from orderline.operators.joins import join_days
+from orderline.operators.repairs import Repair
+from orderline.operators.rows import number_copies
 from orderline.quality.fact import load_counts, row_occurrences
-from orderline.sources import storage
 from orderline.sources.lake import Lake
-from orderline.sources.listing import list_files
-from orderline.sources.partitioned import Partition, PartitionedTable, partition_sizes
-from orderline.sources.tables import save_table
+from orderline.sources.partitioned import (
+    SMALL_FILE_ROWS,
+    Partition,
+    PartitionedTable,
+    partitions_of,
+)
+from orderline.workspace import materialize
 
 
-def repair_double_loads(lake: Lake) -> DataFrame:
+def repair_double_loads(lake: Lake, days: Sequence[Partition] | None = None) -> DataFrame:
     """Undo repeated loads of whole days; lines that were rightly repeated stay repeated.
 
     Returns the rows removed per day, which are also appended to the ``load_repairs`` table.
     """
     fact = lake.fact
     fact.recover()
-    repeated = load_counts(fact.read()).where(F.col("load_count") > 1)
-    one_per_day = lake.spark.createDataFrame(repeated.toArrow())
-    kept = {str(day.dt): day.n_rows - day.surplus_rows for day in one_per_day.collect()}
+    repeated = materialize(load_counts(fact.read(days)).where(F.col("load_count") > 1))
+    kept = dict(repeated.selectExpr("string(dt)", "n_rows - surplus_rows").collect())
 
     def single_load(stored: DataFrame) -> DataFrame:
-        rows = row_occurrences(stored).join(F.broadcast(one_per_day), "dt")
+        rows = join_days(row_occurrences(stored), repeated.select("dt", "load_count"))
         return number_copies(rows, F.expr("occurrences div load_count"), "copy")
 
     fact.rewrite(list(kept), single_load, expected_sizes=kept)
-    removed = one_per_day.select("dt", "load_count", F.col("surplus_rows").alias("rows_removed"))
-    removed.coalesce(1).write.mode("append").parquet(lake.path("load_repairs"))
+    removed = repeated.select("dt", "load_count", F.col("surplus_rows").alias("rows_removed"))
+    removed.write.mode("append").parquet(lake.path("load_repairs"))
     return removed
 
 
-def file_counts(table: PartitionedTable) -> DataFrame:
-    """``n_files``, the number of data files, for each partition as the table is now."""
-    name = F.regexp_extract("file", r"=([^/=]*)/[^/]*\z", 1)
-    value = F.nullif(name, F.lit(storage.NULL_PARTITION)).cast(table.schema[table.column].dataType)
-    files = list_files(table.read())
-    return files.groupBy(value.alias(table.column)).agg(F.count("*").alias("n_files"))
-
-
-def compact(table: PartitionedTable) -> list[Partition]:
-    """Merge the files of each day that has more than its size calls for; return those days.
-
-    No file is replaced before the merged copy has been saved and its rows have been counted.
-    """
-    table.recover()
-    split = file_counts(table).where(F.col("n_files") > 1)
-    n_files = dict(split.select(F.col(table.column).cast("string"), "n_files").collect())
-    sizes = partition_sizes(table.read(list(n_files)), table.column)
-    crowded = {
-        day: size for day, size in sizes.items() if n_files[day] > math.ceil(size / table.rows_per_file)
-    }
-    table.rewrite(list(crowded), lambda stored: stored, expected_sizes=crowded)
-    return sorted(crowded, key=str)
+def repair_values(fact: PartitionedTable, repair: Repair) -> list[Partition]:
+    """Apply a repair to the stored table, and return the days on which it changed any row."""
+    fact.recover()
+    changes = reduce(or_, [~value.eqNullSafe(F.col(name)) for name, value in repair.items()])
+    days = partitions_of(fact.read().where(changes))
+    fact.rewrite(days, lambda stored: stored.withColumns(repair))
+    return days
 
 
-def repair_postal_codes(lines: DataFrame, target: PartitionedTable) -> DataFrame:
-    """Write fact rows to ``target`` with their postal codes restored, and report on each code.
+def compact(fact: PartitionedTable, days: Sequence[Partition] | None = None) -> DataFrame:
+    """Merge the files of each day that has more than its size calls for.
 
-    A code that cannot be repaired is written as it was, so nothing is lost.
+    No file is replaced before a copy of its rows has been saved and counted. Returns each day's
+    ``n_rows``, its ``files_before``, and whether it was ``compacted``.
     """
-    code = F.coalesce(repaired_postal_code("postal_code"), "postal_code")
-    target.replace(lines.withColumn("postal_code", code))
-    return postal_code_report(lines)
+    fact.recover()
+    layout = materialize(
+        fact.read(days)
+        .groupBy("dt", F.input_file_name())
+        .count()
+        .groupBy("dt")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("files_before"))
+        .withColumn("compacted", F.col("files_before") > F.ceil(F.col("n_rows") / SMALL_FILE_ROWS))
+    )
+    crowded = dict(layout.where("compacted").selectExpr("string(dt)", "n_rows").collect())
+    fact.rewrite(list(crowded), lambda stored: stored, expected_sizes=crowded)
+    return layout

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from orderline.analytics import dimensions, sales
 from orderline.functions import amounts
-from orderline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, struct_of
+from orderline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of
-from orderline.sources.tables import save_table
 from orderline.workspace import materialize
 
+REPORT_LINE = struct_of(report=TEXT, line_no=INT, label=TEXT, total_sales=DOUBLE)
 DAILY_SUMMARY = struct_of(dt=DATE, n_rows=LONG, total_sales=DOUBLE, refreshed=BOOLEAN, year_no=INT)
 PRODUCT_SHARDS = 16
 
@@ -21,26 +21,27 @@ def publish_reports(lake: Lake) -> DataFrame:
     """Write the four sales reports, each to its own folder, and return all their lines."""
     fact = lake.fact.read()
     reports = {
-        "daily": (sales.sales_by_day(fact), "dt", [F.asc_nulls_last("dt")]),
-        "monthly": (sales.sales_by_month(fact), "ym", [F.asc_nulls_last("ym")]),
-        "top_states": (sales.top_by_sales(fact, "state"), "state", sales.best_first("state")),
-        "top_customers": (
-            sales.top_by_sales(fact, "customer_id"),
-            "customer_id",
-            sales.best_first("customer_id"),
-        ),
+        "daily": sales.sales_by_day(fact),
+        "monthly": sales.sales_by_month(fact),
+        "top_states": sales.top_by_sales(fact, "state"),
+        "top_customers": sales.top_by_sales(fact, "customer_id"),
     }
-    stored = []
-    for name, (report, label, order) in reports.items():
-        # A report has ten lines or one per calendar day, so a single task can number them.
-        lines = report.select(
-            F.lit(name).alias("report"),
-            F.row_number().over(Window.orderBy(*order)).alias("line_no"),
-            F.col(label).cast("string").alias("label"),
-            "total_sales",
+    lines = [
+        report.toDF("label", "total_sales").withColumns(
+            {"report": F.lit(name), "label": F.col("label").cast("string")}
         )
-        stored.append(save_table(lines, lake.path(f"reports/{name}")))
-    return reduce(DataFrame.unionByName, stored)
+        for name, report in reports.items()
+    ]
+    # A report has ten lines, or one per calendar day at most.
+    ranked_by = F.when(F.col("report").startswith("top_"), F.col("total_sales"))
+    in_order = Window.partitionBy("report").orderBy(
+        F.desc_nulls_last(ranked_by), F.asc_nulls_last("label")
+    )
+    published = lake.table("reports", REPORT_LINE, "report")
+    published.create(
+        reduce(DataFrame.unionByName, lines).withColumn("line_no", F.row_number().over(in_order))
+    )
+    return published.read()
 
 
 def daily_summary(lake: Lake) -> PartitionedTable:
@@ -63,7 +64,7 @@ def build_daily_summary(lake: Lake, fact: DataFrame) -> None:
 
 def refresh_daily_summary(lake: Lake, reloaded_lines: DataFrame) -> None:
     """Recompute the days in ``reloaded_lines`` from those lines alone; no other line is read."""
-    daily_summary(lake).upsert(materialize(_summarise(reloaded_lines, refreshed=True)), ["dt"])
+    daily_summary(lake).upsert(_summarise(reloaded_lines, refreshed=True), ["dt"])
 
 
 def product_table(lake: Lake) -> PartitionedTable:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from orderline.analytics import dimensions
 from orderline.analytics.sales import total_sales
+from orderline.functions.dates import us_date
+from orderline.operators import repairs
+from orderline.operators.joins import lookup
 from orderline.operators.staging import current_versions
 from orderline.plans import backfill, daily, loads, maintenance, marts, uploads
 from orderline.schedule import FIRST_DAY, Day
 from orderline.schemas import LINE_COLUMNS, MASTER_COLUMNS, STAGED_LINES
-from orderline.sources.batches import shuffled_batches
+from orderline.sources.batches import batches_by_time
 from orderline.sources.csv_files import read_master, write_csv
 from orderline.sources.lake import Lake
 from orderline.sources.tables import read_fact, read_table
@@ -161,26 +164,34 @@ def double_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's rows, sales and files once a table built by several appends is compacted."""
+    """Each day's rows, sales and files once a table built by several appends is compacted.
+
+    The lines are appended in the order in which they shipped, which scatters most days.
+    """
     table = Lake.scratch(spark).fact
-    for batch in shuffled_batches(read_fact(spark, data_dir)):
+    for batch in batches_by_time(read_fact(spark, data_dir), "ship_date_key"):
         table.append(batch)
-    before = maintenance.file_counts(table).toDF("day_before", "files_before")
-    maintenance.compact(table)
-    after = maintenance.file_counts(table).toDF("day_after", "files_after")
-    return (
+    before = maintenance.compact(table).select("dt", "files_before")
+    after = (
         table.read()
+        .withColumn("file", F.input_file_name())
         .groupBy("dt")
-        .agg(F.count("*").alias("n_rows"), total_sales())
-        .join(before, F.col("dt").eqNullSafe(F.col("day_before")))
-        .join(after, F.col("dt").eqNullSafe(F.col("day_after")))
-        .drop("day_before", "day_after")
+        .agg(
+            F.count("*").alias("n_rows"),
+            total_sales(),
+            F.count_distinct("file").alias("files_after"),
+        )
+    )
+    return lookup(after, before, ["dt"]).select(
+        "dt", "n_rows", "total_sales", "files_before", "files_after"
     )
 
 
 def postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each postal code when the fact table is written with repaired codes."""
-    return maintenance.repair_postal_codes(read_fact(spark, data_dir), Lake.scratch(spark).fact)
+    lines = read_fact(spark, data_dir)
+    Lake.scratch(spark).fact.create(lines.withColumns(repairs.postal_codes()))
+    return repairs.postal_code_report(lines)
 
 
 def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +205,7 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after the master has been merged into it batch by batch."""
     lake = Lake.scratch(spark)
-    for batch in shuffled_batches(read_table(spark, data_dir, "master_lines"), n_batches=2):
+    master = read_table(spark, data_dir, "master_lines")
+    for batch in batches_by_time(master, us_date("order_date"), n_batches=2):
         marts.merge_products(lake, batch)
     return dimensions.products(marts.product_table(lake).read())

@@ -1,18 +1,15 @@
 """Checks on the fact table: did each day land, did it land once, and do its values make sense."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderline.functions.amounts import finite
 from orderline.functions.dates import key_date, month_label, month_start
-from orderline.operators.expand import fill_calendar
-from orderline.operators.ordered import scan_in_order
+from orderline.operators.calendar import day_by_day, fill_calendar
+from orderline.operators.joins import join_days
 from orderline.operators.staging import is_data_file
 from orderline.schedule import FIRST_DAY, Day, within
 from orderline.schemas import FACT, FACT_COLUMNS, TEXT
-from orderline.sources.partitioned import PartitionedTable, RowCountMismatch, partition_sizes
 
 USUAL_WEEKS = 7
 
@@ -26,13 +23,17 @@ class EmptyDays(RuntimeError):
 
 def _rows_per_day(fact: DataFrame, first: Day | None = None, last: Day | None = None) -> DataFrame:
     """``n_rows`` for every calendar day. The range also prunes the scan."""
-    in_range = fact.where(within(F.col("dt"), first, last))
+    in_range = fact.where(within(first, last))
     counts = in_range.groupBy("dt").agg(F.count("*").alias("n_rows"))
     return fill_calendar(counts, first, last).fillna({"n_rows": 0})
 
 
 def check_days(
-    fact: DataFrame, first_day: Day = FIRST_DAY, last_day: Day | None = None, *, strict: bool = False
+    fact: DataFrame,
+    first_day: Day = FIRST_DAY,
+    last_day: Day | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Tell for each day of a range whether rows landed: ``ok`` is 1 or 0.
 
@@ -51,31 +52,26 @@ def check_day(fact: DataFrame, run_ds: Day, *, strict: bool = False) -> DataFram
     return check_days(fact, run_ds, run_ds, strict=strict)
 
 
-def require_row_counts(table: PartitionedTable, expected: Mapping[str, int]) -> None:
-    """Raise unless each day that was just loaded has rows, and as many as were validated."""
-    found = partition_sizes(table.read(list(expected)))
-    if empty := sorted(expected.keys() - found.keys()):
-        raise EmptyDays(f"No rows on {len(empty)} day(s), first on {empty[0]}")
-    if wrong := {day: (found[day], count) for day, count in expected.items() if found[day] != count}:
-        raise RowCountMismatch(f"Rows loaded and validated differ: {wrong}")
-
-
 def load_gaps(fact: DataFrame, staged: DataFrame, first_day: Day = FIRST_DAY) -> DataFrame:
-    """Each stretch of days without rows, and for how many of them the stage has data."""
+    """Each stretch of days without rows, and for how many of them the stage has data.
+
+    The days of one stretch all have the same number of loaded days before them.
+    """
     has_rows = F.col("n_rows") > 0
-    days = scan_in_order(
-        _rows_per_day(fact, first_day), [], ["dt"], totals={"gap_no": has_rows.cast("int")}
+    empty_days = (
+        _rows_per_day(fact, first_day)
+        .withColumn("gap_no", F.count_if(has_rows).over(day_by_day()))
+        .where(~has_rows)
     )
-    staged_days = staged.where(is_data_file()).select("dt", F.lit(True).alias("is_staged"))
+    staged_days = staged.where(is_data_file()).groupBy("dt").agg(F.count("*").alias("n_staged"))
     return (
-        days.where(~has_rows)
-        .join(staged_days.distinct(), "dt", "left")
+        join_days(empty_days, staged_days, "left")
         .groupBy("gap_no")
         .agg(
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),
             F.count("*").cast("int").alias("n_days"),
-            F.count("is_staged").cast("int").alias("n_days_staged"),
+            F.count("n_staged").cast("int").alias("n_days_staged"),
         )
         .drop("gap_no")
     )
@@ -133,24 +129,28 @@ def load_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(fact: DataFrame) -> DataFrame:
-    """Count null, unusable and different values of every column by month, in one scan."""
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+def _value_counts(fact: DataFrame) -> DataFrame:
+    """How often each value occurs in each column and month, as a ``text`` or a ``number``."""
+    names = [name for name in FACT_COLUMNS if name != "dt"]
     cells = [
         F.struct(
-            F.lit(field.name).alias("column_name"),
-            (F.col(field.name) if field.dataType == TEXT else no_text).alias("text"),
-            (no_number if field.dataType == TEXT else F.col(field.name).cast("double")).alias("number"),
+            (F.col(name) if FACT[name].dataType == TEXT else F.lit(None)).alias("text"),
+            (F.lit(None) if FACT[name].dataType == TEXT else F.col(name)).alias("number"),
         )
-        for field in FACT
-        if field.name != "dt"
+        .cast("struct<text: string, number: double>")
+        .alias(name)
+        for name in names
     ]
-    values = (
-        fact.withColumn("month", month_start("dt"))
-        .select("month", F.inline(F.array(*cells)))
-        .groupBy("month", "column_name", "text", "number")
+    return (
+        fact.select(month_start("dt").alias("month"), *cells)
+        .unpivot("month", names, "column_name", "cell")
+        .groupBy("month", "column_name", "cell.text", "cell.number")
         .agg(F.count("*").alias("n"))
     )
+
+
+def column_profile(fact: DataFrame) -> DataFrame:
+    """Count null, unusable and different values of every column by month, in one scan."""
     is_null = F.col("text").isNull() & F.col("number").isNull()
     is_usable = (
         F.when(F.col("text").isNotNull(), F.trim("text") != "")
@@ -162,11 +162,14 @@ def column_profile(fact: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     return (
-        values.groupBy(month_label("month").alias("ym"), "column_name")
+        _value_counts(fact)
+        .groupBy("month", "column_name")
         .agg(
             F.sum("n").alias("n_rows"),
             rows_where(is_null).alias("n_null"),
             rows_where(~is_null & ~is_usable).alias("n_invalid"),
             F.count_if(is_usable).alias("n_distinct"),
         )
+        .select(month_label("month").alias("ym"), "*")
+        .drop("month")
     )

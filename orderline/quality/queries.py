@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderline.operators import curation, name_binding, staging, validation
-from orderline.quality import fact, stage, uploads
+from orderline.operators import curation, name_binding, repairs, staging, validation
+from orderline.quality import arrivals, fact, stage, uploads
 from orderline.schedule import FIRST_DAY, Day
 from orderline.sources.lake import Lake
 from orderline.sources.tables import read_fact, read_table, save_table
@@ -40,6 +40,17 @@ def gate_wait_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.wait_outcomes(validation.judge_drops(read_table(spark, data_dir, "raw_drops")))
 
 
+def feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's days on time, late, failed and missing, month by month."""
+    drops = read_table(spark, data_dir, "raw_drops")
+    return uploads.feed_reliability(validation.judge_drops(drops))
+
+
+def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many later runs it takes until a month's raw day folders are complete."""
+    return arrivals.completeness(read_table(spark, data_dir, "raw_day_lines"))
+
+
 def curate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of raw values that curation cannot read, and of misfiled lines."""
     issues = curation.curation_issues(read_table(spark, data_dir, "raw_day_lines"))
@@ -51,6 +62,11 @@ def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.summarise_files(read_table(spark, data_dir, "stage_files"))
 
 
+def stage_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, rows and sales of every staged version, and whether it still counts."""
+    return stage.version_history(read_table(spark, data_dir, "staged_lines"))
+
+
 def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of each staged day's newest version."""
     return staging.preview(staging.current_versions(read_table(spark, data_dir, "staged_lines")))
@@ -92,6 +108,11 @@ def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.column_profile(read_fact(spark, data_dir))
 
 
+def date_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many date keys are sound, can be repaired or are lost, month by month."""
+    return repairs.date_key_report(read_fact(spark, data_dir))
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's row count against what is usual for its weekday."""
     return fact.volume_anomalies(read_fact(spark, data_dir))

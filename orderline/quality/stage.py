@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.operators.staging import current_versions, is_data_file
+from orderline.functions import amounts
+from orderline.operators.joins import join_days
+from orderline.operators.staging import current_versions, is_data_file, newest_version_times
+from orderline.schedule import among
 from orderline.schemas import FACT_COLUMNS
 from orderline.sources.partitioned import partitions_of
 
@@ -25,14 +28,37 @@ def summarise_files(files: DataFrame) -> DataFrame:
     )
 
 
+def version_history(staged: DataFrame) -> DataFrame:
+    """Every version of every staged day, and whether it is current, superseded or unfinished.
+
+    Only the current version is ever loaded again, so the others show what a clean-up would free.
+    """
+    versions = staged.groupBy("dt", "staged_at").agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.count("*").alias("n_rows"),
+        amounts.total("sales").alias("total_sales"),
+        F.bool_or(is_data_file()).alias("is_finished"),
+    )
+    status = (
+        F.when(~F.col("is_finished"), "unfinished")
+        .when(F.col("staged_at") == F.col("newest"), "current")
+        .otherwise("superseded")
+    )
+    newest = newest_version_times(staged).toDF("dt", "newest")
+    return (
+        join_days(versions, newest, "left")
+        .withColumn("status", status)
+        .drop("is_finished", "newest")
+    )
+
+
 def reconcile(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Compare each staged day's newest version with the fact table, as bags of rows.
 
     Both sides are counted in one aggregation, in which nulls and NaN equal themselves. The
     staged days become a filter on the fact scan, so its other days are not read.
     """
-    days = partitions_of(staged.where(is_data_file()))
-    loaded = fact.where(F.col("dt").isin([F.lit(day).cast("date") for day in days]))
+    loaded = fact.where(among(partitions_of(staged.where(is_data_file()))))
     both = current_versions(staged).select(*FACT_COLUMNS, F.lit(True).alias("is_staged"))
     both = both.unionByName(loaded.select(*FACT_COLUMNS, F.lit(False).alias("is_staged")))
     lead = F.col("in_stage") - F.col("in_fact")

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderline.functions import csv_text, object_keys
-from orderline.functions.dates import date_key
+from orderline.functions.dates import date_key, month_label
 from orderline.functions.object_keys import LANDING, Convention
-from orderline.operators.expand import each_day
+from orderline.operators.calendar import each_day
 from orderline.operators.ordered import scan_in_order
-from orderline.operators.uploads import bind_lines, split_records, watched_drops, with_contents
-from orderline.operators.validation import fault, judge_drops
+from orderline.operators.uploads import bind_lines, split_records, watched_drops, with_text
+from orderline.operators.validation import inspect_drops, judge_drops
 from orderline.schedule import deadline
 from orderline.schemas import LINE_COLUMNS, OPTIONAL_COLUMNS, REQUIRED_COLUMNS, header_name
 from orderline.workspace import materialize
 
+OUTCOMES = ("on_time", "late", "failed", "missing")
+
 
 def name_audit(drops: DataFrame, convention: Convention = LANDING) -> DataFrame:
     """Judge every upload's bucket and name, so that the files validation ignores are seen."""
@@ -45,25 +47,22 @@ def header_audit(drops: DataFrame, convention: Convention = LANDING) -> DataFram
         "extra_columns": F.sort_array(unknown),
     }
     return (
-        with_contents(watched_drops(drops, convention))
+        with_text(watched_drops(drops, convention))
+        .where(F.col("header").isNotNull())
         .groupBy("feed", F.array_join("header", "|").alias("layout"))
         .agg(
-            F.count("header").alias("n_drops"),
+            F.count("*").alias("n_drops"),
             F.min("dropped_at").alias("first_seen"),
             F.max("dropped_at").alias("last_seen"),
         )
-        .where(F.col("n_drops") > 0)
         .withColumns({name: F.array_join(found, "|") for name, found in differences.items()})
     )
 
 
 def ragged_records(drops: DataFrame, convention: Convention = LANDING) -> DataFrame:
     """The records of valid files that have more or fewer ``fields`` than their header."""
-    files = with_contents(watched_drops(drops, convention)).select(
-        "drop_id",
-        F.array_size("header").alias("n_expected"),
-        F.when(fault().isNull(), F.col("text")).alias("text"),
-    )
+    valid = inspect_drops(drops, convention).where("ok")
+    files = valid.withColumn("n_expected", F.size("header"))
     return (
         split_records(files, ["drop_id", "n_expected"])
         .select("drop_id", "record_no", F.size("fields").alias("n_fields"), "n_expected", "fields")
@@ -91,7 +90,7 @@ def redrop_differences(drops: DataFrame, convention: Convention = LANDING) -> Da
             F.posexplode(F.array("previous_drop_id", "drop_id")).alias("is_newer", "drop_id"),
         )
     )
-    files = with_contents(drops.join(sides, "drop_id"))
+    files = with_text(drops.join(sides, "drop_id"))
     kept = F.least("in_newer", "in_older")
     return (
         bind_lines(files, ["comparison", "is_newer"])
@@ -136,3 +135,18 @@ def wait_outcomes(verdicts: DataFrame) -> DataFrame:
         )
         .withColumn("outcome", outcome)
     )
+
+
+def feed_reliability(verdicts: DataFrame) -> DataFrame:
+    """Sum up :func:`wait_outcomes` by feed and month, to show which feeds need chasing."""
+    days = {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}
+    delay = (F.col("first_ok_at") - deadline(F.col("dt"))).cast("long")
+    return (
+        wait_outcomes(verdicts)
+        .groupBy("feed", month_label("dt").alias("ym"))
+        .agg(
+            *[count.alias(f"n_{name}") for name, count in days.items()],
+            (days["on_time"] / F.count("*")).alias("on_time_share"),
+            F.max(F.when(F.col("outcome") == "late", delay)).alias("worst_delay_seconds"),
+        )
+    )

@@ -46,6 +46,11 @@ def among(days: Iterable[Day]) -> Column:
     return F.expr(f"dt IN ({constants})") if constants else F.lit(False)
 
 
+def months_of(days: Iterable[Day]) -> list[str]:
+    """The months, written YYYY-MM, in which ``days`` lie."""
+    return sorted({run_date(day).isoformat().rpartition("-")[0] for day in days})
+
+
 def deadline(day: Column) -> Column:
     """The last moment at which the run for ``day``, started at the next midnight, takes data."""
     return F.date_add(day, 1).cast("timestamp_ntz") + F.lit(WAIT)

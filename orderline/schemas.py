@@ -13,11 +13,14 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
+INSTANT = TimestampType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
@@ -100,9 +103,7 @@ MARKER = struct_of(
 
 MASTER_LINES = struct_of(**dict.fromkeys(MASTER_COLUMNS, TEXT))
 RAW_DAY_LINES = struct_of(folder_dt=TEXT, arrived_at=TIMESTAMP, **dict.fromkeys(LINE_COLUMNS, TEXT))
-RAW_DROPS = struct_of(
-    drop_id=LONG, bucket=TEXT, object_key=TEXT, dropped_at=TIMESTAMP, body=BinaryType()
-)
+RAW_DROPS = struct_of(drop_id=LONG, bucket=TEXT, object_key=TEXT, dropped_at=TIMESTAMP, body=BINARY)
 DROP_NOTICES = struct_of(notice_id=LONG, sent_at=TIMESTAMP, payload=TEXT)
 STAGED_LINES = struct_of(FACT, file_name=TEXT, staged_at=TIMESTAMP)
 STAGE_FILES = struct_of(

@@ -1,21 +1,22 @@
-"""Cutting a stored table into batches, to feed a job that takes its input piece by piece."""
+"""Cutting stored history into batches, to feed a job that takes its input piece by piece."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderline.functions.text import as_column
+
 N_BATCHES = 3
 
 
-def batches_by_time(rows: DataFrame, column: str, n_batches: int = N_BATCHES) -> list[DataFrame]:
+def batches_by_time(
+    rows: DataFrame, time: Column | str, n_batches: int = N_BATCHES
+) -> list[DataFrame]:
     """All rows in batches of about equal size, oldest first; rows without a time come first."""
-    shares = [number / n_batches for number in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(column, shares).cast("array<string>")).first()[0] or []
-    kind = rows.schema[column].dataType
-    passed = [F.when(F.col(column) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts]
-    return [rows.where(sum(passed, F.lit(0)) == number) for number in range(n_batches)]
-
-
-def shuffled_batches(rows: DataFrame, n_batches: int = N_BATCHES, seed: int = 0) -> list[DataFrame]:
-    """All rows in batches of about equal size, in an arbitrary but repeatable order."""
-    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(n_batches))
-    return [rows.where(lot == number) for number in range(n_batches)]
+    time = as_column(time)
+    kind = rows.select(time).schema[0].dataType
+    shares = [number / n_batches for number in range(1, n_batches + 1)]
+    ends = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0] or []
+    batch_no = F.lit(0)
+    for number, end in enumerate(ends[:-1], start=1):
+        batch_no = F.when(time > F.lit(end).cast(kind), number).otherwise(batch_no)
+    return [rows.where(batch_no == number) for number in range(n_batches)]

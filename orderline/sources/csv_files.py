@@ -1,17 +1,17 @@
 """The master CSV and the raw day folders. Every column is text, and text survives exactly."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.functions import csv_text
+from orderline.functions import csv_text, layouts
 from orderline.functions.dates import iso_date
 from orderline.functions.text import matches
+from orderline.schedule import Day, run_date
 from orderline.schemas import CSV_HEADERS, DATE, LINE_COLUMNS, LONG, TEXT, header_name, struct_of
 from orderline.sources import storage
-from orderline.sources.listing import list_files
 from orderline.sources.partitioned import write_partitions
 from orderline.sources.tables import empty_table
 from orderline.workspace import materialize
@@ -23,6 +23,8 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
 }
+
+# A file whose fields may hold line breaks is read by a single task, so its length is limited.
 WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -30,7 +32,7 @@ WRITE_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "2000000",
+    "maxRecordsPerFile": "1000000",
 }
 
 _COLUMN_OF_HEADER = {header_name(column): column for column in CSV_HEADERS}
@@ -52,9 +54,9 @@ def read_master(spark: SparkSession, path: str, *, multiline: bool = True) -> Da
     return master.toDF(*[_COLUMN_OF_HEADER.get(n.strip().lower(), n) for n in master.columns])
 
 
-def write_csv(lines: DataFrame, path: str) -> None:
+def write_csv(lines: DataFrame, path: str, mode: str = "error") -> None:
     """Write rows as a folder of CSV files with a header, the form :func:`read_master` reads."""
-    _with_csv_headers(lines).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    _with_csv_headers(lines).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 @dataclass(frozen=True)
@@ -65,15 +67,20 @@ class RawZone:
     path: str
 
     def replace(self, lines: DataFrame) -> list[str]:
-        """Overwrite the folders that the column ``dt`` names, and return their names."""
-        name = F.col("dt").cast("string")
-        usable = F.when(matches(name, r"[\w-]{1,64}"), name).otherwise("unnamed")
-        lines = _with_csv_headers(lines.withColumn("dt", usable))
+        """Overwrite the folders that the column ``dt`` names, and return their names.
+
+        Rows whose ``dt`` is text that is unfit for a path go to the folder ``dt=unnamed``.
+        """
+        if lines.schema["dt"].dataType == TEXT:
+            safe_name = F.when(matches("dt", r"[\w-]{1,64}"), F.col("dt")).otherwise("unnamed")
+            lines = lines.withColumn("dt", safe_name)
+        lines = _with_csv_headers(lines)
         return write_partitions(lines, self.path, "dt", file_format="csv", options=WRITE_OPTIONS)
 
-    def open(self, days: Sequence[object] | None = None) -> "RawFiles":
+    def open(self, days: Sequence[Day] | None = None) -> "RawFiles":
         """The files of the given days, or of every folder whose name is a real date."""
-        return RawFiles(self.spark, self.path, storage.partition_pattern(self.path, "dt", days))
+        checked = None if days is None else [run_date(day) for day in days]
+        return RawFiles(self.spark, self.path, storage.partition_pattern(self.path, "dt", checked))
 
 
 class RawFiles:
@@ -81,8 +88,6 @@ class RawFiles:
 
     Spark binds the columns of many CSV files by position, so a file with another layout would
     silently swap values. Opening the files therefore finds every file's header first.
-
-    ``files`` has one row per file, empty ones included: ``file``, ``dt``, ``is_utf8``, ``header``.
     """
 
     def __init__(self, spark: SparkSession, root: str, pattern: str) -> None:
@@ -90,66 +95,55 @@ class RawFiles:
         self._root = root
         self._pattern = pattern
         self._exists = storage.exists(spark, pattern)
-        self.files = materialize(self._describe_files())
-        layouts = self.files.where(F.col("header").isNotNull()).groupBy("header").count()
-        summary = layouts.agg(
-            F.max_by("header", "count").alias("usual"),
+        self._files = materialize(self._describe_files())
+        headers = self._files.agg(
+            F.mode("header").alias("usual"),
             F.max(F.size("header")).alias("width"),
-            F.count("*").alias("n_layouts"),
+            (F.min("header") != F.max("header")).alias("vary"),
         ).first()
-        self._usual_header = summary.usual or []
-        self._width = summary.width or 1
-        self._is_mixed = summary.n_layouts > 1
+        self._usual_header = headers.usual or []
+        self._headers_vary = headers.vary
+        self._records = self._read_records(headers.width or 1)
 
     def lines(self, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
         """All records, as ``dt`` and the text ``columns``. A column that a file lacks is null."""
-        wanted = [header_name(column) for column in columns]
-        usual_header = F.lit(self._usual_header).cast("array<string>")
-        places = csv_text.positions(usual_header, wanted)
-        records = self._records()
-        if self._is_mixed:
-            unusual = self.files.where(F.col("header") != usual_header).select(
-                "file", csv_text.positions("header", wanted).alias("places")
-            )
-            records = records.join(materialize(unusual), "file", "left")
-            places = F.coalesce("places", places)
-        bound = [F.get("fields", places[i]).alias(name) for i, name in enumerate(columns)]
-        return records.select("dt", *bound)
-
-    def record_counts(self) -> DataFrame:
-        """``files`` with ``n_records``, the number of records after the header."""
-        counts = self._records().groupBy("file").agg(F.count("*").alias("n_records"))
-        return self.files.join(counts, "file", "left").fillna({"n_records": 0})
+        places = layouts.positions("header", map(header_name, columns))
+        usual = F.lit(self._usual_header).cast("array<string>")
+        records = self._records.withColumn("header", usual).withColumn("places", places)
+        if self._headers_vary:
+            unusual = self._files.where(F.col("header") != usual)
+            own_places = materialize(unusual.select("file", places.alias("own_places")))
+            records = records.join(own_places, "file", "left")
+            records = records.withColumn("places", F.coalesce("own_places", "places"))
+        return records.select("dt", *layouts.pick("fields", "places", columns))
+
+    def files(self) -> DataFrame:
+        """The ``dt``, ``is_utf8``, ``header`` and ``n_records`` of each file that holds text."""
+        counts = self._records.groupBy("file").agg(F.count("*").alias("n_records"))
+        return self._files.join(counts, "file", "left").fillna({"n_records": 0})
 
     def _describe_files(self) -> DataFrame:
-        text_lines = self._scan("text", ["value"], {})
-        contents = (
-            text_lines.where(F.col("value") != "")
+        return (
+            self._scan("text", ["value"], {})
+            .where(F.col("value") != "")
             .withColumn("place", F.struct("offset", F.monotonically_increasing_id()))
-            .groupBy("file")
+            .groupBy("dt", "file")
             .agg(
                 F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
                 csv_text.header(F.min_by("value", "place")).alias("header"),
             )
         )
-        day = iso_date(F.regexp_extract("file", r"/dt=([^/]*)/[^/]*\z", 1))
-        return (
-            list_files(text_lines)
-            .select("file", day.alias("dt"))
-            .where(F.col("dt").isNotNull())
-            .join(contents, "file", "left")
-            .fillna({"is_utf8": True})
-        )
 
-    def _records(self) -> DataFrame:
-        """Every record as an array of ``fields``, wide enough for the widest header."""
-        names = [f"_c{place}" for place in range(self._width)]
+    def _read_records(self, width: int) -> DataFrame:
+        """Every record as an array of ``width`` fields."""
+        # Spark warns about each file whose header differs from the declared names.
+        names = [f"_c{place}" for place in range(width)]
         for name in _COLUMN_OF_HEADER.keys() & self._usual_header:
             names[self._usual_header.index(name)] = name
         records = self._scan("csv", names, READ_OPTIONS)
         return records.select("file", "dt", F.array(*names).alias("fields"))
 
-    def _scan(self, file_format: str, names: Sequence[str], options: dict[str, str]) -> DataFrame:
+    def _scan(self, file_format: str, names: list[str], options: Mapping[str, str]) -> DataFrame:
         columns = struct_of(**dict.fromkeys(names, TEXT))
         if not self._exists:
             return empty_table(self._spark, struct_of(columns, file=TEXT, offset=LONG, dt=DATE))

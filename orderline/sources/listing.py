@@ -1,57 +1,57 @@
 """Files in a store as tables: the uploads in a landing folder, and the files of a stage."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.functions.dates import iso_date, utc_time
 from orderline.functions.object_keys import LANDING
+from orderline.schemas import BINARY, INSTANT, LONG, TEXT, struct_of
 from orderline.sources import storage
 
+FILES_PER_BATCH = 100_000
 
-def list_files(source: DataFrame) -> DataFrame:
-    """The ``file`` paths behind a file source, spelled like ``_metadata.file_path``.
+_BINARY_FILE = struct_of(path=TEXT, modificationTime=INSTANT, length=LONG, content=BINARY)
 
-    A scan never shows files of 0 bytes. This listing, which Spark holds already, does.
-    """
-    paths = pa.table({"file": pa.array(storage.input_files(source), pa.string())})
-    no_empty_host = F.regexp_replace("file", r"\A(\w+):///", "$1:/")
-    return source.sparkSession.createDataFrame(paths).select(no_empty_host.alias("file"))
+
+def _key_below(spark: SparkSession, root: str, uri: str) -> Column:
+    """The path of a file below ``root``, from the column that holds its escaped URI."""
+    file_system, location = storage.resolve(spark, root)
+    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    escaped_path = F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B"))
+    return F.substr(F.url_decode(escaped_path), F.lit(len(prefix) + 1)).alias("key")
+
+
+def _describe(source: DataFrame, root: str) -> DataFrame:
+    return source.select(
+        _key_below(source.sparkSession, root, "_metadata.file_path"),
+        F.col("length").alias("size_bytes"),
+        utc_time("modificationTime").alias("modified_at"),
+        F.col("content").alias("body"),
+    )
 
 
 def _files_below(spark: SparkSession, root: str) -> DataFrame:
     """One row per file: its ``key`` below ``root``, ``size_bytes``, ``modified_at`` and ``body``.
 
-    Names that start with ``_`` or ``.`` are hidden from Spark. An empty file has no known time.
-    Bodies are read only if the caller selects them, and never pass through a shuffle.
+    Bodies are read only if the caller selects them. Names that start with ``_`` or ``.`` are
+    hidden from Spark. A scan never shows files of 0 bytes either, so these are taken from the
+    list of paths that Spark planned the scan from; they have no known time.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     source = storage.load(spark, reader, root)
-    filled = source.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("length").alias("size_bytes"),
-        utc_time("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
+    filled = _describe(source, root)
     empty = (
-        list_files(source)
-        .join(filled.select("file"), "file", "left_anti")
+        spark.createDataFrame(pa.table({"uri": pa.array(source.inputFiles(), pa.string())}))
+        .select(_key_below(spark, root, "uri"))
+        .join(filled.select("key"), "key", "left_anti")
         .withColumns({"size_bytes": F.lit(0), "body": F.lit(b"")})
     )
-    file_system, location = storage.resolve(spark, root)
-    prefix = file_system.makeQualified(location).toString().rstrip("/") + "/"
-    path = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
-    files = filled.unionByName(empty, allowMissingColumns=True)
-    return files.withColumn("key", F.substr(path, F.lit(len(prefix) + 1))).drop("file")
-
+    return filled.unionByName(empty, allowMissingColumns=True)
 
-def read_uploads(spark: SparkSession, root: str, bucket: str = LANDING.bucket) -> DataFrame:
-    """The files below a landing folder in the shape of ``raw_drops``, empty files included.
 
-    ``drop_id`` is a hash of key and time, so a file that is overwritten becomes a new drop.
-    An empty file counts as its folder's newest, which keeps the readiness gate shut.
-    """
-    return _files_below(spark, root).select(
+def _as_drops(files: DataFrame, bucket: str) -> DataFrame:
+    return files.select(
         F.xxhash64("key", "modified_at").alias("drop_id"),
         F.lit(bucket).alias("bucket"),
         F.col("key").alias("object_key"),
@@ -60,6 +60,26 @@ def read_uploads(spark: SparkSession, root: str, bucket: str = LANDING.bucket) -
     )
 
 
+def read_uploads(spark: SparkSession, root: str, bucket: str = LANDING.bucket) -> DataFrame:
+    """The files below a landing folder in the shape of ``raw_drops``, empty files included.
+
+    ``drop_id`` is a hash of key and time, so a file that is overwritten becomes a new drop.
+    An empty file counts as its folder's newest, which keeps the readiness gate shut.
+    """
+    return _as_drops(_files_below(spark, root), bucket)
+
+
+def watch_uploads(spark: SparkSession, root: str, bucket: str = LANDING.bucket) -> DataFrame:
+    """:func:`read_uploads` as a stream of the files that appear below a landing folder.
+
+    A file stream sees each path once and skips empty files. A correction that overwrites its
+    file therefore needs a batch run, or has to arrive as a ``raw_drops`` row through an inbox.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    source = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).load(root)
+    return _as_drops(_describe(source, root), bucket)
+
+
 def list_stage(spark: SparkSession, root: str) -> DataFrame:
     """Name, size and time of the files in each day folder of a stage. No file is opened."""
     return _files_below(spark, root).select(

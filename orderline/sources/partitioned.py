@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderline.operators.joins import lookup
+from orderline.schedule import Day, among, months_of
 from orderline.session import SKEW_SETTINGS, parallelism, scoped_settings
 from orderline.sources import storage
 from orderline.sources.tables import counts_table, empty_table
+from orderline.workspace import cached
 
 Partition = str | None
 Sizes = Mapping[Partition, int]
@@ -42,11 +45,22 @@ def partitions_of(rows: DataFrame, column: str = "dt") -> list[Partition]:
     return sorted((row[0] for row in values.collect()), key=str)
 
 
-def partition_sizes(rows: DataFrame, column: str = "dt", weight: str | None = None) -> Sizes:
-    """The number of rows in each partition, or the sum of their ``weight`` column."""
-    size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(column).agg(size.alias("size"))
-    return dict(sizes.select(F.col(column).cast("string"), "size").collect())
+def partition_sizes(rows: DataFrame, column: str = "dt") -> Sizes:
+    """The number of rows in each partition."""
+    sizes = rows.groupBy(column).count()
+    return dict(sizes.select(F.col(column).cast("string"), "count").collect())
+
+
+def require_sizes(rows: DataFrame, expected: Sizes, column: str = "dt") -> None:
+    """Raise unless ``rows`` fill exactly the ``expected`` partitions, each with as many rows."""
+    found = partition_sizes(rows, column)
+    wrong = {
+        value: (found.get(value, 0), expected.get(value, 0))
+        for value in sorted({*found, *expected}, key=str)
+        if found.get(value) != expected.get(value)
+    }
+    if wrong:
+        raise RowCountMismatch(f"Rows found and expected differ by {column}: {wrong}")
 
 
 def rebalanced(rows: DataFrame, column: str = "dt") -> DataFrame:
@@ -132,6 +146,10 @@ class PartitionedTable:
         source = self.path if partitions is None else self._pattern(partitions)
         return self._conform(storage.load(self.spark, reader, source))
 
+    def read_days(self, days: Sequence[Day]) -> DataFrame:
+        """The rows whose ``dt`` is one of ``days``, from a table with one folder per month."""
+        return self.read(months_of(days)).where(among(days))
+
     def create(self, rows: DataFrame) -> list[Partition]:
         """Make ``rows`` the whole table, in place of any table that was there."""
         return self._write(rows, options={"partitionOverwriteMode": "static"})
@@ -150,20 +168,20 @@ class PartitionedTable:
         return self._write(rows, rebalance=rebalance)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
-        """Put ``rows``, one per key, in place of stored rows with the same partition and ``keys``.
+        """Put ``rows``, one per key, in place of stored rows with the same ``keys``.
 
-        ``rows`` is read several times, so it should be stored or cached.
+        A key must always lie in the same partition. Storing the same rows twice does no harm.
         """
-        names = [self.column, *keys]
-        changed = rows.select(*names).alias("changed")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in names]
+        self.recover()
+        if not self.holds():
+            return self._write(rows)
+        with cached(self._conform(rows)) as changed:
 
-        def merge(stored: DataFrame) -> DataFrame:
-            others = stored.alias("stored").join(changed, same_key, "left_anti")
-            return others.unionByName(self._conform(rows))
+            def merge(stored: DataFrame) -> DataFrame:
+                return lookup(stored, changed.select(*keys), keys, "left_anti").union(changed)
 
-        partitions = partitions_of(rows, self.column)
-        self.rewrite(partitions, merge)
+            partitions = partitions_of(changed, self.column)
+            self.rewrite(partitions, merge)
         return partitions
 
     def rewrite(
@@ -225,15 +243,3 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, **how: object) -> list[Partition]:
         rows = self._conform(rows)
         return write_partitions(rows, self.path, self.column, file_format=self.file_format, **how)
-
-
-def require_sizes(rows: DataFrame, expected: Sizes, column: str = "dt") -> None:
-    """Raise unless ``rows`` fill exactly the ``expected`` partitions, each with as many rows."""
-    found = partition_sizes(rows, column)
-    wrong = {
-        value: (found.get(value, 0), expected.get(value, 0))
-        for value in sorted({*found, *expected}, key=str)
-        if found.get(value) != expected.get(value)
-    }
-    if wrong:
-        raise RowCountMismatch(f"Rows found and expected differ by {column}: {wrong}")

@@ -86,9 +86,3 @@ def load(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFram
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
     with scoped_settings(spark, listing):
         return reader.load(pattern)
-
-
-def input_files(source: DataFrame) -> list[str]:
-    """``source.inputFiles()``, fetched in one call to the JVM instead of one call per file."""
-    strings = getattr(source.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join(" \n", source._jdf.inputFiles()).split()

@@ -1,6 +1,6 @@
 """Plain Parquet tables: the folder of input tables, and results that are written whole."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderline import schemas
+from orderline.schedule import Day, run_date
 from orderline.session import SKEW_SETTINGS, scoped_settings
 from orderline.sources import storage
 
@@ -51,6 +52,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def days_table(spark: SparkSession, days: Iterable[Day]) -> DataFrame:
+    """Some days as a table with the column ``dt``."""
+    checked = sorted({run_date(day) for day in days})
+    return spark.createDataFrame(pa.table({"dt": pa.array(checked, pa.date32())}))
+
+
 def counts_table(
     spark: SparkSession, counts: Mapping[str | None, int], key: str, value: str
 ) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderline.operators.curation import curate, with_folder_day
-from orderline.operators.staging import current_versions
+from orderline.operators.joins import join_days
+from orderline.operators.staging import current_versions, newest_version_times
+from orderline.schedule import among
 from orderline.schemas import FACT, LONG, RAW_DAY_LINES, STAGED_LINES, TIMESTAMP, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of, rebalanced
@@ -57,20 +59,16 @@ def load_versions(lake: Lake, staged: DataFrame, batch_id: int) -> None:
     """
     table = loaded_versions(lake)
     table.recover()
-    arrived = current_versions(staged).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    one_per_day = (
-        table.read(partitions_of(arrived)).groupBy("dt").agg(F.max("staged_at").alias("held"))
-    )
-    wanted = (
-        arrived.join(F.broadcast(one_per_day), "dt", "left")
-        .where(F.col("held").isNull() | (F.col("staged_at") >= F.col("held")))
-        .drop("held")
-    )
+    offered = newest_version_times(staged)
+    held = newest_version_times(table.read(partitions_of(offered))).toDF("dt", "held_at")
+    is_wanted = F.col("held_at").isNull() | (F.col("staged_at") >= F.col("held_at"))
+    days = partitions_of(join_days(offered, held, "left").where(is_wanted))
+    arrived = staged.where(among(days)).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     def merge(stored: DataFrame) -> DataFrame:
-        return current_versions(stored.where(F.col("batch_id") != batch_id).unionByName(wanted))
+        return current_versions(stored.where(F.col("batch_id") != batch_id).unionByName(arrived))
 
-    table.rewrite(partitions_of(wanted), merge)
+    table.rewrite(days, merge)
 
 
 def keep_newest_versions(

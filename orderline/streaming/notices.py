@@ -1,77 +1,91 @@
-"""Following the store's upload notices: a clean log of them, and alerts where they are missing."""
+"""Following the store's upload notices: a clean log of them, and alerts where they are missing.
+
+A notice may come however late, so a state store could never forget one. Both jobs remember
+through their own tables instead, and look only at the days that a batch concerns.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderline.functions.dates import month_start
+from orderline.functions.dates import month_label
+from orderline.operators.joins import lookup
 from orderline.operators.notices import announcements, with_announced_files
-from orderline.schedule import WAIT
+from orderline.schedule import WAIT, among, months_of
 from orderline.schemas import DATE, DROP_NOTICES, INT, LONG, TEXT, TIMESTAMP, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of
-from orderline.streaming.runner import AVAILABLE_NOW, Trigger, cached, start_batches
+from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start_batches
+from orderline.workspace import cached
 
+_OBJECT = struct_of(bucket=TEXT, object_key=TEXT)
+_FILING = struct_of(dt=DATE, ym=TEXT)
 LOG_ENTRY = struct_of(
-    notice_id=LONG,
-    record_no=INT,
-    sent_at=TIMESTAMP,
-    bucket=TEXT,
-    object_key=TEXT,
-    size_bytes=LONG,
-    batch_id=LONG,
+    struct_of(notice_id=LONG, record_no=INT, sent_at=TIMESTAMP), _OBJECT, size_bytes=LONG
 )
-ANNOUNCEMENT = struct_of(bucket=TEXT, object_key=TEXT, sent_at=TIMESTAMP, dt=DATE)
-ALERT = struct_of(drop_id=LONG, bucket=TEXT, object_key=TEXT, dropped_at=TIMESTAMP, month=DATE)
+ANNOUNCEMENT = struct_of(_OBJECT, sent_at=TIMESTAMP)
+ALERT = struct_of(struct_of(drop_id=LONG), _OBJECT, dropped_at=TIMESTAMP)
 
 
 def notice_log(lake: Lake) -> PartitionedTable:
-    """Each announced file once, filed under the batch that brought its notice first."""
-    return lake.table("notice_log", LOG_ENTRY, "batch_id")
+    """Each announced file once."""
+    return lake.table("notice_log", struct_of(LOG_ENTRY, _FILING), "ym")
 
 
 def useless_notices(lake: Lake) -> PartitionedTable:
     """The quarantine for notices that announce no file."""
-    return lake.table("useless_notices", struct_of(DROP_NOTICES, batch_id=LONG), "batch_id")
+    return lake.table("useless_notices", struct_of(DROP_NOTICES, _FILING), "ym")
 
 
 def alerts(lake: Lake) -> PartitionedTable:
     """The uploads that no notice has announced in time, as far as notices have arrived."""
-    return lake.table("unannounced_drops", ALERT, "month")
+    return lake.table("unannounced_drops", struct_of(ALERT, _FILING), "ym")
+
+
+def _filed_by(rows: DataFrame, time: Column) -> DataFrame:
+    return rows.withColumn("dt", F.to_date(time)).withColumn("ym", month_label("dt"))
 
 
-def log_notices(lake: Lake, parsed_notices: DataFrame, batch_id: int) -> None:
-    """Add a batch to the log and the quarantine. A repeat overwrites only its own folders."""
-    batch = {"batch_id": F.lit(batch_id)}
-    useless = parsed_notices.where(F.size("files") == 0)
-    notice_log(lake).replace(announcements(parsed_notices).withColumns(batch))
-    useless_notices(lake).replace(useless.withColumns(batch))
+def log_notices(lake: Lake, notices: DataFrame, batch_id: int) -> None:
+    """Append to the log and the quarantine what they lack, so that a repeat adds nothing.
+
+    A redelivery has its original's time, so it can only be found on that same day.
+    """
+    with cached(_filed_by(with_announced_files(notices.distinct()), F.col("sent_at"))) as parsed:
+        days = partitions_of(parsed)
+
+        def append_new(table: PartitionedTable, rows: DataFrame, keys: list[str]) -> None:
+            table.append(rows.join(table.read_days(days), keys, "left_anti"))
+
+        entries = _filed_by(announcements(parsed), F.col("sent_at"))
+        append_new(notice_log(lake), entries, ["notice_id", "record_no"])
+        append_new(useless_notices(lake), parsed.where(F.size("files") == 0), ["notice_id"])
 
 
 def keep_notice_log(
     lake: Lake, notices: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
     """Log notices that come at least once exactly once, however late they come again."""
-    parsed = with_announced_files(notices.dropDuplicates(["notice_id"]))
-    return start_batches(lake, "notice_log", parsed, log_notices, trigger)
+    return start_batches(lake, "notice_log", notices, log_notices, trigger)
 
 
 def _slot(time: str) -> Column:
     """The number of the stretch of time, as long as the wait, that a moment falls into."""
-    dawn_of_time = F.lit("0001-01-01").cast("timestamp_ntz")
-    return F.floor(F.timestamp_diff("SECOND", dawn_of_time, F.col(time)) / WAIT.total_seconds())
+    seconds = (F.col(time) - F.lit("0001-01-01").cast("timestamp_ntz")).cast("long")
+    return F.floor(seconds / WAIT.total_seconds())
 
 
-def with_announced(drops: DataFrame, heard: DataFrame) -> DataFrame:
-    """Add ``announced``: whether a notice for the drop's key was sent within the wait after it.
+def unannounced(drops: DataFrame, heard: DataFrame) -> DataFrame:
+    """The drops for whose key no notice was sent within the wait after them.
 
     The wait ends in the slot after the one it starts in. So only the last notice of the first
     slot and the first notice of the second matter, however many a key has.
     """
-    key = ["bucket", "object_key", "slot"]
-    sides = F.posexplode(F.array(_slot("sent_at"), _slot("sent_at") - 1)).alias("is_next", "slot")
+    key = [*_OBJECT.names, "slot"]
+    sent_slot = _slot("sent_at")
+    sides = F.posexplode(F.array(sent_slot, sent_slot - 1)).alias("is_next", "slot")
     slots = (
-        heard.select("bucket", "object_key", "sent_at", sides)
+        heard.select(*ANNOUNCEMENT.names, sides)
         .groupBy(*key)
         .agg(
             F.max(F.when(F.col("is_next") == 0, F.col("sent_at"))).alias("last_here"),
@@ -80,11 +94,8 @@ def with_announced(drops: DataFrame, heard: DataFrame) -> DataFrame:
     )
     dropped_at = F.col("dropped_at")
     in_time = (F.col("last_here") >= dropped_at) | (F.col("first_next") <= dropped_at + F.lit(WAIT))
-    return (
-        drops.withColumn("slot", _slot("dropped_at"))
-        .join(slots, key, "left")
-        .select(*drops.columns, in_time.eqNullSafe(True).alias("announced"))
-    )
+    judged = lookup(drops.withColumn("slot", _slot("dropped_at")), slots, key)
+    return judged.where(~in_time.eqNullSafe(True)).select(*drops.columns)
 
 
 def update_alerts(lake: Lake, events: DataFrame, batch_id: int) -> None:
@@ -93,29 +104,20 @@ def update_alerts(lake: Lake, events: DataFrame, batch_id: int) -> None:
     Announcements are remembered for drops that arrive after them. A repeated batch stores them
     twice, which changes no verdict.
     """
-    memory, table = lake.table("announcements", ANNOUNCEMENT), alerts(lake)
-    table.recover()
-    heard = events.where(F.col("drop_id").isNull())
-    memory.append(heard.withColumn("dt", F.to_date("sent_at")))
-
-    def days_around(rows: DataFrame, earliest: Column, latest: Column) -> DataFrame:
-        return rows.select(F.explode(F.array(F.to_date(earliest), F.to_date(latest))).alias("dt"))
-
-    sent_at, dropped_at = F.col("sent_at"), F.col("dropped_at")
-    drops = events.where(F.col("drop_id").isNotNull()).withColumn("month", month_start(dropped_at))
-    known = memory.read(partitions_of(days_around(drops, dropped_at, dropped_at + F.lit(WAIT))))
-    raised = with_announced(drops.select(*ALERT.names), known).where(~F.col("announced"))
-
-    answerable = days_around(heard, sent_at - F.lit(WAIT), sent_at)
-    still_open = table.read(partitions_of(answerable.select(month_start("dt").alias("dt"))))
-    withdrawn = with_announced(still_open, heard).where("announced")
-
-    with cached(raised.unionByName(withdrawn)) as changes:
-        new_alerts = changes.where(~F.col("announced")).drop("announced")
-        table.rewrite(
-            partitions_of(changes, "month"),
-            lambda stored: stored.join(changes, "drop_id", "left_anti").unionByName(new_alerts),
-        )
+    memory = lake.table("announcements", struct_of(ANNOUNCEMENT, _FILING), "ym")
+    moment, wait = F.coalesce("dropped_at", "sent_at"), F.lit(WAIT)
+    within_reach = F.array(moment - wait, moment + wait).cast("array<date>")
+    with cached(_filed_by(events, moment)) as filed:
+        days = partitions_of(filed.select(F.explode(within_reach).alias("dt")))
+        memory.append(filed.where(F.col("drop_id").isNull()))
+        drops = filed.where(F.col("drop_id").isNotNull()).drop("sent_at")
+
+        def judge_again(stored: DataFrame) -> DataFrame:
+            suspects = stored.where(among(days)).unionByName(drops).distinct()
+            confirmed = unannounced(suspects, memory.read_days(days))
+            return stored.where(~among(days)).unionByName(confirmed)
+
+        alerts(lake).rewrite(months_of(days), judge_again)
 
 
 def keep_alerts(
@@ -126,7 +128,6 @@ def keep_alerts(
     An outer join of two streams needs a watermark, drops what is later than it, and never judges
     the last uploads. So the streams are merged instead, and an alert is withdrawn if need be.
     """
-    uploads = drops.select("drop_id", "bucket", "object_key", "dropped_at")
-    heard = announcements(with_announced_files(notices)).select("bucket", "object_key", "sent_at")
-    events = uploads.unionByName(heard, allowMissingColumns=True)
+    heard = announcements(with_announced_files(notices)).select(*ANNOUNCEMENT.names)
+    events = drops.select(*ALERT.names).unionByName(heard, allowMissingColumns=True)
     return start_batches(lake, "unannounced_drops", events, update_alerts, trigger)

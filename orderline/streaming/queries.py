@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.schemas import FACT_COLUMNS
-from orderline.sources.batches import batches_by_time, shuffled_batches
+from orderline.sources.batches import batches_by_time
 from orderline.sources.lake import Lake
 from orderline.sources.tables import read_table
 from orderline.streaming import lines, notices, sales, uploads
@@ -18,6 +18,7 @@ _ARRIVAL_TIMES = {
     "raw_drops": "dropped_at",
     "drop_notices": "sent_at",
     "raw_day_lines": "arrived_at",
+    "staged_lines": "staged_at",
     "fact_order_line": "dt",
 }
 
@@ -49,10 +50,9 @@ def stream_curate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged day's newest version, put together from rows that arrive in no order."""
+    """Each staged day's newest version, loaded as the versions arrive."""
     lake = Lake.scratch(spark)
-    staged = read_table(spark, data_dir, "staged_lines")
-    replay(lake, lines.keep_newest_versions, shuffled_batches(staged))
+    replay(lake, lines.keep_newest_versions, _history(spark, data_dir, "staged_lines"))
     return lines.loaded_versions(lake).read().select(*FACT_COLUMNS, "staged_at")
 
 
@@ -74,7 +74,7 @@ def stream_notice_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of announced files, free of redeliveries and malformed notices."""
     lake = Lake.scratch(spark)
     replay(lake, notices.keep_notice_log, _history(spark, data_dir, "drop_notices"))
-    return notices.notice_log(lake).read().drop("batch_id")
+    return notices.notice_log(lake).read().select(*notices.LOG_ENTRY.names)
 
 
 def stream_unannounced_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +82,4 @@ def stream_unannounced_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     sources = [_history(spark, data_dir, table) for table in ("raw_drops", "drop_notices")]
     replay(lake, notices.keep_alerts, *sources)
-    return notices.alerts(lake).read().drop("month")
+    return notices.alerts(lake).read().select(*notices.ALERT.names)

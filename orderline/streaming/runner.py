@@ -1,14 +1,13 @@
 """Starting streams, and the folders that feed them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderline.session import scoped_settings
+from orderline.session import SHUFFLE_PARTITIONS, parallelism, scoped_settings
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import WRITE_SETTINGS
 
@@ -18,7 +17,7 @@ BatchHandler = Callable[[Lake, DataFrame, int], None]
 # Work off what has arrived and stop. Pass {"processingTime": "1 minute"} to keep running.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-# No row is ever too late for these jobs, so their state only grows and belongs on disk.
+# No row is ever too late for a running total, so that state only grows and belongs on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,21 +45,14 @@ class Inbox:
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a ``with`` block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def start(lake: Lake, name: str, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
     """Start a stream, or resume it from the progress that it saved in the lake under ``name``."""
     spark = lake.spark
     state = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
     writer = writer.option("checkpointLocation", lake.path(f"progress/{name}")).trigger(**trigger)
-    with scoped_settings(spark, {**WRITE_SETTINGS, **state}):
+    # A stream keeps the number of state partitions with which it first ran.
+    settings = {**WRITE_SETTINGS, **state, SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    with scoped_settings(spark, settings):
         return writer.start()
 
 
@@ -73,8 +65,7 @@ def start_batches(
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(Lake(batch.sparkSession, lake.root), batch, batch_id)
+        handle(Lake(batch.sparkSession, lake.root), batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
     return [start(lake, name, writer, trigger)]

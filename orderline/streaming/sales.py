@@ -15,7 +15,7 @@ from orderline.functions.dates import line_date, month_label, month_start
 from orderline.schedule import deadline
 from orderline.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable, partitions_of
+from orderline.sources.partitioned import PartitionedTable
 from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start_batches
 
 DAY_TOTAL = struct_of(order_dt=DATE, n_rows=LONG, n_late=LONG, total_sales=DOUBLE, year_no=INT)
@@ -60,8 +60,8 @@ def publish_board(lake: Lake, changed: DataFrame, batch_id: int) -> None:
     All of a month's totals are ranked, because a refund can let any customer move up.
     """
     totals = lake.table("customer_totals", CUSTOMER_TOTAL, "ym")
-    totals.upsert(changed, ["customer_id"])
-    customer_board(lake).replace(best_customers(totals.read(partitions_of(changed, "ym")), "ym"))
+    months = totals.upsert(changed, ["ym", "customer_id"])
+    customer_board(lake).replace(best_customers(totals.read(months), "ym"), rebalance=False)
 
 
 def keep_customer_board(

@@ -8,15 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderline.functions.object_keys import LANDING, Convention
 from orderline.operators.curation import curate
-from orderline.operators.uploads import bind_lines, watched_drops, with_contents
+from orderline.operators.joins import lookup
+from orderline.operators.uploads import bind_lines, watched_drops, with_text
 from orderline.operators.validation import folder_markers, judge_drops
 from orderline.schemas import BOOLEAN, FACT, LONG, TEXT, TIMESTAMP, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of
-from orderline.streaming.runner import AVAILABLE_NOW, Trigger, cached, start_batches
+from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start_batches
+from orderline.workspace import cached
 
 VERDICT = struct_of(drop_id=LONG, object_key=TEXT, ok=BOOLEAN, message=TEXT, batch_id=LONG)
-FEED_LINE = struct_of(FACT, feed=TEXT, dropped_at=TIMESTAMP, drop_id=LONG)
+ORIGIN = struct_of(feed=TEXT, dropped_at=TIMESTAMP, drop_id=LONG)
+
+_FOLDER = ["feed", "dt"]
 
 
 def verdict_log(lake: Lake) -> PartitionedTable:
@@ -26,7 +30,7 @@ def verdict_log(lake: Lake) -> PartitionedTable:
 
 def feed_lines(lake: Lake) -> PartitionedTable:
     """Fact rows that remember the feed and the drop they came from."""
-    return lake.table("feed_lines", FEED_LINE)
+    return lake.table("feed_lines", struct_of(FACT, ORIGIN))
 
 
 def store_markers(lake: Lake, markers: DataFrame, batch_id: int) -> None:
@@ -42,6 +46,19 @@ def keep_markers(
     return start_batches(lake, "markers", markers, store_markers, trigger)
 
 
+def _newer_drops(offered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each folder's latest ``offered`` drop, unless its ``loaded`` lines are at least as new."""
+    latest = F.max(F.struct("dropped_at", "drop_id"))
+    held = loaded.select("dt", *ORIGIN.names).distinct().groupBy(_FOLDER).agg(latest.alias("held"))
+    return (
+        offered.groupBy(_FOLDER)
+        .agg(latest.alias("offered"))
+        .join(held, _FOLDER, "left")
+        .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
+        .select(*_FOLDER, "offered.drop_id")
+    )
+
+
 def load_batch(
     lake: Lake, drops: DataFrame, batch_id: int, convention: Convention = LANDING
 ) -> None:
@@ -51,22 +68,16 @@ def load_batch(
     """
     table = feed_lines(lake)
     table.recover()
-    latest = F.max(F.struct("dropped_at", "drop_id"))
-    with cached(judge_drops(drops, convention)) as verdicts:
-        verdict_log(lake).replace(verdicts.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
+    with cached(judge_drops(drops, convention).withColumn("batch_id", F.lit(batch_id))) as verdicts:
+        verdict_log(lake).replace(verdicts, rebalance=False)
         valid = verdicts.where(F.col("ok") & F.col("dt").isNotNull())
-        loaded = table.read(partitions_of(valid)).select("feed", "dt", "dropped_at", "drop_id")
-        newer = (
-            valid.groupBy("feed", "dt")
-            .agg(latest.alias("offered"))
-            .join(loaded.distinct().groupBy("feed", "dt").agg(latest.alias("held")), ["feed", "dt"], "left")
-            .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
-            .select("offered.drop_id")
-        )
-        files = with_contents(watched_drops(drops, convention).join(newer, "drop_id", "left_semi"))
-        origin = ["feed", "dropped_at", "drop_id"]
-        with cached(curate(bind_lines(files, ["dt", *origin]), keep=origin)) as lines:
-            table.upsert(lines, ["feed"])
+        with cached(_newer_drops(valid, table.read(partitions_of(valid)))) as newer:
+            files = with_text(watched_drops(drops, convention).join(newer, "drop_id", "left_semi"))
+            lines = curate(bind_lines(files, ["dt", *ORIGIN.names]), keep=ORIGIN.names)
+            table.rewrite(
+                partitions_of(newer),
+                lambda stored: lookup(stored, newer, _FOLDER, "left_anti").unionByName(lines),
+            )
 
 
 def keep_loading(
