@@ -1,4 +1,4 @@
-"""Every query by name. A query takes a session and a folder of input tables."""
+"""Every query and every streaming job by name."""
 
 import inspect
 from collections.abc import Callable
@@ -9,8 +9,10 @@ from orderline.analytics import queries as analytics
 from orderline.models import queries as models
 from orderline.plans import queries as plans
 from orderline.quality import queries as quality
+from orderline.streaming import lines, notices, sales, uploads
 from orderline.streaming import queries as streaming
 
+# A query takes a session and a folder of input tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
@@ -19,3 +21,15 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# Each job with the input tables whose rows it takes as streams.
+STREAMS = {
+    "markers": (uploads.keep_markers, ["raw_drops"]),
+    "uploads": (uploads.keep_loading, ["raw_drops"]),
+    "curation": (lines.keep_curating, ["raw_day_lines"]),
+    "versions": (lines.keep_newest_versions, ["staged_lines"]),
+    "day-totals": (sales.keep_day_totals, ["raw_day_lines"]),
+    "customer-board": (sales.keep_customer_board, ["fact_order_line"]),
+    "notice-log": (notices.keep_notice_log, ["drop_notices"]),
+    "alerts": (notices.keep_alerts, ["raw_drops", "drop_notices"]),
+}

@@ -15,7 +15,8 @@ from orderline.functions.text import as_column, null_if_empty, strip
 from orderline.schemas import header_name
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_QUOTED = r'"(?:[^"]++|"")*+"?'
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_INSIDE}"?'
 _LONE_CR = r"\r(?!\n)"
 
 
@@ -50,8 +51,9 @@ def count_data_records(text: Column | str, separator: str = ",") -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, r'\A"|"(")|"', "$1")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_INSIDE})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def fields(record: Column | str, separator: str = ",") -> Column:

@@ -1,6 +1,10 @@
--- The records of `text`, each a list of its fields, which `separator` parts. Quoting must be sound.
-[[CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+-- The records of `text`, each a list of its fields, which `separator` parts.
+[[replace(regexp_extract(field, '\A"((?:[^"]|"")*)', 1), '""', '"')
+      || regexp_replace(field, '\A"(?:[^"]|"")*"?', '')
   FOR field IN regexp_extract_all(
-      separator || record, separator || '("(?:[^"]|"")*"|[^' || separator || ']*)', 1)]
- FOR record IN regexp_extract_all(text, '((?:"[^"]*"|[^"\n])*?)(?:\r?\n|\z)', 1)
+      separator || record, replace(',((?:"(?:[^"]|"")*"?)?[^,]*)', ',', separator), 1)]
+ FOR record IN [
+     regexp_replace(ended, '\r?\n\z', '')
+     FOR ended IN regexp_extract_all(text, replace(
+         '(?:"(?:[^"]|"")*"?)?[^,\n]*(?:,(?:"(?:[^"]|"")*"?)?[^,\n]*)*\n?', ',', separator))]
  IF record <> '']

@@ -23,7 +23,7 @@ def segment_customers(fact: DataFrame, n_segments: int = N_SEGMENTS) -> DataFram
     customers = customer_profiles(fact)
     moments = [F.array(F.min(x), F.max(x), F.avg(x), F.stddev_pop(x)) for x in features.values()]
     standardised = [
-        ((features[name] - mean) / deviation if least < most else F.lit(0.0)).alias(name)
+        ((features[name] - mean) / deviation if least != most else F.lit(0.0)).alias(name)
         for name, (least, most, mean, deviation) in zip(features, customers.agg(*moments).first())
     ]
     points = customers.select("customer_id", *standardised).withColumn(

@@ -89,7 +89,7 @@ def replay(
     The job stops after every delivery and resumes from its saved progress for the next.
     """
     inboxes = [
-        Inbox(lake.spark, lake.path(f"inbox/{number}"), batches[0].schema)
+        Inbox(lake.spark, lake.path(f"inbox/{job.__name__}/{number}"), batches[0].schema)
         for number, batches in enumerate(sources)
     ]
     for delivery in zip(*sources, strict=True):
