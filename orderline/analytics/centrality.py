@@ -1,10 +1,14 @@
 """Weighted PageRank of products, where an edge weighs as many orders as two products share.
 
-A giant order would join all its products to each other. It gets no edges, and yet counts in
-full: its products pour their parts into one pool, and each receives the pool less its own part.
+A product's ``strength`` is the sum of its weights, and its ``part`` is the score that it hands
+on per unit of weight. The steps work on parts, with numbered nodes in place of product ids.
+
+A giant order would join all its products to each other. It gets no such edges, and yet counts in
+full: it becomes a node of its own, a pool whose part is the sum of its products' parts. Each of
+its products receives the pool's part, less its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.operators.baskets import TILE_SIZE, Baskets
@@ -14,71 +18,107 @@ from orderline.workspace import materialize
 DAMPING = 0.85
 N_STEPS = 20
 
+# Up to this many nodes, at two numbers each, the parts are broadcast and the links never move.
+BROADCAST_NODES = 1_000_000
+
 _MAX_GIANTS = 8
 _STEPS_PER_SAVE = 5
 
 
-def _edges(baskets: Baskets) -> DataFrame:
-    """The ``weight`` from each ``source`` to each ``product_id``, in both directions."""
-    both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
-    return baskets.pair_counts().select(
-        both_ways.alias("source", "product_id"), F.col("n_both").alias("weight")
-    )
+def _pools() -> Column:
+    """The nodes, numbered from -1 down, of the giants in a product's ``giant_mask``."""
+    pools = F.sequence(F.lit(-1), F.lit(-_MAX_GIANTS)).cast("array<long>")
+    return F.filter(pools, lambda _, bit: F.getbit("giant_mask", bit) == 1)
 
 
-def _nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
-    """Each product's ``n_neighbours`` and its ``strength``, the sum of the weights around it."""
-    masks, mask = baskets.giant_masks(), F.col("giant_mask")
-    with_masks = lookup(edges, masks.toDF("source", "source_mask"), ["source"])
-    with_masks = lookup(with_masks, masks, ["product_id"])
-    share_no_giant = F.zeroifnull(mask.bitwiseAND(F.col("source_mask"))) == 0
-    through_edges = with_masks.select("product_id", share_no_giant.cast("long"), "weight")
+def _itself_and_its_pools() -> Column:
+    return F.explode(F.array_append(_pools(), F.col("node"))).alias("node")
 
+
+def _edges(baskets: Baskets, products: DataFrame) -> DataFrame:
+    """The ``weight`` from each ``source`` to each ``node``, counting all orders but the giants."""
+    ends = products.select("product_id", "node", "giant_mask")
+    return (
+        baskets.pair_counts()
+        .join(ends.toDF("product_a", "a", "mask_a"), "product_a")
+        .join(ends.toDF("product_b", "b", "mask_b"), "product_b")
+        .select(
+            F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "node"),
+            F.col("n_both").alias("weight"),
+            (F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0).alias("share_no_giant"),
+        )
+    )
+
+
+def _nodes(products: DataFrame, edges: DataFrame, n_giants: int) -> DataFrame:
+    """The products that have neighbours, with their ``n_neighbours`` and ``strength``."""
     # Products with the same mask fare alike in the giants, and there are at most 256 masks.
-    classes = masks.groupBy("giant_mask").count().collect()
-    all_masks = range(1 << len(baskets.giants))
-    reach = [sum(n for other, n in classes if own & other) for own in all_masks]
-    weight = [sum(n * (own & other).bit_count() for other, n in classes) for own in all_masks]
-    through_giants = masks.select(
-        "product_id", F.lit(reach)[mask] - 1, F.lit(weight)[mask] - F.bit_count(mask)
+    classes = products.groupBy("giant_mask").count().collect() if n_giants else []
+    reach, weight = [], []
+    for own in range(1 << n_giants):
+        reach.append(sum(n for other, n in classes if own & other) - bool(own))
+        weight.append(sum(n * (own & other).bit_count() for other, n in classes) - own.bit_count())
+
+    mask = F.col("giant_mask").cast("int")
+    degrees = edges.groupBy("node").agg(
+        F.count_if("share_no_giant").alias("reach"), F.sum("weight").alias("weight")
     )
     return (
-        through_edges.union(through_giants)
-        .toDF("product_id", "n_neighbours", "strength")
-        .groupBy("product_id")
-        .agg(F.sum("n_neighbours").alias("n_neighbours"), F.sum("strength").alias("strength"))
+        products.join(degrees, "node", "left")
+        .withColumn("n_neighbours", F.zeroifnull("reach") + F.get(F.lit(reach), mask))
+        .withColumn("strength", F.zeroifnull("weight") + F.get(F.lit(weight), mask))
+        .where(F.col("n_neighbours") > 0)
+        .drop("reach", "weight")
     )
 
 
-def _flows(baskets: Baskets, edges: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each product receives in one step: a ``flow`` for each ``weight`` around it."""
-    part = F.col("part")
-    parts = scores.select("product_id", (F.col("score") / F.col("strength")).alias("part"))
-    along_edges = lookup(edges, parts.toDF("source", "part"), ["source"], "inner")
-    flows = along_edges.select("product_id", "weight", (part * F.col("weight")).alias("flow"))
-    if not baskets.giants:
-        return flows
-    poured = baskets.in_giants().join(parts, "product_id")
-    one_per_giant = poured.groupBy("order_id").agg(
-        (F.count("*") - 1).alias("weight"), F.sum(part).alias("pool")
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``share`` of each ``source``'s part that goes into the next part of each ``node``."""
+    pool_less_itself = F.stack(F.lit(2), "pool", F.lit(1), "node", F.lit(-1))
+    through_giants = nodes.withColumn("pool", F.explode(_pools())).select(
+        "node", pool_less_itself.alias("source", "weight")
     )
-    received = poured.join(F.broadcast(one_per_giant), "order_id")
-    return flows.union(received.select("product_id", "weight", F.col("pool") - part))
+    return (
+        through_giants.unionByName(edges.drop("share_no_giant"))
+        .join(nodes, "node")
+        .select("source", _itself_and_its_pools(), "weight", "strength")
+        .groupBy("source", "node")
+        .agg(F.sum(DAMPING * F.col("weight") / F.col("strength")).alias("share"))
+    )
+
+
+def _iterate(links: DataFrame, start: DataFrame, n_nodes: int, n_steps: int) -> DataFrame:
+    """Each node's ``part`` after ``n_steps`` steps."""
+    restart = start.select("node", (1 - DAMPING) * F.col("part"))
+    flow = (F.col("share") * F.col("part")).alias("flow")
+    parts = start
+    for step in range(1, n_steps + 1):
+        sources = parts.toDF("source", "part")
+        if n_nodes <= BROADCAST_NODES:
+            handed = links.join(F.broadcast(sources), "source")
+        else:
+            handed = lookup(links, sources, ["source"], "inner")
+        flows = handed.select("node", flow).union(restart)
+        parts = flows.groupBy("node").agg(F.sum("flow").alias("part"))
+        if step % _STEPS_PER_SAVE == 0:
+            parts = materialize(parts)
+    return parts
 
 
 def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SIZE) -> DataFrame:
     """The ``score`` after ``n_steps`` steps of each product that was bought with another."""
     baskets = Baskets.of(fact, _MAX_GIANTS, tile_size)
-    edges = materialize(_edges(baskets))
-    nodes = materialize(_nodes(baskets, edges))
-    n_nodes = max(nodes.count(), 1)
-    new_score = ((1 - DAMPING) / n_nodes + DAMPING * F.sum("flow")).alias("score")
-    strength = F.sum("weight").alias("strength")
-
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    for step in range(1, n_steps + 1):
-        scores = _flows(baskets, edges, scores).groupBy("product_id").agg(new_score, strength)
-        # The pools read the scores a second time, which would double the plan in every step.
-        if baskets.giants or step % _STEPS_PER_SAVE == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "product_id").select("product_id", "n_neighbours", "score")
+    # Sorting first makes a task that is run again hand out the same numbers.
+    in_order = baskets.products().sortWithinPartitions("product_id")
+    products = materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
+    edges = materialize(_edges(baskets, products))
+    nodes = materialize(_nodes(products, edges, len(baskets.giants)))
+    n_nodes = nodes.count()
+    start = (
+        nodes.select(_itself_and_its_pools(), "strength")
+        .groupBy("node")
+        .agg(F.sum(1 / F.col("strength") / max(n_nodes, 1)).alias("part"))
+    )
+    parts = _iterate(materialize(_links(nodes, edges)), materialize(start), n_nodes, n_steps)
+    score = (F.col("part") * F.col("strength")).alias("score")
+    return nodes.join(parts, "node").select("product_id", "n_neighbours", score)

@@ -136,6 +136,12 @@ def _repair(lake: Lake, options: Namespace) -> DataFrame | str:
     return f"Rewrote {len(days)} day(s)"
 
 
+def _sql(lake: Lake, options: Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the table fact_order_line."""
+    lake.fact.read().createOrReplaceTempView("fact_order_line")
+    return lake.spark.sql(options.statement)
+
+
 def _list_stage(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the files and bytes in each day folder of a stage."""
     return summarise_files(listing.list_stage(spark, options.stage)).orderBy("dt")
@@ -159,6 +165,7 @@ _ARGUMENTS = {
     "tables": {"help": "folder of input tables; for the fact table, a lake will do"},
     "day": {"type": run_date, "help": "YYYY-MM-DD"},
     "days": {"type": run_date, "nargs": "+", "help": "YYYY-MM-DD"},
+    "statement": {"help": "the text of the statement"},
     "action": {"choices": ["validate", "load", "salvage"]},
     "damage": {"choices": ["double-loads", *_VALUE_REPAIRS]},
     "job": {"choices": list(STREAMS)},
@@ -196,6 +203,7 @@ _COMMANDS = {
     "list-stage": (_list_stage, ["stage"]),
     "compact": (_compact, ["lake", "--day"]),
     "repair": (_repair, ["damage", "lake"]),
+    "sql": (_sql, ["lake", "statement"]),
     "query": (_query, ["name", "tables", "--out"]),
 }
 

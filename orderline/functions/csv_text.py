@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderline.functions.text import as_column, null_if_empty, strip
+from orderline.functions.text import as_column, lower_name, matches, null_if_empty, strip
 from orderline.schemas import header_name
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -45,9 +45,16 @@ def records(text: Column | str, separator: str = ",") -> Column:
     return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a comma-separated record that starts with this line goes on in the next."""
+    whole_field = rf'(?:"{_INSIDE}"|(?!"))[^,]*+,'
+    return matches(line, rf'(?:{whole_field})*+"{_INSIDE}')
+
+
 def count_data_records(text: Column | str, separator: str = ",") -> Column:
-    """The number of records after the header."""
-    return F.greatest(F.array_size(records(text, separator)) - 1, F.lit(0)).cast("long")
+    """The number of records after the header. Extracting an empty group spares copying them."""
+    tallies = F.regexp_extract_all(text, F.lit(_record_pattern(separator) + "()"), 1)
+    return F.greatest(F.array_size(tallies) - 1, F.lit(0)).cast("long")
 
 
 def _unquote(field: Column) -> Column:
@@ -69,7 +76,7 @@ def fields(record: Column | str, separator: str = ",") -> Column:
 def header(text: Column | str, separator: str = ",") -> Column:
     """The names in the first record, trimmed and lower-cased; null if there is no record."""
     first = null_if_empty(F.regexp_extract(text, _record_pattern(separator), 0))
-    return F.transform(fields(first, separator), lambda name: F.lower(strip(name)))
+    return F.transform(fields(first, separator), lambda name: strip(lower_name(name)))
 
 
 def absent(names: Column | str, columns: Iterable[str]) -> Column:

@@ -1,8 +1,13 @@
 """Small expressions over text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every white space character; the last one in Unicode is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
+
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -21,4 +26,15 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind; Spark's ``trim`` removes plain spaces only."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def lower_name(name: Column) -> Column:
+    """A header or column name in lower case.
+
+    Spark's ``lower`` spends seconds building Unicode tables on its first use in each executor.
+    Such names are nearly always ASCII, which can do without.
+    """
+    is_ascii = F.length(name) == F.octet_length(name)
+    plainly = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, plainly).otherwise(F.lower(name))

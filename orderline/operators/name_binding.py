@@ -1,11 +1,13 @@
 """Stage files from foreign writers: values are matched to fact columns by name, then checked."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions import layouts
 from orderline.functions.amounts import strict_amount
-from orderline.functions.text import matches
+from orderline.functions.text import lower_name, matches
 from orderline.operators.staging import is_data_file
 from orderline.schemas import FACT_COLUMNS
 
@@ -29,7 +31,7 @@ def _typed_columns() -> dict[str, Column]:
 
 def _text_records(stage_files: DataFrame) -> DataFrame:
     """One row per record of a data file, with its text under the fact's column names."""
-    names = F.transform(F.coalesce("column_names", F.array()), lambda name: F.lower(name))
+    names = F.transform(F.coalesce("column_names", F.array()), lower_name)
     files = stage_files.where(is_data_file()).withColumn("names", names)
     layout = {"width": F.size("names"), "places": layouts.positions("names", _BOUND_COLUMNS)}
     records = files.withColumns(layout).select(
@@ -46,20 +48,15 @@ def _text_records(stage_files: DataFrame) -> DataFrame:
 
 def load_errors(stage_files: DataFrame) -> DataFrame:
     """Every record of the wrong length, and every value that does not fit its column's type."""
-
-    def check(name: str, text: Column, is_breach: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"), text.alias("raw_value"), is_breach.alias("is_breach")
-        )
-
     fits = F.col("fits")
-    checks = [check(WHOLE_RECORD, F.lit(None).cast("string"), ~fits)] + [
-        check(name, F.col(name), fits & F.col(name).isNotNull() & value.isNull())
+    checks = [(F.lit(WHOLE_RECORD), F.lit(None), ~fits)] + [
+        (F.lit(name), F.col(name), fits & F.col(name).isNotNull() & value.isNull())
         for name, value in _typed_columns().items()
     ]
+    each_check = F.stack(F.lit(len(checks)), *chain.from_iterable(checks))
     return (
         _text_records(stage_files)
-        .select("file_id", "record_no", "dt", F.inline(F.array(*checks)))
+        .select("*", each_check.alias("column_name", "raw_value", "is_breach"))
         .where("is_breach")
         .select("file_id", "record_no", "column_name", "dt", "raw_value")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderline.operators.joins import join_days
 from orderline.operators.repairs import Repair
 from orderline.operators.rows import number_copies
-from orderline.quality.fact import load_counts, row_occurrences
+from orderline.quality.fact import days_maybe_reloaded, load_counts, row_occurrences
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import (
     SMALL_FILE_ROWS,
@@ -21,14 +21,15 @@ from orderline.sources.partitioned import (
 from orderline.workspace import materialize
 
 
-def repair_double_loads(lake: Lake, days: Sequence[Partition] | None = None) -> DataFrame:
+def repair_double_loads(lake: Lake) -> DataFrame:
     """Undo repeated loads of whole days; lines that were rightly repeated stay repeated.
 
     Returns the rows removed per day, which are also appended to the ``load_repairs`` table.
     """
     fact = lake.fact
     fact.recover()
-    repeated = materialize(load_counts(fact.read(days)).where(F.col("load_count") > 1))
+    suspects = fact.read(partitions_of(days_maybe_reloaded(fact.read())))
+    repeated = materialize(load_counts(suspects).where(F.col("load_count") > 1))
     kept = dict(repeated.selectExpr("string(dt)", "n_rows - surplus_rows").collect())
 
     def single_load(stored: DataFrame) -> DataFrame:

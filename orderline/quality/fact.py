@@ -16,6 +16,9 @@ USUAL_WEEKS = 7
 # Euclid's algorithm needs at most this many steps for 64-bit numbers.
 _EUCLID_STEPS = 92
 
+# The counts of this many lots of rows all share a divisor by chance about once in 2**32 days.
+_SCREENING_LOTS = 32
+
 
 class EmptyDays(RuntimeError):
     """Days that should have rows in the fact table have none."""
@@ -129,6 +132,22 @@ def load_counts(fact: DataFrame) -> DataFrame:
     )
 
 
+def days_maybe_reloaded(fact: DataFrame) -> DataFrame:
+    """Screen for :func:`load_counts` above 1. This reads one column, and misses no such day.
+
+    Each day's rows are dealt into lots by order. Equal rows share a lot, so the day's load count
+    divides the size of every lot.
+    """
+    return (
+        fact.where(F.col("dt").isNotNull())
+        .groupBy("dt", F.pmod(F.hash("order_id"), F.lit(_SCREENING_LOTS)))
+        .count()
+        .groupBy("dt")
+        .agg(_greatest_common_divisor(F.collect_set("count")).alias("divisor"))
+        .where(F.col("divisor") > 1)
+    )
+
+
 def _value_counts(fact: DataFrame) -> DataFrame:
     """How often each value occurs in each column and month, as a ``text`` or a ``number``."""
     names = [name for name in FACT_COLUMNS if name != "dt"]

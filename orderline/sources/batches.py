@@ -11,12 +11,14 @@ N_BATCHES = 3
 def batches_by_time(
     rows: DataFrame, time: Column | str, n_batches: int = N_BATCHES
 ) -> list[DataFrame]:
-    """All rows in batches of about equal size, oldest first; rows without a time come first."""
+    """All rows in two or more batches of about equal size: without a time, then oldest first."""
     time = as_column(time)
     kind = rows.select(time).schema[0].dataType
-    shares = [number / n_batches for number in range(1, n_batches + 1)]
-    ends = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0] or []
-    batch_no = F.lit(0)
-    for number, end in enumerate(ends[:-1], start=1):
-        batch_no = F.when(time > F.lit(end).cast(kind), number).otherwise(batch_no)
-    return [rows.where(batch_no == number) for number in range(n_batches)]
+    shares = [number / n_batches for number in range(1, n_batches)]
+    cuts = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0]
+    batches, rest = [], rows
+    for text in cuts or [None] * len(shares):
+        cut = F.lit(text).cast(kind)
+        batches.append(rest.where(time.isNull() | (time <= cut)))
+        rest = rows.where(time > cut)
+    return [*batches, rest]

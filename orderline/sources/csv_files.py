@@ -11,7 +11,7 @@ from orderline.functions.dates import iso_date
 from orderline.functions.text import matches
 from orderline.schedule import Day, run_date
 from orderline.schemas import CSV_HEADERS, DATE, LINE_COLUMNS, LONG, TEXT, header_name, struct_of
-from orderline.sources import storage
+from orderline.sources import large_csv, storage
 from orderline.sources.partitioned import write_partitions
 from orderline.sources.tables import empty_table
 from orderline.workspace import materialize
@@ -35,6 +35,9 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
+# A master file beyond this size is worth the extra passes of reading it in parallel.
+LARGE_FILE_BYTES = 1 << 30
+
 _COLUMN_OF_HEADER = {header_name(column): column for column in CSV_HEADERS}
 
 
@@ -46,11 +49,14 @@ def read_master(spark: SparkSession, path: str, *, multiline: bool = True) -> Da
     """Read the master CSV, a file or a folder of files with the same header.
 
     Known headers become column names (``Order ID`` gives ``order_id``); other columns keep
-    their header. Spark gives a file with line breaks inside quotes to a single task, so a large
-    master should be a folder of parts, or be free of them and be read with ``multiline=False``.
+    their header. A large single file is read in parallel too, but more cheaply so if
+    ``multiline=False`` promises that no field holds a line break.
     """
     options = {**READ_OPTIONS, "multiLine": str(multiline), "enforceSchema": "false"}
     master = spark.read.options(**options).csv(path)
+    if multiline and storage.file_size(spark, path) > LARGE_FILE_BYTES:
+        fields = F.from_csv("record", F.lit(master.schema.toDDL()), READ_OPTIONS).alias("fields")
+        master = large_csv.read_records(spark, path).select(fields).select("fields.*")
     return master.toDF(*[_COLUMN_OF_HEADER.get(n.strip().lower(), n) for n in master.columns])
 
 

@@ -1,0 +1,81 @@
+"""Reading one huge CSV file in parallel although its quoted fields hold line breaks.
+
+Spark's reader gives such a file to a single task, because a task that starts in the middle cannot
+know whether it is inside quotes. But what a line does to that state is known from the line alone:
+it keeps it, flips it, or forces it to one value. So the file is read as plain lines in blocks,
+these effects are added up within each block, and then from block to block.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from orderline.functions.csv_text import ends_inside_quotes
+from orderline.operators.ordered import scan_in_order
+from orderline.workspace import materialize
+
+
+def _add_up(effects: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Replace each row's own ``flips`` and ``forced`` with those of all rows up to it."""
+    flips = F.col("flips")
+    forced = (F.last(F.col("forced") + flips, True).over(in_order) + flips) % 2
+    return effects.withColumn("flips", F.sum(flips).over(in_order)).withColumn("forced", forced)
+
+
+def _is_open(was_open: Column) -> Column:
+    """1 if a quote is open after the added-up effects, given whether one was open before them."""
+    return F.coalesce("forced", (was_open + F.col("flips")) % 2)
+
+
+def _lines(spark: SparkSession, file: str) -> DataFrame:
+    """Each line's ``value`` and ``place``, and whether it starts and ends inside quotes."""
+    from_outside = ends_inside_quotes(F.col("value"))
+    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "value"))
+    effects = spark.read.text(file, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (from_outside & ~from_inside).cast("int").alias("flips"),
+        F.when(from_outside == from_inside, from_outside.cast("int")).alias("forced"),
+    )
+    in_block = Window.partitionBy("block").orderBy("line")
+    n_filled = F.count_if(~F.col("value").isin("", "\r")).over(in_block)
+    lines = materialize(
+        _add_up(effects, in_block)
+        .withColumn("open_after", F.array(_is_open(F.lit(0)), _is_open(F.lit(1))))
+        .withColumn("open_before", F.coalesce(F.lag("open_after").over(in_block), F.lit([0, 1])))
+        .withColumn("is_header", (F.col("block") == 0) & (n_filled == 1))
+    )
+
+    # Spark makes a block of every 128 MB, so a single task can go through the blocks.
+    by_block = Window.orderBy("block")
+    ends = lines.groupBy("block").agg(*[F.max_by(n, "line").alias(n) for n in ("flips", "forced")])
+    entry = F.lag(_is_open(F.lit(0)), 1, 0).over(by_block).cast("int").alias("entry")
+    entries = materialize(_add_up(ends, by_block).select("block", entry))
+    return lines.join(entries, "block").select(
+        F.struct("block", "line").alias("place"),
+        "value",
+        "is_header",
+        (F.get("open_before", F.col("entry")) == 1).alias("starts_inside"),
+        (F.get("open_after", F.col("entry")) == 1).alias("ends_inside"),
+    )
+
+
+def read_records(spark: SparkSession, file: str) -> DataFrame:
+    """The text of each ``record`` after the header. Only records of several lines are regrouped."""
+    lines = _lines(spark, file)
+    is_piece = F.col("starts_inside") | F.col("ends_inside")
+    record_no = {"record_no": (~F.col("starts_inside")).cast("int")}
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
+    joined = (
+        scan_in_order(lines.where(is_piece), [], ["place"], totals=record_no)
+        .groupBy("record_no")
+        .agg(F.array_join(in_order["value"], "\n"), F.bool_or("is_header"))
+        .drop("record_no")
+    )
+    return (
+        lines.where(~is_piece)
+        .select("value", "is_header")
+        .union(joined)
+        .where(~F.col("is_header") & ~F.col("value").isin("", "\r"))
+        .select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+    )

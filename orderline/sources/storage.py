@@ -26,6 +26,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file; 0 if the path names a folder or nothing."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern. Meant for a handful of matches."""
     file_system, location = resolve(spark, pattern)

@@ -31,6 +31,7 @@ def test_from_the_master_to_a_report(run, spark, lake, master_file, tmp_path):
     with pytest.raises(SystemExit, match="2015-01-03"):
         run("check", lake.root, "--strict")
     assert "top_states" in run("reports", lake.root)
+    assert "3.25" in run("sql", lake.root, "SELECT ROUND(SUM(sales), 2) FROM FACT_ORDER_LINE")
     run("query", "monthly_sales", lake.root, "--out", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [("2015-01", 3.25)]
 

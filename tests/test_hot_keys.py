@@ -127,7 +127,9 @@ def test_frequent_sets_count_giant_orders_in_full(order_lines, orders):
     assert_same_rows(found.collect(), expected)
 
 
-def test_page_rank_counts_giant_orders_in_full(order_lines, orders):
+@pytest.mark.parametrize("broadcast_nodes", [0, 100])
+def test_page_rank_counts_giant_orders_in_full(order_lines, orders, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr("orderline.analytics.centrality.BROADCAST_NODES", broadcast_nodes)
     weights = defaultdict(Counter)
     for order in orders:
         for source, target in permutations(order, 2):

@@ -2,15 +2,17 @@
 
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from orderline.quality.stage import summarise_files
+from orderline.session import scoped_settings
 from orderline.sources.batches import batches_by_time
 from orderline.sources.csv_files import read_master, write_csv
 from orderline.sources.listing import list_stage, read_uploads
-from tests.builders import data_files, fact, frame, january, key, line, write_file
+from tests.builders import csv_text, data_files, fact, frame, january, key, line, write_file
 from tests.comparison import assert_same_rows
 
 
@@ -35,6 +37,24 @@ def test_the_master_keeps_unknown_columns_and_leading_zeros(spark, tmp_path, mul
     assert master.first().asDict() == {"Row No.": "1", "order_id": 'a,"b', "postal_code": "012"}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_huge_master_is_read_in_blocks_that_cut_records(spark, tmp_path, monkeypatch, line_end):
+    random = Random(1)
+    texts = ["plain", None, "a,b", '"', "\n", "two\nlines", '"\n""\n,"', "x\r\n\r\ny", "\\"]
+    rows = [(str(number), *random.choices(texts, k=2)) for number in range(300)]
+    rows.insert(150, ("over several blocks", "a,b,c\n" * 500, "end"))
+    stray_quote = f'7,12" ruler,x{line_end}{line_end}'
+    header = csv_text([("Order ID", "No. of\npieces", "Sales")], lineterminator=line_end)
+    text = line_end + header + stray_quote + csv_text(rows, lineterminator=line_end)
+    write_file(tmp_path / "master.csv", text)
+
+    monkeypatch.setattr("orderline.sources.csv_files.LARGE_FILE_BYTES", 1000)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        master = read_master(spark, str(tmp_path / "master.csv"))
+    assert master.columns == ["order_id", "No. of\npieces", "sales"]
+    assert_same_rows(master.collect(), [*rows, ("7", '12" ruler', "x")])
+
+
 def test_writing_csv_spares_an_existing_folder(spark, tmp_path):
     write_file(tmp_path / "precious", "x")
     with pytest.raises(AnalysisException):
