@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from orderline.operators.baskets import TILE_SIZE, Baskets
 from orderline.operators.joins import lookup
-from orderline.workspace import materialize
+from orderline.session import parallelism
+from orderline.workspace import cached, materialize
 
 DAMPING = 0.85
 N_STEPS = 20
 
-# Up to this many nodes, at two numbers each, the parts are broadcast and the links never move.
+# Up to this many nodes, at two numbers each, the parts are broadcast and no step shuffles.
+# The same number then bounds the links into one node, which are kept together.
 BROADCAST_NODES = 1_000_000
 
 _MAX_GIANTS = 8
@@ -87,20 +89,17 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _iterate(links: DataFrame, start: DataFrame, n_nodes: int, n_steps: int) -> DataFrame:
-    """Each node's ``part`` after ``n_steps`` steps."""
-    restart = start.select("node", (1 - DAMPING) * F.col("part"))
-    flow = (F.col("share") * F.col("part")).alias("flow")
-    parts = start
+def _iterate(links: DataFrame, parts: DataFrame, n_steps: int, *, broadcast: bool) -> DataFrame:
+    """Each node's ``part`` after ``n_steps`` steps. A link carries its node's ``first_part``."""
+    next_part = (1 - DAMPING) * F.max("first_part") + F.sum(F.col("share") * F.col("part"))
     for step in range(1, n_steps + 1):
         sources = parts.toDF("source", "part")
-        if n_nodes <= BROADCAST_NODES:
+        if broadcast:
             handed = links.join(F.broadcast(sources), "source")
         else:
             handed = lookup(links, sources, ["source"], "inner")
-        flows = handed.select("node", flow).union(restart)
-        parts = flows.groupBy("node").agg(F.sum("flow").alias("part"))
-        if step % _STEPS_PER_SAVE == 0:
+        parts = handed.groupBy("node").agg(next_part.alias("part"))
+        if step % _STEPS_PER_SAVE == 0 or step == n_steps:
             parts = materialize(parts)
     return parts
 
@@ -114,11 +113,18 @@ def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SI
     edges = materialize(_edges(baskets, products))
     nodes = materialize(_nodes(products, edges, len(baskets.giants)))
     n_nodes = nodes.count()
-    start = (
+    start = materialize(
         nodes.select(_itself_and_its_pools(), "strength")
         .groupBy("node")
-        .agg(F.sum(1 / F.col("strength") / max(n_nodes, 1)).alias("part"))
+        .agg(F.sum(1 / F.col("strength") / max(n_nodes, 1)).alias("first_part"))
     )
-    parts = _iterate(materialize(_links(nodes, edges)), materialize(start), n_nodes, n_steps)
+    links = _links(nodes, edges).join(start, "node")
+    if n_nodes <= BROADCAST_NODES:
+        with cached(links.repartition(parallelism(fact.sparkSession), "node")) as links_by_node:
+            # Only a filled cache tells later plans how it is partitioned.
+            links_by_node.count()
+            parts = _iterate(links_by_node, start, n_steps, broadcast=True)
+    else:
+        parts = _iterate(materialize(links), start, n_steps, broadcast=False)
     score = (F.col("part") * F.col("strength")).alias("score")
     return nodes.join(parts, "node").select("product_id", "n_neighbours", score)

@@ -122,6 +122,13 @@ def _load_stage(lake: Lake, options: Namespace) -> str:
     return f"Rewrote {len(job(lake.fact, staged))} day(s)"
 
 
+def _call_loader(lake: Lake, options: Namespace) -> str:
+    """Replace one day with what a versioned stage holds for it now."""
+    staged = PartitionedTable(lake.spark, options.stage, STAGED_LINES).read([options.day])
+    answer = loads.call_loader(lake.fact, staged, str(options.day))
+    return f"{answer.message}: {answer.rows_loaded} row(s) loaded, {answer.rows_in_day} in the day"
+
+
 def _compact(lake: Lake, options: Namespace) -> str:
     """Merge the small files of one day of the fact table, or of all days."""
     layout = maintenance.compact(lake.fact, [str(options.day)] if options.day else None)
@@ -200,6 +207,7 @@ _COMMANDS = {
     "watch": (_watch, ["lake", "landing", "--file-prefix", "--every"]),
     "stream": (_stream, ["job", "lake", "inboxes", "--every"]),
     "load-stage": (_load_stage, ["lake", "stage", "--by-order"]),
+    "load-stage-day": (_call_loader, ["lake", "stage", "day"]),
     "list-stage": (_list_stage, ["stage"]),
     "compact": (_compact, ["lake", "--day"]),
     "repair": (_repair, ["damage", "lake"]),

@@ -42,9 +42,8 @@ def forecast_state_sales(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFr
     daily = daily.select("state", F.datediff("dt", cutoff).alias("day_no"), "sales")
 
     recent = daily.where(day_no.between(1 - PROFILE_DAYS, 0))
-    open_days = (
-        recent.groupBy("day_no").agg(amounts.total("sales").alias("total")).where(F.col("total") > 0)
-    )
+    company = recent.groupBy("day_no").agg(amounts.total("sales").alias("total"))
+    open_days = company.where(F.col("total") > 0)
     totals = dict(open_days.collect())
     shares = F.collect_list(F.col("sales") / F.col("total"))
     with_idle_days = F.concat(shares, F.array_repeat(F.lit(0.0), len(totals) - F.size(shares)))

@@ -19,7 +19,7 @@ TRAINING_DAYS_BACK = (HORIZON_DAYS, 364)
 
 
 def _snapshot(visits: DataFrame, days_back: int) -> DataFrame:
-    """The customers known ``days_back`` days before the cutoff: their features, and what followed."""
+    """Each customer's features ``days_back`` days before the cutoff, and what followed."""
     age = F.col("age") - days_back
     past = F.when(age >= 0, age)
     recency = F.col("recency_days")
@@ -61,7 +61,8 @@ def predict_repeat_purchases(fact: DataFrame) -> DataFrame:
     customers = _snapshot(visits, 0)
     if 0 < n_buyers < n_examples:
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
-        terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+        weights = model.coefficients.tolist()
+        terms = [F.col("features")[i] * weight for i, weight in enumerate(weights)]
         probability = F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)
     else:
         # With nothing to tell apart, the best guess is the smoothed share of buyers.

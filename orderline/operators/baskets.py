@@ -50,19 +50,14 @@ class Baskets:
 
     def products(self) -> DataFrame:
         """Each ``product_id`` with its ``n_baskets`` and its ``giant_mask``."""
+        bit = F.lit(0).cast("long")
+        for place, order_id in enumerate(self.giants):
+            bit = F.when(F.col("order_id") == order_id, 1 << place).otherwise(bit)
         return self.members.groupBy("product_id").agg(
-            F.count("*").alias("n_baskets"), self._giant_mask()
+            F.count("*").alias("n_baskets"), F.bit_or(bit).alias("giant_mask")
         )
 
-    def giant_masks(self) -> DataFrame:
-        """The ``giant_mask`` of each ``product_id`` that a giant holds."""
-        return self.in_giants().groupBy("product_id").agg(self._giant_mask())
-
-    def in_giants(self) -> DataFrame:
-        """The members of the giants."""
-        return self.members.where(F.col("order_id").isin(self.giants))
-
-    def in_others(self) -> DataFrame:
+    def without_giants(self) -> DataFrame:
         """The members of all orders but the giants."""
         return self.members.where(~F.col("order_id").isin(self.giants))
 
@@ -71,7 +66,7 @@ class Baskets:
 
         If ``products`` are given, only their pairs are counted.
         """
-        members = self.in_others()
+        members = self.without_giants()
         if products is not None:
             members = members.join(products, "product_id", "left_semi")
         tile = F.pmod(F.xxhash64("product_id"), "n_tiles").alias("tile")
@@ -99,7 +94,7 @@ class Baskets:
         """
         frequent = materialize(self.products().where(F.col("n_baskets") >= needed))
         no_prefix = F.array().cast("array<string>")
-        found = self.in_others().join(frequent, "product_id").withColumn("prefix", no_prefix)
+        found = self.without_giants().join(frequent, "product_id").withColumn("prefix", no_prefix)
         the_set = ["prefix", "product_id", "giant_mask"]
         n_orders = (F.count("*") + F.bit_count("giant_mask")).alias("n_orders")
         passes: list[DataFrame] = []
@@ -111,12 +106,6 @@ class Baskets:
         products = F.array_append("prefix", F.col("product_id")).alias("products")
         return reduce(DataFrame.unionByName, passes).select(products, "n_orders")
 
-    def _giant_mask(self) -> Column:
-        bit = F.lit(0).cast("long")
-        for place, order_id in enumerate(self.giants):
-            bit = F.when(F.col("order_id") == order_id, 1 << place).otherwise(bit)
-        return F.bit_or(bit).alias("giant_mask")
-
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
     """Add ``one`` entry of a short list of ``items``, and each ``other`` that comes after it."""

@@ -7,7 +7,7 @@ nothing is lost, and repairing twice equals repairing once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions.dates import date_key, key_date, month_label
+from orderline.functions.dates import date_key, key_date, month_label, month_start
 from orderline.functions.text import matches, null_if_empty
 
 Repair = dict[str, Column]
@@ -64,19 +64,20 @@ def date_keys() -> Repair:
 
 def date_key_report(lines: DataFrame) -> DataFrame:
     """Count by month and key column what :func:`date_keys` keeps, restores and cannot help."""
-    outcomes = {
-        name: F.when(key_date(name).isNotNull(), "kept")
-        .when(_readable_key(name).isNotNull(), "century_added")
-        .when(~repaired.eqNullSafe(F.col(name)), "from_load_day")
-        .when(F.col(name).isNull(), "missing")
+    key = F.col("key")
+    is_order_of_known_day = (F.col("column_name") == "order_date_key") & F.col("month").isNotNull()
+    outcome = (
+        F.when(key_date(key).isNotNull(), "kept")
+        .when(_readable_key("key").isNotNull(), "century_added")
+        .when(is_order_of_known_day, "from_load_day")
+        .when(key.isNull(), "missing")
         .otherwise("invalid")
-        for name, repaired in date_keys().items()
-    }
+    )
     return (
-        lines.groupBy("dt", *outcomes)
+        lines.withColumn("month", month_start("dt"))
+        .unpivot("month", ["order_date_key", "ship_date_key"], "column_name", "key")
+        .groupBy("month", "column_name", "key")
         .count()
-        .withColumns({"ym": month_label("dt"), **outcomes})
-        .unpivot(["ym", "count"], list(outcomes), "column_name", "outcome")
-        .groupBy("ym", "column_name", "outcome")
+        .groupBy(month_label("month").alias("ym"), "column_name", outcome.alias("outcome"))
         .agg(F.sum("count").alias("n_rows"))
     )

@@ -16,7 +16,7 @@ from orderline.operators import repairs
 from orderline.operators.joins import lookup
 from orderline.operators.staging import current_versions
 from orderline.plans import backfill, daily, loads, maintenance, marts, uploads
-from orderline.schedule import FIRST_DAY, Day
+from orderline.schedule import FIRST_DAY, Day, run_date
 from orderline.schemas import LINE_COLUMNS, MASTER_COLUMNS, STAGED_LINES
 from orderline.sources.batches import batches_by_time
 from orderline.sources.csv_files import read_master, write_csv
@@ -63,8 +63,9 @@ def curate_partitions(spark: SparkSession, data_dir: str, run_ds: Day | None = N
 
 def daily_run(spark: SparkSession, data_dir: str, run_ds: Day = DEFAULT_RUN_DATE) -> DataFrame:
     """The fact table after one day has run end to end."""
+    day = run_date(run_ds)
     lake = Lake.scratch(spark)
-    daily.run_day(lake, _master_csv(lake, data_dir), run_ds)
+    daily.run_day(lake, _master_csv(lake, data_dir), day)
     return lake.fact.read()
 
 

@@ -83,6 +83,6 @@ def load_batch(
 def keep_loading(
     lake: Lake, drops: DataFrame, convention: Convention = LANDING, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Load uploads as they come: a corrected file replaces its feed's day, a broken one does not."""
+    """Load uploads as they come. A corrected file replaces its feed's day; a broken one cannot."""
     handle = partial(load_batch, convention=convention)
     return start_batches(lake, "feed_lines", drops, handle, trigger)

@@ -58,7 +58,8 @@ def shuffled_batches(rows: DataFrame) -> list[DataFrame]:
     """All rows in three batches without any order. Equal rows can fall into different ones."""
     table = rows.toArrow()
     order = Random(1).sample(range(len(table)), len(table))
-    return [rows.sparkSession.createDataFrame(table.take(order[n::3]), rows.schema) for n in range(3)]
+    thirds = [table.take(order[start::3]) for start in range(3)]
+    return [rows.sparkSession.createDataFrame(third, rows.schema) for third in thirds]
 
 
 def csv_text(records: Iterable[Sequence[str | None]], **dialect: object) -> str:

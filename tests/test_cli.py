@@ -73,6 +73,7 @@ def test_a_stage_and_an_inbox(run, spark, lake):
     stage = lake.table("stage", STAGED_LINES)
     stage.create(frame(spark, STAGED_LINES, [line(file_name="a.parquet", staged_at=minute(0))]))
     assert "1 day(s)" in run("load-stage", lake.root, stage.path)
+    assert "1 in the day" in run("load-stage-day", lake.root, stage.path, "2015-01-04")
 
     arrived = frame(spark, RAW_DAY_LINES, [{"order_date": "1/4/2015", "sales": "2"}])
     arrived.write.parquet(lake.path("inboxes/raw_day_lines"))

@@ -46,7 +46,8 @@ def test_a_reload_replaces_the_day_unless_it_is_forced_to_append(spark, lake):
 def test_parquet_columns_load_by_name_and_a_wrong_type_aborts_the_day(lake):
     folder = Path(lake.curated.path, "dt=2015-01-04")
     folder.mkdir(parents=True)
-    pq.write_table(pa.table({"SALES": [2.5], "extra": [1], "Order_Id": ["A"]}), folder / "a.parquet")
+    other_layout = pa.table({"SALES": [2.5], "extra": [1], "Order_Id": ["A"]})
+    pq.write_table(other_layout, folder / "a.parquet")
     loads.load_days(lake, ["2015-01-04"])
     pq.write_table(pa.table({"sales": ["text"]}), folder / "b.parquet")
     with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
