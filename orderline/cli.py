@@ -14,7 +14,7 @@ from orderline.operators import repairs
 from orderline.plans import backfill, daily, loads, maintenance, marts, uploads
 from orderline.quality.fact import EmptyDays, check_days
 from orderline.quality.stage import summarise_files
-from orderline.schedule import FIRST_DAY, run_date
+from orderline.schedule import FIRST_DAY, Day, run_date
 from orderline.schemas import STAGED_LINES
 from orderline.session import build_session
 from orderline.sources import listing
@@ -40,12 +40,17 @@ def _trigger(options: Namespace) -> Trigger:
     return {"processingTime": options.every} if options.every else AVAILABLE_NOW
 
 
+def _stop_if_rejected(lake: Lake, days: Sequence[Day]) -> None:
+    failed = lake.day_markers.read_days(days).where("not ok").orderBy("dt").collect()
+    if failed:
+        raise SystemExit("\n".join(f"{day.dt}: rejected: {day.message}" for day in failed))
+
+
 def _run_day(lake: Lake, options: Namespace) -> str:
     """Ingest, validate, curate, load and check one day."""
     outcome = daily.run_day(lake, _master(lake, options), options.day)
     if outcome == "rejected":
-        marker = lake.day_markers.read_days([options.day]).first()
-        raise SystemExit(f"{options.day}: rejected: {marker.message}")
+        _stop_if_rejected(lake, [options.day])
     return f"{options.day}: {outcome}"
 
 
@@ -54,6 +59,7 @@ def _backfill(lake: Lake, options: Namespace) -> DataFrame:
     span = options.first_day, options.last_day
     master = _master(lake, options)
     days = backfill.backfill(lake, master, *span, days_per_part=options.days_per_part)
+    _stop_if_rejected(lake, days)
     return daily.day_outcomes(lake, days, *span).orderBy("dt")
 
 
@@ -66,8 +72,9 @@ def _ingest(lake: Lake, options: Namespace) -> str:
 
 
 def _validate(lake: Lake, options: Namespace) -> DataFrame:
-    """Validate raw day folders and write their markers."""
+    """Validate raw day folders and write their markers; fail unless all are ok."""
     daily.validate_days(lake, options.days)
+    _stop_if_rejected(lake, options.days)
     return lake.day_markers.read_days(options.days).select("dt", "ok", "message").orderBy("dt")
 
 
@@ -136,7 +143,10 @@ def _compact(lake: Lake, options: Namespace) -> str:
 
 
 def _repair(lake: Lake, options: Namespace) -> DataFrame | str:
-    """Undo repeated loads, or restore postal codes or date keys, in the fact table."""
+    """Undo repeated loads, restore postal codes or date keys, or finish an interrupted change."""
+    if options.damage == "interrupted":
+        lake.fact.recover()
+        return "No change to the fact table is pending any more"
     if options.damage == "double-loads":
         return maintenance.repair_double_loads(lake)
     days = maintenance.repair_values(lake.fact, _VALUE_REPAIRS[options.damage]())
@@ -174,7 +184,7 @@ _ARGUMENTS = {
     "days": {"type": run_date, "nargs": "+", "help": "YYYY-MM-DD"},
     "statement": {"help": "the text of the statement"},
     "action": {"choices": ["validate", "load", "salvage"]},
-    "damage": {"choices": ["double-loads", *_VALUE_REPAIRS]},
+    "damage": {"choices": ["double-loads", *_VALUE_REPAIRS, "interrupted"]},
     "job": {"choices": list(STREAMS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--day": {"type": run_date, "help": "only this day"},

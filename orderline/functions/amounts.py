@@ -65,19 +65,24 @@ def rounded(amount: Column | str) -> Column:
     return from_parts(cents(amount), remainder(amount))
 
 
+def _summed_parts(amount: Column | str) -> tuple[Column, Column]:
+    return F.sum(cents(amount)), F.sum(remainder(amount))
+
+
 def subtotal(amount: Column | str) -> Column:
     """Aggregate: the unrounded sum of the finite amounts, for adding up further."""
-    return F.sum(cents(amount)) / 100 + F.sum(remainder(amount))
+    cents_sum, remainder_sum = _summed_parts(amount)
+    return cents_sum / 100 + remainder_sum
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the rounded sum of the finite amounts, or null if there are none."""
-    return from_parts(F.sum(cents(amount)), F.sum(remainder(amount)))
+    return from_parts(*_summed_parts(amount))
 
 
 def total_over(amount: Column | str, window: WindowSpec) -> Column:
     """:func:`total` over a window."""
-    return from_parts(F.sum(cents(amount)).over(window), F.sum(remainder(amount)).over(window))
+    return from_parts(*[part.over(window) for part in _summed_parts(amount)])
 
 
 def total_or_zero(amount: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 The number of passes grows with the logarithm of a component's size, not with its diameter.
+Edges are kept as ``high`` and ``low``, their greater and lesser end.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,20 @@ from pyspark.sql import functions as F
 from orderline.workspace import materialize
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that is neither centre nor leaf of a star, with its ``least`` neighbour."""
+    return (
+        edges.withColumn("node", F.explode(F.array("low", "high")))
+        .groupBy("node")
+        .agg(F.min("low").alias("least"), F.count("*").alias("n_edges"))
+        .where((F.col("least") < F.col("node")) & (F.col("n_edges") > 1))
+    )
+
+
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Link every greater neighbour of a node to the least node around it."""
-    least = materialize(edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least")))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = edges.join(unsettled, F.col("low") == F.col("node"), "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -23,13 +34,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether each node is either a centre or has a single edge, to its centre."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
-
-
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node`` to its ``component``, the least node that it can reach.
 
@@ -37,6 +41,6 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+    while not (unsettled := materialize(_unsettled(edges))).isEmpty():
+        edges = materialize(_small_star(_large_star(edges, unsettled)).distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

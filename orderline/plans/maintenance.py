@@ -51,21 +51,22 @@ def repair_values(fact: PartitionedTable, repair: Repair) -> list[Partition]:
     return days
 
 
-def compact(fact: PartitionedTable, days: Sequence[Partition] | None = None) -> DataFrame:
-    """Merge the files of each day that has more than its size calls for.
+def compact(table: PartitionedTable, partitions: Sequence[Partition] | None = None) -> DataFrame:
+    """Merge the files of each partition that has more than its size calls for.
 
-    No file is replaced before a copy of its rows has been saved and counted. Returns each day's
-    ``n_rows``, its ``files_before``, and whether it was ``compacted``.
+    No file is replaced before a copy of its rows has been saved and counted. Returns each
+    partition's ``n_rows``, its ``files_before``, and whether it was ``compacted``.
     """
-    fact.recover()
+    table.recover()
     layout = materialize(
-        fact.read(days)
-        .groupBy("dt", F.input_file_name())
+        table.read(partitions)
+        .groupBy(table.column, F.input_file_name())
         .count()
-        .groupBy("dt")
+        .groupBy(table.column)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("files_before"))
         .withColumn("compacted", F.col("files_before") > F.ceil(F.col("n_rows") / SMALL_FILE_ROWS))
     )
-    crowded = dict(layout.where("compacted").selectExpr("string(dt)", "n_rows").collect())
-    fact.rewrite(list(crowded), lambda stored: stored, expected_sizes=crowded)
+    crowded = layout.where("compacted").select(F.col(table.column).cast("string"), "n_rows")
+    sizes = dict(crowded.collect())
+    table.rewrite(list(sizes), lambda stored: stored, expected_sizes=sizes)
     return layout

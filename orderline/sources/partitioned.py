@@ -104,15 +104,14 @@ def write_partitions(
     Overwriting replaces only the partitions that occur in ``rows``, and only once every task
     has succeeded. ``rebalance=False`` saves the shuffle if the rows are laid out already.
     """
-    if rebalance:
-        rows = rebalanced(rows, column)
     written = Observation()
     values = F.collect_set(column).cast("array<string>").alias("values")
     has_null = F.bool_or(F.col(column).isNull()).alias("has_null")
-    writer = rows.observe(written, values, has_null).write.partitionBy(column)
-    writer = writer.options(**{"partitionOverwriteMode": "dynamic", **(options or {})})
+    options = {"partitionOverwriteMode": "dynamic", **(options or {})}
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-        writer.save(path, format=file_format, mode=mode)
+        laid_out = rebalanced(rows, column) if rebalance else rows
+        writer = laid_out.observe(written, values, has_null).write.options(**options)
+        writer.save(path, format=file_format, mode=mode, partitionBy=column)
     seen = written.get
     return sorted(seen["values"]) + ([None] if seen["has_null"] else [])
 

@@ -44,6 +44,7 @@ def test_step_by_step_with_upkeep(run, lake, master_file):
     for _ in range(2):
         assert run("load", lake.root, "2015-01-02", "--append") == "OK: loaded 2015-01-02\n"
     assert "1 day(s)" in run("compact", lake.root)
+    assert "pending" in run("repair", "interrupted", lake.root)
     assert "2015-01-02" in run("repair", "double-loads", lake.root)
     assert "1 day(s)" in run("repair", "postal-codes", lake.root)
     assert [row.postal_code for row in lake.fact.read().collect()] == ["00123"]
@@ -53,6 +54,8 @@ def test_a_rejected_day_and_a_malformed_date_end_with_an_error(run, lake, tmp_pa
     write_file(tmp_path / "master.csv", "Order Date\n1/4/2015\n")
     with pytest.raises(SystemExit, match="Missing columns"):
         run("run-day", lake.root, tmp_path / "master.csv", "2015-01-04")
+    with pytest.raises(SystemExit, match="2015-01-05: rejected: No data rows found"):
+        run("validate", lake.root, "2015-01-05")
     with pytest.raises(SystemExit, match="2"):
         run("load", lake.root, "4 January")
 
