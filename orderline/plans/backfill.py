@@ -15,7 +15,7 @@ from orderline.operators.ingest import slice_days
 from orderline.operators.joins import join_days
 from orderline.plans.daily import promote, quarantine
 from orderline.plans.retries import TWO_RETRIES, Retry
-from orderline.schedule import FIRST_DAY, Day, run_date
+from orderline.schedule import FIRST_DAY, Day, run_date, within
 from orderline.schemas import DATE, LONG, struct_of
 from orderline.sources import storage
 from orderline.sources.lake import Lake
@@ -89,7 +89,7 @@ def backfill(
 
     Without ``last_day`` the range ends at the latest order date.
     """
-    days = set(partitions_of(finished_days(lake)))
+    days = set(partitions_of(finished_days(lake).where(within(first_day, last_day))))
     for progress in backfill_steps(
         lake, master, first_day, last_day, days_per_part=days_per_part, retry=retry
     ):

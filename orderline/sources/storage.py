@@ -90,5 +90,8 @@ def partition_pattern(root: str, column: str, values: Iterable[object] | None =
 def load(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
     """Open many folders, listing them with one task per core instead of one task per folder."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    if pattern.endswith(("*", "}")):
+        # Spark would look for a stream's file log below the pattern, and warn that it is no folder.
+        listing["spark.sql.streaming.fileStreamSink.ignoreMetadata"] = "true"
     with scoped_settings(spark, listing):
         return reader.load(pattern)

@@ -4,6 +4,8 @@ A notice may come however late, so a state store could never forget one. Both jo
 through their own tables instead, and look only at the days that a batch concerns.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderline.functions.dates import month_label
 from orderline.operators.joins import lookup
 from orderline.operators.notices import announcements, with_announced_files
-from orderline.schedule import WAIT, among, months_of
+from orderline.schedule import WAIT, among, months_of, within
 from orderline.schemas import DATE, DROP_NOTICES, INT, LONG, TEXT, TIMESTAMP, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of
@@ -108,7 +110,8 @@ def update_alerts(lake: Lake, events: DataFrame, batch_id: int) -> None:
     moment, wait = F.coalesce("dropped_at", "sent_at"), F.lit(WAIT)
     within_reach = F.array(moment - wait, moment + wait).cast("array<date>")
     with cached(_filed_by(events, moment)) as filed:
-        days = partitions_of(filed.select(F.explode(within_reach).alias("dt")))
+        concerned = filed.select(F.explode(within_reach).alias("dt"))
+        days = partitions_of(concerned.where(within(date.min, date.max)))
         memory.append(filed.where(F.col("drop_id").isNull()))
         drops = filed.where(F.col("drop_id").isNotNull()).drop("sent_at")
 

@@ -1,5 +1,6 @@
 """Streams under the worst conditions: odd rows in no order, restarts, and a repeated batch."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -103,12 +104,18 @@ def test_a_refund_lets_the_eleventh_customer_onto_the_board(lake):
     assert (before - after, after - before) == ({"C-11"}, {"C-1"})
 
 
-def test_an_alert_is_withdrawn_when_its_notice_turns_up(spark, lake):
-    def alerts_after(drops, sent):
-        sources = [frame(spark, RAW_DROPS, drops)], [frame(spark, DROP_NOTICES, sent)]
-        replay(lake, notices.keep_alerts, *sources)
-        return [row.drop_id for row in notices.alerts(lake).read().collect()]
+def alerts_after(lake, drops, sent):
+    sources = [frame(lake.spark, RAW_DROPS, drops)], [frame(lake.spark, DROP_NOTICES, sent)]
+    replay(lake, notices.keep_alerts, *sources)
+    return sorted(row.drop_id for row in notices.alerts(lake).read().collect())
 
+
+def test_an_alert_is_withdrawn_when_its_notice_turns_up(lake):
     end_of_january = 27 * 24 * 60 - 10
-    assert alerts_after([drop(1, b"", at=end_of_january)], []) == [1]
-    assert alerts_after([], [notice(1, end_of_january + 30, element(key()))]) == []
+    assert alerts_after(lake, [drop(1, b"", at=end_of_january)], []) == [1]
+    assert alerts_after(lake, [], [notice(1, end_of_january + 30, element(key()))]) == []
+
+
+def test_uploads_at_the_ends_of_the_calendar_are_judged_too(lake):
+    drops = [drop(1, b"", dropped_at=datetime.min), drop(2, b"", dropped_at=datetime.max)]
+    assert alerts_after(lake, drops, []) == [1, 2]
