@@ -8,7 +8,7 @@ Edges are kept as ``high`` and ``low``, their greater and lesser end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.workspace import materialize
+from orderline.workspace import materialize, release
 
 
 def _unsettled(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and all its lesser neighbours to the least of them."""
     least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
+    relinked = edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
+    stored = materialize(relinked.distinct())
+    release(least)
+    return stored
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -42,5 +45,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not (unsettled := materialize(_unsettled(edges))).isEmpty():
-        edges = materialize(_small_star(_large_star(edges, unsettled)).distinct())
+        finished, edges = edges, _small_star(_large_star(edges, unsettled))
+        release(finished, unsettled)
+    release(unsettled)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of short rows, and ask for a broadcast only if it has at most ``max_rows``.
+
+    A larger one is shuffled. The table should be stored, since counting reads it once more.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
 
 def join_days(
     rows: DataFrame, one_per_day: DataFrame, how: str = "inner", also: Sequence[str] = ()

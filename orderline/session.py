@@ -51,7 +51,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -63,3 +63,8 @@ def parallelism(spark: SparkSession) -> int:
     if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return cores
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to keep the cluster busy, and to give none more than ``per_task`` on average."""
+    return max(parallelism(spark), -(-amount // per_task))

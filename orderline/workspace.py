@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,14 @@ from orderline.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written nothing reads the shuffles that led to it, so their files can go.
+_WRITE_SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -46,9 +55,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    with scoped_settings(spark, SKEW_SETTINGS):
+    with scoped_settings(spark, _WRITE_SETTINGS):
         rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that :func:`materialize` returned; ignore all others."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            file_system, location = storage.resolve(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 @contextmanager
