@@ -10,6 +10,9 @@ import numpy as np
 
 _EPSILON = 1e-9
 
+# Degenerate pivots can stall the simplex method. Every basis on the way is a valid solution.
+_MAX_PRICINGS = 1000
+
 # The sizes in one bin, largest first.
 Pattern = tuple[int, ...]
 
@@ -33,19 +36,46 @@ def _price(values: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
     return patterns[:, :nothing]
 
 
+def _greedy_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A first solution: fill a bin as full as it gets with large items, and repeat it while it can.
+
+    Every pattern uses up one size, so together they form a basis.
+    """
+    basis, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    left, available = demand.astype(float), dict(enumerate(sizes.tolist()))
+    for number, pattern in enumerate(basis):
+        largest = max(available)
+        room, fillable = capacity - available[largest], 1
+        for size in available.values():
+            for _ in range(room // size):
+                fillable |= fillable << size & (2 << room) - 1
+        pattern[largest], room = 1, fillable.bit_length() - 1
+        for item, size in reversed(available.items()):
+            while size <= room and fillable >> room - size & 1:
+                pattern[item], room = pattern[item] + 1, room - size
+        held = np.flatnonzero(pattern)
+        scarcest = held[(left[held] / pattern[held]).argmin()]
+        uses[number] = left[scarcest] / pattern[scarcest]
+        left = (left - uses[number] * pattern).clip(min=0)
+        del available[scarcest]
+    return basis, uses
+
+
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and their fractional uses that meet the demand with the fewest bins.
 
-    The revised simplex method starts from bins of one size each. Its dual prices make the values
-    of a knapsack, whose best fillings enter the basis while they are worth more than a bin. It
-    stops within ``gap`` of a lower bound. ``sizes`` must ascend.
+    The revised simplex method starts from a greedy solution. Its dual prices make the values of a
+    knapsack, whose best fillings enter the basis while they are worth more than a bin. It stops
+    within the share ``gap`` of a lower bound. ``sizes`` must ascend.
     """
-    per_bin = (capacity // sizes).astype(float)
-    basis, inverse, uses = np.diag(per_bin), np.diag(1 / per_bin), demand / per_bin
+    basis, uses = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     lower_bound = float(sizes @ demand.astype(float)) / capacity
-    for _ in range(20 * len(sizes)):
+    for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         columns = _price(prices, sizes, capacity)
         worth = columns @ prices
@@ -85,7 +115,7 @@ def _best_fit(items: np.ndarray, capacity: int) -> list[Pattern]:
     return [tuple(content) for content in bins]
 
 
-def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 5e-4) -> Counter[Pattern]:
+def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 1e-5) -> Counter[Pattern]:
     """How often to use each pattern so that every item of the histogram has exactly one place.
 
     The fractional uses are rounded down, then up as far as items remain, largest fractions
