@@ -44,7 +44,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     n_common_words: int = 16
     common_word_letters: int = 4
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.18
     max_word_distance: float = 0.22
     min_class_chars: int = 50
     min_histogram_words: int = 50
@@ -202,8 +202,8 @@ def _judged(profiles: DataFrame, models: DataFrame, rules: QualityRules) -> Data
         distance = jensen_shannon_distance(counts, F.col(f"{kind}_reference"))
         is_judged = size >= max(min_size, 1)
         compared = compared.withColumn(f"{kind}_distance", F.when(is_judged, distance))
-        # A sample of the reference itself has about this divergence from it.
-        chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * size)
+        # So many words drawn from the reference itself have about this divergence from it.
+        chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * F.col("n_words"))
         limit = F.sqrt(max_distance**2 + rules.noise_factor * chance)
         reason = reason.when(F.col(f"{kind}_distance") > limit, f"{kind}_distance")
     return compared.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
