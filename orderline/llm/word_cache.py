@@ -20,9 +20,9 @@ class BoundedCache(dict):
 
     def __missing__(self, key: Hashable):
         value = self.compute(key)
-        if len(self) >= self.capacity:
-            self.clear()
         if len(key) <= self.longest:
+            if len(self) >= self.capacity:
+                self.clear()
             self[key] = value
         return value
 
