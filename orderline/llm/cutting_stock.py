@@ -5,13 +5,14 @@ to use each pattern. Its size depends on the bin's capacity alone, never on the
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 
 _EPSILON = 1e-9
 
 # Degenerate pivots can stall the simplex method. Every basis on the way is a valid solution.
-_MAX_PRICINGS = 1000
+_MAX_PIVOTS = 1000
 
 # The sizes in one bin, largest first.
 Pattern = tuple[int, ...]
@@ -48,9 +49,10 @@ def _greedy_basis(
     for number, pattern in enumerate(basis):
         largest = max(available)
         room, fillable = capacity - available[largest], 1
-        for size in available.values():
-            for _ in range(room // size):
-                fillable |= fillable << size & (2 << room) - 1
+        for size in takewhile(room.__ge__, available.values()):
+            if not fillable >> size & 1:
+                for _ in range(room // size):
+                    fillable |= fillable << size & (2 << room) - 1
         pattern[largest], room = 1, fillable.bit_length() - 1
         for item, size in reversed(available.items()):
             while size <= room and fillable >> room - size & 1:
@@ -70,20 +72,21 @@ def solve_relaxation(
 
     The revised simplex method starts from a greedy solution. Its dual prices make the values of a
     knapsack, whose best fillings enter the basis while they are worth more than a bin. It stops
-    within the share ``gap`` of a lower bound. ``sizes`` must ascend.
+    when a lower bound leaves no whole bin to gain, or only the share ``gap``. Sizes must ascend.
     """
     basis, uses = _greedy_basis(sizes, demand, capacity)
     inverse = np.linalg.inv(basis.T)
     lower_bound = float(sizes @ demand.astype(float)) / capacity
-    for _ in range(_MAX_PRICINGS):
+    n_pivots = 0
+    while n_pivots < _MAX_PIVOTS:
         prices = inverse.sum(axis=0)
         columns = _price(prices, sizes, capacity)
         worth = columns @ prices
         lower_bound = max(lower_bound, uses.sum() / max(worth.max(), 1))
-        if uses.sum() <= lower_bound * (1 + gap + _EPSILON):
+        if uses.sum() <= max(np.ceil(lower_bound - 1e-6), lower_bound * (1 + gap)) + 1e-6:
             break
         enough = 1 + max(_EPSILON, (worth.max() - 1) / 8)
-        for _ in sizes:
+        for n_pivots in range(n_pivots + 1, _MAX_PIVOTS + 1):
             column = columns[worth.argmax()]
             held = np.flatnonzero(column)
             direction = inverse[:, held] @ column[held]
@@ -115,7 +118,7 @@ def _best_fit(items: np.ndarray, capacity: int) -> list[Pattern]:
     return [tuple(content) for content in bins]
 
 
-def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 1e-5) -> Counter[Pattern]:
+def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 5e-4) -> Counter[Pattern]:
     """How often to use each pattern so that every item of the histogram has exactly one place.
 
     The fractional uses are rounded down, then up as far as items remain, largest fractions

@@ -116,10 +116,10 @@ def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
     return constant_table(spark, rows, schema)
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 512) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 2048) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, so that few sequences hold all.
 
-    Spark counts the pieces by ``length``, rounded up to one of at most ``n_sizes`` sizes. A
+    Spark counts the pieces by ``length``, rounded up only if there would be over ``n_sizes``. A
     cutting-stock program over that histogram says which patterns of sizes to use how often. The
     pieces of each size are then ranked, in blocks because one size may hold most of them, and a
     piece's rank decides its sequence. Offsets use the true lengths, so they leave no gaps.
