@@ -40,9 +40,12 @@ _LAST_ID = np.iinfo(np.int64).max
 
 _TALLIES = "bucket int, block int, entries array<long>"
 _VERDICTS = "block int, verdicts array<long>"
-_SPANS = "block int, row int, start int, stop int"
+# The ``echoes`` of a span are the distances at which its own text has the same passage again.
+_SPANS = "block int, row int, start int, stop int, echoes array<int>"
 _PASSAGES = f"{_SPANS}, key long, doc_id long, passage binary"
-_SPAN_SCHEMA = pa.schema(dict.fromkeys(["block", "row", "start", "stop"], pa.int32()))
+_SPAN_SCHEMA = pa.schema(
+    dict.fromkeys(["block", "row", "start", "stop"], pa.int32()) | {"echoes": pa.list_(pa.int32())}
+)
 _PASSAGE_SCHEMA = pa.schema(
     [*_SPAN_SCHEMA, ("key", pa.int64()), ("doc_id", pa.int64()), ("passage", pa.binary())]
 )
@@ -223,12 +226,29 @@ def _fold_copies(passages: pa.Table, keeps_first: bool) -> tuple[pa.Table, pa.Ta
         ids = passages["doc_id"].to_numpy()
         is_later = ids > ids[is_first][np.cumsum(is_first) - 1]
         return passages.filter(~is_later), passages.filter(is_later)
-    is_alone = is_first & np.append(is_first[1:], True)
+    is_alone = is_first & np.append(is_first[1:], True) & passages["echoes"].is_null().to_numpy()
     return passages.filter(is_first), passages.filter(~is_alone)
 
 
 def _merged(spans: pa.Table) -> Spans:
-    return Spans(*arrays.merge_spans(*(spans[name].to_numpy() for name in _SPAN_SCHEMA.names[1:])))
+    """The maximal runs that some spans and their echoes cover."""
+    echoes = spans["echoes"].combine_chunks()
+    source = np.append(np.arange(len(spans)), echoes.value_parent_indices())
+    shifts = np.append(np.zeros(len(spans), np.int64), echoes.flatten())
+    rows, starts, stops = (spans[name].to_numpy()[source] for name in ("row", "start", "stop"))
+    return Spans(*arrays.merge_spans(rows, starts + shifts, stops + shifts))
+
+
+def _fold_echoes(texts: pa.Array, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """One of each group of equal passages in a row, and the distances from it to the others."""
+    labels = rows << 32 | texts.dictionary_encode().indices.to_numpy()
+    order = np.argsort(labels, kind="stable")
+    runs = arrays.run_offsets(labels[order])
+    leaders = order[runs[:-1]]
+    distances = starts[order] - starts[leaders].repeat(np.diff(runs))
+    offsets = pa.array(runs - np.arange(len(runs)), pa.int32())
+    is_alone = pa.array(np.diff(runs) == 1)
+    return leaders, pa.ListArray.from_arrays(offsets, distances[distances != 0], mask=is_alone)
 
 
 def _candidates(
@@ -245,9 +265,11 @@ def _candidates(
         rows, sizes = part.rows(first), n_windows + search.window - 1
         starts = first - part.symbols.offsets[rows]
         rows += part.first_row
-        place = [pa.repeat(number, len(rows)), rows, starts, starts + sizes]
         texts = part.symbols.excerpts(first, first + sizes)
-        yield pa.record_batch([*place, keys, ids[rows], texts], _PASSAGE_SCHEMA.names)
+        own, echoes = _fold_echoes(texts, rows, starts)
+        place = [pa.repeat(number, len(own)), rows[own], starts[own], (starts + sizes)[own], echoes]
+        content = [keys[own], ids[rows[own]], texts.take(own)]
+        yield pa.record_batch(place + content, _PASSAGE_SCHEMA.names)
 
 
 def _deal_block(
@@ -260,7 +282,8 @@ def _deal_block(
         spans, number = _merged(copies), block["block"][0]
         n_spans = len(spans.rows)
         keys = _high_bits(spans.rows << 32 | number.as_py(), _KEY_BITS)
-        columns = [pa.repeat(number, n_spans), *spans, keys, pa.nulls(n_spans), pa.nulls(n_spans)]
+        nulls = pa.nulls(n_spans)
+        columns = [pa.repeat(number, n_spans), *spans, nulls, keys, nulls, nulls]
         folded.append(pa.table(columns, _PASSAGE_SCHEMA.names).cast(_PASSAGE_SCHEMA))
     return pa.concat_tables([different, *folded])
 
@@ -274,7 +297,8 @@ def _search_shards(
         if len(shard):
             found = search.find(shard["passage"].combine_chunks(), shard["doc_id"].to_numpy())
             block, row, start = (shard[i].to_numpy()[found.rows] for i in range(3))
-            columns = [block, row, start + found.starts, start + found.stops]
+            echoes = shard["echoes"].combine_chunks().take(found.rows)
+            columns = [block, row, start + found.starts, start + found.stops, echoes]
             yield pa.record_batch(columns, _SPAN_SCHEMA.names).cast(_SPAN_SCHEMA)
 
     unfinished = _PASSAGE_SCHEMA.empty_table()
