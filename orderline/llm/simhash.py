@@ -29,6 +29,7 @@ CODE_BITS, COVERING_RADIUS = 31, 1
 MAX_DISTANCE = 7
 
 _VOTE_SHINGLES = 1 << 15
+_TASK_FINGERPRINTS = 200_000
 
 
 def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
@@ -106,9 +107,11 @@ def close_fingerprints(different: DataFrame, max_distance: int, tile_size: int =
     """Link each ``fingerprint`` to every smaller one within ``max_distance`` bits, at least once."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    halves, visitor = _halves(different), F.col("fingerprint")
+    spark, visitor = different.sparkSession, F.col("fingerprint")
+    n_tasks = tasks_for(spark, different.count(), _TASK_FINGERPRINTS)
     visits = (
-        halves.join(F.broadcast(_routes(halves.sparkSession, max_distance)), ["half", "syndrome"])
+        _halves(different.repartition(n_tasks, "fingerprint"))
+        .join(F.broadcast(_routes(spark, max_distance)), ["half", "syndrome"])
         .select("fingerprint", "word", F.explode("flips").alias("flip"))
         .select(F.col("word").bitwiseXOR(F.col("flip")).alias("anchor"), "fingerprint")
     )
@@ -116,7 +119,7 @@ def close_fingerprints(different: DataFrame, max_distance: int, tile_size: int =
     def is_close(resident: Column) -> Column:
         return (resident < visitor) & (F.bit_count(resident.bitwiseXOR(visitor)) <= max_distance)
 
-    meetings = visits.join(_residents(halves, tile_size).hint("shuffle_hash"), "anchor")
+    meetings = visits.join(_residents(_halves(different), tile_size).hint("shuffle_hash"), "anchor")
     return meetings.select("fingerprint", F.filter("residents", is_close).alias("neighbours"))
 
 
