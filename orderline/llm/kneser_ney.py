@@ -7,6 +7,7 @@ document. Counts and trigrams travel as compressed columns, at about four bytes
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -145,6 +146,19 @@ def _final_counts(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterato
     yield pa.record_batch(list(zip(*rows)), schema=_COUNTS)
 
 
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge what all parts have sent to one shard into a single row for each order."""
+    rows, fragments = [], defaultdict(list)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["shard"] is None:
+            rows.append(row)
+        else:
+            fragments[row["order"], row["shard"]].append(row["grams"])
+    for (order, shard), packed in fragments.items():
+        rows.append({"order": order, "shard": shard, "grams": _pack_counts(*_sum_counts(packed))})
+    yield pa.RecordBatch.from_pylist(rows, _COUNTS)
+
+
 def train_language_model(
     trusted: DataFrame, vocabulary_size: int = 1 << 16, shard_words: int = 1 << 20
 ) -> LanguageModel:
@@ -163,12 +177,12 @@ def train_language_model(
         lambda batch: _partial_counts(batch, layout),
         "part int, grams binary",
     )
-    counts = materialize(
-        partial.repartitionById(n_shards, "part").mapInArrow(
-            lambda batches: _final_counts(batches, layout),
-            "order int, shard int, grams binary, rare array<long>",
-        )
+    fragments = partial.repartitionById(n_shards, "part").mapInArrow(
+        lambda batches: _final_counts(batches, layout),
+        "order int, shard int, grams binary, rare array<long>",
     )
+    by_shard = fragments.repartitionById(n_shards, F.coalesce("shard", F.hash("grams", "rare")))
+    counts = materialize(by_shard.mapInArrow(_whole_shards, fragments.schema))
     # Three short rows per shard, which name each token about once.
     summaries = counts.where("shard is null").collect()
     continuations = np.zeros(len(vocabulary), np.int64)
