@@ -28,7 +28,11 @@ MAX_VOCABULARY = 1 << 21
 # What an unknown word costs on top of its shape: the choice among this many spellings.
 UNKNOWN_SPELLINGS = 1 << 16
 
+# Logarithms are added as whole numbers of these parts, so the order of tasks changes no sum.
+_LOG_UNITS = 1 << 20
+
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
+_BUCKET_TASKS = 16
 _NO_ID = np.iinfo(np.int64).min
 _COUNTS = pa.schema(
     {"order": pa.int32(), "shard": pa.int32(), "grams": pa.binary(), "rare": pa.list_(pa.int64())}
@@ -75,27 +79,28 @@ def _draw(seeds: np.ndarray, n_choices: np.ndarray) -> np.ndarray:
     return (arrays.mix(seeds) >> np.uint64(33)).view(np.int64) * n_choices >> 31
 
 
-def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return arrays.pack(np.diff(keys, prepend=0), counts)
+def _pack_counts(keys: np.ndarray, *counts: np.ndarray) -> bytes:
+    return arrays.pack(np.diff(keys, prepend=0), *counts)
 
 
-def _sum_counts(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up packed counts by key, holding little more than the different keys at any time."""
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Arrays whose first row has keys as one, sorted by key, with the other rows added up."""
+    keys, *counts = np.hstack(parts)
+    order = np.argsort(keys)
+    runs = arrays.run_offsets(keys[order])
+    return np.stack([keys[order[runs[:-1]]], *(arrays.part_sums(row[order], runs) for row in counts)])
 
-    def summed(parts: list[np.ndarray]) -> np.ndarray:
-        keys, counts = np.hstack(parts)
-        order = np.argsort(keys)
-        runs = arrays.run_offsets(keys[order])
-        return np.stack([keys[order[runs[:-1]]], arrays.part_sums(counts[order], runs)])
 
-    held, n_new = [np.empty((2, 0), np.int64)], 0
+def _sum_counts(packed: Iterable[bytes], n_counts: int = 1) -> tuple[np.ndarray, ...]:
+    """Add up packed counts by key, holding little more than the different keys at any time."""
+    held, n_new = [np.empty((1 + n_counts, 0), np.int64)], 0
     for part in map(arrays.unpack, packed):
         np.cumsum(part[0], out=part[0])
         held.append(part)
         n_new += part.shape[1]
         if n_new > 1 << 20:
-            held, n_new = [summed(held)], 0
-    return tuple(summed(held))
+            held, n_new = [_summed(held)], 0
+    return tuple(_summed(held))
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -228,8 +233,9 @@ def _score_shard(
     counts: pa.Table,
     continuations: np.ndarray,
     discounts: dict[int, np.ndarray],
+    n_buckets: int,
 ) -> pa.Table:
-    """Join trigrams with one shard's counts, and sum their log probabilities by document."""
+    """Join trigrams with one shard's counts, and send each document's sums to its bucket."""
     size, stored = len(continuations), counts.to_pylist()
     tables = {1: (np.arange(size), continuations)}
     for order in (2, 3):
@@ -252,9 +258,17 @@ def _score_shard(
         is_own &= count == 0
     logs = np.log(probability + weight / (size - 1))
     logs -= math.log(UNKNOWN_SPELLINGS) * (last < FIRST_WORD)
-    by_document = pa.table({"id": ids, "log": logs}).group_by("id", use_threads=False)
-    summed = by_document.aggregate([("log", "sum"), ("log", "count")])
-    return pa.table(summed.columns, ["id", "log_probability", "n_words"])
+    sums = _summed([np.stack([ids, np.rint(-logs * _LOG_UNITS).astype(np.int64), np.ones_like(ids)])])
+    buckets = dict(arrays.groups(_draw(~sums[0], n_buckets)))
+    packed = [_pack_counts(*sums[:, own]) for own in buckets.values()]
+    return pa.table({"bucket": pa.array(buckets, pa.int32()), "sums": pa.array(packed, pa.binary())})
+
+
+def _document_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = (sums for batch in batches for sums in batch["sums"].to_pylist())
+    ids, surprise, n_words = _sum_counts(packed, n_counts=2)
+    columns = [pa.array(ids, mask=ids == _NO_ID), n_words, surprise / n_words / _LOG_UNITS]
+    yield pa.record_batch(columns, ["doc_id", "n_words", "log_perplexity"])
 
 
 def _replicas(docs: DataFrame, layout: _Layout, task_words: int) -> np.ndarray:
@@ -317,6 +331,7 @@ def perplexities(
     shards = arrays.owners(replicas).astype(np.int32)
     tasks = pa.table({"shard": shards, "task": np.arange(len(shards), dtype=np.int32)})
     counts = model.counts.join(F.broadcast(spark.createDataFrame(tasks)), "shard")
+    n_buckets = max(spark.sparkContext.defaultParallelism, len(tasks) // _BUCKET_TASKS)
 
     def by_task(rows: DataFrame):
         return rows.repartitionById(max(len(tasks), 1), "task").groupBy("task")
@@ -329,15 +344,11 @@ def perplexities(
         )
         joined = by_task(requests).cogroup(by_task(counts.select("task", "order", "grams")))
         partial = joined.applyInArrow(
-            lambda asked, shard: _score_shard(asked, shard, continuations, discounts),
-            "id long, log_probability double, n_words long",
-        )
-        n_words = F.sum("n_words")
-        return materialize(
-            partial.groupBy(F.nullif("id", F.lit(_NO_ID)).alias("doc_id")).agg(
-                n_words.alias("n_words"),
-                F.round(-F.sum("log_probability") / n_words, 8).alias("log_perplexity"),
-            )
+            lambda asked, shard: _score_shard(asked, shard, continuations, discounts, n_buckets),
+            "bucket int, sums binary",
         )
+        schema = "doc_id long, n_words long, log_perplexity double"
+        by_bucket = partial.repartitionById(n_buckets, "bucket")
+        return materialize(by_bucket.mapInArrow(_document_totals, schema))
 
     return reduce(DataFrame.union, map(score, range(n_waves)))
