@@ -29,7 +29,7 @@ MAX_VOCABULARY = 1 << 21
 UNKNOWN_SPELLINGS = 1 << 16
 
 # Logarithms are added as whole numbers of these parts, so the order of tasks changes no sum.
-_LOG_UNITS = 1 << 20
+_LOG_UNITS = 1 << 27
 
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _BUCKET_TASKS = 16
