@@ -1,130 +1,92 @@
 """Weighted PageRank of products, where an edge weighs as many orders as two products share.
 
-A product's ``strength`` is the sum of its weights, and its ``part`` is the score that it hands
-on per unit of weight. The steps work on parts, with numbered nodes in place of product ids.
-
-A giant order would join all its products to each other. It gets no such edges, and yet counts in
-full: it becomes a node of its own, a pool whose part is the sum of its products' parts. Each of
-its products receives the pool's part, less its own.
+Those edges are never made. A product's ``strength`` is the sum of its weights, and its ``part``
+is the score that it hands on per unit of weight. In each step an order adds up its products'
+parts, and each product receives the sums of its orders, less its own part in each. So a step
+costs two passes over the order lines, however large an order is.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.operators.baskets import TILE_SIZE, Baskets
 from orderline.operators.joins import lookup
 from orderline.session import parallelism
-from orderline.workspace import cached, materialize
+from orderline.workspace import cached, materialize, release
 
 DAMPING = 0.85
 N_STEPS = 20
 
-# Up to this many nodes, at two numbers each, the parts are broadcast and no step shuffles.
-# The same number then bounds the links into one node, which are kept together.
+# Up to this many products and orders, at two numbers each, the parts are broadcast and no step
+# shuffles. The same number then bounds the links into one node, which are kept together.
 BROADCAST_NODES = 1_000_000
 
-_MAX_GIANTS = 8
-_STEPS_PER_SAVE = 5
-
-
-def _pools() -> Column:
-    """The nodes, numbered from -1 down, of the giants in a product's ``giant_mask``."""
-    pools = F.sequence(F.lit(-1), F.lit(-_MAX_GIANTS)).cast("array<long>")
-    return F.filter(pools, lambda _, bit: F.getbit("giant_mask", bit) == 1)
-
-
-def _itself_and_its_pools() -> Column:
-    return F.explode(F.array_append(_pools(), F.col("node"))).alias("node")
-
-
-def _edges(baskets: Baskets, products: DataFrame) -> DataFrame:
-    """The ``weight`` from each ``source`` to each ``node``, counting all orders but the giants."""
-    ends = products.select("product_id", "node", "giant_mask")
-    return (
-        baskets.pair_counts()
-        .join(ends.toDF("product_a", "a", "mask_a"), "product_a")
-        .join(ends.toDF("product_b", "b", "mask_b"), "product_b")
-        .select(
-            F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "node"),
-            F.col("n_both").alias("weight"),
-            (F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0).alias("share_no_giant"),
-        )
-    )
+_STEPS_PER_SAVE = 2
 
 
-def _nodes(products: DataFrame, edges: DataFrame, n_giants: int) -> DataFrame:
-    """The products that have neighbours, with their ``n_neighbours`` and ``strength``."""
-    # Products with the same mask fare alike in the giants, and there are at most 256 masks.
-    classes = products.groupBy("giant_mask").count().collect() if n_giants else []
-    reach, weight = [], []
-    for own in range(1 << n_giants):
-        reach.append(sum(n for other, n in classes if own & other) - bool(own))
-        weight.append(sum(n * (own & other).bit_count() for other, n in classes) - own.bit_count())
+def _numbered(rows: DataFrame, key: str, parity: int) -> DataFrame:
+    """Give rows an even or odd ``number``. Sorting first makes a repeated task give the same."""
+    number = 2 * F.monotonically_increasing_id() + parity
+    return materialize(rows.sortWithinPartitions(key).withColumn("number", number))
 
-    mask = F.col("giant_mask").cast("int")
-    degrees = edges.groupBy("node").agg(
-        F.count_if("share_no_giant").alias("reach"), F.sum("weight").alias("weight")
-    )
-    return (
-        products.join(degrees, "node", "left")
-        .withColumn("n_neighbours", F.zeroifnull("reach") + F.get(F.lit(reach), mask))
-        .withColumn("strength", F.zeroifnull("weight") + F.get(F.lit(weight), mask))
-        .where(F.col("n_neighbours") > 0)
-        .drop("reach", "weight")
-    )
 
+def _hops(lines: DataFrame, products: DataFrame) -> list[DataFrame]:
+    """The links into the orders and back. A ``node`` gets its ``base`` and a ``share`` per source.
 
-def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``share`` of each ``source``'s part that goes into the next part of each ``node``."""
-    pool_less_itself = F.stack(F.lit(2), "pool", F.lit(1), "node", F.lit(-1))
-    through_giants = nodes.withColumn("pool", F.explode(_pools())).select(
-        "node", pool_less_itself.alias("source", "weight")
-    )
-    return (
-        through_giants.unionByName(edges.drop("share_no_giant"))
-        .join(nodes, "node")
-        .select("source", _itself_and_its_pools(), "weight", "strength")
-        .groupBy("source", "node")
-        .agg(F.sum(DAMPING * F.col("weight") / F.col("strength")).alias("share"))
+    Each product also links to itself, which carries its own part over to be taken off again.
+    """
+    ends = materialize(
+        lines.join(products, "product_id")
+        .selectExpr("number", "hub", "1 AS weight", "strength", "part")
+        .union(products.selectExpr("number", "number", "-n_orders", "strength", "part"))
     )
+    share, base = DAMPING * F.col("weight") / F.col("strength"), (1 - DAMPING) * F.col("part")
+    hops = ends.select("number", "hub", F.lit(1.0), F.lit(0.0)), ends.select("hub", "number", share, base)
+    return [links.toDF("source", "node", "share", "base") for links in hops]
 
 
-def _iterate(links: DataFrame, parts: DataFrame, n_steps: int, *, broadcast: bool) -> DataFrame:
-    """Each node's ``part`` after ``n_steps`` steps. A link carries its node's ``first_part``."""
-    next_part = (1 - DAMPING) * F.max("first_part") + F.sum(F.col("share") * F.col("part"))
+def _iterate(hops: Sequence[DataFrame], parts: DataFrame, n_steps: int, broadcast: bool) -> DataFrame:
+    """Each node's ``part`` after ``n_steps`` steps."""
+    next_part, saved = F.max("base") + F.sum(F.col("share") * F.col("part")), parts
     for step in range(1, n_steps + 1):
-        sources = parts.toDF("source", "part")
-        if broadcast:
-            handed = links.join(F.broadcast(sources), "source")
-        else:
-            handed = lookup(links, sources, ["source"], "inner")
-        parts = handed.groupBy("node").agg(next_part.alias("part"))
+        for links in hops:
+            sources = parts.toDF("source", "part")
+            if broadcast:
+                handed = links.join(F.broadcast(sources), "source")
+            else:
+                handed = lookup(links, sources, ["source"], "inner")
+            parts = handed.groupBy("node").agg(next_part.alias("part"))
         if step % _STEPS_PER_SAVE == 0 or step == n_steps:
             parts = materialize(parts)
+            release(saved)
+            saved = parts
     return parts
 
 
 def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SIZE) -> DataFrame:
     """The ``score`` after ``n_steps`` steps of each product that was bought with another."""
-    baskets = Baskets.of(fact, _MAX_GIANTS, tile_size)
-    # Sorting first makes a task that is run again hand out the same numbers.
-    in_order = baskets.products().sortWithinPartitions("product_id")
-    products = materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
-    edges = materialize(_edges(baskets, products))
-    nodes = materialize(_nodes(products, edges, len(baskets.giants)))
-    n_nodes = nodes.count()
-    start = materialize(
-        nodes.select(_itself_and_its_pools(), "strength")
-        .groupBy("node")
-        .agg(F.sum(1 / F.col("strength") / max(n_nodes, 1)).alias("first_part"))
-    )
-    links = _links(nodes, edges).join(start, "node")
-    if n_nodes <= BROADCAST_NODES:
-        with cached(links.repartition(parallelism(fact.sparkSession), "node")) as links_by_node:
+    baskets = Baskets.of(fact, tile_size)
+    orders = _numbered(baskets.members.groupBy("order_id").count().where("count > 1"), "order_id", 0)
+    lines = baskets.members.join(orders.withColumnRenamed("number", "hub"), "order_id")
+    degrees = F.sum(F.col("count") - 1).alias("strength"), F.count("*").alias("n_orders")
+    products = _numbered(lines.groupBy("product_id").agg(*degrees), "product_id", 1)
+    n_products = products.count()
+    start = products.withColumn("part", 1 / F.col("strength") / max(n_products, 1))
+
+    hops, broadcast = _hops(lines, start), n_products + orders.count() <= BROADCAST_NODES
+    with ExitStack() as caches:
+        if broadcast:
+            n_tasks = parallelism(fact.sparkSession)
+            hops = [caches.enter_context(cached(links.repartition(n_tasks, "node"))) for links in hops]
             # Only a filled cache tells later plans how it is partitioned.
-            links_by_node.count()
-            parts = _iterate(links_by_node, start, n_steps, broadcast=True)
-    else:
-        parts = _iterate(materialize(links), start, n_steps, broadcast=False)
-    score = (F.col("part") * F.col("strength")).alias("score")
-    return nodes.join(parts, "node").select("product_id", "n_neighbours", score)
+            hops[0].union(hops[1]).count()
+        parts = _iterate(hops, start.selectExpr("number AS node", "part"), n_steps, broadcast)
+    release(orders)
+    return (
+        products.join(parts, F.col("number") == F.col("node"))
+        .join(baskets.neighbour_counts(), "product_id")
+        .select("product_id", "n_neighbours", (F.col("part") * F.col("strength")).alias("score"))
+    )

@@ -45,21 +45,15 @@ def bought_together(
 ) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` orders, with confidence and lift.
 
-    A pair is never in more orders than either product, so rarer products need no counting. And
-    with fewer giant orders than ``min_baskets``, each such pair also shares an ordinary order.
-    So the pairs are found there, and the giants only add to their counts.
+    A pair is never in more orders than either product, so rarer products need no counting.
     """
-    baskets = Baskets.of(fact, min_baskets - 1, tile_size)
+    baskets = Baskets.of(fact, tile_size)
     frequent = materialize(baskets.products().where(F.col("n_baskets") >= min_baskets))
-    shared_giants = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     both, a, b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
     return (
-        baskets.pair_counts(frequent)
-        .where(F.col("n_both") >= min_baskets - len(baskets.giants))
-        .join(frequent.toDF("product_a", "n_a", "mask_a"), "product_a")
-        .join(frequent.toDF("product_b", "n_b", "mask_b"), "product_b")
-        .withColumn("n_both", F.col("n_both") + shared_giants)
-        .where(F.col("n_both") >= min_baskets)
+        baskets.frequent_pairs(frequent, min_baskets)
+        .join(frequent.toDF("product_a", "n_a"), "product_a")
+        .join(frequent.toDF("product_b", "n_b"), "product_b")
         .select(
             "product_a",
             "product_b",
@@ -79,7 +73,7 @@ def frequent_sets(
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """The sets of products that ``min_baskets`` orders hold, and one in ``one_basket_in`` too."""
-    baskets = Baskets.of(fact, min_baskets - 1, tile_size)
+    baskets = Baskets.of(fact, tile_size)
     n_baskets = baskets.count()
     return baskets.frequent_sets(max(min_baskets, math.ceil(n_baskets / one_basket_in))).select(
         "products",

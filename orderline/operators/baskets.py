@@ -1,12 +1,13 @@
 """Exact counts of products that are bought together, for orders of any size.
 
-Joining order lines to themselves would give one task the square of the largest order. Two
-measures avoid that, and neither drops a line:
-
-* The few giant orders are never expanded. Each product carries a bit mask of the giants that
-  hold it, and the masks of some products tell how many giants hold them all.
-* Every other order is cut into tiles of a few dozen products, and pairs are counted per tile or
-  per two tiles. Each unit of work is bounded, and partial sums are taken before the shuffle.
+Joining order lines to themselves would cost the square of every order's size. Here only *narrow*
+orders, of a few dozen products, are expanded into pairs, which is a bounded cost per line. Every
+*wide* order counts in full too, but by membership:
+
+* The wide orders that a known pair or set shares are found by looking up its products.
+* Products that lie in just the same wide orders are *kin*, and are paired as one. So one huge
+  order is a single row, and each further one can only split the kin groups that it overlaps.
+  Those are paired in tiles that lie all over the cluster.
 """
 
 from dataclasses import dataclass
@@ -16,96 +17,183 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.session import parallelism
-from orderline.workspace import materialize
+from orderline.workspace import materialize, release
 
 TILE_SIZE = 64
-LEAST_GIANT_TILES = 4
-_MASK_BITS = 62
+
+# A product in more wide orders than this has no kin, so its orders are never gathered.
+_MAX_KIN_ORDERS = 256
+_PAIR = ["product_a", "product_b"]
+_SET = ["prefix", "product_id"]
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The orders as sets of products.
+    """The orders as sets of products: a row per ``order_id`` and ``product_id``.
 
-    ``members`` has a row per ``order_id`` and ``product_id``. ``wide`` has the ``n_tiles`` of
-    each order that needs more than one. ``giants`` are the ids of the very largest orders.
+    ``kin`` has each product of a wide order with its ``kin`` group and ``n_wide`` orders.
     """
 
     members: DataFrame
+    narrow: DataFrame
     wide: DataFrame
-    giants: list[str]
+    kin: DataFrame
+    tile_size: int
 
     @classmethod
-    def of(cls, fact: DataFrame, max_giants: int, tile_size: int = TILE_SIZE) -> "Baskets":
-        """Store the baskets of a fact table, and set aside up to ``max_giants`` of them."""
+    def of(cls, fact: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
+        """Store the baskets of a fact table. One of over ``tile_size`` products is wide."""
         members = materialize(fact.select("order_id", "product_id").dropna().distinct())
-        n_tiles = F.ceil(F.count("*") / tile_size).alias("n_tiles")
-        wide = materialize(members.groupBy("order_id").agg(n_tiles).where(F.col("n_tiles") > 1))
-        largest = wide.orderBy(F.desc("n_tiles"), "order_id").take(min(max_giants, _MASK_BITS))
-        return cls(members, wide, [order for order, n in largest if n >= LEAST_GIANT_TILES])
+        sizes = members.groupBy("order_id").count()
+        wide_orders = _stored(sizes.where(F.col("count") > tile_size))
+        wide = _stored(members.join(wide_orders, "order_id", "left_semi"))
+        counted = _stored(wide.groupBy("product_id").agg(F.count("*").alias("n_wide")))
+        has_few = F.col("n_wide") <= _MAX_KIN_ORDERS
+        orders = F.sort_array(F.collect_list(F.when(has_few, F.col("order_id"))))
+        signature = F.struct(orders.alias("orders"), F.when(~has_few, F.col("product_id")))
+        kin = _stored(
+            wide.join(counted, "product_id")
+            .groupBy("product_id", "n_wide")
+            .agg(F.unhex(F.md5(F.to_json(signature))).alias("kin"))
+        )
+        return cls(members, members.join(wide_orders, "order_id", "left_anti"), wide, kin, tile_size)
 
     def count(self) -> int:
         """The number of baskets."""
         return self.members.select("order_id").distinct().count()
 
     def products(self) -> DataFrame:
-        """Each ``product_id`` with its ``n_baskets`` and its ``giant_mask``."""
-        bit = F.lit(0).cast("long")
-        for place, order_id in enumerate(self.giants):
-            bit = F.when(F.col("order_id") == order_id, 1 << place).otherwise(bit)
-        return self.members.groupBy("product_id").agg(
-            F.count("*").alias("n_baskets"), F.bit_or(bit).alias("giant_mask")
-        )
+        """Each ``product_id`` with its ``n_baskets``."""
+        return self.members.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
 
-    def without_giants(self) -> DataFrame:
-        """The members of all orders but the giants."""
-        return self.members.where(~F.col("order_id").isin(self.giants))
+    def frequent_pairs(self, products: DataFrame, needed: int) -> DataFrame:
+        """The pairs ``product_a`` < ``product_b`` of ``products`` with ``n_both`` >= ``needed``.
 
-    def pair_counts(self, products: DataFrame | None = None) -> DataFrame:
-        """``n_both``: the orders other than giants that hold ``product_a`` < ``product_b``.
-
-        If ``products`` are given, only their pairs are counted.
+        Such a pair turns up in a narrow order, or else both its products are in ``needed`` wide
+        ones. Only the kin groups of those products are paired.
         """
-        members = self.without_giants()
-        if products is not None:
-            members = members.join(products, "product_id", "left_semi")
-        tile = F.pmod(F.xxhash64("product_id"), "n_tiles").alias("tile")
-        items = F.collect_list("product_id").alias("items")
-        narrow = members.join(self.wide, "order_id", "left_anti").groupBy("order_id").agg(items)
-        tiles = members.join(self.wide, "order_id").groupBy("order_id", tile).agg(items)
-        within = _pairs_within(narrow.unionByName(tiles.drop("tile")))
+        seen = self._with_wide_orders(self.narrow.join(products, "product_id", "left_semi"), needed)
+        regulars = self.kin.where(F.col("n_wide") >= needed)
+        only_wide = (
+            self._kin_pairs(regulars)
+            .where(F.col("n_shared") >= needed)
+            .join(regulars.selectExpr("kin AS one", "product_id AS product_a"), "one")
+            .hint("rebalance", "product_a")
+            .join(regulars.selectExpr("kin AS other", "product_id AS product_b"), "other")
+            .where("product_a < product_b")
+        )
         return (
-            within.select("one", "other")
-            .unionByName(_pairs_across(tiles))
-            .groupBy(
-                F.least("one", "other").alias("product_a"),
-                F.greatest("one", "other").alias("product_b"),
-            )
-            .agg(F.count("*").alias("n_both"))
+            seen.select(*_PAIR, F.expr("n_narrow + n_shared AS n_both"))
+            .union(only_wide.select(*_PAIR, "n_shared"))
+            .where(F.col("n_both") >= needed)
+            .groupBy(*_PAIR)
+            .agg(F.max("n_both").alias("n_both"))
+        )
+
+    def neighbour_counts(self) -> DataFrame:
+        """Each ``product_id`` that shares an order with any other, and its ``n_neighbours``."""
+        sizes = self.kin.groupBy(F.col("kin").alias("other")).count()
+        reach = self._kin_pairs(self.kin).join(sizes, "other").groupBy("one").sum("count")
+        in_wide = self.kin.join(reach.toDF("kin", "n"), "kin").selectExpr("product_id", "n - 1 AS n")
+        only_narrow = self._with_wide_orders(self.narrow, 1).where("n_shared = 0")
+        return (
+            in_wide.union(only_narrow.select(F.explode(F.array(*_PAIR)), F.lit(1)))
+            .groupBy("product_id")
+            .agg(F.sum("n").alias("n_neighbours"))
         )
 
     def frequent_sets(self, needed: int) -> DataFrame:
         """The sets of two or more ``products`` whose ``n_orders`` is at least ``needed``.
 
-        Sets grow by one product per pass: within an order, two frequent sets that differ only in
-        their last product make a candidate. Only frequent products are ever gathered, so a list
-        is no longer than the members divided by ``needed``. There must be fewer giants than
-        ``needed``, so that each frequent set turns up in some other order.
+        Sets grow from the frequent pairs by one product per pass. Within a narrow order, two
+        frequent sets that differ only in their last product make a candidate. A wide order is
+        only asked for the candidates whose subsets are frequent overall.
         """
         frequent = materialize(self.products().where(F.col("n_baskets") >= needed))
-        no_prefix = F.array().cast("array<string>")
-        found = self.without_giants().join(frequent, "product_id").withColumn("prefix", no_prefix)
-        the_set = ["prefix", "product_id", "giant_mask"]
-        n_orders = (F.count("*") + F.bit_count("giant_mask")).alias("n_orders")
-        passes: list[DataFrame] = []
-        while not passes or not passes[-1].isEmpty():
-            candidates = _grow(found)
-            counted = candidates.groupBy(*the_set).agg(n_orders)
+        pairs = materialize(self.frequent_pairs(frequent, needed))
+        passes = [pairs.select(F.array("product_a"), "product_b", "n_both").toDF(*_SET, "n_orders")]
+        no_prefix = {"prefix": F.array().cast("array<string>")}
+        narrow = _grow(self.narrow.join(frequent, "product_id", "left_semi").withColumns(no_prefix))
+        wide = self._grow_wide(self.wide.withColumns(no_prefix), pairs.withColumns(no_prefix))
+        found: list[DataFrame] = []
+        while not passes[-1].isEmpty():
+            sets, finished = passes[-1], found
+            found = [_stored(held.join(sets, _SET, "left_semi")) for held in (narrow, wide)]
+            release(*finished)
+            steps = (
+                sets.toDF("prefix", "product_a", "n_orders")
+                .join(pairs, "product_a")
+                .join(sets.toDF("prefix", "product_b", "n"), ["prefix", "product_b"], "left_semi")
+            )
+            narrow, wide = _grow(found[0]), self._grow_wide(found[1], steps)
+            counted = narrow.unionByName(wide).groupBy(*_SET).agg(F.count("*").alias("n_orders"))
             passes.append(materialize(counted.where(F.col("n_orders") >= needed)))
-            found = candidates.join(passes[-1], the_set, "left_semi")
+        release(frequent, *found)
         products = F.array_append("prefix", F.col("product_id")).alias("products")
         return reduce(DataFrame.unionByName, passes).select(products, "n_orders")
 
+    def _with_wide_orders(self, narrow: DataFrame, needed: int) -> DataFrame:
+        """The pairs in narrow orders that might reach ``needed``: ``n_narrow`` and ``n_shared``."""
+        lists = narrow.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+        fewer = F.least(F.zeroifnull("wide_a"), F.zeroifnull("wide_b"))
+        pairs = materialize(
+            _pairs_within(lists)
+            .groupBy(F.col("one").alias("product_a"), F.col("other").alias("product_b"))
+            .agg(F.count("*").alias("n_narrow"))
+            .join(self.kin.selectExpr("product_id product_a", "n_wide wide_a"), "product_a", "left")
+            .join(self.kin.selectExpr("product_id product_b", "n_wide wide_b"), "product_b", "left")
+            .where(F.col("n_narrow") + fewer >= needed)
+        )
+        rarer_first = F.expr(
+            "if(wide_a <= wide_b, array(product_a, product_b), array(product_b, product_a))"
+        )
+        shared = (
+            pairs.where(fewer > 0)
+            .withColumn("product_id", rarer_first[0])
+            .join(self.wide, "product_id")
+            .withColumn("product_id", rarer_first[1])
+            .join(self.wide, ["order_id", "product_id"], "left_semi")
+            .groupBy(*_PAIR)
+            .agg(F.count("*").alias("n_shared"))
+        )
+        return pairs.join(shared, _PAIR, "left").fillna({"n_shared": 0})
+
+    def _kin_pairs(self, kin: DataFrame) -> DataFrame:
+        """``n_shared`` wide orders of ``one`` group and an ``other``, both ways and with itself."""
+        holds = _stored(self.wide.join(kin, "product_id").select("order_id", "kin").distinct())
+        n_tiles = holds.groupBy("order_id").agg(F.ceil(F.count("*") / self.tile_size).alias("n"))
+        tiles = (
+            holds.join(_stored(n_tiles), "order_id")
+            .groupBy("order_id", F.pmod(F.xxhash64("kin"), "n").alias("tile"))
+            .agg(F.collect_list("kin").alias("items"))
+        )
+        return (
+            _pairs_within(tiles)
+            .select("one", "other")
+            .union(_pairs_across(tiles))
+            .union(holds.select("kin", "kin"))
+            .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+            .agg(F.count("*").alias("n_shared"))
+            .withColumn("one", F.explode(F.array_distinct(F.array("a", "b"))))
+            .selectExpr("one", "if(one = a, b, a) AS other", "n_shared")
+        )
+
+    def _grow_wide(self, found: DataFrame, steps: DataFrame) -> DataFrame:
+        """Extend the sets that end in ``product_a`` by ``product_b`` where their order has it."""
+        longer = F.array_append("prefix", F.col("product_a")).alias("prefix")
+        return (
+            found.withColumnRenamed("product_id", "product_a")
+            .join(steps, ["prefix", "product_a"])
+            .select("order_id", longer, F.col("product_b").alias("product_id"))
+            .join(self.wide, ["order_id", "product_id"], "left_semi")
+        )
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A stored table. If it is empty the optimizer is told, and drops all work on it."""
+    table = materialize(rows)
+    return table.limit(0) if table.isEmpty() else table
+
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
     """Add ``one`` entry of a short list of ``items``, and each ``other`` that comes after it."""
@@ -130,12 +218,8 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
 
 
 def _grow(found: DataFrame) -> DataFrame:
-    """From the sets in each order, as ``prefix`` and last ``product_id``, to the next larger."""
-    items = F.sort_array(F.collect_list(F.struct("product_id", "giant_mask"))).alias("items")
+    """From the sets in each narrow order, as ``prefix`` and last ``product_id``, to the next larger."""
+    items = F.sort_array(F.collect_list("product_id")).alias("items")
     siblings = found.groupBy("order_id", "prefix").agg(items).where(F.size("items") > 1)
-    return _pairs_within(materialize(siblings)).select(
-        "order_id",
-        F.array_append("prefix", F.col("one.product_id")).alias("prefix"),
-        "other.product_id",
-        F.col("one.giant_mask").bitwiseAND(F.col("other.giant_mask")).alias("giant_mask"),
-    )
+    longer = F.array_append("prefix", F.col("one")).alias("prefix")
+    return _pairs_within(siblings).select("order_id", longer, F.col("other").alias("product_id"))

@@ -16,7 +16,7 @@ from orderline.operators.rows import number_copies
 from tests.builders import fact, frame, line
 from tests.comparison import assert_same_rows
 
-# With tiles this small, a dozen products make a giant and three make a wide order.
+# With tiles this small, three products make a wide order. There are over twenty of those.
 TILE_SIZE = 2
 
 
@@ -99,14 +99,16 @@ def count_sets(orders, sizes):
     return Counter(s for order in orders for n in sizes for s in combinations(sorted(order), n))
 
 
-def test_giant_orders_are_never_expanded(order_lines, orders):
-    baskets = Baskets.of(order_lines, max_giants=2, tile_size=TILE_SIZE)
-    assert baskets.giants == ["O-0", "O-1"]
-    expected = [(*pair, n) for pair, n in count_sets(orders[2:], [2]).items()]
-    assert_same_rows(baskets.pair_counts().collect(), expected)
+def test_twenty_huge_orders_are_never_expanded_into_their_eighty_million_pairs(spark):
+    shelves = spark.range(20).select(F.col("id").alias("order_id"), F.explode(F.sequence(F.lit(0), F.lit(2999))))
+    lines = shelves.selectExpr("string(order_id)", "string(order_id * 1500 + col) AS product_id")
+    baskets = Baskets.of(lines)
+    assert baskets.narrow.isEmpty() and baskets._kin_pairs(baskets.kin).count() == 21 + 2 * 20
+    counts = baskets.neighbour_counts().groupBy("n_neighbours").count().collect()
+    assert sorted(counts) == [(2999, 3000), (4499, 19 * 1500)]
 
 
-def test_pairs_count_giant_orders_in_full(order_lines, orders):
+def test_pairs_count_wide_orders_in_full(order_lines, orders):
     alone = Counter(product for order in orders for product in order)
     expected = [
         (a, b, n, alone[a], alone[b], n / alone[a], n * len(orders) / (alone[a] * alone[b]))
@@ -116,19 +118,20 @@ def test_pairs_count_giant_orders_in_full(order_lines, orders):
     assert_same_rows(bought_together(order_lines, 3, TILE_SIZE).collect(), expected)
 
 
-def test_frequent_sets_count_giant_orders_in_full(order_lines, orders):
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 4])
+def test_frequent_sets_count_wide_orders_in_full(order_lines, orders, tile_size):
     expected = [
         (list(products), len(products), n, n / len(orders))
         for products, n in count_sets(orders, range(2, 14)).items()
         if n >= len(orders) / 9
     ]
     assert max(row[1] for row in expected) > 2
-    found = frequent_sets(order_lines, min_baskets=4, one_basket_in=9, tile_size=TILE_SIZE)
+    found = frequent_sets(order_lines, min_baskets=4, one_basket_in=9, tile_size=tile_size)
     assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 100])
-def test_page_rank_counts_giant_orders_in_full(order_lines, orders, monkeypatch, broadcast_nodes):
+def test_page_rank_counts_wide_orders_in_full(order_lines, orders, monkeypatch, broadcast_nodes):
     monkeypatch.setattr("orderline.analytics.centrality.BROADCAST_NODES", broadcast_nodes)
     weights = defaultdict(Counter)
     for order in orders:
