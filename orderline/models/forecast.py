@@ -1,13 +1,11 @@
 """Daily sales of each state, four weeks ahead.
 
-A single state's days are noisy, so the forecast is made top-down: the company's usual sales for
-the weekday, times its recent level, times the state's usual share. All three are medians, which
-sale days, closed days and doubled loads do not move.
+A single state's days are noisy, so the forecast is made top-down: the company's sales, from its
+trend, weekday and time of year, times the state's usual share. Both learn from every earlier
+day, the recent ones weighing most, and in a way that sale days and doubled loads hardly move.
 """
 
-from collections import defaultdict
-from statistics import median
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +14,41 @@ from orderline.models.holdout import cutoff_day
 from orderline.workspace import materialize
 
 HORIZON_DAYS = 28
-PROFILE_DAYS = 13 * 7
-LEVEL_DAYS = 4 * 7
 
+# After so many days, a day weighs half as much in the company's curve, its level, and a share.
+CURVE_HALF_LIFE, LEVEL_HALF_LIFE, SHARE_HALF_LIFE = 365, 14, 120
+
+_YEAR_DAYS, _N_WAVES = 365.25, 4
+_RIDGE = 5.0
+
+
+def _calendar_terms(day_nos: np.ndarray) -> np.ndarray:
+    """A column for each weekday, for the trend, and for each yearly wave."""
+    years = day_nos[:, None] / _YEAR_DAYS
+    angles = 2 * np.pi * years * np.arange(1, _N_WAVES + 1)
+    return np.hstack([np.eye(7)[day_nos % 7], years, np.sin(angles), np.cos(angles)])
 
-def _coming_week(totals: dict[int, float]) -> list[float]:
-    """Company sales for the next seven days, from those of open days 0 (the cutoff), -1, -2..."""
-    by_weekday = defaultdict(list)
-    for day_no, total in totals.items():
-        by_weekday[(day_no - 1) % 7].append(total)
-    usual = [median(by_weekday[weekday] or [0.0]) for weekday in range(7)]
-    latest = sorted(totals)[-LEVEL_DAYS:]
-    level = median([totals[day_no] / usual[(day_no - 1) % 7] for day_no in latest] or [0.0])
-    return [level * total for total in usual]
+
+def _coming_days(totals: dict[int, float], horizon: int) -> list[float]:
+    """Company sales for days 1, 2... from those of the open days 0 (the cutoff), -1, -2...
+
+    Their logarithms are fitted by least absolute errors. The curve is then shifted by its median
+    error on the latest days.
+    """
+    if not totals:
+        return [0.0] * horizon
+    day_nos = np.array(sorted(totals))
+    logs, terms = np.log([totals[day_no] for day_no in day_nos]), _calendar_terms(day_nos)
+    ages, usual = day_nos[-1] - day_nos, np.median(logs)
+    errors = logs - usual
+    for _ in range(20):
+        weighted = terms.T * 0.5 ** (ages / CURVE_HALF_LIFE) / np.abs(errors).clip(min=0.02)
+        ridge = _RIDGE * np.eye(len(weighted))
+        curve = np.linalg.solve(weighted @ terms + ridge, weighted @ (logs - usual))
+        errors = logs - usual - terms @ curve
+    level = np.quantile(errors, 0.5, weights=0.5 ** (ages / LEVEL_HALF_LIFE), method="inverted_cdf")
+    coming = usual + level + _calendar_terms(np.arange(1, horizon + 1)) @ curve
+    return np.exp(coming.clip(logs.min(), logs.max())).tolist()
 
 
 def forecast_state_sales(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -41,24 +61,25 @@ def forecast_state_sales(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFr
     cutoff, day_no = cutoff_day(daily, "dt", horizon), F.col("day_no")
     daily = daily.select("state", F.datediff("dt", cutoff).alias("day_no"), "sales")
 
-    recent = daily.where(day_no.between(1 - PROFILE_DAYS, 0))
-    company = recent.groupBy("day_no").agg(amounts.total("sales").alias("total"))
-    open_days = company.where(F.col("total") > 0)
-    totals = dict(open_days.collect())
-    shares = F.collect_list(F.col("sales") / F.col("total"))
-    with_idle_days = F.concat(shares, F.array_repeat(F.lit(0.0), len(totals) - F.size(shares)))
+    earlier = daily.where(day_no <= 0).withColumn("sales", F.greatest("sales", F.lit(0.0)))
+    company = earlier.groupBy("day_no").agg(amounts.finite(amounts.total("sales")).alias("total"))
+    one_per_open_day = company.where(F.col("total") > 0)
+    totals = dict(one_per_open_day.collect())
+
+    # Averaging square roots lands between the mean share, which single large orders inflate, and
+    # the median, which is 0 for a state that sells on few days.
+    weight = lambda day: 0.5 ** ((max(totals, default=0) - day) / SHARE_HALF_LIFE)
+    roots = F.sum(weight(day_no) * F.sqrt(F.col("sales") / F.col("total")))
     states = (
-        daily.where(day_no <= 0)
-        .join(F.broadcast(open_days), "day_no", "left")
+        earlier.join(F.broadcast(one_per_open_day), "day_no", "left")
         .groupBy("state")
-        .agg(F.get(F.sort_array(with_idle_days), len(totals) // 2).alias("share"))
+        .agg(F.round((roots / max(sum(map(weight, sorted(totals))), 1)) ** 2, 10).alias("share"))
     )
 
-    weekday = (day_no - 1) % 7
-    forecast = amounts.finite(F.get(F.lit(_coming_week(totals)), weekday) * F.col("share"))
+    forecast = amounts.finite(F.get(F.lit(_coming_days(totals, horizon)), day_no - 1) * F.col("share"))
     return (
         states.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("last_alike", weekday - 6)
+        .withColumn("last_alike", (day_no - 1) % 7 - 6)
         .join(daily.toDF("state", "day_no", "actual"), ["state", "day_no"], "left")
         .join(daily.toDF("state", "last_alike", "naive"), ["state", "last_alike"], "left")
         .select(

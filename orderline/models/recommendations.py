@@ -1,9 +1,9 @@
 """Products that a customer has not bought yet, but that customers of the same taste have.
 
-Customers are clustered by which of the best-known products they own. Each taste group ranks all
-products by its own buyers, and a customer is offered the first ones that they lack. Someone who
-owns n products finds ten new ones among the first n + 10 of a list, so no customer is compared
-with the whole catalogue, and yet nobody is short of offers.
+Customers are clustered by all the products that they own. Each taste group ranks all products by
+its own buyers, and a customer is offered the first ones that they lack. Someone who owns n
+products finds ten new ones among the first n + 10 of a list, so no customer is compared with the
+whole catalogue, and yet nobody is short of offers.
 """
 
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
@@ -19,22 +19,18 @@ from orderline.workspace import materialize
 HELD_OUT_DAYS = 90
 N_OFFERS = 10
 N_TASTES = 24
-N_TELLING_PRODUCTS = 2_000
+N_PRODUCT_SLOTS = 8_192
 
 # The list of all customers together. It completes a group's list where that is too short.
 _EVERYONE = N_TASTES
 
 
-def _tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The ``taste`` of each customer who owns any of the most bought products."""
-    telling = popularity.orderBy(F.desc("n_buyers"), "product_id").limit(N_TELLING_PRODUCTS)
-    vocabulary = [row.product_id for row in telling.collect()] or [""]
-    bags = materialize(
-        owned.join(F.broadcast(telling), "product_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.collect_list("product_id").alias("products"))
-    )
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "products", "owns").transform(bags)
+def _tastes(owned: DataFrame) -> DataFrame:
+    """The ``taste`` of each customer. Products are hashed to slots, which bounds a customer's row."""
+    slot = F.pmod(F.xxhash64("product_id"), F.lit(N_PRODUCT_SLOTS)).cast("string")
+    bags = materialize(owned.groupBy("customer_id").agg(F.collect_set(slot).alias("slots")))
+    vocabulary = list(map(str, range(N_PRODUCT_SLOTS)))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "slots", "owns").transform(bags)
     points = Normalizer(inputCol="owns", outputCol="features").transform(counts)
     clustered = cluster_customers(points, N_TASTES, tolerance=0.01, max_passes=15)
     return clustered.select("customer_id", F.col("cluster").alias("taste"))
@@ -67,7 +63,7 @@ def recommend_products(fact: DataFrame, n_offers: int = N_OFFERS) -> DataFrame:
     customers = materialize(
         owned.groupBy("customer_id")
         .agg((F.count("*") + n_offers).alias("depth"))
-        .join(_tastes(owned, popularity), "customer_id", "left")
+        .join(_tastes(owned), "customer_id", "left")
         .fillna({"taste": _EVERYONE})
     )
     lists = _ranked_lists(owned, customers, popularity)

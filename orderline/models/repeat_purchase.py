@@ -2,6 +2,7 @@
 
 Training examples are snapshots of all customers on earlier days whose next 90 days are known by
 the cutoff: the latest such day, and the day a year before the cutoff, which has the same season.
+A history too short for that is split in the same proportion, and its days are stretched to match.
 """
 
 from functools import reduce
@@ -21,6 +22,8 @@ TRAINING_DAYS_BACK = (HORIZON_DAYS, 364)
 def _snapshot(visits: DataFrame, days_back: int) -> DataFrame:
     """Each customer's features ``days_back`` days before the cutoff, and what followed."""
     age = F.col("age") - days_back
+    if 0 < days_back < HORIZON_DAYS:
+        age = age * HORIZON_DAYS / days_back
     past = F.when(age >= 0, age)
     recency = F.col("recency_days")
     visits_per_day = F.col("n_visits") / (F.col("tenure_days") - recency + HORIZON_DAYS)
@@ -49,7 +52,10 @@ def predict_repeat_purchases(fact: DataFrame) -> DataFrame:
     """Predict, as of 90 days before the table's end, who buys again, beside whether they did."""
     visits = materialize(fact.select("customer_id", "dt").dropna().distinct())
     visits = visits.withColumn("age", F.datediff(cutoff_day(visits, "dt", HORIZON_DAYS), "dt"))
-    snapshots = [_snapshot(visits, days_back) for days_back in TRAINING_DAYS_BACK]
+    n_days = 1 + max(visits.agg(F.max("age")).first()[0] or 0, 0)
+    in_proportion = max(1, n_days * HORIZON_DAYS // (n_days + HORIZON_DAYS))
+    training_days = TRAINING_DAYS_BACK if n_days >= 3 * HORIZON_DAYS else [in_proportion]
+    snapshots = [_snapshot(visits, days_back) for days_back in training_days]
     examples = materialize(
         reduce(DataFrame.unionByName, snapshots).select(
             array_to_vector("features").alias("features"),

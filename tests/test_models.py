@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from orderline.models.segments import segment_customers
 from orderline.models.ship_days import predict_ship_days
 from orderline.sources.tables import read_fact
 from orderline.sql_specs import sql_spec
-from tests.builders import fact, line
+from tests.builders import fact, january, line
 from tests.comparison import assert_same_rows, sql_rows
 
 FACT_ROWS = f"({sql_spec('fact_rows')})"
@@ -71,6 +72,18 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, samples):
     assert_same_rows(again, found[columns].itertuples(index=False))
 
 
+def test_the_forecast_knows_last_years_season_and_states_that_seldom_sell(spark):
+    def sales(day_no):
+        return 100 * np.exp(np.sin(2 * np.pi * day_no / 365.25))
+
+    days = {day_no: january(1) + timedelta(days=day_no) for day_no in range(758)}
+    rows = [line(dt=day, state="daily", sales=sales(day_no)) for day_no, day in days.items()]
+    rows += [line(dt=days[day_no], state="seldom", sales=5.0) for day_no in range(0, 700, 5)]
+    found = as_pandas(forecast_state_sales(fact(spark, rows)).collect()).set_index("state")
+    np.testing.assert_allclose(found.forecast_sales["daily"], found.actual_sales["daily"], rtol=0.1)
+    assert (found.forecast_sales["seldom"] > 0).all()
+
+
 def test_segment_features_are_standardised(spark, odd_dir):
     profiles = pd.DataFrame(sql_rows(odd_dir, sql_spec("customer_rfm"))).set_index(0)
     raw = np.c_[profiles[1], np.log1p(profiles[2]), np.log1p(profiles[3].clip(lower=0))]
@@ -113,8 +126,12 @@ def test_repeat_purchases_stand_beside_what_happened(spark, odd_dir):
     assert all(0 <= row.probability <= 1 for row in found)
 
 
-def test_repeat_purchases_are_ranked_and_calibrated_without_seeing_the_future(spark, tables):
-    lines = read_fact(spark, tables)
+@pytest.mark.parametrize("size, n_days", [("sf0.01", 9999), ("sf0.1", 170)])
+def test_repeat_purchases_are_ranked_and_calibrated_without_seeing_the_future(
+    spark, samples, size, n_days
+):
+    tables = str(samples / size)
+    lines = read_fact(spark, tables).where(F.col("dt") > last_day(tables) - timedelta(days=n_days))
     found = as_pandas(predict_repeat_purchases(lines).collect())
     bought = found.bought_again
 
@@ -196,14 +213,17 @@ def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark, odd_di
     assert_offers_are_new_and_complete(offers, *purchases(odd_dir))
 
 
-def test_offers_beat_the_best_sellers_without_seeing_the_future(spark, tables):
+@pytest.mark.parametrize("size, n_products", [("sf0.01", 200), ("sf0.1", 2000)])
+def test_offers_beat_the_best_sellers_without_seeing_the_future(spark, samples, size, n_products):
+    tables = str(samples / size)
     lines, (owned, later) = read_fact(spark, tables), purchases(tables)
     offers = recommend_products(lines).collect()
     assert_offers_are_new_and_complete(offers, owned, later)
     buyers = Counter(product for products in owned.values() for product in products)
+    assert len(buyers) > n_products
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = sum(
-        len(later[customer].intersection([p for p in best_sellers if p not in products][:10]))
+        len(later[customer].intersection(islice(filterfalse(products.__contains__, best_sellers), 10)))
         for customer, products in owned.items()
     )
     assert sum(row.bought_later for row in offers) > baseline
