@@ -30,6 +30,12 @@ def without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def without_last_return(line: Column) -> Column:
+    """A line that was cut at LF, without the CR of a CRLF. Invalid bytes stay as they are."""
+    shortened = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
 def utf8_text(body: Column | str) -> Column:
     """The text of a file's bytes, or null unless they are strictly UTF-8."""
     return without_mark(F.try_validate_utf8(as_column(body).cast("string")))
@@ -45,6 +51,16 @@ def records(text: Column | str, separator: str = ",") -> Column:
     return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
 
 
+def first_record(text: Column | str, separator: str = ",") -> Column:
+    """The header as it is written; empty text if there is no record."""
+    return F.regexp_extract(text, _record_pattern(separator), 0)
+
+
+def has_bare_return(record: Column) -> Column:
+    """Whether a record has a CR outside quotes, as has a whole file whose lines end in CR."""
+    return F.regexp_replace(record, _QUOTED, "").contains("\r")
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a comma-separated record that starts with this line goes on in the next."""
     whole_field = rf'(?:"{_INSIDE}"|(?!"))[^,]*+,'
@@ -75,7 +91,7 @@ def fields(record: Column | str, separator: str = ",") -> Column:
 
 def header(text: Column | str, separator: str = ",") -> Column:
     """The names in the first record, trimmed and lower-cased; null if there is no record."""
-    first = null_if_empty(F.regexp_extract(text, _record_pattern(separator), 0))
+    first = null_if_empty(first_record(text, separator))
     return F.transform(fields(first, separator), lambda name: strip(lower_name(name)))
 
 

@@ -1,30 +1,24 @@
 """The master CSV and the raw day folders. Every column is text, and text survives exactly."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.functions import csv_text, layouts
 from orderline.functions.dates import iso_date
-from orderline.functions.text import matches
+from orderline.functions.text import matches, null_if_empty
 from orderline.schedule import Day, run_date
 from orderline.schemas import CSV_HEADERS, DATE, LINE_COLUMNS, LONG, TEXT, header_name, struct_of
-from orderline.sources import large_csv, storage
+from orderline.sources import storage
+from orderline.sources.csv_records import CsvRecords
 from orderline.sources.partitioned import write_partitions
 from orderline.sources.tables import empty_table
-from orderline.workspace import materialize
 
-# Quotes are doubled and a backslash is plain text, unlike in Spark's default dialect.
-READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-}
-
-# A file whose fields may hold line breaks is read by a single task, so its length is limited.
+# Quotes are doubled and a backslash is plain text, unlike in Spark's default dialect. Files are
+# kept so short that each can be read back by one task, without a shuffle.
 WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -32,11 +26,11 @@ WRITE_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "1000000",
+    "maxRecordsPerFile": "250000",
 }
 
-# A master file beyond this size is worth the extra passes of reading it in parallel.
-LARGE_FILE_BYTES = 1 << 30
+BARE_RETURNS = "Records must end in LF or CRLF, not in CR alone"
+OTHER_HEADER = "The files of the master must all have the same header"
 
 _COLUMN_OF_HEADER = {header_name(column): column for column in CSV_HEADERS}
 
@@ -45,19 +39,40 @@ def _with_csv_headers(lines: DataFrame) -> DataFrame:
     return lines.toDF(*[CSV_HEADERS.get(name, name) for name in lines.columns])
 
 
+def _text_reader(spark: SparkSession, whole: bool) -> DataFrameReader:
+    return spark.read.format("text").options(wholetext=whole, lineSep="\n")
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """Known headers become column names. An empty or repeated one gets its place appended."""
+    names, seen = [], Counter()
+    for place, written in enumerate(header):
+        name = _COLUMN_OF_HEADER.get(written.strip().lower(), written)
+        names.append(name if name and not seen[name.lower()] else f"{name}_{place}")
+        seen[name.lower()] += 1
+    return names
+
+
 def read_master(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read the master CSV, a file or a folder of files with the same header.
 
     Known headers become column names (``Order ID`` gives ``order_id``); other columns keep
-    their header. A large single file is read in parallel too, but more cheaply so if
-    ``multiline=False`` promises that no field holds a line break.
+    their header. Records end in LF or CRLF, in any mix. Large files are read in parallel, and
+    more cheaply so if ``multiline=False`` promises that no field holds a line break.
     """
-    options = {**READ_OPTIONS, "multiLine": str(multiline), "enforceSchema": "false"}
-    master = spark.read.options(**options).csv(path)
-    if multiline and storage.file_size(spark, path) > LARGE_FILE_BYTES:
-        fields = F.from_csv("record", F.lit(master.schema.toDDL()), READ_OPTIONS).alias("fields")
-        master = large_csv.read_records(spark, path).select(fields).select("fields.*")
-    return master.toDF(*[_COLUMN_OF_HEADER.get(n.strip().lower(), n) for n in master.columns])
+    files = CsvRecords(lambda whole: _text_reader(spark, whole).load(path), multiline=multiline)
+    written = F.col("first_record")
+    header = F.when(~csv_text.has_bare_return(written), csv_text.fields(written))
+    found = files.headers().where(written != "").select(header.alias("header")).first()
+    if found is None or found.header is None:
+        raise ValueError(f"{path}: {BARE_RETURNS if found else 'There is no header'}")
+
+    def checked(first_record: Column) -> Column:
+        is_same = csv_text.fields(first_record) == F.lit(found.header)
+        return F.when(is_same, True).otherwise(F.raise_error(OTHER_HEADER))
+
+    values = [null_if_empty(F.get("fields", place)) for place in range(len(found.header))]
+    return files.fields(checked).where("layout").select(values).toDF(*_column_names(found.header))
 
 
 def write_csv(lines: DataFrame, path: str, mode: str = "error") -> None:
@@ -93,79 +108,37 @@ class RawFiles:
     """The CSV files of some raw day folders, each read by its own header.
 
     Spark binds the columns of many CSV files by position, so a file with another layout would
-    silently swap values. Opening the files therefore finds every file's header first.
+    silently swap values.
     """
 
     def __init__(self, spark: SparkSession, root: str, pattern: str) -> None:
-        self._spark = spark
-        self._root = root
-        self._pattern = pattern
-        self._exists = storage.exists(spark, pattern)
-        self._files = materialize(self._describe_files())
-        headers = self._files.agg(
-            F.mode("header").alias("usual"),
-            F.max(F.size("header")).alias("width"),
-            (F.min("header") != F.max("header")).alias("vary"),
-        ).first()
-        self._usual_header = headers.usual or []
-        self._headers_vary = headers.vary
-        self._records = self._read_records(headers.width or 1)
+        def scan(whole: bool) -> DataFrame:
+            if not storage.exists(spark, pattern):
+                metadata = struct_of(file_path=TEXT, file_size=LONG)
+                return empty_table(spark, struct_of(value=TEXT, _metadata=metadata, dt=DATE))
+            reader = _text_reader(spark, whole).schema(struct_of(value=TEXT, dt=TEXT))
+            reader = reader.options(basePath=root, pathGlobFilter="*.csv")
+            texts, day = storage.load(spark, reader, pattern), iso_date("dt")
+            return texts.where(day.isNotNull()).select("value", "_metadata", day.alias("dt"))
+
+        self._records = CsvRecords(scan, keep=["dt"])
 
     def lines(self, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
         """All records, as ``dt`` and the text ``columns``. A column that a file lacks is null."""
-        places = layouts.positions("header", map(header_name, columns))
-        usual = F.lit(self._usual_header).cast("array<string>")
-        records = self._records.withColumn("header", usual).withColumn("places", places)
-        if self._headers_vary:
-            unusual = self._files.where(F.col("header") != usual)
-            own_places = materialize(unusual.select("file", places.alias("own_places")))
-            records = records.join(own_places, "file", "left")
-            records = records.withColumn("places", F.coalesce("own_places", "places"))
-        return records.select("dt", *layouts.pick("fields", "places", columns))
 
-    def files(self) -> DataFrame:
-        """The ``dt``, ``is_utf8``, ``header`` and ``n_records`` of each file that holds text."""
-        counts = self._records.groupBy("file").agg(F.count("*").alias("n_records"))
-        return self._files.join(counts, "file", "left").fillna({"n_records": 0})
-
-    def _describe_files(self) -> DataFrame:
-        return (
-            self._scan("text", ["value"], {})
-            .where(F.col("value") != "")
-            .withColumn("place", F.struct("offset", F.monotonically_increasing_id()))
-            .groupBy("dt", "file")
-            .agg(
-                F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
-                csv_text.header(F.min_by("value", "place")).alias("header"),
-            )
-        )
+        def places(first_record: Column) -> Column:
+            wanted = F.lit([header_name(column) for column in columns])
+            positions = lambda names: F.transform(wanted, lambda n: F.array_position(names, n) - 1)
+            found = F.transform(F.array(csv_text.header(first_record)), positions)[0]
+            refusal = F.when(csv_text.has_bare_return(first_record), F.raise_error(BARE_RETURNS))
+            return refusal.otherwise(found.cast("array<int>"))
 
-    def _read_records(self, width: int) -> DataFrame:
-        """Every record as an array of ``width`` fields."""
-        # Spark warns about each file whose header differs from the declared names.
-        names = [f"_c{place}" for place in range(width)]
-        for name in _COLUMN_OF_HEADER.keys() & self._usual_header:
-            names[self._usual_header.index(name)] = name
-        records = self._scan("csv", names, READ_OPTIONS)
-        return records.select("file", "dt", F.array(*names).alias("fields"))
-
-    def _scan(self, file_format: str, names: list[str], options: Mapping[str, str]) -> DataFrame:
-        columns = struct_of(**dict.fromkeys(names, TEXT))
-        if not self._exists:
-            return empty_table(self._spark, struct_of(columns, file=TEXT, offset=LONG, dt=DATE))
-        reader = (
-            self._spark.read.format(file_format)
-            .schema(struct_of(columns, dt=TEXT))
-            .options(basePath=self._root, pathGlobFilter="*.csv", **options)
-        )
-        day = iso_date("dt")
-        return (
-            storage.load(self._spark, reader, self._pattern)
-            .where(day.isNotNull())
-            .select(
-                *names,
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("offset"),
-                day.alias("dt"),
-            )
+        values = layouts.pick("fields", "layout", columns)
+        return self._records.fields(places).select(
+            "dt", *[null_if_empty(value).alias(name) for name, value in zip(columns, values)]
         )
+
+    def files(self) -> DataFrame:
+        """The ``dt``, ``is_utf8``, ``header`` and ``n_records`` of each file that holds text."""
+        files = self._records.files()
+        return files.withColumn("header", csv_text.header("first_record")).drop("first_record")
