@@ -3,8 +3,8 @@ SELECT dt, staged_at,
        count(*) AS n_rows,
        round(sum((CASE WHEN isfinite(sales) THEN sales END)::DECIMAL(38, 9)), 2)::DOUBLE
            AS total_sales,
-       CASE WHEN (dt, staged_at) IN (SELECT (dt, staged_at) FROM ($current_versions)) THEN 'current'
-            WHEN bool_or(ends_with(file_name, '.parquet')) THEN 'superseded'
-            ELSE 'unfinished' END AS status
+       CASE WHEN NOT bool_or(ends_with(file_name, '.parquet')) THEN 'unfinished'
+            WHEN (dt, staged_at) IN (SELECT (dt, staged_at) FROM ($current_versions)) THEN 'current'
+            ELSE 'superseded' END AS status
 FROM staged_lines
-GROUP BY dt, staged_at
+GROUP BY dt, staged_at, ends_with(file_name, '.parquet')

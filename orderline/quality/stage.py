@@ -32,12 +32,12 @@ def version_history(staged: DataFrame) -> DataFrame:
     """Every version of every staged day, and whether it is current, superseded or unfinished.
 
     Only the current version is ever loaded again, so the others show what a clean-up would free.
+    Unfinished files beside finished ones are reported apart, since the loader skips them.
     """
-    versions = staged.groupBy("dt", "staged_at").agg(
+    versions = staged.groupBy("dt", "staged_at", is_data_file().alias("is_finished")).agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count("*").alias("n_rows"),
         amounts.total("sales").alias("total_sales"),
-        F.bool_or(is_data_file()).alias("is_finished"),
     )
     status = (
         F.when(~F.col("is_finished"), "unfinished")
