@@ -5,25 +5,36 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderline.catalog import QUERIES, STREAMS
 from orderline.functions.object_keys import LANDING, Convention
 from orderline.operators import repairs
-from orderline.plans import backfill, daily, loads, maintenance, marts, uploads
+from orderline.operators.uploads import Precedence
+from orderline.plans import (
+    backfill,
+    daily,
+    history,
+    loads,
+    maintenance,
+    marts,
+    upload_loads,
+    uploads,
+)
 from orderline.quality.fact import EmptyDays, check_days
 from orderline.quality.stage import summarise_files
-from orderline.schedule import FIRST_DAY, Day, run_date
-from orderline.schemas import STAGED_LINES
+from orderline.schedule import FIRST_DAY, run_date
+from orderline.schemas import DROP_NOTICES, STAGED_LINES
 from orderline.session import build_session
 from orderline.sources import listing
 from orderline.sources.csv_files import read_master
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable, RowCountMismatch
+from orderline.sources.partitioned import PartitionedTable, RowCountMismatch, partitions_of
 from orderline.sources.tables import INPUT_TABLES
 from orderline.streaming.runner import AVAILABLE_NOW, Inbox, Trigger, wait_for
-from orderline.streaming.uploads import keep_loading, keep_markers
+from orderline.streaming.uploads import keep_loading, keep_markers, keep_reporting
 
 _VALUE_REPAIRS = {"postal-codes": repairs.postal_codes, "date-keys": repairs.date_keys}
 
@@ -40,17 +51,11 @@ def _trigger(options: Namespace) -> Trigger:
     return {"processingTime": options.every} if options.every else AVAILABLE_NOW
 
 
-def _stop_if_rejected(lake: Lake, days: Sequence[Day]) -> None:
-    failed = lake.day_markers.read_days(days).where("not ok").orderBy("dt").collect()
-    if failed:
-        raise SystemExit("\n".join(f"{day.dt}: rejected: {day.message}" for day in failed))
-
-
 def _run_day(lake: Lake, options: Namespace) -> str:
     """Ingest, validate, curate, load and check one day."""
     outcome = daily.run_day(lake, _master(lake, options), options.day)
     if outcome == "rejected":
-        _stop_if_rejected(lake, [options.day])
+        loads.require_not_rejected(lake, [options.day])
     return f"{options.day}: {outcome}"
 
 
@@ -59,7 +64,7 @@ def _backfill(lake: Lake, options: Namespace) -> DataFrame:
     span = options.first_day, options.last_day
     master = _master(lake, options)
     days = backfill.backfill(lake, master, *span, days_per_part=options.days_per_part)
-    _stop_if_rejected(lake, days)
+    loads.require_not_rejected(lake, days)
     return daily.day_outcomes(lake, days, *span).orderBy("dt")
 
 
@@ -74,7 +79,7 @@ def _ingest(lake: Lake, options: Namespace) -> str:
 def _validate(lake: Lake, options: Namespace) -> DataFrame:
     """Validate raw day folders and write their markers; fail unless all are ok."""
     daily.validate_days(lake, options.days)
-    _stop_if_rejected(lake, options.days)
+    loads.require_not_rejected(lake, options.days)
     return lake.day_markers.read_days(options.days).select("dt", "ok", "message").orderBy("dt")
 
 
@@ -101,11 +106,24 @@ def _reports(lake: Lake, options: Namespace) -> DataFrame:
 
 def _uploads(lake: Lake, options: Namespace) -> DataFrame | str:
     """Validate, load or salvage the files in a landing folder."""
-    drops = listing.read_uploads(lake.spark, options.landing)
+    convention = _convention(options)
     if options.action == "load":
-        return f"Loaded {len(uploads.load_uploads(lake, drops, _convention(options)))} day(s)"
-    job = uploads.validate_uploads if options.action == "validate" else uploads.salvage_uploads
-    return job(lake, drops, _convention(options))
+        return f"Loaded {len(uploads.load_landing_folder(lake, options.landing, convention))} day(s)"
+    drops = listing.read_uploads(lake.spark, options.landing)
+    if options.action == "salvage":
+        return uploads.salvage_uploads(lake, drops, convention)
+    return uploads.validate_uploads(lake, drops, convention, Precedence.CURRENT_FOLDER)
+
+
+def _folders(lake: Lake, options: Namespace) -> DataFrame:
+    """Show each upload folder's verdict beside its loaded rows, failures first."""
+    return uploads.folder_status(lake).orderBy("ok", "folder")
+
+
+def _follow(lake: Lake, options: Namespace) -> None:
+    """Validate and load the files that arriving notices announce, and keep the reports current."""
+    notices = Inbox(lake.spark, options.notices, DROP_NOTICES).stream()
+    wait_for(keep_reporting(lake, notices, options.landing, _convention(options), _trigger(options)))
 
 
 def _watch(lake: Lake, options: Namespace) -> None:
@@ -125,27 +143,36 @@ def _stream(lake: Lake, options: Namespace) -> None:
 def _load_stage(lake: Lake, options: Namespace) -> str:
     """Load the newest version of each day, or of each order, from a versioned stage."""
     staged = PartitionedTable(lake.spark, options.stage, STAGED_LINES).read()
-    job = loads.upsert_orders if options.by_order else loads.replace_staged_days
-    return f"Rewrote {len(job(lake.fact, staged))} day(s)"
+    if options.by_order:
+        return f"Rewrote {len(loads.upsert_orders(lake.fact.daily, staged))} day(s)"
+    return f"Rewrote {len(history.load_with_history(lake, staged))} day(s)"
+
+
+def _roll_back(lake: Lake, options: Namespace) -> DataFrame:
+    """Undo the loads of whole staged days that are later than a time."""
+    return history.roll_back(lake, options.time).where("n_undone > 0").orderBy("dt")
 
 
 def _call_loader(lake: Lake, options: Namespace) -> str:
     """Replace one day with what a versioned stage holds for it now."""
     staged = PartitionedTable(lake.spark, options.stage, STAGED_LINES).read([options.day])
-    answer = loads.call_loader(lake.fact, staged, str(options.day))
+    answer = loads.call_loader(lake.fact.daily, staged, str(options.day))
     return f"{answer.message}: {answer.rows_loaded} row(s) loaded, {answer.rows_in_day} in the day"
 
 
 def _compact(lake: Lake, options: Namespace) -> str:
     """Merge the small files of one day of the fact table, or of all days."""
-    layout = maintenance.compact(lake.fact, [str(options.day)] if options.day else None)
-    return f"Compacted {layout.where('compacted').count()} day(s)"
+    days = [str(options.day)] if options.day else None
+    layouts = [maintenance.compact(part, days).where("compacted") for part in lake.fact.parts()]
+    return f"Compacted {len({day for layout in layouts for day in partitions_of(layout)})} day(s)"
 
 
 def _repair(lake: Lake, options: Namespace) -> DataFrame | str:
     """Undo repeated loads, restore postal codes or date keys, or finish an interrupted change."""
     if options.damage == "interrupted":
-        lake.fact.recover()
+        for part in lake.fact.parts():
+            part.recover()
+        upload_loads.recover(lake)
         return "No change to the fact table is pending any more"
     if options.damage == "double-loads":
         return maintenance.repair_double_loads(lake)
@@ -179,6 +206,8 @@ _ARGUMENTS = {
     "landing": {"help": "folder that holds FEED/dt=YYYY-MM-DD/orders_YYYYMMDD.csv"},
     "stage": {"help": "folder of dt=YYYY-MM-DD folders"},
     "inboxes": {"help": "folder with one subfolder per input table"},
+    "notices": {"help": "folder in which Parquet files of the store's notices arrive"},
+    "time": {"type": datetime.fromisoformat, "help": "YYYY-MM-DD HH:MM:SS, in UTC"},
     "tables": {"help": "folder of input tables; for the fact table, a lake will do"},
     "day": {"type": run_date, "help": "YYYY-MM-DD"},
     "days": {"type": run_date, "nargs": "+", "help": "YYYY-MM-DD"},
@@ -215,8 +244,11 @@ _COMMANDS = {
     "reports": (_reports, ["lake"]),
     "uploads": (_uploads, ["action", "lake", "landing", "--file-prefix"]),
     "watch": (_watch, ["lake", "landing", "--file-prefix", "--every"]),
+    "follow": (_follow, ["lake", "landing", "notices", "--file-prefix", "--every"]),
+    "folders": (_folders, ["lake"]),
     "stream": (_stream, ["job", "lake", "inboxes", "--every"]),
     "load-stage": (_load_stage, ["lake", "stage", "--by-order"]),
+    "roll-back": (_roll_back, ["lake", "time"]),
     "load-stage-day": (_call_loader, ["lake", "stage", "day"]),
     "list-stage": (_list_stage, ["stage"]),
     "compact": (_compact, ["lake", "--day"]),
@@ -247,7 +279,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         result = options.run(Lake(spark, options.lake) if "lake" in options else spark, options)
-    except (EmptyDays, RowCountMismatch) as failure:
+    except (EmptyDays, loads.RejectedDays, RowCountMismatch) as failure:
         raise SystemExit(str(failure)) from failure
     if isinstance(result, DataFrame):
         result.show(options.rows, truncate=80)

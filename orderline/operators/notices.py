@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from orderline.functions import object_keys
 from orderline.functions.object_keys import LANDING, Convention
 from orderline.operators.ordered import join_as_of
+from orderline.operators.uploads import DROP
 from orderline.operators.validation import NO_SUCH_KEY
+from orderline.workspace import materialize
 
-# Spark stops reading at the end of the first JSON value and would overlook text after it. Inside
-# an envelope such text is an error. Elements are variants, so an odd one spoils no neighbour.
-_ENVELOPE = "notices ARRAY<STRUCT<Records: ARRAY<VARIANT>>>, whole BOOLEAN, damage STRING"
+# Spark stops reading at the end of the first JSON value and would overlook text after it. So the
+# payload is parsed in an array, before a seal that it cannot forge: its own hash. Elements are
+# kept as JSON text and read one by one, so an odd one spoils no neighbour.
+_SEALED = "sealed ARRAY<STRUCT<Records: ARRAY<STRING>, seal: STRING>>, damage STRING"
+_ELEMENT = "s3 STRUCT<bucket: STRUCT<name: VARIANT>, object: STRUCT<key: VARIANT, size: VARIANT>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,37 +22,54 @@ _STRICT_JSON = {
 }
 
 
-def _member(element: Column, path: str, kind: str) -> Column:
-    """A member of a JSON element if it is of the given kind; it is never converted."""
-    value = F.try_variant_get(element, path, "variant")
+def _only(value: Column, kind: str) -> Column:
+    """A JSON value if it is of the given kind; it is never converted."""
     return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
 
 
-def _announced_file(element: Column, index: Column) -> Column:
-    key = _member(element, "$.s3.object.key", "STRING")
+def _announced_file(store: Column, index: Column) -> Column:
+    key = _only(store["object"]["key"], "STRING")
     return F.struct(
         (index + 1).alias("record_no"),
-        _member(element, "$.s3.bucket.name", "STRING").alias("bucket"),
+        _only(store["bucket"]["name"], "STRING").alias("bucket"),
         F.replace(key, F.lit("%3D"), F.lit("=")).alias("object_key"),
-        _member(element, "$.s3.object.size", "BIGINT").alias("size_bytes"),
+        _only(store["object"]["size"], "BIGINT").alias("size_bytes"),
+    )
+
+
+def _elements(payload: Column) -> Column:
+    """The text of each element of Records; null unless the whole payload is valid JSON."""
+    seal = F.md5(payload)
+    wrapped = F.concat(F.lit('{"sealed":['), payload, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+    def records(envelope: Column) -> Column:
+        parts = envelope.sealed
+        is_whole = (F.array_size(parts) == 2) & (F.get(parts, 1).seal == seal)
+        return F.when(is_whole & envelope.damage.isNull(), F.get(parts, 0).Records)
+
+    return F.transform(F.array(F.from_json(wrapped, _SEALED, _STRICT_JSON)), records)[0]
+
+
+def _objects(payload: Column) -> Column:
+    """:func:`_elements`, with null for a string that only spells an object.
+
+    Such a string needs escapes, and without them has no quotes left.
+    """
+    unescaped = _elements(F.regexp_replace(payload, r"\\.", "_"))
+    plain = F.when(payload.contains("\\"), unescaped).otherwise(F.array())
+    return F.zip_with(
+        _elements(payload), plain, lambda text, bare: F.when(F.nvl(bare, text).contains('"'), text)
     )
 
 
 def with_announced_files(notices: DataFrame) -> DataFrame:
     """Add ``files``, the usable elements of a payload's Records; empty for a malformed notice."""
-    wrapped = F.concat(F.lit('{"notices":['), "payload", F.lit('],"whole":true}'))
-    envelope = F.col("envelope")
-    is_valid = envelope.whole & envelope.damage.isNull() & (F.array_size(envelope.notices) == 1)
-    elements = F.when(is_valid, F.get(envelope.notices, 0).Records)
+    stores = F.transform(_objects(F.col("payload")), lambda text: F.from_json(text, _ELEMENT).s3)
     files = F.filter(
-        F.transform(elements, _announced_file),
+        F.transform(stores, _announced_file),
         lambda file: file.bucket.isNotNull() & file.object_key.isNotNull(),
     )
-    return (
-        notices.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-        .withColumn("files", F.coalesce(files, F.array()))
-        .drop("envelope")
-    )
+    return notices.withColumn("files", F.coalesce(files, F.array()))
 
 
 def announcements(parsed_notices: DataFrame) -> DataFrame:
@@ -60,20 +81,27 @@ def announcements(parsed_notices: DataFrame) -> DataFrame:
     )
 
 
-def judge_announced(
-    notices: DataFrame, verdicts: DataFrame, convention: Convention = LANDING
-) -> DataFrame:
-    """For each announced file that is watched, the verdict on what its key held at that time."""
-    announced = (
+def watched_announcements(notices: DataFrame, convention: Convention = LANDING) -> DataFrame:
+    """Each announcement of a file that follows the convention, once however often it came."""
+    return (
         announcements(with_announced_files(notices))
         .where(convention.watches("bucket", "object_key"))
         .select("notice_id", "record_no", "object_key", "sent_at")
         .distinct()
     )
-    versions = verdicts.select("object_key", "dropped_at", "drop_id", "ok", "message", "n_records")
-    found = join_as_of(
-        announced, versions, ["object_key"], ("sent_at", "notice_id"), ["dropped_at", "drop_id"]
-    )
-    return found.fillna({"ok": False, "message": NO_SUCH_KEY}).withColumn(
+
+
+def drops_meant(announced: DataFrame, drops: DataFrame) -> DataFrame:
+    """Add the drop that each announced key held when its notice was sent. No body is read."""
+    versions = drops.select(*DROP).join(announced.select("object_key"), "object_key", "left_semi")
+    order = ["dropped_at", "drop_id"]
+    found = join_as_of(announced, versions, ["object_key"], ("sent_at", "notice_id"), order)
+    return materialize(found)
+
+
+def answers(matched: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add to each announcement the verdict on its drop, or that there is none."""
+    judged = matched.join(verdicts.drop("feed", "folder", "dt"), list(DROP), "left")
+    return judged.fillna({"ok": False, "message": NO_SUCH_KEY}).withColumn(
         "folder", object_keys.folder("object_key")
     )

@@ -55,7 +55,7 @@ def _readable_key(name: str) -> Column:
 
 def date_keys() -> Repair:
     """Restore keys with a two-digit year, and take a lost order date from the day of the load."""
-    load_day = date_key("dt")
+    load_day = F.when(F.year("dt").between(1000, 9999), date_key("dt"))
     return {
         "order_date_key": F.coalesce(_readable_key("order_date_key"), load_day, "order_date_key"),
         "ship_date_key": F.coalesce(_readable_key("ship_date_key"), "ship_date_key"),

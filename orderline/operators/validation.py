@@ -7,8 +7,8 @@ from orderline.functions import csv_text, object_keys
 from orderline.functions.dates import month_label
 from orderline.functions.object_keys import LANDING, Convention
 from orderline.operators.rows import with_costly_columns
-from orderline.operators.uploads import watched_drops, with_text
-from orderline.schemas import MARKER, REQUIRED_COLUMNS
+from orderline.operators.uploads import DROP, watched_drops, with_text
+from orderline.schemas import DAY_MARKER, MARKER, REQUIRED_COLUMNS
 
 # Marker messages. Whatever watches the markers matches on this wording.
 NOT_UTF8 = "Decode error: expected UTF-8 CSV"
@@ -46,24 +46,23 @@ def judge_drops(drops: DataFrame, convention: Convention = LANDING) -> DataFrame
 
     Each file is judged in the task that reads it. Only these small rows go on to any shuffle.
     """
-    return inspect_drops(drops, convention).drop("bucket", "body", "text", "header", "is_utf8")
+    sized = inspect_drops(drops, convention).withColumn("size_bytes", F.length("body").cast("long"))
+    return sized.drop("bucket", "body", "text", "header", "is_utf8")
 
 
-def _latest_verdict() -> Column:
-    verdict = F.struct("drop_id", "ok", "message", "n_records")
-    return F.max_by(verdict, F.struct("dropped_at", "drop_id")).alias("latest")
-
-
-def _as_markers(folders: DataFrame) -> DataFrame:
-    return folders.withColumn("ym", month_label("dt")).select(*MARKER.names)
+def latest_verdict() -> Column:
+    """Aggregate: the ``latest`` drop of a group, with its verdict."""
+    verdict = F.struct(*DROP, "size_bytes", "ok", "message", "n_records")
+    return F.max_by(verdict, F.struct("dropped_at", "drop_id", "object_key")).alias("latest")
 
 
 def folder_markers(verdicts: DataFrame) -> DataFrame:
     """One marker per folder, for its latest drop. ``verdicts`` may be a stream."""
-    return _as_markers(
+    return (
         verdicts.groupBy("folder")
-        .agg(_latest_verdict(), F.count("drop_id").alias("n_files"))
+        .agg(latest_verdict(), F.count("drop_id").alias("n_files"))
         .select("*", "latest.*", object_keys.folder_date("folder").alias("dt"))
+        .select(*MARKER.names)
     )
 
 
@@ -79,8 +78,8 @@ def day_markers(days: DataFrame, files: DataFrame) -> DataFrame:
             F.count("file").alias("n_files"),
         )
     )
-    identity = {"folder": F.concat(F.lit("dt="), "dt"), "drop_id": F.lit(None).cast("long")}
-    return _as_markers(_with_verdict(folders).withColumns(identity))
+    identity = {"folder": F.concat(F.lit("dt="), "dt"), "ym": month_label("dt")}
+    return _with_verdict(folders).withColumns(identity).select(*DAY_MARKER.names)
 
 
 def readiness(verdicts: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def readiness(verdicts: DataFrame) -> DataFrame:
     latest_ok = F.col("latest.ok")
     return (
         verdicts.groupBy("folder", "dt")
-        .agg(_latest_verdict(), F.bool_or("ok").alias("ever_ok"))
+        .agg(latest_verdict(), F.bool_or("ok").alias("ever_ok"))
         .select(
             "folder",
             "dt",

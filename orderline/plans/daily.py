@@ -64,7 +64,7 @@ def _curate_ingested(lake: Lake, raw: RawFiles, rejected: Sequence[str]) -> None
 
 def check_loaded(lake: Lake, validated: Sizes) -> None:
     """Raise unless each day has rows in the fact table, and as many as were ``validated``."""
-    require_sizes(lake.fact.read(list(validated)), validated)
+    require_sizes(lake.fact.daily.read(list(validated)), validated)
 
 
 def promote(lake: Lake, days: Sequence[str], retry: Retry = TWO_RETRIES) -> Sizes:
@@ -100,7 +100,7 @@ def day_outcomes(
 ) -> DataFrame:
     """Report each calendar day of a run that found rows for ``days``, from the stored tables."""
     loaded = (
-        lake.fact.read(days)
+        lake.fact.daily.read(days)
         .groupBy("dt")
         .agg(F.count("*").alias("n_rows"), amounts.total("sales").alias("total_sales"))
     )

@@ -26,14 +26,26 @@ LOADED = "OK: loaded "
 REJECTED = "Rejected: invalid run date"
 
 
+class RejectedDays(RuntimeError):
+    """Some days have a marker that is not ok."""
+
+
+def require_not_rejected(lake: Lake, days: Sequence[Day]) -> None:
+    """Raise if the stored marker of any of the days is a failure."""
+    if failed := lake.day_markers.read_days(days).where("not ok").collect():
+        raise RejectedDays("\n".join(sorted(f"{day.dt}: rejected: {day.message}" for day in failed)))
+
+
 def load_days(lake: Lake, days: Sequence[Day], *, append: bool = False) -> list[str]:
     """Copy curated days into the fact table, file by file and without a shuffle.
 
     A day replaces what the table held for it, so a retry is harmless. With ``append`` every
-    call adds the day's rows again. A day without curated rows changes nothing.
+    call adds the day's rows again. A day without curated rows changes nothing, and uploaded rows
+    always stay. Nothing is loaded if any of the days has failed its validation.
     """
     checked = [run_date(day) for day in days]
-    write = lake.fact.append if append else lake.fact.replace
+    require_not_rejected(lake, checked)
+    write = lake.fact.daily.append if append else lake.fact.daily.replace
     write(lake.curated.read(checked), rebalance=False)
     return [f"{LOADED}{day}" for day in checked]
 
@@ -99,7 +111,7 @@ def load_by_name(lake: Lake, stage_files: DataFrame) -> DataFrame:
         lake.path("aborted_days"),
     )
     sound_files = join_days(stage_files, aborted.select("dt"), "left_anti")
-    lake.fact.create(name_binding.fact_rows(sound_files))
+    lake.fact.daily.create(name_binding.fact_rows(sound_files))
     return aborted
 
 

@@ -11,6 +11,7 @@ from orderline.operators.joins import join_days
 from orderline.operators.repairs import Repair
 from orderline.operators.rows import number_copies
 from orderline.quality.fact import days_maybe_reloaded, load_counts, row_occurrences
+from orderline.sources.fact_table import FactTable
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import (
     SMALL_FILE_ROWS,
@@ -26,7 +27,7 @@ def repair_double_loads(lake: Lake) -> DataFrame:
 
     Returns the rows removed per day, which are also appended to the ``load_repairs`` table.
     """
-    fact = lake.fact
+    fact = lake.fact.daily
     fact.recover()
     suspects = fact.read(partitions_of(days_maybe_reloaded(fact.read())))
     repeated = materialize(load_counts(suspects).where(F.col("load_count") > 1))
@@ -42,13 +43,16 @@ def repair_double_loads(lake: Lake) -> DataFrame:
     return removed
 
 
-def repair_values(fact: PartitionedTable, repair: Repair) -> list[Partition]:
-    """Apply a repair to the stored table, and return the days on which it changed any row."""
-    fact.recover()
+def repair_values(fact: FactTable, repair: Repair) -> list[Partition]:
+    """Apply a repair to all stored rows, and return the days on which it changed any."""
     changes = reduce(or_, [~value.eqNullSafe(F.col(name)) for name, value in repair.items()])
-    days = partitions_of(fact.read().where(changes))
-    fact.rewrite(days, lambda stored: stored.withColumns(repair))
-    return days
+    changed_days = set()
+    for part in fact.parts():
+        part.recover()
+        days = partitions_of(part.read().where(changes))
+        part.rewrite(days, lambda stored: stored.withColumns(repair))
+        changed_days.update(days)
+    return sorted(changed_days, key=str)
 
 
 def compact(table: PartitionedTable, partitions: Sequence[Partition] | None = None) -> DataFrame:

@@ -1,30 +1,35 @@
 """Tables derived for dashboards: the published reports, the daily summary and the products."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderline.analytics import dimensions, sales
 from orderline.functions import amounts
-from orderline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, struct_of
+from orderline.functions.dates import month_label
+from orderline.schemas import BOOLEAN, DATE, DOUBLE, FACT, INT, LONG, TEXT, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of
 from orderline.workspace import materialize
 
 REPORT_LINE = struct_of(report=TEXT, line_no=INT, label=TEXT, total_sales=DOUBLE)
 DAILY_SUMMARY = struct_of(dt=DATE, n_rows=LONG, total_sales=DOUBLE, refreshed=BOOLEAN, year_no=INT)
+SUBTOTAL = struct_of(grouped_by=TEXT, label=TEXT, sales=DOUBLE, ym=TEXT)
 PRODUCT_SHARDS = 16
 
+_GROUPED_BY = ["dt", "state", "customer_id"]
+_FILES = "files"
 
-def publish_reports(lake: Lake) -> DataFrame:
-    """Write the four sales reports, each to its own folder, and return all their lines."""
-    fact = lake.fact.read()
+
+def _publish(lake: Lake, sales_of: Callable[[str], DataFrame]) -> DataFrame:
+    """Write the four reports, given where to find ``sales`` beside each column that they group by."""
     reports = {
-        "daily": sales.sales_by_day(fact),
-        "monthly": sales.sales_by_month(fact),
-        "top_states": sales.top_by_sales(fact, "state"),
-        "top_customers": sales.top_by_sales(fact, "customer_id"),
+        "daily": sales.sales_by_day(sales_of("dt")),
+        "monthly": sales.sales_by_month(sales_of("dt")),
+        "top_states": sales.top_by_sales(sales_of("state"), "state"),
+        "top_customers": sales.top_by_sales(sales_of("customer_id"), "customer_id"),
     }
     lines = [
         report.toDF("label", "total_sales").withColumns(
@@ -37,11 +42,57 @@ def publish_reports(lake: Lake) -> DataFrame:
     in_order = Window.partitionBy("report").orderBy(
         F.desc_nulls_last(ranked_by), F.asc_nulls_last("label")
     )
-    published = lake.table("reports", REPORT_LINE, "report")
-    published.create(
+    published_reports(lake).create(
         reduce(DataFrame.unionByName, lines).withColumn("line_no", F.row_number().over(in_order))
     )
-    return published.read()
+    return published_reports(lake).read()
+
+
+def published_reports(lake: Lake) -> PartitionedTable:
+    """The lines of the four sales reports, each report in its own folder."""
+    return lake.table("reports", REPORT_LINE, "report")
+
+
+def publish_reports(lake: Lake) -> DataFrame:
+    """Compute the four sales reports from the whole fact table, and return all their lines."""
+    fact = lake.fact.read()
+    return _publish(lake, lambda _: fact)
+
+
+def _subtotals(lines: DataFrame, month: Column) -> DataFrame:
+    """Each month's unrounded sales by day, by state and by customer, in one pass."""
+    by_month = lines.select(month, "sales", *[F.col(name).cast("string") for name in _GROUPED_BY])
+    return (
+        by_month.unpivot(["ym", "sales"], _GROUPED_BY, "grouped_by", "label")
+        .groupBy("ym", "grouped_by", "label")
+        .agg(amounts.subtotal("sales").alias("sales"))
+    )
+
+
+def refresh_reports(lake: Lake) -> DataFrame:
+    """Like :func:`publish_reports`, but reading only the months whose files have changed.
+
+    Each month's subtotals are stored with a hash of the file names that they came from. So this
+    notices the changes of every job, and needs no word from any.
+    """
+    table = lake.table("report_subtotals", SUBTOTAL, "ym")
+    table.recover()
+    month = F.coalesce(month_label("dt"), F.lit("undated")).alias("ym")
+    version = F.bit_xor(F.xxhash64("path")).cast("string").alias("label")
+    days = F.flatten(F.collect_set(F.array(F.col("dt").cast("string")))).alias("days")
+    current = lake.fact.files().groupBy(month).agg(version, days)
+    known = table.read().where(F.col("grouped_by") == _FILES)
+    stale = materialize(current.join(known, ["ym", "label"], "left_anti"))
+    lines = lake.fact.read([day for row in stale.collect() for day in row.days])
+    versions = stale.drop("days").withColumn("grouped_by", F.lit(_FILES))
+    table.replace(_subtotals(lines, month).unionByName(versions, allowMissingColumns=True))
+    subtotals = table.read(partitions_of(current, "ym"))
+
+    def sales_of(column: str) -> DataFrame:
+        label = F.col("label").cast(FACT[column].dataType).alias(column)
+        return subtotals.where(F.col("grouped_by") == column).select(label, "sales")
+
+    return _publish(lake, sales_of)
 
 
 def daily_summary(lake: Lake) -> PartitionedTable:
@@ -68,16 +119,26 @@ def refresh_daily_summary(lake: Lake, reloaded_lines: DataFrame) -> None:
 
 
 def product_table(lake: Lake) -> PartitionedTable:
-    """One row per product, in shards by product id."""
-    return lake.table("products", struct_of(dimensions.PRODUCT_STATE, shard=INT), "shard")
+    """One row per product, in shards by product id. A shard knows the last batch that it took."""
+    schema = struct_of(dimensions.PRODUCT_STATE, batch_no=LONG, shard=INT)
+    return lake.table("products", schema, "shard")
 
 
-def merge_products(lake: Lake, master_batch: DataFrame) -> None:
-    """Fold master rows that have not been merged before into the product table."""
+def merge_products(lake: Lake, master_batch: DataFrame, batch_no: int) -> None:
+    """Fold a batch of master rows into the product table. Batch numbers must rise.
+
+    A shard that has taken this batch already skips it, so a retry counts no line twice.
+    """
     table = product_table(lake)
-    shard = F.pmod(F.hash("product_id"), F.lit(PRODUCT_SHARDS))
-    news = materialize(dimensions.product_states(master_batch).withColumn("shard", shard))
+    table.recover()
+    stamp = {
+        "shard": F.pmod(F.hash("product_id"), F.lit(PRODUCT_SHARDS)),
+        "batch_no": F.lit(batch_no).cast("long"),
+    }
+    done = table.read().where(F.col("batch_no") >= batch_no).select("shard").distinct()
+    states = dimensions.product_states(master_batch).withColumns(stamp)
+    news = materialize(states.join(done, "shard", "left_anti"))
     table.rewrite(
         partitions_of(news, "shard"),
-        lambda known: dimensions.merge_states(known.unionByName(news)).withColumn("shard", shard),
+        lambda known: dimensions.merge_states(known.unionByName(news)).withColumns(stamp),
     )

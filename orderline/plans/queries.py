@@ -15,7 +15,7 @@ from orderline.functions.dates import us_date
 from orderline.operators import repairs
 from orderline.operators.joins import lookup
 from orderline.operators.staging import current_versions
-from orderline.plans import backfill, daily, loads, maintenance, marts, uploads
+from orderline.plans import backfill, daily, history, loads, maintenance, marts, uploads
 from orderline.schedule import FIRST_DAY, Day, run_date
 from orderline.schemas import LINE_COLUMNS, MASTER_COLUMNS, STAGED_LINES
 from orderline.sources.batches import batches_by_time
@@ -24,6 +24,7 @@ from orderline.sources.lake import Lake
 from orderline.sources.tables import read_fact, read_table
 
 DEFAULT_RUN_DATE = datetime.date(2015, 1, 4)
+DEFAULT_RESTORE_TIME = datetime.datetime(2015, 8, 15)
 DAYS_PER_PART = 280
 
 
@@ -34,7 +35,7 @@ def _master_csv(lake: Lake, data_dir: str) -> DataFrame:
 
 def _lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    lake.fact.create(read_fact(spark, data_dir))
+    lake.fact.daily.create(read_fact(spark, data_dir))
     return lake
 
 
@@ -124,7 +125,7 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_fact(spark, data_dir)
     stage = lake.table("stage", STAGED_LINES)
     stage.create(read_table(spark, data_dir, "staged_lines"))
-    loads.replace_staged_days(lake.fact, stage.read())
+    loads.replace_staged_days(lake.fact.daily, stage.read())
     return lake.fact.read()
 
 
@@ -132,7 +133,7 @@ def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after every loader call has appended the version that it saw."""
     lake = _lake_with_fact(spark, data_dir)
     staged, calls = (read_table(spark, data_dir, name) for name in ("staged_lines", "load_calls"))
-    loads.append_for_calls(lake.fact, staged, calls)
+    loads.append_for_calls(lake.fact.daily, staged, calls)
     return lake.fact.read()
 
 
@@ -140,7 +141,7 @@ def load_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's answer to each call, with the rows loaded and the rows then in the day."""
     lake = _lake_with_fact(spark, data_dir)
     staged, calls = (read_table(spark, data_dir, name) for name in ("staged_lines", "load_calls"))
-    return loads.serve_calls(lake.fact, staged, calls)
+    return loads.serve_calls(lake.fact.daily, staged, calls)
 
 
 def load_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,23 @@ def load_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after staged corrections have been merged in by order."""
     lake = _lake_with_fact(spark, data_dir)
-    loads.upsert_orders(lake.fact, read_table(spark, data_dir, "staged_lines"))
+    loads.upsert_orders(lake.fact.daily, read_table(spark, data_dir, "staged_lines"))
+    return lake.fact.read()
+
+
+def load_rollback(
+    spark: SparkSession, data_dir: str, restore_time: datetime.datetime = DEFAULT_RESTORE_TIME
+) -> DataFrame:
+    """What each day holds before and after the staged loads later than some time are undone."""
+    lake = _lake_with_fact(spark, data_dir)
+    history.load_with_history(lake, read_table(spark, data_dir, "staged_lines"))
+    return history.roll_back(lake, restore_time)
+
+
+def date_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after its damaged date keys have been restored, where that can be done."""
+    lake = _lake_with_fact(spark, data_dir)
+    maintenance.repair_values(lake.fact, repairs.date_keys())
     return lake.fact.read()
 
 
@@ -169,7 +186,7 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lines are appended in the order in which they shipped, which scatters most days.
     """
-    table = Lake.scratch(spark).fact
+    table = Lake.scratch(spark).fact.daily
     for batch in batches_by_time(read_fact(spark, data_dir), "ship_date_key"):
         table.append(batch)
     before = maintenance.compact(table).select("dt", "files_before")
@@ -191,7 +208,7 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each postal code when the fact table is written with repaired codes."""
     lines = read_fact(spark, data_dir)
-    Lake.scratch(spark).fact.create(lines.withColumns(repairs.postal_codes()))
+    Lake.scratch(spark).fact.daily.create(lines.withColumns(repairs.postal_codes()))
     return repairs.postal_code_report(lines)
 
 
@@ -207,6 +224,6 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after the master has been merged into it batch by batch."""
     lake = Lake.scratch(spark)
     master = read_table(spark, data_dir, "master_lines")
-    for batch in batches_by_time(master, us_date("order_date"), n_batches=2):
-        marts.merge_products(lake, batch)
+    for number, batch in enumerate(batches_by_time(master, us_date("order_date"), n_batches=2)):
+        marts.merge_products(lake, batch, number)
     return dimensions.products(marts.product_table(lake).read())

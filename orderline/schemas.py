@@ -90,15 +90,10 @@ FACT = struct_of(
 )
 FACT_COLUMNS = tuple(FACT.names)
 
+_VERDICT = struct_of(folder=TEXT, ok=BOOLEAN, message=TEXT, n_records=LONG, n_files=LONG)
+DAY_MARKER = struct_of(_VERDICT, dt=DATE, ym=TEXT)
 MARKER = struct_of(
-    folder=TEXT,
-    ok=BOOLEAN,
-    message=TEXT,
-    n_records=LONG,
-    n_files=LONG,
-    drop_id=LONG,
-    dt=DATE,
-    ym=TEXT,
+    _VERDICT, object_key=TEXT, dropped_at=TIMESTAMP, drop_id=LONG, size_bytes=LONG, dt=DATE
 )
 
 MASTER_LINES = struct_of(**dict.fromkeys(MASTER_COLUMNS, TEXT))

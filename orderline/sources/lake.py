@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from orderline import schemas
 from orderline.sources.csv_files import RawZone
+from orderline.sources.fact_table import FactTable
 from orderline.sources.partitioned import PartitionedTable
 from orderline.workspace import scratch_folder
 
@@ -38,17 +39,18 @@ class Lake:
 
     @property
     def day_markers(self) -> PartitionedTable:
-        """One JSON marker per raw day folder, in the form of :attr:`markers`."""
-        return PartitionedTable(self.spark, self.path("day_markers"), schemas.MARKER, "ym", "json")
+        """One JSON marker per raw day folder, filed by month."""
+        path = self.path("day_markers")
+        return PartitionedTable(self.spark, path, schemas.DAY_MARKER, "ym", "json")
 
     @property
     def markers(self) -> PartitionedTable:
-        """One JSON marker per upload folder, filed under the month of the folder's day.
+        """One JSON marker per upload folder, filed under the folder's day.
 
         A folder has one marker, not an ok and a fail marker, so an old success cannot outlive
         a later failure. Each marker is a line of its own, so many feeds do not mean many files.
         """
-        return PartitionedTable(self.spark, self.path("markers"), schemas.MARKER, "ym", "json")
+        return PartitionedTable(self.spark, self.path("markers"), schemas.MARKER, "dt", "json")
 
     @property
     def curated(self) -> PartitionedTable:
@@ -56,6 +58,6 @@ class Lake:
         return self.table("curated", schemas.FACT)
 
     @property
-    def fact(self) -> PartitionedTable:
+    def fact(self) -> FactTable:
         """The warehouse table that all reports read."""
-        return self.table("fact_order_line", schemas.FACT)
+        return FactTable(self.spark, self.path("fact_order_line"))

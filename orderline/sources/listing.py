@@ -1,61 +1,106 @@
 """Files in a store as tables: the uploads in a landing folder, and the files of a stage."""
 
+import re
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
+from urllib.parse import unquote
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from orderline.functions import object_keys
 from orderline.functions.dates import iso_date, utc_time
 from orderline.functions.object_keys import LANDING
-from orderline.schemas import BINARY, INSTANT, LONG, TEXT, struct_of
+from orderline.schemas import BINARY, INSTANT, LONG, RAW_DROPS, TEXT, struct_of
 from orderline.sources import storage
+from orderline.sources.partitioned import partitions_of
+from orderline.sources.tables import empty_table
 
 FILES_PER_BATCH = 100_000
 
 _BINARY_FILE = struct_of(path=TEXT, modificationTime=INSTANT, length=LONG, content=BINARY)
+_STATUS = pa.schema({"uri": pa.string(), "length": pa.int64(), "milliseconds": pa.int64()})
+_HASH_BITS = 36
 
 
-def _key_below(spark: SparkSession, root: str, uri: str) -> Column:
-    """The path of a file below ``root``, from the column that holds its escaped URI."""
-    file_system, location = storage.resolve(spark, root)
-    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
-    escaped_path = F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(escaped_path), F.lit(len(prefix) + 1)).alias("key")
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+
 
+def _with_uri(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("uri", F.col("_metadata.file_path"))
 
-def _describe(source: DataFrame, root: str) -> DataFrame:
-    return source.select(
-        _key_below(source.sparkSession, root, "_metadata.file_path"),
+
+def _describe(files: DataFrame, root: str) -> DataFrame:
+    """Give files with an escaped ``uri`` their ``key`` below ``root``, and plain column names."""
+    file_system, location = storage.resolve(files.sparkSession, root)
+    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    escaped_path = F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
+    return files.select(
+        "uri",
+        F.substr(F.url_decode(escaped_path), F.lit(len(prefix) + 1)).alias("key"),
         F.col("length").alias("size_bytes"),
         utc_time("modificationTime").alias("modified_at"),
         F.col("content").alias("body"),
     )
 
 
-def _files_below(spark: SparkSession, root: str) -> DataFrame:
+def _pages(items: Iterable) -> Iterator[list]:
+    items = iter(items)
+    while page := list(islice(items, FILES_PER_BATCH)):
+        yield page
+
+
+def _paths(files: DataFrame) -> Iterator[str]:
+    """The paths of a few chosen files, fetched one partition at a time."""
+    return (unquote(row.uri) for row in files.select("uri").toLocalIterator())
+
+
+def _unopened(spark: SparkSession, statuses: Iterable[JavaObject]) -> DataFrame:
+    """Files that no scan shows, from their Hadoop status, in the shape of a scan."""
+    rows = (
+        dict(zip(_STATUS.names, (s.getPath().toUri().toString(), s.getLen(), s.getModificationTime())))
+        for s in statuses
+        if s.isFile()
+    )
+    pages = [pa.Table.from_pylist(page, _STATUS) for page in _pages(rows)]
+    table = spark.createDataFrame(pa.concat_tables([_STATUS.empty_table(), *pages]))
+    times = {"modificationTime": F.timestamp_millis("milliseconds"), "content": F.lit(b"")}
+    return table.withColumns(times)
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files of 0 bytes, which a scan skips. Only their names ever leave the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    shown = scan.select(F.col("_metadata.file_path").alias("shown"))
+    is_shown = F.parse_url("uri", F.lit("PATH")) == F.parse_url("shown", F.lit("PATH"))
+    skipped = DataFrame(listed.toDF(), spark).toDF("uri").join(shown, is_shown, "left_anti")
+    return _unopened(spark, (storage.status(spark, path) for path in _paths(skipped)))
+
+
+def _files(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """One row per file: its ``key`` below ``root``, ``size_bytes``, ``modified_at`` and ``body``.
 
     Bodies are read only if the caller selects them. Names that start with ``_`` or ``.`` are
-    hidden from Spark. A scan never shows files of 0 bytes either, so these are taken from the
-    list of paths that Spark planned the scan from; they have no known time.
+    hidden from Spark.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    source = storage.load(spark, reader, root)
-    filled = _describe(source, root)
-    empty = (
-        spark.createDataFrame(pa.table({"uri": pa.array(source.inputFiles(), pa.string())}))
-        .select(_key_below(spark, root, "uri"))
-        .join(filled.select("key"), "key", "left_anti")
-        .withColumns({"size_bytes": F.lit(0), "body": F.lit(b"")})
-    )
-    return filled.unionByName(empty, allowMissingColumns=True)
+    scan = storage.load(spark, _reader(spark), root + pattern)
+    return _describe(_with_uri(scan), root).union(_describe(_empty_files(scan), root))
 
 
 def _as_drops(files: DataFrame, bucket: str) -> DataFrame:
+    content = F.pmod(F.xxhash64("key", "modified_at", "body"), F.lit(1 << _HASH_BITS))
+    name = F.zeroifnull(object_keys.file_date_key("key")).cast("long")
     return files.select(
-        F.xxhash64("key", "modified_at").alias("drop_id"),
+        (F.shiftleft(name, _HASH_BITS) + content).alias("drop_id"),
         F.lit(bucket).alias("bucket"),
         F.col("key").alias("object_key"),
-        F.coalesce("modified_at", utc_time(F.current_timestamp())).alias("dropped_at"),
+        F.col("modified_at").alias("dropped_at"),
         "body",
     )
 
@@ -63,28 +108,51 @@ def _as_drops(files: DataFrame, bucket: str) -> DataFrame:
 def read_uploads(spark: SparkSession, root: str, bucket: str = LANDING.bucket) -> DataFrame:
     """The files below a landing folder in the shape of ``raw_drops``, empty files included.
 
-    ``drop_id`` is a hash of key and time, so a file that is overwritten becomes a new drop.
-    An empty file counts as its folder's newest, which keeps the readiness gate shut.
+    ``drop_id`` begins with the digits of the file's name, so of a folder's equally old files the
+    greatest name is the latest. It ends in a hash of key, time and bytes, so an overwritten file
+    is a new drop even if it kept its size and time.
+    """
+    return _as_drops(_files(spark, root), bucket)
+
+
+def fetch_uploads(root: str, keys: DataFrame, bucket: str = LANDING.bucket) -> DataFrame:
+    """:func:`read_uploads` for some well-formed values of ``object_key`` alone.
+
+    Only the folders of their days are listed, and only their files are opened.
     """
-    return _as_drops(_files_below(spark, root), bucket)
+    spark = keys.sparkSession
+    day_texts = keys.select(F.substring(object_keys.folder("object_key"), -10, 10).alias("dt"))
+    pattern = storage.partition_pattern("/*", "dt", partitions_of(day_texts))
+    if not storage.exists(spark, root + pattern):
+        return empty_table(spark, RAW_DROPS)
+    found = _files(spark, root, pattern).join(keys, F.col("key") == F.col("object_key"), "left_semi")
+    paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in _paths(found))
+    opened = [_describe(_with_uri(_reader(spark).load(page)), root) for page in _pages(paths)]
+    return _as_drops(reduce(DataFrame.union, opened, found.where("size_bytes = 0")), bucket)
 
 
 def watch_uploads(spark: SparkSession, root: str, bucket: str = LANDING.bucket) -> DataFrame:
     """:func:`read_uploads` as a stream of the files that appear below a landing folder.
 
-    A file stream sees each path once and skips empty files. A correction that overwrites its
-    file therefore needs a batch run, or has to arrive as a ``raw_drops`` row through an inbox.
+    A file stream sees each path once and skips empty files. To catch those and overwritten files
+    on arrival, follow the store's notices instead.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     source = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).load(root)
-    return _as_drops(_describe(source, root), bucket)
+    return _as_drops(_describe(_with_uri(source), root), bucket)
 
 
 def list_stage(spark: SparkSession, root: str) -> DataFrame:
-    """Name, size and time of the files in each day folder of a stage. No file is opened."""
-    return _files_below(spark, root).select(
-        iso_date(F.regexp_extract("key", r"\Adt=([^/]*)/", 1)).alias("dt"),
-        F.substring_index("key", "/", -1).alias("file_name"),
-        "size_bytes",
-        "modified_at",
+    """Name, size and time of all files in the day folders of a stage, hidden ones included."""
+    hidden = storage.statuses(spark, root + "/dt=*/{[._]*,*._COPYING_}")
+    files = _files(spark, root).union(_describe(_unopened(spark, hidden), root))
+    return (
+        files.drop("uri", "body")
+        .distinct()
+        .select(
+            iso_date(F.regexp_extract("key", r"\Adt=([^/]*)/", 1)).alias("dt"),
+            F.substring_index("key", "/", -1).alias("file_name"),
+            "size_bytes",
+            "modified_at",
+        )
     )

@@ -7,18 +7,18 @@ Partitions are named by the text of their value (``"2015-01-04"``), and the null
 import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from orderline.operators.joins import lookup
 from orderline.schedule import Day, among, months_of
 from orderline.session import SKEW_SETTINGS, parallelism, scoped_settings
 from orderline.sources import storage
 from orderline.sources.tables import counts_table, empty_table
-from orderline.workspace import cached
+from orderline.workspace import materialize, release
 
 Partition = str | None
 Sizes = Mapping[Partition, int]
@@ -27,8 +27,13 @@ Sizes = Mapping[Partition, int]
 SMALL_FILE_ROWS = 1_000_000
 LARGE_FILE_ROWS = 10_000_000
 
-# More shuffle partitions than days in a usual write, so that few days share one.
-_LEAST_WRITE_SLOTS = 1024
+# More shuffle partitions than days in a usual write, so that each day has its own. Beyond this
+# many, Spark would no longer know their exact sizes.
+_WRITE_SLOTS = 2000
+_slot_keys: list[int] = []
+
+# JSON keeps only milliseconds unless it is told otherwise.
+_FORMAT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Tiny partitions are not merged into a single task, because writing many small days is all
 # opening and closing of files.
@@ -63,9 +68,25 @@ def require_sizes(rows: DataFrame, expected: Sizes, column: str = "dt") -> None:
         raise RowCountMismatch(f"Rows found and expected differ by {column}: {wrong}")
 
 
+def _slot_key(spark: SparkSession, day: str) -> Column:
+    """A key for each day that Spark hashes to a shuffle partition which no nearby day shares."""
+    if not _slot_keys:
+        slot = F.pmod(F.hash("id"), F.lit(_WRITE_SLOTS))
+        keys = spark.range(0, 16 * _WRITE_SLOTS, 1, 1).groupBy(slot).agg(F.min("id").alias("key"))
+        _slot_keys[:] = sorted(keys.toArrow()["key"].to_pylist())
+    keys = F.from_json(F.lit(json.dumps(_slot_keys)), "array<long>")
+    return F.get(keys, F.pmod(F.unix_date(day), F.lit(_WRITE_SLOTS)))
+
+
 def rebalanced(rows: DataFrame, column: str = "dt") -> DataFrame:
-    """Bring each partition's rows together. One beyond Spark's advisory size is split."""
-    return rows.hint("rebalance", max(_LEAST_WRITE_SLOTS, parallelism(rows.sparkSession)), column)
+    """Bring each partition's rows together. One beyond Spark's advisory size is split.
+
+    Spark splits shuffle partitions, not values. So days are kept from sharing one, or a small day
+    would be cut into many files along with a large one.
+    """
+    is_day = rows.schema[column].dataType == DateType()
+    key = _slot_key(rows.sparkSession, column) if is_day else F.col(column)
+    return rows.withColumn("_slot", key).hint("rebalance", _WRITE_SLOTS, "_slot").drop("_slot")
 
 
 def spread_by_size(rows: DataFrame, sizes: Sizes, column: str = "dt") -> DataFrame:
@@ -107,7 +128,7 @@ def write_partitions(
     written = Observation()
     values = F.collect_set(column).cast("array<string>").alias("values")
     has_null = F.bool_or(F.col(column).isNull()).alias("has_null")
-    options = {"partitionOverwriteMode": "dynamic", **(options or {})}
+    options = {"partitionOverwriteMode": "dynamic", **_FORMAT_OPTIONS, **(options or {})}
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         laid_out = rebalanced(rows, column) if rebalance else rows
         writer = laid_out.observe(written, values, has_null).write.options(**options)
@@ -142,8 +163,7 @@ class PartitionedTable:
             .schema(self.schema)
             .options(basePath=self.path, pathGlobFilter=f"*.{self.file_format}")
         )
-        source = self.path if partitions is None else self._pattern(partitions)
-        return self._conform(storage.load(self.spark, reader, source))
+        return self._conform(storage.load(self.spark, reader, self._pattern(partitions)))
 
     def read_days(self, days: Sequence[Day]) -> DataFrame:
         """The rows whose ``dt`` is one of ``days``, from a table with one folder per month."""
@@ -169,18 +189,27 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Put ``rows``, one per key, in place of stored rows with the same ``keys``.
 
-        A key must always lie in the same partition. Storing the same rows twice does no harm.
+        Only a partition that holds one of the keys is rewritten; the others get a new file. A key
+        must always lie in the same partition. Storing the same rows twice does no harm.
         """
         self.recover()
         if not self.holds():
             return self._write(rows)
-        with cached(self._conform(rows)) as changed:
-
-            def merge(stored: DataFrame) -> DataFrame:
-                return lookup(stored, changed.select(*keys), keys, "left_anti").union(changed)
-
-            partitions = partitions_of(changed, self.column)
-            self.rewrite(partitions, merge)
+        changed = materialize(self._conform(rows))
+        partitions = partitions_of(changed, self.column)
+        clashes = lookup(self.read(partitions), changed.select(*keys), keys, "left_semi")
+        clashing = partitions_of(clashes, self.column)
+        name = F.coalesce(F.col(self.column).cast("string"), F.lit(storage.NULL_PARTITION))
+        is_clashing = name.isin([value or storage.NULL_PARTITION for value in clashing])
+
+        def merge(stored: DataFrame) -> DataFrame:
+            others = lookup(stored, changed.select(*keys), keys, "left_anti")
+            return others.union(changed.where(is_clashing))
+
+        self.rewrite(clashing, merge)
+        if clashing != partitions:
+            self._write(changed.where(~is_clashing), mode="append")
+        release(changed)
         return partitions
 
     def rewrite(
@@ -211,7 +240,14 @@ class PartitionedTable:
             self._publish(pending, partitions, expected_sizes)
 
     def recover(self) -> None:
-        """Finish a :meth:`rewrite` that stopped while it was replacing files."""
+        """Finish a :meth:`replace` or :meth:`rewrite` that stopped while it was replacing files.
+
+        Spark completes the new partitions in a staging folder, and then swaps them in one by one.
+        Those that a dead application left there are written again.
+        """
+        for mark in storage.glob(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            self._write(replace(self, path=mark.removesuffix("/_SUCCESS")).read())
+            storage.rename(self.spark, mark, f"{mark}.recovered")
         for ready in storage.glob(self.spark, f"{self.path}/_pending/*/ready"):
             partitions = json.loads(storage.read_text(self.spark, ready))
             self._publish(ready.removesuffix("/ready"), partitions, None)

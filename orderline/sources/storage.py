@@ -38,6 +38,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def status(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop status of one file."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location)
+
+
+def statuses(spark: SparkSession, pattern: str) -> Iterator[JavaObject]:
+    """The Hadoop status of all that a pattern matches, the checksums of local files included."""
+    file_system, location = resolve(spark, pattern)
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    return iter(file_system.globStatus(location) or [])
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a control file a new name in one step."""
     file_system, location = resolve(spark, path)

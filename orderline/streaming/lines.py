@@ -6,14 +6,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderline.operators.curation import curate, with_folder_day
 from orderline.operators.joins import join_days
-from orderline.operators.staging import current_versions, newest_version_times
+from orderline.operators.staging import newest_version_times, version_rows
 from orderline.schedule import among
-from orderline.schemas import FACT, LONG, RAW_DAY_LINES, STAGED_LINES, TIMESTAMP, struct_of
+from orderline.schemas import (
+    DATE,
+    FACT,
+    INT,
+    LONG,
+    RAW_DAY_LINES,
+    STAGED_LINES,
+    TIMESTAMP,
+    struct_of,
+)
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of, rebalanced
 from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start, start_batches
+from orderline.workspace import materialize
 
 CURATED_LINE = struct_of(FACT, arrived_at=TIMESTAMP)
+HELD_VERSION = struct_of(dt=DATE, staged_at=TIMESTAMP, batch_id=LONG, year_no=INT)
 
 
 def curated_lines(lake: Lake) -> DataFrame:
@@ -53,22 +64,38 @@ def loaded_versions(lake: Lake) -> PartitionedTable:
 
 
 def load_versions(lake: Lake, staged: DataFrame, batch_id: int) -> None:
-    """Merge a batch: a newer version replaces its day, the same adds to it, an older is dropped.
+    """Merge a batch: a newer version replaces its day, the same adds files, an older is dropped.
 
-    Rows that an earlier attempt at this batch left behind are taken out first.
+    A small table names each day's version, so no stored line is read. The batch enters itself
+    there before it writes. If it finds that entry, an earlier attempt may have left rows behind,
+    and only then are the stored rows of a day sifted.
     """
-    table = loaded_versions(lake)
-    table.recover()
-    offered = newest_version_times(staged)
-    held = newest_version_times(table.read(partitions_of(offered))).toDF("dt", "held_at")
-    is_wanted = F.col("held_at").isNull() | (F.col("staged_at") >= F.col("held_at"))
-    days = partitions_of(join_days(offered, held, "left").where(is_wanted))
-    arrived = staged.where(among(days)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return current_versions(stored.where(F.col("batch_id") != batch_id).unionByName(arrived))
-
-    table.rewrite(days, merge)
+    table, register = loaded_versions(lake), lake.table("held_versions", HELD_VERSION, "year_no")
+    register.recover()
+    held = register.read().select("dt", F.struct("staged_at", "batch_id").alias("held"))
+    action = (
+        F.when(F.col("held.batch_id") == batch_id, "sift")
+        .when(F.col("staged_at") == F.col("held.staged_at"), "add")
+        .when(F.col("held").isNull() | (F.col("staged_at") > F.col("held.staged_at")), "replace")
+    )
+    stamp = {"batch_id": F.lit(batch_id).cast("long"), "year_no": F.year("dt")}
+    offered = join_days(newest_version_times(staged), held, "left").withColumn("action", action)
+    wanted = materialize(offered.where("action is not null").drop("held").withColumns(stamp))
+    days = dict(wanted.groupBy("action").agg(F.collect_list(F.col("dt").cast("string"))).collect())
+    register.upsert(wanted, ["dt"])
+
+    def arrived(action: str) -> DataFrame:
+        return version_rows(staged.where(among(days[action])), wanted).withColumns(stamp)
+
+    def sifted(stored: DataFrame) -> DataFrame:
+        earlier = version_rows(stored.where(F.col("batch_id") != batch_id), wanted)
+        return earlier.unionByName(arrived("sift").drop("year_no"))
+
+    if "replace" in days:
+        table.replace(arrived("replace"))
+    if "add" in days:
+        table.append(arrived("add"))
+    table.rewrite(days.get("sift", []), sifted)
 
 
 def keep_newest_versions(

@@ -6,11 +6,14 @@ two, and returns the table that the job has kept.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from orderline.functions import object_keys
+from orderline.plans import marts
 from orderline.schemas import FACT_COLUMNS
 from orderline.sources.batches import batches_by_time
 from orderline.sources.lake import Lake
-from orderline.sources.tables import read_table
+from orderline.sources.tables import read_fact, read_table
 from orderline.streaming import lines, notices, sales, uploads
 from orderline.streaming.runner import replay
 
@@ -39,7 +42,20 @@ def stream_load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each folder's latest valid drop, loaded on arrival."""
     lake = Lake.scratch(spark)
     replay(lake, uploads.keep_loading, _history(spark, data_dir, "raw_drops"))
-    return uploads.feed_lines(lake).read().select("feed", *FACT_COLUMNS)
+    return lake.fact.uploaded().select(object_keys.feed("folder").alias("feed"), *FACT_COLUMNS)
+
+
+def stream_notices_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four sales reports after notices have led every announced upload into the fact table."""
+    lake, store = Lake.scratch(spark), read_table(spark, data_dir, "raw_drops")
+    lake.fact.daily.create(read_fact(spark, data_dir))
+    marts.refresh_reports(lake)
+
+    def follow_notices(lake: Lake, arriving: DataFrame) -> list[StreamingQuery]:
+        return uploads.keep_reporting(lake, arriving, store)
+
+    replay(lake, follow_notices, _history(spark, data_dir, "drop_notices"))
+    return marts.published_reports(lake).read()
 
 
 def stream_curate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from orderline.session import SHUFFLE_PARTITIONS, parallelism, scoped_settings
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import WRITE_SETTINGS
+from orderline.workspace import scratch_scope
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[Lake, DataFrame, int], None]
@@ -65,7 +66,8 @@ def start_batches(
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(Lake(batch.sparkSession, lake.root), batch, batch_id)
+        with scratch_scope():
+            handle(Lake(batch.sparkSession, lake.root), batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
     return [start(lake, name, writer, trigger)]

@@ -4,23 +4,28 @@ There is no watermark, since a line counts however late it is. Each batch emits
 of the groups that it touched, and storing a total twice does no harm.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderline.analytics.customers import best_customers
-from orderline.analytics.sales import total_sales
+from orderline.analytics.sales import TOP_N, best_first, total_sales
 from orderline.functions.amounts import parse_amount
 from orderline.functions.dates import line_date, month_label, month_start
+from orderline.operators.ordered import top_per_group
 from orderline.schedule import deadline
-from orderline.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
+from orderline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, struct_of
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable
+from orderline.sources.partitioned import PartitionedTable, partitions_of
 from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start_batches
+from orderline.workspace import materialize
 
 DAY_TOTAL = struct_of(order_dt=DATE, n_rows=LONG, n_late=LONG, total_sales=DOUBLE, year_no=INT)
 CUSTOMER_TOTAL = struct_of(ym=TEXT, customer_id=TEXT, total_sales=DOUBLE)
 BOARD_ENTRY = struct_of(ym=TEXT, sales_rank=INT, customer_id=TEXT, total_sales=DOUBLE)
+CONTENDER = struct_of(CUSTOMER_TOTAL, is_floor=BOOLEAN, place=INT)
+
+N_CONTENDERS = 1000
 
 
 def day_totals(lake: Lake) -> PartitionedTable:
@@ -54,14 +59,48 @@ def keep_day_totals(
     return start_batches(lake, "day_totals", totals, store_day_totals, trigger)
 
 
+def customer_totals(lake: Lake) -> PartitionedTable:
+    """Every monthly total that a customer has had, with its batch. Files are only ever added."""
+    return lake.table("customer_totals", struct_of(CUSTOMER_TOTAL, batch_id=LONG), "ym")
+
+
+def _shortlist(entries: DataFrame) -> DataFrame:
+    """Each month's best entries down to a floor, below which every other customer ranks.
+
+    The floor is the best entry that ever had to be cut, or the one that came with ``entries``.
+    """
+    order = [*best_first("customer_id"), "is_floor"]
+    best = top_per_group(entries, ["ym"], order, N_CONTENDERS + 1, "place")
+    floor = F.min(F.when(F.col("is_floor"), F.col("place"))).over(Window.partitionBy("ym"))
+    return (
+        best.withColumn("floor", F.coalesce(floor, F.lit(N_CONTENDERS + 1)))
+        .where("place <= floor")
+        .selectExpr(*CUSTOMER_TOTAL.names, "place = floor AS is_floor", "place")
+    )
+
+
 def publish_board(lake: Lake, changed: DataFrame, batch_id: int) -> None:
-    """Store the changed totals, and rank the months that they belong to again.
+    """Log the changed totals, and rank them against each month's shortlist of contenders.
 
-    All of a month's totals are ranked, because a refund can let any customer move up.
+    Refunds can let any customer move up. Only if they leave fewer than ten above a month's floor
+    is that month ranked afresh from the log.
     """
-    totals = lake.table("customer_totals", CUSTOMER_TOTAL, "ym")
-    months = totals.upsert(changed, ["ym", "customer_id"])
-    customer_board(lake).replace(best_customers(totals.read(months), "ym"), rebalance=False)
+    log, contenders = customer_totals(lake), lake.table("board_contenders", CONTENDER, "ym")
+    changed = materialize(changed.withColumn("is_floor", F.lit(False)))
+    months = log.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def update(stored: DataFrame) -> DataFrame:
+        unchanged = stored.join(changed, ["ym", "customer_id", "is_floor"], "left_anti")
+        listed = materialize(_shortlist(unchanged.drop("place").unionByName(changed)))
+        thin = partitions_of(listed.where(F.col("is_floor") & (F.col("place") <= TOP_N)), "ym")
+        latest = F.max_by("total_sales", "batch_id").alias("total_sales")
+        everyone = log.read(thin).groupBy("ym", "customer_id").agg(latest)
+        afresh = _shortlist(everyone.withColumn("is_floor", F.lit(False)))
+        return listed.where(~F.col("ym").isin(thin)).union(afresh)
+
+    contenders.rewrite(months, update)
+    certain = contenders.read(months).where("not is_floor")
+    customer_board(lake).replace(best_customers(certain, "ym"), rebalance=False)
 
 
 def keep_customer_board(

@@ -1,4 +1,4 @@
-"""Validating and loading uploads as they arrive."""
+"""Validating and loading uploads as they, or the notices about them, arrive."""
 
 from functools import partial
 
@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderline.functions.object_keys import LANDING, Convention
-from orderline.operators.curation import curate
-from orderline.operators.joins import lookup
-from orderline.operators.uploads import bind_lines, watched_drops, with_text
 from orderline.operators.validation import folder_markers, judge_drops
-from orderline.schemas import BOOLEAN, FACT, LONG, TEXT, TIMESTAMP, struct_of
+from orderline.plans.marts import refresh_reports
+from orderline.plans.upload_loads import load_valid_drops
+from orderline.plans.uploads import Store, handle_notices, store_markers
+from orderline.schemas import BOOLEAN, LONG, TEXT, struct_of
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable, partitions_of
+from orderline.sources.partitioned import PartitionedTable
 from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start_batches
 from orderline.workspace import cached
 
 VERDICT = struct_of(drop_id=LONG, object_key=TEXT, ok=BOOLEAN, message=TEXT, batch_id=LONG)
-ORIGIN = struct_of(feed=TEXT, dropped_at=TIMESTAMP, drop_id=LONG)
-
-_FOLDER = ["feed", "dt"]
 
 
 def verdict_log(lake: Lake) -> PartitionedTable:
@@ -28,14 +25,10 @@ def verdict_log(lake: Lake) -> PartitionedTable:
     return lake.table("verdicts", VERDICT, "batch_id")
 
 
-def feed_lines(lake: Lake) -> PartitionedTable:
-    """Fact rows that remember the feed and the drop they came from."""
-    return lake.table("feed_lines", struct_of(FACT, ORIGIN))
-
-
-def store_markers(lake: Lake, markers: DataFrame, batch_id: int) -> None:
+def mark_batch(lake: Lake, markers: DataFrame, batch_id: int) -> None:
     """Upsert the markers that a batch changed. They hold totals, so a repeat changes nothing."""
-    lake.markers.upsert(markers, ["folder"])
+    with cached(markers):
+        store_markers(lake, markers)
 
 
 def keep_markers(
@@ -43,20 +36,7 @@ def keep_markers(
 ) -> list[StreamingQuery]:
     """Keep one marker per folder for its latest drop, in whatever order the drops arrive."""
     markers = folder_markers(judge_drops(drops, convention))
-    return start_batches(lake, "markers", markers, store_markers, trigger)
-
-
-def _newer_drops(offered: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Each folder's latest ``offered`` drop, unless its ``loaded`` lines are at least as new."""
-    latest = F.max(F.struct("dropped_at", "drop_id"))
-    held = loaded.select("dt", *ORIGIN.names).distinct().groupBy(_FOLDER).agg(latest.alias("held"))
-    return (
-        offered.groupBy(_FOLDER)
-        .agg(latest.alias("offered"))
-        .join(held, _FOLDER, "left")
-        .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
-        .select(*_FOLDER, "offered.drop_id")
-    )
+    return start_batches(lake, "markers", markers, mark_batch, trigger)
 
 
 def load_batch(
@@ -66,18 +46,9 @@ def load_batch(
 
     A repeated batch finds nothing newer, and so writes no rows.
     """
-    table = feed_lines(lake)
-    table.recover()
     with cached(judge_drops(drops, convention).withColumn("batch_id", F.lit(batch_id))) as verdicts:
         verdict_log(lake).replace(verdicts, rebalance=False)
-        valid = verdicts.where(F.col("ok") & F.col("dt").isNotNull())
-        with cached(_newer_drops(valid, table.read(partitions_of(valid)))) as newer:
-            files = with_text(watched_drops(drops, convention).join(newer, "drop_id", "left_semi"))
-            lines = curate(bind_lines(files, ["dt", *ORIGIN.names]), keep=ORIGIN.names)
-            table.rewrite(
-                partitions_of(newer),
-                lambda stored: lookup(stored, newer, _FOLDER, "left_anti").unionByName(lines),
-            )
+        load_valid_drops(lake, drops, verdicts)
 
 
 def keep_loading(
@@ -85,4 +56,23 @@ def keep_loading(
 ) -> list[StreamingQuery]:
     """Load uploads as they come. A corrected file replaces its feed's day; a broken one cannot."""
     handle = partial(load_batch, convention=convention)
-    return start_batches(lake, "feed_lines", drops, handle, trigger)
+    return start_batches(lake, "uploads", drops, handle, trigger)
+
+
+def keep_reporting(
+    lake: Lake,
+    notices: DataFrame,
+    store: Store,
+    convention: Convention = LANDING,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> list[StreamingQuery]:
+    """Validate and load the files that notices announce, and publish the reports after each batch.
+
+    Unlike a stream of files, this also sees empty files and corrections under the same key.
+    """
+
+    def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+        handle_notices(lake, batch, store, convention, load=True)
+        refresh_reports(lake)
+
+    return start_batches(lake, "reports", notices, handle, trigger)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ _WRITE_SETTINGS = {
 }
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.mode("append").parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables[table] = path
+    _scope.get([]).append(table)
     return table
 
 
@@ -72,11 +75,19 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a ``with`` block. Lost blocks are computed again.
+def scratch_scope() -> Iterator[None]:
+    """Free every table that is materialized inside a ``with`` block when the block ends."""
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        release(*_scope.get())
+        _scope.reset(token)
 
-    Unlike :func:`materialize` this leaves nothing behind, so a stream can use it in every batch.
-    """
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a ``with`` block. Lost blocks are computed again."""
     try:
         yield rows.persist()
     finally:

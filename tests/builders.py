@@ -3,8 +3,9 @@
 import csv
 import io
 import json
+import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -90,9 +91,11 @@ def notice(notice_id: int, at: float, *elements: object) -> dict:
     return {"notice_id": notice_id, "sent_at": minute(at), "payload": payload}
 
 
-def write_file(path: Path, content: str | bytes) -> None:
+def write_file(path: Path, content: str | bytes, modified_at: datetime | None = None) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)
+    if modified_at:
+        os.utime(path, (0, modified_at.replace(tzinfo=UTC).timestamp()))
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -114,3 +117,8 @@ def data_files(table_path: str) -> dict[str, set[str]]:
 def changed_partitions(table_path: str, before: Mapping[str, set[str]]) -> set[str]:
     after = data_files(table_path)
     return {name for name in {*before, *after} if before.get(name) != after.get(name)}
+
+
+def all_files(table_path: str) -> set[Path]:
+    """The data files at any depth below a table's folder."""
+    return set(Path(table_path).rglob("part-*"))

@@ -3,10 +3,22 @@
 import pytest
 
 from orderline.cli import main
-from orderline.schemas import RAW_DAY_LINES, STAGED_LINES
+from orderline.plans.marts import published_reports
+from orderline.schemas import DROP_NOTICES, RAW_DAY_LINES, STAGED_LINES
+from orderline.sources.lake import Lake
 from orderline.streaming.sales import day_totals
-from orderline.streaming.uploads import feed_lines
-from tests.builders import SHORT_HEADER, frame, key, line, minute, valid_body, write_file
+from tests.builders import (
+    SHORT_HEADER,
+    element,
+    fact,
+    frame,
+    key,
+    line,
+    minute,
+    notice,
+    valid_body,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -54,6 +66,10 @@ def test_a_rejected_day_and_a_malformed_date_end_with_an_error(run, lake, tmp_pa
     write_file(tmp_path / "master.csv", "Order Date\n1/4/2015\n")
     with pytest.raises(SystemExit, match="Missing columns"):
         run("run-day", lake.root, tmp_path / "master.csv", "2015-01-04")
+    run("curate", lake.root)
+    with pytest.raises(SystemExit, match="Missing columns"):
+        run("load", lake.root, "2015-01-04")
+    assert lake.fact.read().isEmpty()
     with pytest.raises(SystemExit, match="2015-01-05: rejected: No data rows found"):
         run("validate", lake.root, "2015-01-05")
     with pytest.raises(SystemExit, match="2"):
@@ -67,16 +83,38 @@ def test_a_landing_folder_loads_alike_in_a_batch_and_as_a_stream(run, lake, tmp_
     run("watch", lake.root, landing)
     assert sorted(row.ok for row in lake.markers.read().collect()) == [False, True]
     assert "No data rows found" in run("uploads", "validate", lake.root, landing)
-    assert "1 day(s)" in run("uploads", "load", lake.root, landing)
-    for table in (lake.fact, feed_lines(lake)):
+    assert "3.0" in run("query", "daily_sales", lake.root)
+    assert "0 day(s)" in run("uploads", "load", lake.root, landing)
+    other = Lake(lake.spark, str(tmp_path / "other"))
+    assert "1 day(s)" in run("uploads", "load", other.root, landing)
+    for table in (lake.fact, other.fact):
         assert sorted(row.order_id for row in table.read().collect()) == ["A", "B"]
 
 
+def test_notices_bring_overwritten_and_empty_files_to_the_reports(run, spark, lake, tmp_path):
+    def total_after(number, files):
+        for name, body in files.items():
+            write_file(tmp_path / "landing" / name, body, minute(0))
+        sent = [notice(number, 0, *map(element, [*files, key("gone")]))]
+        frame(spark, DROP_NOTICES, sent).write.parquet(lake.path("notices"), mode="append")
+        run("follow", lake.root, tmp_path / "landing", lake.path("notices"))
+        return published_reports(lake).read(["monthly"]).first().total_sales
+
+    write_file(tmp_path / "landing" / key("quiet"), valid_body("unannounced"))
+    assert total_after(1, {key("a [b] 5%"): valid_body("A"), key("empty"): b""}) == 1.5
+    lake.fact.daily.create(fact(spark, [line(4, sales=10.0)]))
+    assert total_after(2, {key("a [b] 5%"): valid_body("B", "C")}) == 13
+    shown = run("folders", lake.root)
+    assert all(text in shown for text in ("No data rows", "no such key", "Validated 2 rows"))
+    assert "quiet" not in shown
+
+
 def test_a_stage_and_an_inbox(run, spark, lake):
     stage = lake.table("stage", STAGED_LINES)
     stage.create(frame(spark, STAGED_LINES, [line(file_name="a.parquet", staged_at=minute(0))]))
     assert "1 day(s)" in run("load-stage", lake.root, stage.path)
     assert "1 in the day" in run("load-stage-day", lake.root, stage.path, "2015-01-04")
+    assert "removed" in run("roll-back", lake.root, "2015-01-01 00:00:00")
 
     arrived = frame(spark, RAW_DAY_LINES, [{"order_date": "1/4/2015", "sales": "2"}])
     arrived.write.parquet(lake.path("inboxes/raw_day_lines"))

@@ -23,12 +23,12 @@ NO_DELAY = Retry(delay=0)
 
 
 def test_running_a_day_again_gives_the_same_table_and_spares_other_days(spark, lake):
-    lake.fact.create(fact(spark, [line(3), line(4, order_id="stale")]))
-    before = data_files(lake.fact.path)
+    lake.fact.daily.create(fact(spark, [line(3), line(4, order_id="stale")]))
+    before = data_files(lake.fact.daily.path)
     rows = master(spark, ["1/4/2015", "01/04/2015", "1/5/2015"]).drop("ship_date")
     assert [daily.run_day(lake, rows, "2015-01-04") for _ in range(2)] == ["loaded", "loaded"]
 
-    assert changed_partitions(lake.fact.path, before) == {"2015-01-04"}
+    assert changed_partitions(lake.fact.daily.path, before) == {"2015-01-04"}
     loaded = lake.fact.read(["2015-01-04"]).collect()
     assert sorted(row.order_id for row in loaded) == ["O-0", "O-1"]
     assert {(row.order_date_key, row.ship_date_key, row.postal_code) for row in loaded} == {
@@ -38,8 +38,8 @@ def test_running_a_day_again_gives_the_same_table_and_spares_other_days(spark, l
 
 
 def test_a_day_without_rows_or_with_a_bad_file_changes_nothing(spark, lake):
-    lake.fact.create(fact(spark, [line(3), line(4)]))
-    before = data_files(lake.fact.path)
+    lake.fact.daily.create(fact(spark, [line(3), line(4)]))
+    before = data_files(lake.fact.daily.path)
     rows = master(spark, ["1/4/2015"])
     assert daily.run_day(lake, rows, "2015-01-03") == "skipped"
     assert daily.run_day(lake, rows.drop("sales"), "2015-01-04") == "rejected"
@@ -47,7 +47,7 @@ def test_a_day_without_rows_or_with_a_bad_file_changes_nothing(spark, lake):
         daily.run_day(lake, rows, "2015-01-04/..")
 
     assert lake.day_markers.read().first().message == "Missing columns: ['sales']"
-    assert data_files(lake.fact.path) == before and not lake.curated.holds()
+    assert data_files(lake.fact.daily.path) == before and not lake.curated.holds()
 
 
 def test_a_raw_day_is_judged_by_its_worst_file(lake):
@@ -75,7 +75,7 @@ def test_a_raw_day_is_judged_by_its_worst_file(lake):
 
 @pytest.mark.parametrize("validated", [{"2015-01-04": 2}, {"2015-01-04": 1, "2015-01-05": 1}])
 def test_the_final_check_notices_missing_rows(spark, lake, validated):
-    lake.fact.create(fact(spark, [line(4)]))
+    lake.fact.daily.create(fact(spark, [line(4)]))
     with pytest.raises(RowCountMismatch):
         daily.check_loaded(lake, validated)
 
@@ -116,7 +116,7 @@ def test_a_stopped_backfill_resumes_from_its_record(spark, lake, state, n_finish
         if (progress.part_no, progress.state) == (2, state):
             break
     finished = partitions_of(backfill.finished_days(lake))
-    zones = [lake.raw.path, lake.curated.path, lake.fact.path]
+    zones = [lake.raw.path, lake.curated.path, lake.fact.daily.path]
     before = [data_files(path) for path in zones]
 
     days = backfill.backfill(lake, rows)
@@ -128,7 +128,7 @@ def test_a_stopped_backfill_resumes_from_its_record(spark, lake, state, n_finish
 
 
 def test_each_report_is_published_in_its_own_folder(spark, lake):
-    lake.fact.create(fact(spark, [line(4)]))
+    lake.fact.daily.create(fact(spark, [line(4)]))
     marts.publish_reports(lake)
     folders = data_files(lake.path("reports"))
     assert set(folders) == {"daily", "monthly", "top_states", "top_customers"}

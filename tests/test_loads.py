@@ -8,11 +8,13 @@ import pytest
 
 from orderline.analytics.dimensions import products
 from orderline.operators import repairs
-from orderline.plans import loads, maintenance, marts
-from orderline.plans.queries import fact_compaction
+from orderline.plans import history, loads, maintenance, marts
+from orderline.plans.queries import fact_compaction, postal_code_repair
+from orderline.plans.retries import Retry
 from orderline.quality.fact import EmptyDays, check_day, check_days
 from orderline.schedule import InvalidRunDate
 from orderline.schemas import STAGE_FILES, STAGED_LINES
+from orderline.sources.lake import Lake
 from orderline.sources.partitioned import partition_sizes
 from orderline.sources.tables import read_table
 from orderline.sql_specs import sql_spec
@@ -25,6 +27,7 @@ from tests.builders import (
     line,
     minute,
     shuffled_batches,
+    write_tables,
 )
 from tests.comparison import assert_matches_spec, assert_same_rows, sql_rows
 
@@ -65,10 +68,10 @@ def test_aborted_days_are_reported_and_left_out_whole(spark, lake):
 
 
 def test_the_loader_answers_each_call(spark, lake):
-    lake.fact.create(fact(spark, [line(3), line(4)]))
+    lake.fact.daily.create(fact(spark, [line(3), line(4)]))
     stage = staged(spark, [line(4), line(4), line(4, staged_at=minute(-5)), line(5)])
     calls = ["2015-01-04", "2015-01-03", "../2015-01-05"]
-    assert [tuple(loads.call_loader(lake.fact, stage, text)) for text in calls] == [
+    assert [tuple(loads.call_loader(lake.fact.daily, stage, text)) for text in calls] == [
         ("2015-01-04", "OK: loaded 2015-01-04", 2, 2),
         ("2015-01-03", "OK: loaded 2015-01-03", 0, 1),
         ("../2015-01-05", "Rejected: invalid run date", 0, None),
@@ -78,22 +81,22 @@ def test_the_loader_answers_each_call(spark, lake):
 
 def test_an_order_that_moved_leaves_its_old_day_empty(spark, lake):
     rows = [line(2, order_id="stays"), line(3), line(None), line(4, order_id=None)]
-    lake.fact.create(fact(spark, rows))
-    untouched = data_files(lake.fact.path)["2015-01-02"]
+    lake.fact.daily.create(fact(spark, rows))
+    untouched = data_files(lake.fact.daily.path)["2015-01-02"]
     stage = staged(spark, [line(4), line(4), line(9, staged_at=minute(-1))])
-    assert loads.upsert_orders(lake.fact, stage) == ["2015-01-03", "2015-01-04", None]
-    assert loads.upsert_orders(lake.fact, stage) == ["2015-01-04"]
+    assert loads.upsert_orders(lake.fact.daily, stage) == ["2015-01-03", "2015-01-04", None]
+    assert loads.upsert_orders(lake.fact.daily, stage) == ["2015-01-04"]
     assert partition_sizes(lake.fact.read()) == {"2015-01-02": 1, "2015-01-04": 3}
-    assert data_files(lake.fact.path)["2015-01-02"] == untouched
+    assert data_files(lake.fact.daily.path)["2015-01-02"] == untouched
 
 
 def test_a_double_load_is_undone_once_and_recorded(spark, lake):
     one_load = [line(4), line(4), line(4, order_id="B")]
-    lake.fact.create(fact(spark, [*one_load * 3, line(3), line(3), line(3, order_id="B")]))
-    before = data_files(lake.fact.path)
+    lake.fact.daily.create(fact(spark, [*one_load * 3, line(3), line(3), line(3, order_id="B")]))
+    before = data_files(lake.fact.daily.path)
     maintenance.repair_double_loads(lake)
     assert maintenance.repair_double_loads(lake).count() == 0
-    assert changed_partitions(lake.fact.path, before) == {"2015-01-04"}
+    assert changed_partitions(lake.fact.daily.path, before) == {"2015-01-04"}
     assert partition_sizes(lake.fact.read()) == {"2015-01-03": 3, "2015-01-04": 3}
     assert spark.read.parquet(lake.path("load_repairs")).collect() == [(january(4), 3, 6)]
 
@@ -106,7 +109,7 @@ def test_value_repairs_rewrite_only_damaged_days_and_lose_nothing(spark, lake):
         ("n/a", None, 20160231): ("n/a", 20150104, 20160231),
     }
     rows = [line(4, **dict(zip(columns, values))) for values in damaged]
-    lake.fact.create(fact(spark, [*rows, line(3, **dict(zip(columns, sound)))]))
+    lake.fact.daily.create(fact(spark, [*rows, line(3, **dict(zip(columns, sound)))]))
     repair = {**repairs.postal_codes(), **repairs.date_keys()}
     assert maintenance.repair_values(lake.fact, repair) == ["2015-01-04"]
     assert maintenance.repair_values(lake.fact, repair) == []
@@ -114,14 +117,14 @@ def test_value_repairs_rewrite_only_damaged_days_and_lose_nothing(spark, lake):
 
 
 def test_compaction_merges_only_scattered_days_and_keeps_every_row(spark, lake):
-    lake.fact.append(fact(spark, [line(3), line(4), line(None)]))
-    first_files = data_files(lake.fact.path)
-    lake.fact.append(fact(spark, [line(4), line(None, sales=float("nan"))]))
-    assert first_files["2015-01-04"] < data_files(lake.fact.path)["2015-01-04"]
+    lake.fact.daily.append(fact(spark, [line(3), line(4), line(None)]))
+    first_files = data_files(lake.fact.daily.path)
+    lake.fact.daily.append(fact(spark, [line(4), line(None, sales=float("nan"))]))
+    assert first_files["2015-01-04"] < data_files(lake.fact.daily.path)["2015-01-04"]
 
     rows = lake.fact.read().collect()
-    assert maintenance.compact(lake.fact).where("compacted").count() == 2
-    files = data_files(lake.fact.path)
+    assert maintenance.compact(lake.fact.daily).where("compacted").count() == 2
+    files = data_files(lake.fact.daily.path)
     assert files["2015-01-03"] == first_files["2015-01-03"]
     assert [len(names) for names in files.values()] == [1, 1, 1]
     assert_same_rows(lake.fact.read().collect(), rows)
@@ -135,9 +138,10 @@ def test_the_compaction_report_has_each_days_rows_and_sales(spark, odd_dir):
     assert {row.files_after for row in report} == {1}
 
 
-def test_the_product_table_does_not_depend_on_how_the_master_is_batched(spark, lake, odd_dir):
-    for batch in shuffled_batches(read_table(spark, odd_dir, "master_lines")):
-        marts.merge_products(lake, batch)
+def test_the_product_table_depends_on_neither_batches_nor_retries(spark, lake, odd_dir):
+    batches = shuffled_batches(read_table(spark, odd_dir, "master_lines"))
+    for number in (0, 1, 1, 2):
+        marts.merge_products(lake, batches[number], number)
     assert_matches_spec(products(marts.product_table(lake).read()), "product_dimension", odd_dir)
 
 
@@ -147,3 +151,41 @@ def test_the_strict_check_fails_on_a_day_without_rows(spark):
     assert check_day(rows, "2015-01-09").collect() == [(january(9), 0, 0)]
     with pytest.raises(EmptyDays, match="2015-01-03"):
         check_days(rows, strict=True)
+
+
+def test_the_postal_code_query_stores_the_repaired_table(spark, lake, tmp_path, monkeypatch):
+    codes = {"1234.0": "01234", " 501 ": "00501", "n/a": "n/a", "12345-6789": "12345-6789"}
+    tables = write_tables(tmp_path, {"fact_order_line": [line(postal_code=c) for c in codes]})
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    postal_code_repair(spark, tables)
+    assert sorted(row.postal_code for row in lake.fact.read().collect()) == sorted(codes.values())
+
+
+def orders_by_day(lake):
+    return sorted((row.dt.day, row.order_id) for row in lake.fact.read().collect())
+
+
+@pytest.mark.parametrize("stops_before", ["started", "done", "undone"])
+def test_a_rollback_restores_each_day_even_if_a_job_stops(spark, lake, monkeypatch, stops_before):
+    lake.fact.daily.create(fact(spark, [line(day, order_id="first") for day in (2, 3, 4)]))
+    versions = [(2, 1), (3, 1), (3, 6), (3, 7), (4, 6), (5, 6)]
+    stage = staged(spark, [line(day, order_id=f"v{n}", staged_at=minute(n)) for day, n in versions])
+    mark, failures = history._mark, [ConnectionError()]
+
+    def flaky_mark(lake, entries, state):
+        if state == stops_before and failures:
+            raise failures.pop()
+        mark(lake, entries, state)
+
+    monkeypatch.setattr(history, "_mark", flaky_mark)
+    Retry(delay=0).run(history.load_with_history, lake, stage)
+    assert orders_by_day(lake) == [(2, "v1"), (3, "v7"), (4, "v6"), (5, "v6")]
+    before = data_files(lake.fact.daily.path)
+    Retry(delay=0).run(history.roll_back, lake, minute(1))
+    assert orders_by_day(lake) == [(2, "v1"), (3, "v1"), (4, "first")] and not failures
+    assert "2015-01-02" not in changed_partitions(lake.fact.daily.path, before)
+
+    restored = data_files(lake.fact.daily.path)
+    assert {row.outcome for row in history.roll_back(lake, minute(1)).collect()} == {"untouched"}
+    assert history.load_with_history(lake, stage) == []
+    assert data_files(lake.fact.daily.path) == restored

@@ -1,5 +1,6 @@
 """Tables stored by day: what a write touches, and what is left when it fails."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,8 @@ from tests.builders import changed_partitions, data_files, fact, line, write_fil
 
 @pytest.fixture
 def table(spark, lake):
-    lake.fact.create(fact(spark, [line(3), line(4), line(4), line(None)]))
-    return lake.fact
+    lake.fact.daily.create(fact(spark, [line(3), line(4), line(4), line(None)]))
+    return lake.fact.daily
 
 
 def lopsided_days(spark):
@@ -72,10 +73,28 @@ def test_a_rewrite_that_stops_while_replacing_files_is_finished_later(table, mon
     assert data_files(table.path) == recovered
 
 
+def test_a_replace_that_died_between_deleting_a_day_and_moving_it_in_is_finished(table):
+    staging = Path(table.path, ".spark-staging-of-a-dead-job")
+    write_file(staging / "_SUCCESS", "")
+    Path(table.path, "dt=2015-01-04").rename(staging / "dt=2015-01-04")
+    for _ in range(2):
+        table.recover()
+        assert partition_sizes(table.read()) == {"2015-01-03": 1, "2015-01-04": 2, None: 1}
+
+
+def test_no_small_day_of_several_years_is_split_along_with_a_huge_one(spark):
+    day = F.date_from_unix_date(F.when(F.col("id") % 5 == 0, F.col("id") / 5 % 1999).otherwise(7).cast("int"))
+    rows = spark.range(0, 60_000, 1, 6).select(day.alias("dt"), F.hex("id"))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        placed = partitioned.rebalanced(rows).select("*", F.spark_partition_id()).collect()
+    tasks = Counter(day for day, _ in {(row[0], row[2]) for row in placed})
+    assert len(tasks) == 1999 and [day.day for day, n_tasks in tasks.items() if n_tasks > 1] == [8]
+
+
 def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, lake):
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
-        lake.fact.create(lopsided_days(spark))
-    files = data_files(lake.fact.path)
+        lake.fact.daily.create(lopsided_days(spark))
+    files = data_files(lake.fact.daily.path)
     assert len(files["2015-01-03"]) == 1 and len(files["2015-01-04"]) > 1
     assert lake.fact.read().count() == 30_000
 
@@ -83,8 +102,8 @@ def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, la
 def test_known_sizes_split_only_the_huge_day(spark, lake, monkeypatch):
     monkeypatch.setattr(partitioned, "SMALL_FILE_ROWS", 1000)
     sizes = {"2015-01-03": 30, "2015-01-04": 29_970}
-    lake.fact.replace(spread_by_size(lopsided_days(spark), sizes), rebalance=False)
-    files = data_files(lake.fact.path)
+    lake.fact.daily.replace(spread_by_size(lopsided_days(spark), sizes), rebalance=False)
+    files = data_files(lake.fact.daily.path)
     assert len(files["2015-01-03"]) == 1 and len(files["2015-01-04"]) > 1
     assert partition_sizes(lake.fact.read()) == sizes
 

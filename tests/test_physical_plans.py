@@ -1,6 +1,7 @@
 """What the jobs rely on to stay fast on large tables, as seen in their physical plans."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from orderline.quality.uploads import ragged_records
 from orderline.schedule import within
 from orderline.session import SKEW_SETTINGS, scoped_settings
 from orderline.sources.tables import read_fact, read_table
-from tests.builders import fact, line
+from tests.builders import fact, line, valid_body, write_file
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_a_ranking_per_group_is_cut_before_its_shuffle(spark, odd_dir, plan):
 
 
 def test_days_prune_the_folders_of_the_fact_table(spark, lake, odd_dir, plan):
-    lake.fact.create(fact(spark, [line(3), line(4)]))
+    lake.fact.daily.create(fact(spark, [line(3), line(4)]))
     staged = read_table(spark, odd_dir, "staged_lines")
     in_range = lake.fact.read().where(within("2015-01-04", None))
     for rows in (in_range, reconcile(staged, lake.fact.read())):
@@ -59,6 +60,13 @@ def test_uploads_are_read_in_place_and_in_the_jvm(spark, odd_dir, plan, job):
     assert "EqualTo(bucket,landing)" in text
 
 
+def test_raw_text_is_read_once_and_neither_sorted_nor_shuffled(lake, plan):
+    write_file(Path(lake.raw.path, "dt=2015-01-04/a.csv"), valid_body("A"))
+    raw = lake.raw.open()
+    for text in map(plan, (raw.files(), raw.lines())):
+        assert [count_nodes(text, name) for name in ("Scan", "Sort", "Exchange")] == [1, 0, 0]
+
+
 def test_choosing_versions_shuffles_no_lines(spark, odd_dir, plan):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         text = plan(current_versions(read_table(spark, odd_dir, "staged_lines")))

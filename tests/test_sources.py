@@ -1,5 +1,7 @@
 """Reading and writing CSV, landing folders and stages. Damaged files are made up for the tests."""
 
+import csv
+import io
 from itertools import product
 from pathlib import Path
 from random import Random
@@ -12,7 +14,7 @@ from orderline.session import scoped_settings
 from orderline.sources.batches import batches_by_time
 from orderline.sources.csv_files import read_master, write_csv
 from orderline.sources.listing import list_stage, read_uploads
-from tests.builders import csv_text, data_files, fact, frame, january, key, line, write_file
+from tests.builders import csv_text, data_files, fact, frame, january, key, line, minute, write_file
 from tests.comparison import assert_same_rows
 
 
@@ -48,13 +50,50 @@ def test_a_huge_master_is_read_in_blocks_that_cut_records(spark, tmp_path, monke
     text = line_end + header + stray_quote + csv_text(rows, lineterminator=line_end)
     write_file(tmp_path / "master.csv", text)
 
-    monkeypatch.setattr("orderline.sources.csv_files.LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr("orderline.sources.csv_records.WHOLE_FILE_BYTES", 1000)
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         master = read_master(spark, str(tmp_path / "master.csv"))
     assert master.columns == ["order_id", "No. of\npieces", "sales"]
     assert_same_rows(master.collect(), [*rows, ("7", '12" ruler', "x")])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 700, 1 << 20])
+def test_any_mix_of_line_ends_reads_as_in_python(spark, lake, monkeypatch, whole_file_bytes):
+    random, folder = Random(2), Path(lake.raw.path, "dt=2015-01-04")
+    values, expected = ["plain", "", "a,b", '"', "\r", "two\nlines", "x\r\n", "Order ID"], []
+    for number, line_ends in enumerate([["\n"], ["\r\n"], ["\n", "\r\n", "\n\r\n"]] * 2):
+        records = [random.choices(values, k=2) for _ in range(2 + 20 * number)]
+        lines = [csv_text([record])[:-2] for record in [["Order ID", "Sales"]] * 2 + records]
+        text = "".join(line + random.choice(line_ends) for line in lines)
+        write_file(folder / f"{number}.csv", "\ufeff" * (number % 2) + text)
+        read = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [[value or None for value in record] for record in read][1:]
+
+    monkeypatch.setattr("orderline.sources.csv_records.WHOLE_FILE_BYTES", whole_file_bytes)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_same_rows(read_master(spark, str(folder)).collect(), expected)
+        raw = lake.raw.open()
+        assert_same_rows(raw.lines(["order_id", "sales"]).drop("dt").collect(), expected)
+        assert sum(file.n_records for file in raw.files().collect()) == len(expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
+def test_bare_returns_and_another_header_are_refused(spark, lake, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("orderline.sources.csv_records.WHOLE_FILE_BYTES", whole_file_bytes)
+    file = Path(lake.raw.path, "dt=2015-01-04/a.csv")
+    write_file(file, "Order ID,Sales\rA,1\rB,2\r")
+    with pytest.raises(ValueError, match="CR alone"):
+        read_master(spark, str(file), multiline=False)
+    with pytest.raises(Exception, match="CR alone"):
+        lake.raw.open().lines().collect()
+
+    write_file(file, "Order ID,Sales\nA,1\n")
+    assert read_master(spark, str(file), multiline=False).collect() == [("A", "1")]
+    write_file(file.with_name("b.csv"), "Sales,Order ID\n2,B\n")
+    with pytest.raises(Exception, match="same header"):
+        read_master(spark, str(file.parent), multiline=False).collect()
+
+
 def test_writing_csv_spares_an_existing_folder(spark, tmp_path):
     write_file(tmp_path / "precious", "x")
     with pytest.raises(AnalysisException):
@@ -96,11 +135,12 @@ def test_a_landing_folder_shows_empty_files_and_odd_names(spark, tmp_path):
     assert len({row.drop_id for row in drops}) == 3 and all(row.dropped_at for row in drops)
 
 
-def test_a_stage_listing_counts_empty_and_stray_files(spark, tmp_path):
-    for name, size in {"a.parquet": 7, "b.parquet": 0, "c.parquet.tmp": 5}.items():
-        write_file(tmp_path / "dt=2015-01-04" / name, "x" * size)
-    (day,) = summarise_files(list_stage(spark, str(tmp_path))).drop("last_modified").collect()
-    assert tuple(day) == (january(4), 3, 2, 1, 7)
+def test_a_stage_listing_counts_empty_hidden_and_stray_files(spark, tmp_path):
+    sizes = {"a.parquet": 7, "c.parquet.tmp": 5, "_SUCCESS": 0, ".a.crc": 2, "b.parquet": 0}
+    for number, (name, size) in enumerate(sizes.items()):
+        write_file(tmp_path / "dt=2015-01-04" / name, "x" * size, minute(number))
+    (day,) = summarise_files(list_stage(spark, str(tmp_path))).collect()
+    assert tuple(day) == (january(4), 5, 2, 2, 7, minute(4))
 
 
 def test_batches_hold_every_row_once_and_come_oldest_first(spark):

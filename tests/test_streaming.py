@@ -1,15 +1,18 @@
 """Streams under the worst conditions: odd rows in no order, restarts, and a repeated batch."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from orderline.catalog import QUERIES
+from orderline.plans.uploads import handle_notices
 from orderline.schemas import DROP_NOTICES, FACT, RAW_DAY_LINES, RAW_DROPS, STAGED_LINES
 from orderline.streaming import lines, notices, queries, sales, uploads
 from orderline.streaming.runner import replay
 from tests.builders import (
+    all_files,
     changed_partitions,
     data_files,
     drop,
@@ -50,7 +53,6 @@ def test_arrival_order_and_a_repeated_batch_do_not_matter(spark, odd_dir, monkey
 
 
 def test_only_a_newer_valid_file_replaces_its_feeds_day(lake):
-    table = uploads.feed_lines(lake)
     next_day = key(day="2015-01-05")
     first = [
         drop(1, valid_body("wrong")),
@@ -58,6 +60,7 @@ def test_only_a_newer_valid_file_replaces_its_feeds_day(lake):
         drop(3, valid_body("next day"), object_key=next_day),
     ]
     deliver(lake, uploads.keep_loading, RAW_DROPS, first)
+    table = lake.fact.parts()[1]
     before = data_files(table.path)
     second = [
         drop(4, valid_body("corrected"), at=5),
@@ -66,13 +69,28 @@ def test_only_a_newer_valid_file_replaces_its_feeds_day(lake):
     ]
     deliver(lake, uploads.keep_loading, RAW_DROPS, second)
 
-    orders = sorted(row.order_id for row in table.read().collect())
+    orders = sorted(row.order_id for row in lake.fact.read().collect())
     assert orders == ["corrected", "next day", "other feed"]
     assert changed_partitions(table.path, before) == {"2015-01-04"}
     assert uploads.verdict_log(lake).read().count() == 6
 
+    stored = all_files(lake.fact.path)
+    deliver(lake, uploads.keep_loading, RAW_DROPS, [drop(7, valid_body("A"), object_key=key("new"))])
+    assert stored < all_files(lake.fact.path) and lake.fact.read().count() == 4
 
-def test_an_older_version_that_comes_late_writes_nothing(lake):
+
+def test_a_changed_marker_rewrites_only_its_day_and_a_new_one_nothing(lake):
+    def drops(at, *keys):
+        return [drop(10 * at + n, b"", at=at, object_key=name) for n, name in enumerate(keys)]
+
+    deliver(lake, uploads.keep_markers, RAW_DROPS, drops(0, key(), key(day="2015-01-05")))
+    before = all_files(lake.markers.path)
+    deliver(lake, uploads.keep_markers, RAW_DROPS, drops(1, key(), key("new", "2015-01-05")))
+    assert {file.parent.name for file in before - all_files(lake.markers.path)} == {"dt=2015-01-04"}
+    assert sorted(row.drop_id for row in lake.markers.read().collect()) == [1, 10, 11]
+
+
+def test_an_older_version_writes_nothing_and_the_current_one_only_adds_files(lake):
     def version(day, at):
         return line(day, file_name="a.parquet", staged_at=minute(at))
 
@@ -81,6 +99,7 @@ def test_an_older_version_that_comes_late_writes_nothing(lake):
     before = data_files(table.path)
     deliver(lake, lines.keep_newest_versions, STAGED_LINES, [version(3, -1), version(4, 0)])
     assert changed_partitions(table.path, before) == {"2015-01-04"}
+    assert before["2015-01-04"] < data_files(table.path)["2015-01-04"]
     assert table.read().count() == 3
 
 
@@ -94,14 +113,20 @@ def test_lines_without_a_day_and_useless_notices_are_quarantined(lake):
     assert notices.useless_notices(lake).read().count() == 1
 
 
-def test_a_refund_lets_the_eleventh_customer_onto_the_board(lake):
+@pytest.mark.parametrize("n_contenders", [10, 1000])
+def test_a_refund_lets_the_eleventh_customer_onto_the_board(lake, monkeypatch, n_contenders):
+    monkeypatch.setattr(sales, "N_CONTENDERS", n_contenders)
+
     def board_after(rows):
         deliver(lake, sales.keep_customer_board, FACT, rows)
         return {row.customer_id for row in sales.customer_board(lake).read().collect()}
 
-    before = board_after([line(customer_id=f"C-{n}", sales=float(n)) for n in range(1, 12)])
+    before = board_after([line(customer_id=f"C-{n}", sales=float(n)) for n in range(-3, 12)])
+    totals = all_files(sales.customer_totals(lake).path)
     after = board_after([line(customer_id="C-11", sales=-11.0)])
     assert (before - after, after - before) == ({"C-11"}, {"C-1"})
+    assert totals < all_files(sales.customer_totals(lake).path)
+    assert board_after([line(customer_id="C--3", sales=9.0)]) - after == {"C--3"}
 
 
 def alerts_after(lake, drops, sent):
@@ -110,6 +135,23 @@ def alerts_after(lake, drops, sent):
     return sorted(row.drop_id for row in notices.alerts(lake).read().collect())
 
 
+def test_a_payload_cannot_close_its_own_envelope_nor_one_element_spoil_another(spark, lake):
+    # The damaged payloads are made up for the test.
+    forged, spoiled, spelled = (json.dumps(element(key(feed))) for feed in "abc")
+    payloads = [
+        f'{{"Records":[{forged}]}}],"x":[1',
+        f'{{"Records":[{spoiled},{{"a":1,"a":2}}]}}',
+        json.dumps({"Records": [spelled]}),
+    ]
+    drops = [drop(number, b"", object_key=key(feed)) for number, feed in enumerate("abc")]
+    sent = [{**notice(number, 1), "payload": text} for number, text in enumerate(payloads)]
+    assert alerts_after(lake, drops, sent) == [0, 2]
+    deliver(lake, notices.keep_notice_log, DROP_NOTICES, sent)
+    answers = handle_notices(lake, frame(spark, DROP_NOTICES, sent), frame(spark, RAW_DROPS, drops))
+    for table in (notices.notice_log(lake).read(), answers):
+        assert table.select("notice_id", "record_no").collect() == [(1, 1)]
+
+
 def test_an_alert_is_withdrawn_when_its_notice_turns_up(lake):
     end_of_january = 27 * 24 * 60 - 10
     assert alerts_after(lake, [drop(1, b"", at=end_of_january)], []) == [1]
