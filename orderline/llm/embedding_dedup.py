@@ -119,7 +119,8 @@ def _search_tile(
     stored, asked = _matrix(members["vector"]), _matrix(queries["vector"])
     tables = index.distance_tables(index.project(_units(asked)), tile["searched"][0].as_py())
     codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8)
-    is_link = candidates(tables, codes.reshape(len(stored), -1), members["error"].to_numpy(), radius)
+    errors = members["error"].to_numpy()
+    is_link = candidates(tables, codes.reshape(len(stored), -1), errors, radius)
 
     # Where both vectors probe the other's list, only the one with the smaller id reports the link.
     member_ids, query_ids = members["node"].to_numpy(), queries["node"].to_numpy()

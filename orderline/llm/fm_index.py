@@ -116,7 +116,8 @@ class FMIndex:
             is_extended &= ranges[0] < ranges[1]
             start = start - is_extended
             is_maximal = ~is_extended | (start == 0)
-            found.append(np.stack([passage, start, stop])[:, is_maximal & (stop - start >= threshold)])
+            is_long = stop - start >= threshold
+            found.append(np.stack([passage, start, stop])[:, is_maximal & is_long])
 
             stop = np.where(is_maximal, np.minimum(stop, start + threshold) - 1, stop)
             start = np.where(is_maximal, stop, start)

@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderline.llm import arrays
@@ -88,7 +88,8 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     keys, *counts = np.hstack(parts)
     order = np.argsort(keys)
     runs = arrays.run_offsets(keys[order])
-    return np.stack([keys[order[runs[:-1]]], *(arrays.part_sums(row[order], runs) for row in counts)])
+    sums = [arrays.part_sums(row[order], runs) for row in counts]
+    return np.stack([keys[order[runs[:-1]]], *sums])
 
 
 def _sum_counts(packed: Iterable[bytes], n_counts: int = 1) -> tuple[np.ndarray, ...]:
@@ -201,7 +202,7 @@ def train_language_model(
 
 
 class _Order:
-    """The counts of one order within a shard. A key is its context times ``size`` plus its token."""
+    """A shard's counts of one order. A key is its context times ``size`` plus its token."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, size: int, discounts: np.ndarray):
         self.keys, self.size, self.discounts = keys, size, discounts
@@ -210,7 +211,8 @@ class _Order:
         # Each array ends in a zero, which is what a failed search finds at position -1.
         self.counts = np.append(counts, 0)
         self.totals = np.append(arrays.part_sums(counts, runs), 0)
-        by_count = [discounts[k] * arrays.part_sums(counts.clip(max=3) == k, runs) for k in (1, 2, 3)]
+        classes = counts.clip(max=3)
+        by_count = [discounts[k] * arrays.part_sums(classes == k, runs) for k in (1, 2, 3)]
         self.freed = np.append(sum(by_count), 0)
 
     def look_up(self, keys: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -247,7 +249,7 @@ def _score_shard(
     ids, is_trained, first, middle, last = np.hstack(asked)
     keys = (middle * size + first) * size + last
     ascending = np.argsort(keys)
-    ids, is_own, keys, last = ids[ascending], is_trained[ascending] > 0, keys[ascending], last[ascending]
+    ids, is_own, keys, last = (column[ascending] for column in (ids, is_trained > 0, keys, last))
     del asked, is_trained, first, middle
 
     probability, weight = 0.0, 1.0
@@ -260,8 +262,8 @@ def _score_shard(
     logs -= math.log(UNKNOWN_SPELLINGS) * (last < FIRST_WORD)
     sums = _summed([np.stack([ids, np.rint(-logs * _LOG_UNITS).astype(np.int64), np.ones_like(ids)])])
     buckets = dict(arrays.groups(_draw(~sums[0], n_buckets)))
-    packed = [_pack_counts(*sums[:, own]) for own in buckets.values()]
-    return pa.table({"bucket": pa.array(buckets, pa.int32()), "sums": pa.array(packed, pa.binary())})
+    packed = pa.array([_pack_counts(*sums[:, own]) for own in buckets.values()], pa.binary())
+    return pa.table({"bucket": pa.array(buckets, pa.int32()), "sums": packed})
 
 
 def _document_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,7 +335,7 @@ def perplexities(
     counts = model.counts.join(F.broadcast(spark.createDataFrame(tasks)), "shard")
     n_buckets = max(spark.sparkContext.defaultParallelism, len(tasks) // _BUCKET_TASKS)
 
-    def by_task(rows: DataFrame):
+    def by_task(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(max(len(tasks), 1), "task").groupBy("task")
 
     def score(wave: int) -> DataFrame:

@@ -96,7 +96,8 @@ def _classified(docs: DataFrame, model: LicenseModel, min_similarity: float) ->
         .select("doc_id", "version", "paragraph", F.col("known").alias("gram"))
         .distinct()
     )
-    logits = [bias + F.zeroifnull(F.sum(F.col("weights")[i])) for i, bias in enumerate(model.biases)]
+    sums = [F.zeroifnull(F.sum(F.col("weights")[i])) for i in range(len(model.families))]
+    logits = [bias + total for bias, total in zip(model.biases, sums)]
     scored = (
         known.join(F.broadcast(weights), "gram", "left")
         .groupBy("doc_id", "version", "paragraph")
@@ -107,12 +108,15 @@ def _classified(docs: DataFrame, model: LicenseModel, min_similarity: float) ->
     probability = 1 / F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x - best))
     likeliest = F.element_at(F.lit(model.families), F.array_position("logits", best).cast("int"))
     is_named = (F.col("probability") >= model.min_probability) & F.col("paragraph").isNotNull()
-    shares = F.transform("templates", lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own))
+    shares = F.transform(
+        "templates", lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)
+    )
     return (
         scored.withColumn("probability", F.round(probability, 6))
         .withColumn("family", F.when(is_named, likeliest).otherwise(UNKNOWN))
         .join(F.broadcast(notices), "family", "left")
-        .select("doc_id", "paragraph", "family", "probability", F.array_max(shares).alias("similarity"))
+        .withColumn("similarity", F.array_max(shares))
+        .select("doc_id", "paragraph", "family", "probability", "similarity")
         .withColumn("confirmed", F.coalesce(F.col("similarity") >= min_similarity, F.lit(False)))
     )
 

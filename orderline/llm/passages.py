@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -239,7 +239,9 @@ def _merged(spans: pa.Table) -> Spans:
     return Spans(*arrays.merge_spans(rows, starts + shifts, stops + shifts))
 
 
-def _fold_echoes(texts: pa.Array, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def _fold_echoes(
+    texts: pa.Array, rows: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
     """One of each group of equal passages in a row, and the distances from it to the others."""
     labels = rows << 32 | texts.dictionary_encode().indices.to_numpy()
     order = np.argsort(labels, kind="stable")
@@ -350,12 +352,12 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch, sharding: Sharding) -> Da
         F.struct(*map(quoted, others)).alias("others"),
     )
 
-    def by(rows: DataFrame, column: str = "block"):
+    def by(rows: DataFrame, column: str = "block") -> GroupedData:
         return rows.repartitionById(n_blocks, column).groupBy(column)
 
     def judged(tallies: DataFrame) -> DataFrame:
-        judge = lambda bucket: _judge_keys(bucket, sharding.crowd)
-        return by(tallies, "bucket").applyInArrow(judge, _VERDICTS)
+        buckets = by(tallies, "bucket")
+        return buckets.applyInArrow(lambda bucket: _judge_keys(bucket, sharding.crowd), _VERDICTS)
 
     def with_blocks(messages: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         return by(numbered).cogroup(by(messages)).applyInArrow(step, schema)

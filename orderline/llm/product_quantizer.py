@@ -70,9 +70,10 @@ class ProductQuantizer:
         Two neighbours in different lists lie on either side of the plane midway between the two
         centroids, so one of them is within half the radius of it. That one probes the other list.
         """
-        distances = _squared_distances(points.astype(float), self.centroids.astype(float))
+        centroids = self.centroids.astype(float)
+        distances = _squared_distances(points.astype(float), centroids)
         beyond_own = distances - distances[np.arange(len(points)), lists, None]
-        apart = _squared_distances(self.centroids[lists].astype(float), self.centroids.astype(float))
+        apart = _squared_distances(centroids[lists], centroids)
         return beyond_own <= radius * np.sqrt(apart.clip(min=0)) + _SLACK / 100
 
     def distance_tables(self, queries: np.ndarray, list_id: int) -> np.ndarray:

@@ -62,7 +62,8 @@ def classify_by_perplexity(
     kept. Other columns are ignored, and an empty table gives an empty result.
     """
     trusted = materialize(trusted_ids.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
-    marked = spread(docs.select("doc_id", "text")).join(broadcast_if_small(trusted), "doc_id", "left")
+    texts = spread(docs.select("doc_id", "text"))
+    marked = texts.join(broadcast_if_small(trusted), "doc_id", "left")
     model = train_language_model(marked.where("is_trusted"), vocabulary_size)
     scores = perplexities(marked, model, "is_trusted", n_waves)
     scored = materialize(lookup(docs.select("doc_id", "lang"), scores, ["doc_id"]))

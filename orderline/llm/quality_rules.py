@@ -123,8 +123,10 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     """The distance between two histograms, from 0 for equal shares to 1; null if one is empty."""
 
     def shares(histogram: Column) -> Column:
-        divided = lambda total: F.transform(histogram, lambda count: count / total)
-        return let(_total(histogram), lambda total: F.when(total > 0, divided(total)))
+        return let(
+            _total(histogram),
+            lambda total: F.when(total > 0, F.transform(histogram, lambda count: count / total)),
+        )
 
     def bits(p: Column, q: Column) -> Column:
         return sum(F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0) for x in (p, q)) / 2

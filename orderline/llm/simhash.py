@@ -23,6 +23,7 @@ from orderline.llm.clusters import clusters
 from orderline.llm.columns import constant_table, text_or_empty
 from orderline.llm.workers import map_slices, spread
 from orderline.operators.joins import broadcast_if_small, lookup
+from orderline.session import tasks_for
 from orderline.workspace import materialize, release
 
 CODE_BITS, COVERING_RADIUS = 31, 1
@@ -104,7 +105,7 @@ def _residents(halves: DataFrame, tile_size: int) -> DataFrame:
 
 
 def close_fingerprints(different: DataFrame, max_distance: int, tile_size: int = 128) -> DataFrame:
-    """Link each ``fingerprint`` to every smaller one within ``max_distance`` bits, at least once."""
+    """Name every smaller fingerprint within ``max_distance`` bits among the ``neighbours``."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     spark, visitor = different.sparkSession, F.col("fingerprint")

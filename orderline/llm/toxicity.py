@@ -50,9 +50,9 @@ def _profile(features: list[str]) -> Column:
     beginnings = {feature[:STEM_LETTERS] for feature in features}
 
     def counts(found: Column) -> Column:
-        times = lambda feature: F.size(found) - F.size(F.array_remove(found, feature))
         different = F.array_distinct(found)
-        return F.map_from_arrays(different, F.transform(different, times))
+        times = F.transform(different, lambda f: F.size(found) - F.size(F.array_remove(found, f)))
+        return F.map_from_arrays(different, times)
 
     def profile(words: Column) -> Column:
         likely = F.filter(words, lambda word: is_among(_stem(word), beginnings))

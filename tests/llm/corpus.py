@@ -46,7 +46,7 @@ def prose(random: Random, n_words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """English documents from ids and texts."""
-    return frame(spark, DOCUMENTS, [(i, text, "en", None, text and len(text) or 0) for i, text in rows])
+    return frame(spark, DOCUMENTS, [(i, text, "en", None, len(text or "")) for i, text in rows])
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

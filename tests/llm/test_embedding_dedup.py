@@ -23,7 +23,7 @@ def plain_groups(rows):
     usable = [
         (place, units(np.array(vector, np.float32).astype(float)), (label, len(vector)))
         for place, (_, vector, label) in enumerate(rows)
-        if label is not None and vector and np.isfinite(np.array(vector, float)).all() and any(vector)
+        if label is not None and any(vector or []) and np.isfinite(np.array(vector, float)).all()
     ]
     links = [
         (one, other)
@@ -41,7 +41,8 @@ def rows():
     centres = random.normal(size=(120, 20))
     chosen = np.concatenate([np.zeros(200, int), random.integers(0, 120, 400)])
     vectors = centres[chosen] + random.normal(scale=0.14, size=(600, 20))
-    labelled = [((v * random.uniform(0.1, 9)).tolist(), int(random.random() < 0.2)) for v in vectors]
+    vectors *= random.uniform(0.1, 9, size=(600, 1))
+    labelled = [(vector.tolist(), int(random.random() < 0.2)) for vector in vectors]
     first, ones = labelled[0][0], [1.0] * 20
     labelled += [labelled[0]] * 30 + [(first, None), (first, None), (first, 7), (first[:5], 0)]
     labelled += [(first + [0.0], 0), (first + [0.01], 0), ([1e30] * 20, 0), ([1e-30] * 20, 0)]
@@ -69,7 +70,8 @@ def test_the_index_has_full_recall_and_yet_rules_out_most_pairs():
     for number in range(50):
         members, queries = lists == number, probes[:, number]
         tables = index.distance_tables(points[queries], number)
-        is_candidate[np.ix_(members, queries)] = candidates(tables, codes[members], errors[members], 0.2)
+        found = candidates(tables, codes[members], errors[members], 0.2)
+        is_candidate[np.ix_(members, queries)] = found
     is_link = vectors @ vectors.T >= 0.98
     assert is_link.sum() > 5000 and (is_candidate | is_candidate.T)[is_link].all()
     assert probes.mean() < 0.25 and is_candidate.mean() < 0.005

@@ -1,4 +1,4 @@
-"""The licence scan on wordings that it was not trained on. All notices are made up for the tests."""
+"""The licence scan on wordings that it has not learnt. All notices are made up for the tests."""
 
 from dataclasses import replace
 from random import Random

@@ -46,7 +46,8 @@ class PlainModel:
         lower, seen = self.probability(gram[1:]), self.after[gram[:-1]]
         discount = lambda count: self.discounts[len(gram)][min(count, 3)]
         own = self.counts[len(gram)][gram]
-        return (own - discount(own) + sum(map(discount, seen)) * lower) / sum(seen) if seen else lower
+        freed = sum(map(discount, seen))
+        return (own - discount(own) + freed * lower) / sum(seen) if seen else lower
 
     def surprise(self, gram):
         return -math.log(self.probability(gram) / UNKNOWN_SPELLINGS ** (gram[-1] < FIRST_WORD))
@@ -61,8 +62,8 @@ def test_sharded_scores_equal_those_of_one_plain_model(spark):
     plain = PlainModel(counts, model.discounts, len(vocabulary))
     assert model.layout.n_shards > 10
     for order, own in plain.counts.items():
-        rare = Counter(own.values())
-        assert model.discounts[order] == pytest.approx(discounts_from(rare[k] for k in (1, 2, 3, 4)))
+        rare = map([*own.values()].count, (1, 2, 3, 4))
+        assert model.discounts[order] == pytest.approx(discounts_from(rare))
     for context in [(START, START), (FIRST_WORD, FIRST_WORD + 1), (2, 2)]:
         total = sum(plain.probability((*context, token)) for token in range(1, len(vocabulary)))
         assert total == pytest.approx(1)
@@ -111,7 +112,7 @@ def test_no_documents_and_no_trusted_ones(spark):
     nobody = frame(spark, "doc_id long", [])
     assert classify_by_perplexity(documents(spark, []), nobody, n_waves=1).collect() == []
     docs = documents(spark, [(1, "some words"), (2, "$$$ ###")])
-    assert [row.kept for row in classify_by_perplexity(docs, nobody, n_waves=1).collect()] == [True] * 2
+    assert classify_by_perplexity(docs, nobody, n_waves=1).where("kept").count() == 2
 
 
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300)), min_size=1))

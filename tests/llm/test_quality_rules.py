@@ -18,7 +18,7 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     times = Counter(windows)
-    n_repeat = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(5)})
+    n_repeat = len({i + k for i, run in enumerate(windows) if times[run] > 1 for k in range(5)})
     counts = len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text)
     failed = len(words) < 10 or 100 * n_repeat > 20 * len(words)
     return *counts, len(lines) - len(set(lines)), n_repeat, failed
@@ -27,7 +27,8 @@ def base_counts(text):
 def test_base_counts_on_odd_rows(spark):
     random = Random(1)
     on_the_limit = "a b c d e " * 2 + " ".join(f"w{n}" for n in range(40))
-    texts = [*ODD_TEXTS, on_the_limit, on_the_limit[:-4], "a a a a a", "a a a a a a", "x\r\nx\nx\n \n "]
+    texts = [*ODD_TEXTS, on_the_limit, on_the_limit[:-4], "a a a a a", "a a a a a a"]
+    texts.append("x\r\nx\nx\n \n ")
     texts += ["".join(random.choices("aab#| \n\n  ", k=200)) for _ in range(30)]
     rows = [*enumerate([*texts, prose(random, 50_000)]), (0, None), (None, "no id")]
     found = apply_quality_rules(with_clashes(documents(spark, rows))).collect()

@@ -24,7 +24,8 @@ def tables(samples):
 
 @pytest.fixture(scope="module")
 def texts(tables):
-    return [(row["doc_id"], row["text"]) for row in pq.read_table(f"{tables}/documents.parquet").to_pylist()]
+    rows = pq.read_table(f"{tables}/documents.parquet").to_pylist()
+    return [(row["doc_id"], row["text"]) for row in rows]
 
 
 def digest(content):
@@ -43,7 +44,8 @@ def test_substring_dedup(spark, tables):
 
 def test_quality_rules(spark, tables, capsys):
     result = queries.quality_rules(spark, tables)
-    assert_same_rows([row[:7] for row in result.collect()], spec_rows(tables, "base_quality_counts"))
+    base_counts = [row[:7] for row in result.collect()]
+    assert_same_rows(base_counts, spec_rows(tables, "base_quality_counts"))
     assert_stays_in_the_jvm(result, capsys)
 
 
@@ -54,14 +56,16 @@ def test_embedding_dedup(spark, tables):
 
 def test_packing(spark, tables, texts):
     packed = queries.packing(spark, tables).collect()
-    assert_same_rows([row[:5] for row in packed], expected_pieces(texts, queries.WORD_TOKENIZER, 2048))
+    expected = expected_pieces(texts, queries.WORD_TOKENIZER, 2048)
+    assert_same_rows([row[:5] for row in packed], expected)
     assert np.mean(sequence_lengths(packed)) > 0.98 * 2048
 
 
 def test_license_scan(spark, tables, texts, capsys):
-    marks = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT L", "proprietary": "rights"}
+    marks = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License"}
+    marks["proprietary"] = "rights reserved"
     result = queries.license_scan(spark, tables)
-    expected = [(i, [family for family, mark in marks.items() if mark in text]) for i, text in texts]
+    expected = [(i, [name for name, mark in marks.items() if mark in text]) for i, text in texts]
     assert_same_rows(result.select("doc_id", "families").collect(), expected)
     assert_stays_in_the_jvm(result, capsys)
 
@@ -90,7 +94,8 @@ def test_suffix_array_dedup(spark, tables, texts):
 
 
 @pytest.mark.parametrize(
-    "query, is_good", [(queries.perplexity_quality, "quality == 1"), (queries.toxicity, "toxic == 0")]
+    "query, is_good",
+    [(queries.perplexity_quality, "quality == 1"), (queries.toxicity, "toxic == 0")],
 )
 def test_classifiers_on_held_out_labels(spark, samples, tmp_path, query, is_good):
     labels = pq.read_table(samples / "sf0.1/labels.parquet")

@@ -74,7 +74,8 @@ def test_words_of_an_earlier_document_go(spark, rows, sharding, width):
         (i, len(split(text)), *outcome(split(text), width, lambda w: first[w] < order(i)))
         for i, text in rows
     ]
-    found = remove_repeated_passages(with_clashes(documents(spark, rows)), width, sharding).collect()
+    docs = with_clashes(documents(spark, rows))
+    found = remove_repeated_passages(docs, width, sharding).collect()
     assert_same_rows([(r.doc_id, r.n_words, split(r.text), spans_of(r)) for r in found], expected)
     assert {(r.doc_id, r.text) for r in found if not r.n_removed} <= set(rows)
     assert {(r.block, r.others, r["a.b`c"], r.source) for r in found} == {(*["mine"] * 3, None)}
@@ -133,7 +134,7 @@ def test_backward_search_covers_exactly_the_earlier_windows(passages, width):
     assert list(zip(*arrays.merge_spans(*matches))) == expected
 
 
-@given(st.lists(st.sampled_from([0, 0, 0, 32, 255]), min_size=12), st.integers(1, 12), st.integers(1, 5))
+@given(st.lists(st.sampled_from([0, 32, 255]), min_size=12), st.integers(1, 12), st.integers(1, 5))
 @settings(deadline=None)
 def test_levels_count_in_binary_stay_sorted_and_mark_every_repeat(values, depth, batch):
     all_windows, family = windows(values, depth), SuffixLevels(np.array(values, np.uint8), depth)

@@ -25,7 +25,8 @@ def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     shingles = [words[i : i + 4] for i in range(max(len(words) - 3, bool(words)))]
     hashes = [xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def plain_groups(rows):

@@ -1,4 +1,4 @@
-"""The stages on a corpus with planted faults. The insult is a nonsense word made up for the tests."""
+"""The stages on a corpus with planted faults. The insult is a word made up for the tests."""
 
 from random import Random
 
@@ -59,7 +59,8 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "stage, kept", [(stages.drop_near_duplicates, [1, 3]), (stages.cut_repeated_passages, [1, 2, 3])]
+    "stage, kept",
+    [(stages.drop_near_duplicates, [1, 3]), (stages.cut_repeated_passages, [1, 2, 3])],
 )
 def test_later_stages_take_null_and_empty_texts_too(spark, stage, kept):
     rows = {1: None, 2: "", 3: "word"}

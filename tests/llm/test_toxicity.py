@@ -15,7 +15,8 @@ LABELS = "doc_id long, toxic int"
 
 
 def graded_text(random, grade, n_insults=3):
-    words = prose(random, random.randint(20, 200)).split() + random.choices(INSULTS[grade], k=n_insults)
+    words = prose(random, random.randint(20, 200)).split()
+    words += random.choices(INSULTS[grade], k=n_insults)
     return " ".join(random.sample(words, len(words)))
 
 
@@ -23,7 +24,8 @@ def test_held_out_grades_are_predicted(spark):
     random = Random(1)
     grades = random.choices(list(INSULTS), [6, 2, 1, 1], k=600)
     docs = with_clashes(documents(spark, enumerate(graded_text(random, grade) for grade in grades)))
-    labels = frame(spark, LABELS, [*enumerate(grades[:450]), (0, None), (None, 1), (9999, 1), (1, 0)])
+    odd_labels = [(0, None), (None, 1), (9999, 1), (1, 0)]
+    labels = frame(spark, LABELS, [*enumerate(grades[:450]), *odd_labels])
     model = train_toxicity(docs, labels, max_labelled=400)
     assert model.grades == list(INSULTS) and model.thresholds == sorted(model.thresholds)
     held_out = score_toxicity(docs.where("doc_id >= 450"), model).collect()
@@ -44,7 +46,8 @@ def test_yes_and_no_labels_give_passing_and_sustained_abuse(spark):
 
 def test_odd_rows_are_scored_by_the_formula_on_their_whole_text(spark):
     model = ToxicityModel({"zonk": 3.0, "blarg*": 2.0}, 0.0, [2.0, 4.0], [0.0, 1.0, 2.0])
-    rows = [*enumerate(ODD_TEXTS), (0, None), (None, prose(Random(3), 30_000) + " Zonk,zonk blargs")]
+    long_text = prose(Random(3), 30_000) + " Zonk,zonk blargs"
+    rows = [*enumerate(ODD_TEXTS), (0, None), (None, long_text)]
     found = score_toxicity(with_clashes(documents(spark, rows)), model).collect()
     assert len(found) == len(rows)
     for row in found:
