@@ -6,7 +6,6 @@ parts, and each product receives the sums of its orders, less its own part in ea
 costs two passes over the order lines, however large an order is.
 """
 
-from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -44,11 +43,12 @@ def _hops(lines: DataFrame, products: DataFrame) -> list[DataFrame]:
         .union(products.selectExpr("number", "number", "-n_orders", "strength", "part"))
     )
     share, base = DAMPING * F.col("weight") / F.col("strength"), (1 - DAMPING) * F.col("part")
-    hops = ends.select("number", "hub", F.lit(1.0), F.lit(0.0)), ends.select("hub", "number", share, base)
-    return [links.toDF("source", "node", "share", "base") for links in hops]
+    inward = ends.select("number", "hub", F.lit(1.0), F.lit(0.0))
+    back = ends.select("hub", "number", share, base)
+    return [links.toDF("source", "node", "share", "base") for links in (inward, back)]
 
 
-def _iterate(hops: Sequence[DataFrame], parts: DataFrame, n_steps: int, broadcast: bool) -> DataFrame:
+def _iterate(hops: list[DataFrame], parts: DataFrame, n_steps: int, broadcast: bool) -> DataFrame:
     """Each node's ``part`` after ``n_steps`` steps."""
     next_part, saved = F.max("base") + F.sum(F.col("share") * F.col("part")), parts
     for step in range(1, n_steps + 1):
@@ -69,7 +69,8 @@ def _iterate(hops: Sequence[DataFrame], parts: DataFrame, n_steps: int, broadcas
 def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SIZE) -> DataFrame:
     """The ``score`` after ``n_steps`` steps of each product that was bought with another."""
     baskets = Baskets.of(fact, tile_size)
-    orders = _numbered(baskets.members.groupBy("order_id").count().where("count > 1"), "order_id", 0)
+    sizes = baskets.members.groupBy("order_id").count()
+    orders = _numbered(sizes.where("count > 1"), "order_id", 0)
     lines = baskets.members.join(orders.withColumnRenamed("number", "hub"), "order_id")
     degrees = F.sum(F.col("count") - 1).alias("strength"), F.count("*").alias("n_orders")
     products = _numbered(lines.groupBy("product_id").agg(*degrees), "product_id", 1)
@@ -79,8 +80,8 @@ def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SI
     hops, broadcast = _hops(lines, start), n_products + orders.count() <= BROADCAST_NODES
     with ExitStack() as caches:
         if broadcast:
-            n_tasks = parallelism(fact.sparkSession)
-            hops = [caches.enter_context(cached(links.repartition(n_tasks, "node"))) for links in hops]
+            by_node = [links.repartition(parallelism(fact.sparkSession), "node") for links in hops]
+            hops = [caches.enter_context(cached(links)) for links in by_node]
             # Only a filled cache tells later plans how it is partitioned.
             hops[0].union(hops[1]).count()
         parts = _iterate(hops, start.selectExpr("number AS node", "part"), n_steps, broadcast)

@@ -108,7 +108,8 @@ def _uploads(lake: Lake, options: Namespace) -> DataFrame | str:
     """Validate, load or salvage the files in a landing folder."""
     convention = _convention(options)
     if options.action == "load":
-        return f"Loaded {len(uploads.load_landing_folder(lake, options.landing, convention))} day(s)"
+        days = uploads.load_landing_folder(lake, options.landing, convention)
+        return f"Loaded {len(days)} day(s)"
     drops = listing.read_uploads(lake.spark, options.landing)
     if options.action == "salvage":
         return uploads.salvage_uploads(lake, drops, convention)
@@ -123,7 +124,8 @@ def _folders(lake: Lake, options: Namespace) -> DataFrame:
 def _follow(lake: Lake, options: Namespace) -> None:
     """Validate and load the files that arriving notices announce, and keep the reports current."""
     notices = Inbox(lake.spark, options.notices, DROP_NOTICES).stream()
-    wait_for(keep_reporting(lake, notices, options.landing, _convention(options), _trigger(options)))
+    how = _convention(options), _trigger(options)
+    wait_for(keep_reporting(lake, notices, options.landing, *how))
 
 
 def _watch(lake: Lake, options: Namespace) -> None:

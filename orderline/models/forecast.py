@@ -5,6 +5,8 @@ trend, weekday and time of year, times the state's usual share. Both learn from
 day, the recent ones weighing most, and in a way that sale days and doubled loads hardly move.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,15 +70,17 @@ def forecast_state_sales(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFr
 
     # Averaging square roots lands between the mean share, which single large orders inflate, and
     # the median, which is 0 for a state that sells on few days.
-    weight = lambda day: 0.5 ** ((max(totals, default=0) - day) / SHARE_HALF_LIFE)
-    roots = F.sum(weight(day_no) * F.sqrt(F.col("sales") / F.col("total")))
+    latest = max(totals, default=0)
+    weight, *weights = (0.5 ** ((latest - day) / SHARE_HALF_LIFE) for day in [day_no, *totals])
+    roots = F.sum(weight * F.sqrt(F.col("sales") / F.col("total")))
     states = (
         earlier.join(F.broadcast(one_per_open_day), "day_no", "left")
         .groupBy("state")
-        .agg(F.round((roots / max(sum(map(weight, sorted(totals))), 1)) ** 2, 10).alias("share"))
+        .agg(F.round((roots / max(math.fsum(weights), 1)) ** 2, 10).alias("share"))
     )
 
-    forecast = amounts.finite(F.get(F.lit(_coming_days(totals, horizon)), day_no - 1) * F.col("share"))
+    company_forecast = F.get(F.lit(_coming_days(totals, horizon)), day_no - 1)
+    forecast = amounts.finite(company_forecast * F.col("share"))
     return (
         states.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("last_alike", (day_no - 1) % 7 - 6)

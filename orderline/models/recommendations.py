@@ -26,7 +26,7 @@ _EVERYONE = N_TASTES
 
 
 def _tastes(owned: DataFrame) -> DataFrame:
-    """The ``taste`` of each customer. Products are hashed to slots, which bounds a customer's row."""
+    """The ``taste`` of each customer. Products are hashed to slots, which bounds each row."""
     slot = F.pmod(F.xxhash64("product_id"), F.lit(N_PRODUCT_SLOTS)).cast("string")
     bags = materialize(owned.groupBy("customer_id").agg(F.collect_set(slot).alias("slots")))
     vocabulary = list(map(str, range(N_PRODUCT_SLOTS)))

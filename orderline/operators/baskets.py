@@ -13,7 +13,7 @@ orders, of a few dozen products, are expanded into pairs, which is a bounded cos
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.session import parallelism
@@ -56,7 +56,8 @@ class Baskets:
             .groupBy("product_id", "n_wide")
             .agg(F.unhex(F.md5(F.to_json(signature))).alias("kin"))
         )
-        return cls(members, members.join(wide_orders, "order_id", "left_anti"), wide, kin, tile_size)
+        narrow = members.join(wide_orders, "order_id", "left_anti")
+        return cls(members, narrow, wide, kin, tile_size)
 
     def count(self) -> int:
         """The number of baskets."""
@@ -94,7 +95,7 @@ class Baskets:
         """Each ``product_id`` that shares an order with any other, and its ``n_neighbours``."""
         sizes = self.kin.groupBy(F.col("kin").alias("other")).count()
         reach = self._kin_pairs(self.kin).join(sizes, "other").groupBy("one").sum("count")
-        in_wide = self.kin.join(reach.toDF("kin", "n"), "kin").selectExpr("product_id", "n - 1 AS n")
+        in_wide = self.kin.join(reach.toDF("kin", "n"), "kin").selectExpr("product_id", "n - 1 n")
         only_narrow = self._with_wide_orders(self.narrow, 1).where("n_shared = 0")
         return (
             in_wide.union(only_narrow.select(F.explode(F.array(*_PAIR)), F.lit(1)))
@@ -134,7 +135,7 @@ class Baskets:
 
     def _with_wide_orders(self, narrow: DataFrame, needed: int) -> DataFrame:
         """The pairs in narrow orders that might reach ``needed``: ``n_narrow`` and ``n_shared``."""
-        lists = narrow.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+        lists = narrow.groupBy("order_id").agg(_sorted_products())
         fewer = F.least(F.zeroifnull("wide_a"), F.zeroifnull("wide_b"))
         pairs = materialize(
             _pairs_within(lists)
@@ -217,9 +218,12 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
     )
 
 
+def _sorted_products() -> Column:
+    return F.sort_array(F.collect_list("product_id")).alias("items")
+
+
 def _grow(found: DataFrame) -> DataFrame:
-    """From the sets in each narrow order, as ``prefix`` and last ``product_id``, to the next larger."""
-    items = F.sort_array(F.collect_list("product_id")).alias("items")
-    siblings = found.groupBy("order_id", "prefix").agg(items).where(F.size("items") > 1)
+    """From a narrow order's sets, as ``prefix`` and last ``product_id``, to the next larger."""
+    siblings = found.groupBy("order_id", "prefix").agg(_sorted_products()).where("size(items) > 1")
     longer = F.array_append("prefix", F.col("one")).alias("prefix")
     return _pairs_within(siblings).select("order_id", longer, F.col("other").alias("product_id"))

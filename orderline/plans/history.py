@@ -94,7 +94,9 @@ def roll_back(lake: Lake, restore_time: datetime) -> DataFrame:
         table.recover()
     is_late = F.col("staged_at") > F.lit(restore_time.isoformat()).cast("timestamp_ntz")
     undone = materialize(log.read().where(is_late & (F.col("state") != "undone")))
-    by_day = undone.groupBy("dt").agg(F.count("*").alias("n_undone"), F.min("staged_at").alias("first"))
+    by_day = undone.groupBy("dt").agg(
+        F.count("*").alias("n_undone"), F.min("staged_at").alias("first")
+    )
     before, days = _day_totals(fact.read(), "before"), partitions_of(undone)
     earlier = replaced_lines(lake).read(partitions_of(by_day.select(_load_name("first")), "load"))
     fact.rewrite(days, lambda _: earlier)

@@ -33,7 +33,8 @@ class RejectedDays(RuntimeError):
 def require_not_rejected(lake: Lake, days: Sequence[Day]) -> None:
     """Raise if the stored marker of any of the days is a failure."""
     if failed := lake.day_markers.read_days(days).where("not ok").collect():
-        raise RejectedDays("\n".join(sorted(f"{day.dt}: rejected: {day.message}" for day in failed)))
+        reasons = sorted(f"{day.dt}: rejected: {day.message}" for day in failed)
+        raise RejectedDays("\n".join(reasons))
 
 
 def load_days(lake: Lake, days: Sequence[Day], *, append: bool = False) -> list[str]:

@@ -24,7 +24,7 @@ _FILES = "files"
 
 
 def _publish(lake: Lake, sales_of: Callable[[str], DataFrame]) -> DataFrame:
-    """Write the four reports, given where to find ``sales`` beside each column that they group by."""
+    """Write the four reports, given a table of ``sales`` for each column that they group by."""
     reports = {
         "daily": sales.sales_by_day(sales_of("dt")),
         "monthly": sales.sales_by_month(sales_of("dt")),

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.functions import object_keys
@@ -62,9 +62,13 @@ def _paths(files: DataFrame) -> Iterator[str]:
 def _unopened(spark: SparkSession, statuses: Iterable[JavaObject]) -> DataFrame:
     """Files that no scan shows, from their Hadoop status, in the shape of a scan."""
     rows = (
-        dict(zip(_STATUS.names, (s.getPath().toUri().toString(), s.getLen(), s.getModificationTime())))
-        for s in statuses
-        if s.isFile()
+        {
+            "uri": status.getPath().toUri().toString(),
+            "length": status.getLen(),
+            "milliseconds": status.getModificationTime(),
+        }
+        for status in statuses
+        if status.isFile()
     )
     pages = [pa.Table.from_pylist(page, _STATUS) for page in _pages(rows)]
     table = spark.createDataFrame(pa.concat_tables([_STATUS.empty_table(), *pages]))
@@ -125,7 +129,8 @@ def fetch_uploads(root: str, keys: DataFrame, bucket: str = LANDING.bucket) -> D
     pattern = storage.partition_pattern("/*", "dt", partitions_of(day_texts))
     if not storage.exists(spark, root + pattern):
         return empty_table(spark, RAW_DROPS)
-    found = _files(spark, root, pattern).join(keys, F.col("key") == F.col("object_key"), "left_semi")
+    is_wanted = F.col("key") == F.col("object_key")
+    found = _files(spark, root, pattern).join(keys, is_wanted, "left_semi")
     paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in _paths(found))
     opened = [_describe(_with_uri(_reader(spark).load(page)), root) for page in _pages(paths)]
     return _as_drops(reduce(DataFrame.union, opened, found.where("size_bytes = 0")), bucket)

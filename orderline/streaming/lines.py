@@ -19,7 +19,7 @@ from orderline.schemas import (
     struct_of,
 )
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable, partitions_of, rebalanced
+from orderline.sources.partitioned import PartitionedTable, rebalanced
 from orderline.streaming.runner import AVAILABLE_NOW, Trigger, start, start_batches
 from orderline.workspace import materialize
 

@@ -99,8 +99,8 @@ def count_sets(orders, sizes):
     return Counter(s for order in orders for n in sizes for s in combinations(sorted(order), n))
 
 
-def test_twenty_huge_orders_are_never_expanded_into_their_eighty_million_pairs(spark):
-    shelves = spark.range(20).select(F.col("id").alias("order_id"), F.explode(F.sequence(F.lit(0), F.lit(2999))))
+def test_twenty_huge_orders_are_never_expanded_into_their_millions_of_pairs(spark):
+    shelves = spark.range(20).selectExpr("id AS order_id", "explode(sequence(0, 2999))")
     lines = shelves.selectExpr("string(order_id)", "string(order_id * 1500 + col) AS product_id")
     baskets = Baskets.of(lines)
     assert baskets.narrow.isEmpty() and baskets._kin_pairs(baskets.kin).count() == 21 + 2 * 20

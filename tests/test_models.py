@@ -223,7 +223,7 @@ def test_offers_beat_the_best_sellers_without_seeing_the_future(spark, samples,
     assert len(buyers) > n_products
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = sum(
-        len(later[customer].intersection(islice(filterfalse(products.__contains__, best_sellers), 10)))
+        len(later[customer] & {*islice(filterfalse(products.__contains__, best_sellers), 10)})
         for customer, products in owned.items()
     )
     assert sum(row.bought_later for row in offers) > baseline

@@ -83,7 +83,7 @@ def test_a_replace_that_died_between_deleting_a_day_and_moving_it_in_is_finished
 
 
 def test_no_small_day_of_several_years_is_split_along_with_a_huge_one(spark):
-    day = F.date_from_unix_date(F.when(F.col("id") % 5 == 0, F.col("id") / 5 % 1999).otherwise(7).cast("int"))
+    day = F.expr("date_from_unix_date(int(if(id % 5 = 0, id / 5 % 1999, 7)))")
     rows = spark.range(0, 60_000, 1, 6).select(day.alias("dt"), F.hex("id"))
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
         placed = partitioned.rebalanced(rows).select("*", F.spark_partition_id()).collect()

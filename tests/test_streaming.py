@@ -75,7 +75,8 @@ def test_only_a_newer_valid_file_replaces_its_feeds_day(lake):
     assert uploads.verdict_log(lake).read().count() == 6
 
     stored = all_files(lake.fact.path)
-    deliver(lake, uploads.keep_loading, RAW_DROPS, [drop(7, valid_body("A"), object_key=key("new"))])
+    new_feed = drop(7, valid_body("A"), object_key=key("new"))
+    deliver(lake, uploads.keep_loading, RAW_DROPS, [new_feed])
     assert stored < all_files(lake.fact.path) and lake.fact.read().count() == 4
 
 
