@@ -14,16 +14,20 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from orderline.llm import arrays
 from orderline.llm.columns import text_or_empty
+from orderline.llm.symbols import Bytes
 from orderline.llm.word_cache import BoundedCache, id_lists
 from orderline.llm.workers import map_slices, ship_package, spread
 
@@ -57,11 +61,13 @@ class PieceEncoder:
         self.compatible = BoundedCache(self._is_compatible, capacity=400_000)
         self.words = BoundedCache(self._encode_word)
 
-        # No piece reaches across these cuts, so the parts can be encoded and remembered apart.
-        if any(SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece for piece in self.scores):
-            self.split = re.compile(".+", re.DOTALL).findall
-        else:
-            self.split = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}\n]+|{SPACE_MARK}+|\n").findall
+        # Text can be cut between any two bytes that are neighbours in no piece and no character.
+        # Its parts, mostly words, are then encoded and remembered apart.
+        self.can_cut = np.ones((256, 256), bool)
+        self.can_cut[:, 0x80:0xC0] = False
+        for piece in self.scores:
+            for left, right in pairwise(piece.replace(SPACE_MARK, " ").encode()):
+                self.can_cut[left, right] = False
 
     def _history(self, token: str) -> list[tuple[str, str, float]]:
         """How a token forms: its first part, its last part and the score of the next merge."""
@@ -105,7 +111,7 @@ class PieceEncoder:
         return table
 
     def _encode_word(self, word: str) -> bytes:
-        table, end, backwards = self.last_tokens(word), len(word) - 1, []
+        table, end, backwards = self.last_tokens(word.replace(" ", SPACE_MARK)), len(word) - 1, []
         while end >= 0:
             token = table[end]
             backwards.append(self.ids.get(token) or self._spell(token))
@@ -119,9 +125,15 @@ class PieceEncoder:
         """The ids of each text."""
         opening = array("i", [self.model.bos_id()] * add_bos).tobytes()
         closing = array("i", [self.model.eos_id()] * add_eos).tobytes()
-        words = (self.split(self.model.normalize(text)) for text in texts.to_pylist())
-        ids_of = self.words.__getitem__
-        return id_lists([b"".join([opening, *map(ids_of, own), closing]) for own in words])
+        normalized = [self.model.normalize(t).replace(SPACE_MARK, " ") for t in texts.to_pylist()]
+        text = Bytes(pa.array(normalized, pa.string()))
+        is_cut = np.ones(len(text.data) + 1, bool)
+        is_cut[1:-1] = self.can_cut.take(text.data[:-1].astype(np.uint16) << 8 | text.data[1:])
+        is_cut[text.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        by_word = self.words.of(text.parts(cuts).view(pa.string()))
+        joined = pc.binary_join(arrays.as_lists(by_word, np.searchsorted(cuts, text.offsets)), b"")
+        return id_lists([opening + ids + closing for ids in joined.to_pylist()])
 
 
 class PieceDecoder:

@@ -15,11 +15,13 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _parts(data: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
 def _excerpts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArray:
-    offsets = offsets_of(stops - starts).astype(np.int32)
-    content = data[expand_ranges(starts, stops - starts)]
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return _parts(data[expand_ranges(starts, stops - starts)], offsets_of(stops - starts))
 
 
 class Bytes:
@@ -39,6 +41,10 @@ class Bytes:
         """The text of some ranges of symbols."""
         return _excerpts(self.data, starts, stops)
 
+    def parts(self, cuts: np.ndarray) -> pa.BinaryArray:
+        """The text between each cut and the next, without a copy."""
+        return _parts(self.data, cuts)
+
 
 class Words:
     """The words of some texts. Those of text ``i`` are ``offsets[i]:offsets[i + 1]``.

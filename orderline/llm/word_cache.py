@@ -14,7 +14,7 @@ class BoundedCache(dict):
     Keys longer than ``longest`` are unlikely to return, and are not kept.
     """
 
-    def __init__(self, compute: Callable, capacity: int = 600_000, longest: int = 48):
+    def __init__(self, compute: Callable, capacity: int = 1_000_000, longest: int = 48):
         super().__init__()
         self.compute, self.capacity, self.longest = compute, capacity, longest
 
@@ -26,6 +26,12 @@ class BoundedCache(dict):
             self[key] = value
         return value
 
+    def of(self, words: pa.Array) -> pa.BinaryArray:
+        """The bytes kept for each of many words. A repeated word is looked up once."""
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, different)), pa.binary()).take(coded.indices)
+
 
 def id_lists(encoded: Sequence[bytes]) -> pa.ListArray:
     """Strings of 32-bit ids, the form in which the caches hold them, as Arrow lists."""
