@@ -1,6 +1,5 @@
 """Packing tokenized documents into training sequences of a fixed length, with little padding."""
 
-import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,12 +16,13 @@ from tokenizers import Tokenizer
 from orderline.llm import arrays
 from orderline.llm.columns import constant_table, text_or_empty
 from orderline.llm.cutting_stock import Pattern, plan_bins
+from orderline.llm.symbols import Bytes
 from orderline.llm.word_cache import BoundedCache
 from orderline.llm.workers import map_slices, spread
 from orderline.operators.ordered import scan_in_order
 from orderline.workspace import materialize, release
 
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([!#$%&)*,.:;?]*)")
+_CLOSING_MARKS = "!#$%&)*,.:;?"
 _PROBE = "The quick  Fox, it's said,\nJUMPS over 1024 (lazy) dogs!! Étretat\tunpacked; ends."
 
 
@@ -37,23 +38,34 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenize = self.tokenizer.model.tokenize
-        self.words = BoundedCache(self._encode_word, capacity=1_000_000)
-        is_wordwise = self._by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
-        self.encode = self._by_word if is_wordwise else self._whole
-
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return array("I", [token.id for token in self.tokenize(word.decode())]).tobytes()
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return self.words[plain[1].lower()] + self.words[plain[2]]
-        return self._whole(word)
+        self.words = BoundedCache(self._encode_word)
+        probe = pa.array([_PROBE])
+        self.encode = self._by_word if self._by_word(probe) == self._whole(probe) else self._whole
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return array("I", [token.id for token in self.tokenize(word)]).tobytes()
+        return self._ids(word)
+
+    def _whole(self, texts: pa.Array) -> list[bytes]:
+        return [self._ids(text) for text in texts.to_pylist()]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        """A word of letters is looked up in lower case, apart from the marks that close it."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        letters = pc.ascii_rtrim(coded.dictionary, _CLOSING_MARKS)
+        is_plain = pc.utf8_is_alpha(letters)
+        heads = pc.if_else(is_plain, pc.ascii_lower(letters), coded.dictionary)
+        spelled = Bytes(coded.dictionary)
+        head_stops = spelled.offsets[:-1] + pc.binary_length(heads).to_numpy()
+        tails = spelled.excerpts(head_stops, spelled.offsets[1:]).view(pa.string())
+        ids = pc.binary_join_element_wise(self.words.of(heads), self.words.of(tails), b"")
+        by_text = arrays.as_lists(ids.take(coded.indices), words.offsets)
+        return pc.binary_join(by_text, b"").to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -72,11 +84,10 @@ def cut_into_pieces(
     columns are ignored. ``tokenizer_file`` need only exist where the application starts.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    ending = end_id.to_bytes(4, "little")
+    ending, step = end_id.to_bytes(4, "little"), 4 * max_tokens
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encode, step = _encoder(definition).encode, 4 * max_tokens
-        encoded = [encode(text) + ending for text in batch["text"].to_pylist()]
+        encoded = [ids + ending for ids in _encoder(definition).encode(batch["text"])]
         doc_tokens = np.array([len(ids) // 4 for ids in encoded], np.int64)
         n_pieces = -(-doc_tokens // max_tokens)
         rows = arrays.owners(n_pieces)
@@ -91,9 +102,9 @@ def cut_into_pieces(
             }
         )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_slices(spread(texts), cut, schema)
+    return map_slices(spread(docs.select(F.col("doc_id").cast("long"), text)), cut, schema)
 
 
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
