@@ -32,8 +32,8 @@ def text_or_empty() -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of anything but ASCII white space."""
-    return F.array_remove(F.split(text, f"[{SPACE}]"), "")
+    """The runs of anything but ASCII white space. Java splits fastest at a single character."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def terms(text: Column) -> Column:

@@ -5,7 +5,10 @@ language's common words, and once to reduce every document to counts and two sma
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ _RARER_CLASSES = [f"[{SYMBOLS}]", r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{S
 _SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _N_CLASSES = len(_RARER_CLASSES) + 3
 
+_PLACE_BITS = 31
 _MAX_BROADCAST_LANGUAGES = 20_000
 
 
@@ -51,30 +55,57 @@ class QualityRules:
     noise_factor: float = 2.0
 
 
-def _n_repeat_words(all_words: Column, width: int) -> Column:
-    """How many words lie in a window that the text has more than once."""
+def _with_twins(entries: Column, label: Callable[[Column], Column]) -> Column:
+    """The entries whose label another one has too. Sorting must bring equal labels together."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["text"] == before["text"]) | (entry["text"] == after["text"])
+            return (label(entry) == label(before)) | (label(entry) == label(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twins)
+
+
+def _window_hashes(all_words: Column, width: int) -> Column:
+    """A hash of every window, by joining overlapping halves of doubling length."""
+
+    def joined(hashes: Column, span: int, step: int) -> Column:
+        n_left = F.size(hashes) - step
+        halves = F.slice(hashes, 1, n_left), F.slice(hashes, 1 + step, n_left)
+        return F.zip_with(*halves, lambda left, right: left.bitwiseXOR(F.shiftleft(right, span)))
 
-        def add(so_far: Column, start: Column) -> Column:
-            return F.array(so_far[0] + F.least(start - so_far[1], F.lit(width)), start)
+    hashes, span = F.transform(all_words, lambda word: F.xxhash64(word)), 1
+    while span < width:
+        step = min(span, width - span)
+        hashes, span = let(hashes, partial(joined, span=span, step=step)), span + step
+    return hashes
+
+
+def _n_repeat_words(all_words: Column, width: int) -> Column:
+    """How many words lie in a window that the text has more than once.
+
+    Hashes point to the few windows that may repeat, and only those are spelt out and compared.
+    """
 
-        starts = F.sort_array(F.filter(ordered, has_twin)["start"])
-        return F.aggregate(starts, F.lit([0, -width]).cast("array<int>"), add)[0]
+    def spelt(suspect: Column) -> Column:
+        start = suspect.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        text = F.concat_ws(" ", F.slice(all_words, start + 1, width))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("text"), i.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)
+    def add(so_far: Column, start: Column) -> Column:
+        return F.array(so_far[0] + F.least(start - so_far[1], F.lit(width)), start)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *[all_words[start + step] for step in range(width)])
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, place: F.shiftleft(value, _PLACE_BITS) + place)
+        suspects = _with_twins(placed, lambda entry: F.shiftright(entry, _PLACE_BITS))
+        repeats = _with_twins(F.transform(suspects, spelt), lambda entry: entry["text"])
+        n_covered = F.aggregate(F.sort_array(repeats["start"]), F.lit([0, -width]), add)[0]
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), n_covered).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - width), window)
-    return F.when(F.size(all_words) > width, let(windows, count)).otherwise(0)
+    is_long = F.size(all_words) > width
+    return F.when(is_long, let(_window_hashes(all_words, width), count)).otherwise(0)
 
 
 def _n_dup_lines(text: Column) -> Column:
@@ -94,7 +125,9 @@ def _class_histogram(text: Column, word_chars: Column) -> Column:
             lambda known: F.concat(known, F.array(*common, F.length(rest) - _total(known))),
         )
 
-    return let(F.regexp_replace(text, f"[{SPACE}{_SMALL_LETTERS}]+", ""), counts)
+    # Java tests a spelt-out class by table, far faster than one with Unicode properties.
+    unusual = F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
+    return let(F.regexp_replace(unusual, f"[{SPACE}{_SMALL_LETTERS}]+", ""), counts)
 
 
 def _word_histogram(all_words: Column, common: Column, rules: QualityRules) -> Column:
@@ -141,7 +174,7 @@ def common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
     counted = (
         docs.select("lang", F.explode(words(text_or_empty())).alias("word"))
         .where(F.length(word) <= rules.common_word_letters)
-        .where(word.rlike(rf"\A[{_SMALL_LETTERS}]+\z"))
+        .where(word.rlike(rf"\A(?:[a-z]++|[{_SMALL_LETTERS}]++)\z"))
         .groupBy("lang", "word")
         .count()
     )
