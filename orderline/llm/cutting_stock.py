@@ -38,17 +38,19 @@ def _price(values: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _greedy_basis(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, to_the_brim: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A first solution: fill a bin as full as it gets with large items, and repeat it while it can.
+    """A first solution: fill a bin with the largest items that fit, and repeat it while they last.
 
-    Every pattern uses up one size, so together they form a basis.
+    ``to_the_brim`` passes over an item that would keep the bin from its fullest. Every pattern
+    uses up one size, so together they form a basis.
     """
     basis, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
     left, available = demand.astype(float), dict(enumerate(sizes.tolist()))
     for number, pattern in enumerate(basis):
         largest = max(available)
-        room, fillable = capacity - available[largest], 1
+        room = capacity - available[largest]
+        fillable = 1 if to_the_brim else (2 << room) - 1
         for size in takewhile(room.__ge__, available.values()):
             if not fillable >> size & 1:
                 for _ in range(room // size):
@@ -74,7 +76,8 @@ def solve_relaxation(
     knapsack, whose best fillings enter the basis while they are worth more than a bin. It stops
     when a lower bound leaves no whole bin to gain, or only the share ``gap``. Sizes must ascend.
     """
-    basis, uses = _greedy_basis(sizes, demand, capacity)
+    starts = [_greedy_basis(sizes, demand, capacity, to_the_brim) for to_the_brim in (True, False)]
+    basis, uses = min(starts, key=lambda start: start[1].sum())
     inverse = np.linalg.inv(basis.T)
     lower_bound = float(sizes @ demand.astype(float)) / capacity
     n_pivots = 0

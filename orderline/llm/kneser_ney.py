@@ -260,7 +260,8 @@ def _score_shard(
         is_own &= count == 0
     logs = np.log(probability + weight / (size - 1))
     logs -= math.log(UNKNOWN_SPELLINGS) * (last < FIRST_WORD)
-    sums = _summed([np.stack([ids, np.rint(-logs * _LOG_UNITS).astype(np.int64), np.ones_like(ids)])])
+    surprise = np.rint(-logs * _LOG_UNITS).astype(np.int64)
+    sums = _summed([np.stack([ids, surprise, np.ones_like(ids)])])
     buckets = dict(arrays.groups(_draw(~sums[0], n_buckets)))
     packed = pa.array([_pack_counts(*sums[:, own]) for own in buckets.values()], pa.binary())
     return pa.table({"bucket": pa.array(buckets, pa.int32()), "sums": packed})

@@ -79,7 +79,8 @@ def test_no_documents_and_an_overlong_piece(spark):
 def test_priced_columns_reach_the_optimum_that_the_greedy_start_misses():
     full_bins = [(43, 44, 13), (45, 28, 27), (29, 34, 37)]
     sizes, demand = np.sort(np.ravel(full_bins)), np.full(9, 100)
-    assert cutting_stock._greedy_basis(sizes, demand, 100)[1].sum() > 330
+    for to_the_brim in (True, False):
+        assert cutting_stock._greedy_basis(sizes, demand, 100, to_the_brim)[1].sum() > 310
     patterns, uses = cutting_stock.solve_relaxation(sizes, demand, 100, gap=0)
     assert uses.sum() == pytest.approx(300) and uses @ patterns == pytest.approx(demand)
     assert cutting_stock.plan_bins(dict(zip(sizes, demand)), 100).total() == 300
