@@ -19,6 +19,7 @@ from orderline.llm.cutting_stock import Pattern, plan_bins
 from orderline.llm.symbols import Bytes
 from orderline.llm.word_cache import BoundedCache
 from orderline.llm.workers import map_slices, spread
+from orderline.operators.joins import broadcast_if_small
 from orderline.operators.ordered import scan_in_order
 from orderline.workspace import materialize, release
 
@@ -133,7 +134,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 2048)
     Spark counts the pieces by ``length``, rounded up only if there would be over ``n_sizes``. A
     cutting-stock program over that histogram says which patterns of sizes to use how often. The
     pieces of each size are then ranked, in blocks because one size may hold most of them, and a
-    piece's rank decides its sequence. Offsets use the true lengths, so they leave no gaps.
+    piece's rank decides its sequence. Offsets use the true lengths, so they leave no gaps. The
+    token ids take no part in all this, and meet their places only at the end.
 
     Ties are broken by a hash of ``doc_id`` and ``start``, which also mixes the documents, so every
     run gives the same packing. Repeated rows get a place each. All columns are passed on, unless
@@ -141,29 +143,33 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, n_sizes: int = 2048)
     """
     step = -(-max_tokens // n_sizes)
     capacity = max_tokens // step
-    sized = materialize(
+    stored = materialize(
         pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("number"),
+            "length",
             F.least(F.ceil(F.col("length") / step), F.lit(capacity)).alias("size"),
             F.xxhash64("doc_id", "start").alias("lot"),
             F.struct("*").alias("piece"),
         )
     )
-    length = F.col("piece.length")
+    length = F.col("length")
     fitting_size = F.when(length.between(1, max_tokens), F.col("size"))
-    histogram = dict(sized.groupBy(fitting_size).count().collect())
+    histogram = dict(stored.groupBy(fitting_size).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {max_tokens} tokens")
     slots = _slots(pieces.sparkSession, plan_bins(histogram, capacity))
 
-    ranked = scan_in_order(sized, ["size"], ["lot"], totals={"rank": F.lit(1)})
-    release(sized)
+    labels = stored.drop("piece")
+    ranked = scan_in_order(labels, ["size"], ["lot", "number"], totals={"rank": F.lit(1)})
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (
+    places = materialize(
         ranked.join(F.broadcast(slots), "size")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .select("piece.*", "sequence_id", (F.sum(length).over(before) - length).alias("offset"))
+        .select("number", "sequence_id", (F.sum(length).over(before) - length).alias("offset"))
     )
+    placed = stored.join(broadcast_if_small(places), "number")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def padding_for(n_tokens: Column, max_tokens: int) -> Column:
