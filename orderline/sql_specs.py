@@ -1,7 +1,8 @@
 """What each query must return, stated a second time in DuckDB SQL for the tests.
 
 The statements lie in the ``sql`` folder beside the code that they describe. They run over views
-named after the input tables, and ``$name`` in one stands for the text of ``name.sql``.
+named after the input tables, and ``$name`` in one stands for the text of ``name.sql``. They are
+part of the source tree only, and are left out of a built package.
 """
 
 from pathlib import Path
