@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderline.llm import arrays
 from orderline.llm.vocabulary import FIRST_WORD, Vocabulary, build_vocabulary, trigrams
 from orderline.llm.workers import map_slices
+from orderline.operators.joins import broadcast_if_small
 from orderline.session import tasks_for
 from orderline.workspace import materialize
 
@@ -34,9 +35,11 @@ _LOG_UNITS = 1 << 27
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _BUCKET_TASKS = 16
 _NO_ID = np.iinfo(np.int64).min
-_COUNTS = pa.schema(
-    {"order": pa.int32(), "shard": pa.int32(), "grams": pa.binary(), "rare": pa.list_(pa.int64())}
-)
+
+# A row has either a shard's packed ``grams`` or a ``tally``: for order 1 the continuation count
+# of some tokens, and for the higher orders how many n-grams have each small count.
+_TALLY = pa.map_(pa.int64(), pa.int64())
+_COUNTS = pa.schema(dict(order=pa.int32(), shard=pa.int32(), grams=pa.binary(), tally=_TALLY))
 
 
 @dataclass(frozen=True)
@@ -104,9 +107,9 @@ def _sum_counts(packed: Iterable[bytes], n_counts: int = 1) -> tuple[np.ndarray,
     return tuple(_summed(held))
 
 
-def _count_of_counts(counts: np.ndarray) -> list[int]:
+def _count_of_counts(counts: np.ndarray) -> dict[int, int]:
     """How many of the counts are 1, 2, 3 and 4."""
-    return np.bincount(counts.clip(max=5), minlength=6)[1:5].tolist()
+    return {count: np.count_nonzero(counts == count) for count in (1, 2, 3, 4)}
 
 
 def discounts_from(count_of_counts: Iterable[int]) -> np.ndarray:
@@ -141,7 +144,7 @@ def _final_counts(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterato
     rows = [
         (3, None, None, _count_of_counts(counts)),
         (2, None, None, _count_of_counts(n_before_pair)),
-        (1, None, _pack_counts(singles, n_before_single), None),
+        (1, None, None, dict(zip(singles.tolist(), n_before_single.tolist()))),
     ]
     for shard, own in arrays.groups(layout.shards(middle, first)):
         rows.append((3, shard, _pack_counts(keys[own], counts[own]), None))
@@ -185,19 +188,18 @@ def train_language_model(
     )
     fragments = partial.repartitionById(n_shards, "part").mapInArrow(
         lambda batches: _final_counts(batches, layout),
-        "order int, shard int, grams binary, rare array<long>",
+        "order int, shard int, grams binary, tally map<long, long>",
     )
-    by_shard = fragments.repartitionById(n_shards, F.coalesce("shard", F.hash("grams", "rare")))
+    anywhere = F.hash(F.map_entries("tally"))
+    by_shard = fragments.repartitionById(n_shards, F.coalesce("shard", anywhere))
     counts = materialize(by_shard.mapInArrow(_whole_shards, fragments.schema))
-    # Three short rows per shard, which name each token about once.
-    summaries = counts.where("shard is null").collect()
-    continuations = np.zeros(len(vocabulary), np.int64)
-    tokens, n_before = _sum_counts(row.grams for row in summaries if row.order == 1)
-    continuations[tokens] = n_before
-    discounts = {1: discounts_from(_count_of_counts(continuations))}
-    for order in (2, 3):
-        rare = [row.rare for row in summaries if row.order == order]
-        discounts[order] = discounts_from(np.sum([[0] * 4, *rare], axis=0))
+    tallies = {order: np.zeros(len(vocabulary), np.int64) for order in (1, 2, 3)}
+    summed = counts.select("order", F.explode("tally")).groupBy("order", "key").sum("value")
+    for order, key, total in summed.collect():
+        tallies[order][key] = total
+    continuations = tallies.pop(1)
+    discounts = {order: discounts_from(tally[1:5]) for order, tally in tallies.items()}
+    discounts[1] = discounts_from(_count_of_counts(continuations).values())
     return LanguageModel(layout, counts, continuations, discounts)
 
 
@@ -333,7 +335,7 @@ def perplexities(
     replicas = _replicas(texts, layout, n_waves * task_words)
     shards = arrays.owners(replicas).astype(np.int32)
     tasks = pa.table({"shard": shards, "task": np.arange(len(shards), dtype=np.int32)})
-    counts = model.counts.join(F.broadcast(spark.createDataFrame(tasks)), "shard")
+    counts = model.counts.join(broadcast_if_small(spark.createDataFrame(tasks)), "shard")
     n_buckets = max(spark.sparkContext.defaultParallelism, len(tasks) // _BUCKET_TASKS)
 
     def by_task(rows: DataFrame) -> GroupedData:

@@ -101,7 +101,7 @@ BOILERPLATE = {
 
 # Sentences that use the words of a notice without granting a known licence.
 LOOKALIKES = [
-    "The driver had no license and was released under caution",
+    "The pilot had no license and was released under caution",
     "The bar is licensed under the terms of the city code",
     "This work is licensed under a custom license",
     "This file is distributed under the license named in the agreement",

@@ -42,10 +42,9 @@ def ship_package(spark: SparkSession) -> None:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a table that lies in too few files to keep every core busy."""
     spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not 0 < len(files) < spark.sparkContext.defaultParallelism / 2:
+    if not 0 < len(rows._jdf.inputFiles()) < spark.sparkContext.defaultParallelism / 2:
         return rows
-    is_small = all(storage.file_size(spark, file) <= 128 << 20 for file in files)
+    is_small = all(storage.file_size(spark, file) <= 128 << 20 for file in rows.inputFiles())
     return rows.repartition(parallelism(spark)) if is_small else rows
 
 
