@@ -17,7 +17,7 @@ from orderline.llm import arrays
 from orderline.llm.columns import constant_table, text_or_empty
 from orderline.llm.cutting_stock import Pattern, plan_bins
 from orderline.llm.symbols import Bytes
-from orderline.llm.word_cache import BoundedCache
+from orderline.llm.word_cache import WordCache
 from orderline.llm.workers import map_slices, spread
 from orderline.operators.joins import broadcast_if_small
 from orderline.operators.ordered import scan_in_order
@@ -39,7 +39,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenize = self.tokenizer.model.tokenize
-        self.words = BoundedCache(self._encode_word)
+        self.words = WordCache(self._encode_word)
         probe = pa.array([_PROBE])
         self.encode = self._by_word if self._by_word(probe) == self._whole(probe) else self._whole
 
@@ -64,7 +64,8 @@ class _Encoder:
         spelled = Bytes(coded.dictionary)
         head_stops = spelled.offsets[:-1] + pc.binary_length(heads).to_numpy()
         tails = spelled.excerpts(head_stops, spelled.offsets[1:]).view(pa.string())
-        ids = pc.binary_join_element_wise(self.words.of(heads), self.words.of(tails), b"")
+        halves = self.words.of(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(halves[: len(heads)], halves[len(heads) :], b"")
         by_text = arrays.as_lists(ids.take(coded.indices), words.offsets)
         return pc.binary_join(by_text, b"").to_pylist()
 

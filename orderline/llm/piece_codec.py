@@ -28,11 +28,13 @@ from sentencepiece import SentencePieceProcessor
 from orderline.llm import arrays
 from orderline.llm.columns import text_or_empty
 from orderline.llm.symbols import Bytes
-from orderline.llm.word_cache import BoundedCache, id_lists
+from orderline.llm.word_cache import WordCache, id_lists
 from orderline.llm.workers import map_slices, ship_package, spread
 
 SPACE_MARK = "▁"
 
+_REMEMBERED_PAIRS = 250_000
+
 # Neither byte occurs in UTF-8. One stands for a control id, which ends a run of byte pieces
 # without adding text; the byte piece of that value is replaced by the other.
 _CONTROL, _INVALID = b"\xff", b"\xfe"
@@ -58,8 +60,8 @@ class PieceEncoder:
             if len(piece) > 1 and self.history(piece)[-1][0] == piece:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.compatible = BoundedCache(self._is_compatible, capacity=400_000)
-        self.words = BoundedCache(self._encode_word)
+        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._is_compatible)
+        self.words = WordCache(self._encode_word)
 
         # Text can be cut between any two bytes that are neighbours in no piece and no character.
         # Its parts, mostly words, are then encoded and remembered apart.
@@ -81,7 +83,7 @@ class PieceEncoder:
             place = scores.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
-    def _is_compatible(self, pair: tuple[str, str]) -> bool:
+    def _is_compatible(self, *pair: str) -> bool:
         """Whether two tokens both form before any merge joins them. Ties go to the left."""
         left, right = map(self.history, pair)
         i = j = 0
@@ -106,7 +108,7 @@ class PieceEncoder:
         for end, piece in self.automaton.iter(word):
             if end != settled:
                 before = end - len(piece)
-                if before < 0 or compatible[table[before], piece]:
+                if before < 0 or compatible(table[before], piece):
                     table[end], settled = piece, end
         return table
 

@@ -1,36 +1,39 @@
 """Remembering the token ids of words, since most words of a corpus have been seen before."""
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderline.llm import arrays
 
 
-class BoundedCache(dict):
-    """Computes a missing value on demand, and starts afresh when it has ``capacity`` entries.
+class WordCache:
+    """Encoded words in two Arrow arrays, which take a fifth of the memory of a dictionary.
 
-    Keys longer than ``longest`` are unlikely to return, and are not kept.
+    Beyond ``max_bytes`` it forgets all but the words that it was last asked for.
     """
 
-    def __init__(self, compute: Callable, capacity: int = 1_000_000, longest: int = 48):
-        super().__init__()
-        self.compute, self.capacity, self.longest = compute, capacity, longest
+    def __init__(self, encode: Callable[[str], bytes], max_bytes: int = 24 << 20):
+        self.encode, self.max_bytes = encode, max_bytes
+        self.words, self.encoded = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __missing__(self, key: Hashable):
-        value = self.compute(key)
-        if len(key) <= self.longest:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[key] = value
-        return value
-
-    def of(self, words: pa.Array) -> pa.BinaryArray:
-        """The bytes kept for each of many words. A repeated word is looked up once."""
+    def of(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The encoding of each word. Only words that are new are encoded, and each once."""
         coded = words.dictionary_encode()
-        different = coded.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array(list(map(self.__getitem__, different)), pa.binary()).take(coded.indices)
+        asked_at = pc.index_in(self.words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked_at.drop_null()] = np.flatnonzero(asked_at.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        more = pa.array(map(self.encode, new.to_numpy(zero_copy_only=False)), pa.binary())
+        self.words = pa.concat_arrays([self.words, new])
+        self.encoded = pa.concat_arrays([self.encoded, more])
+        found = self.encoded.take(places)
+        if self.words.nbytes + self.encoded.nbytes > self.max_bytes:
+            self.words, self.encoded = coded.dictionary, found
+        return found.take(coded.indices)
 
 
 def id_lists(encoded: Sequence[bytes]) -> pa.ListArray:

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from orderline.llm.piece_codec import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from orderline.llm.queries import PIECE_MODEL, tokenizer_file
-from orderline.llm.word_cache import BoundedCache
+from orderline.llm.word_cache import WordCache
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -72,7 +72,9 @@ def test_any_ids_decode_as_in_the_library(decoder, library, ids):
     assert decoder.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == library.decode(ids)
 
 
-def test_a_cache_stays_within_its_bounds():
-    lengths = BoundedCache(len, capacity=3, longest=5)
-    assert [lengths["x" * n] for n in range(9)] == list(range(9))
-    assert len(lengths) <= 3 and max(map(len, lengths)) == 5
+def test_a_cache_encodes_a_word_once_until_it_is_full():
+    asked = []
+    cache = WordCache(lambda word: asked.append(word) or word.encode(), max_bytes=45)
+    for words in ("aba", "", "cab", "def", "ea"):
+        assert b"".join(cache.of(pa.array(words, pa.string())).to_pylist()) == words.encode()
+    assert "".join(asked) == "abcdefa"
