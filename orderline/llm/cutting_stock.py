@@ -45,7 +45,7 @@ def _greedy_basis(
     ``to_the_brim`` passes over an item that would keep the bin from its fullest. Every pattern
     uses up one size, so together they form a basis.
     """
-    basis, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    basis, uses = np.zeros((len(sizes), len(sizes)), np.int32), np.zeros(len(sizes))
     left, available = demand.astype(float), dict(enumerate(sizes.tolist()))
     for number, pattern in enumerate(basis):
         largest = max(available)
@@ -67,6 +67,18 @@ def _greedy_basis(
     return basis, uses
 
 
+def _inverse(basis: np.ndarray) -> np.ndarray:
+    """Invert a greedy basis by substitution: each pattern is the last to hold one of the sizes."""
+    last_holder = len(basis) - 1 - (basis[::-1] > 0).argmax(axis=0)
+    inverse = np.zeros(basis.shape)
+    for number, item in enumerate(np.argsort(last_holder)):
+        earlier = np.flatnonzero(basis[:number, item])
+        inverse[number, item] = 1
+        inverse[number] -= basis[earlier, item] @ inverse[earlier]
+        inverse[number] /= basis[number, item]
+    return inverse
+
+
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -76,9 +88,9 @@ def solve_relaxation(
     knapsack, whose best fillings enter the basis while they are worth more than a bin. It stops
     when a lower bound leaves no whole bin to gain, or only the share ``gap``. Sizes must ascend.
     """
-    starts = [_greedy_basis(sizes, demand, capacity, to_the_brim) for to_the_brim in (True, False)]
+    starts = (_greedy_basis(sizes, demand, capacity, to_the_brim) for to_the_brim in (True, False))
     basis, uses = min(starts, key=lambda start: start[1].sum())
-    inverse = np.linalg.inv(basis.T)
+    inverse = _inverse(basis)
     lower_bound = float(sizes @ demand.astype(float)) / capacity
     n_pivots = 0
     while n_pivots < _MAX_PIVOTS:
@@ -104,7 +116,7 @@ def solve_relaxation(
             worth -= (worth.max() - 1) * np.einsum("ij,j->i", columns, row)
             if worth.max() <= enough:
                 break
-    return basis.astype(np.int64), uses
+    return basis, uses
 
 
 def _best_fit(items: np.ndarray, capacity: int) -> list[Pattern]:
@@ -139,6 +151,6 @@ def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 5e-4) -> Co
         times = int(min(wanted, (left[held] // patterns[i, held]).min()))
         if times:
             plan[tuple(np.repeat(sizes, patterns[i])[::-1].tolist())] += times
-            left = left - times * patterns[i]
+            left = left - times * patterns[i].astype(np.int64)
     plan.update(_best_fit(np.repeat(sizes, left), capacity))
     return plan
