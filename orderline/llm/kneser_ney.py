@@ -34,6 +34,7 @@ _LOG_UNITS = 1 << 27
 
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _BUCKET_TASKS = 16
+_PORTION_WORDS = 200_000
 _NO_ID = np.iinfo(np.int64).min
 
 # A row has either a shard's packed ``grams`` or a ``tally``: for order 1 the continuation count
@@ -232,38 +233,51 @@ class _Order:
         return (count - discount) / divisor, np.where(total > 0, freed / divisor, 1), count
 
 
-def _score_shard(
-    requests: pa.Table,
-    counts: pa.Table,
-    continuations: np.ndarray,
-    discounts: dict[int, np.ndarray],
-    n_buckets: int,
-) -> pa.Table:
-    """Join trigrams with one shard's counts, and send each document's sums to its bucket."""
-    size, stored = len(continuations), counts.to_pylist()
-    tables = {1: (np.arange(size), continuations)}
-    for order in (2, 3):
-        tables[order] = _sum_counts(row["grams"] for row in stored if row["order"] == order)
-
-    asked = [np.empty((5, 0), np.int64), *map(arrays.unpack, requests["grams"].to_pylist())]
-    for part in asked:
+def _in_portions(requests: pa.Table) -> Iterator[np.ndarray]:
+    """The requested trigrams as five rows, a bounded number at a time."""
+    held, n_held = [np.empty((5, 0), np.int64)], 0
+    for part in map(arrays.unpack, requests["grams"].to_pylist()):
         np.cumsum(part[0], out=part[0])
-    ids, is_trained, first, middle, last = np.hstack(asked)
+        held.append(part)
+        n_held += part.shape[1]
+        if n_held > _PORTION_WORDS:
+            yield np.hstack(held)
+            held, n_held = held[:1], 0
+    yield np.hstack(held)
+
+
+def _surprises(asked: np.ndarray, orders: dict[int, _Order], size: int) -> np.ndarray:
+    """The ids among some trigrams, with their summed negative log probabilities and counts."""
+    ids, is_trained, first, middle, last = asked
     keys = (middle * size + first) * size + last
     ascending = np.argsort(keys)
     ids, is_own, keys, last = (column[ascending] for column in (ids, is_trained > 0, keys, last))
-    del asked, is_trained, first, middle
 
     probability, weight = 0.0, 1.0
     for order, grams in ((3, keys), (2, keys // size**2 * size + last), (1, last)):
-        counted = _Order(*tables.pop(order), size, discounts[order])
-        share, passed_on, count = counted.look_up(grams, is_own)
+        share, passed_on, count = orders[order].look_up(grams, is_own)
         probability, weight = probability + weight * share, weight * passed_on
         is_own &= count == 0
     logs = np.log(probability + weight / (size - 1))
     logs -= math.log(UNKNOWN_SPELLINGS) * (last < FIRST_WORD)
     surprise = np.rint(-logs * _LOG_UNITS).astype(np.int64)
-    sums = _summed([np.stack([ids, surprise, np.ones_like(ids)])])
+    return _summed([np.stack([ids, surprise, np.ones_like(ids)])])
+
+
+def _score_shard(
+    requests: pa.Table,
+    counts: pa.Table,
+    continuations: np.ndarray,
+    discounts: dict[int, np.ndarray],
+    n_buckets: int,
+) -> pa.Table:
+    """Join trigrams with one shard's counts, and send each document's sums to its bucket."""
+    size, stored = len(continuations), counts.to_pylist()
+    orders = {1: _Order(np.arange(size), continuations, size, discounts[1])}
+    for order in (2, 3):
+        packed = (row["grams"] for row in stored if row["order"] == order)
+        orders[order] = _Order(*_sum_counts(packed), size, discounts[order])
+    sums = _summed([_surprises(asked, orders, size) for asked in _in_portions(requests)])
     buckets = dict(arrays.groups(_draw(~sums[0], n_buckets)))
     packed = pa.array([_pack_counts(*sums[:, own]) for own in buckets.values()], pa.binary())
     return pa.table({"bucket": pa.array(buckets, pa.int32()), "sums": packed})
