@@ -14,7 +14,7 @@ from orderline.llm.clusters import clusters, spanning_stars
 from orderline.llm.product_quantizer import ProductQuantizer, candidates
 from orderline.llm.workers import ship_package
 from orderline.operators.joins import broadcast_if_small, lookup
-from orderline.session import tasks_for
+from orderline.session import parallelism, tasks_for
 from orderline.workspace import materialize, release
 
 _ENCODED = (
@@ -24,6 +24,7 @@ _ENCODED = (
 _FINDINGS = "node long, n_links long, root long"
 _LIST = ["scope", "searched"]
 _ENCODE_ROWS = 512
+_LEAST_TILE = 64
 _TASK_ROWS = 250_000
 
 
@@ -76,7 +77,11 @@ def _tiles(encoded: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
     """Deal each list's members and queries out to a grid of tiles, and count the rows dealt.
 
     A member goes to one ``band`` and a query to one ``stripe`` of the grid, so they meet once.
+    Tiles are made smaller than ``tile_size`` where one would outweigh an average task.
     """
+    n_visits = encoded.agg(F.sum(F.size("probes"))).first()[0]
+    half_a_task = n_visits // parallelism(encoded.sparkSession) // 2
+    tile_size = min(tile_size, max(half_a_task, _LEAST_TILE))
     visits = encoded.withColumn("searched", F.explode("probes"))
     is_home = F.col("searched") == F.col("list")
     grids = materialize(
@@ -192,7 +197,7 @@ def group_similar_vectors(
     list that can hide a neighbour from it, table lookups rule out most members, and the cosine in
     double precision decides on the rest. So the index affects only speed, and no link is lost.
     By default there are about √n lists, at most one per 8 sampled vectors. Equal vectors are
-    searched once, and a crowded list in tiles of about ``tile_size`` members and queries.
+    searched once, and a crowded list in tiles of up to ``tile_size`` members and queries.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     holds a null or non-finite value; with a null id it is not kept. Vectors of different lengths
