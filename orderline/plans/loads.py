@@ -117,7 +117,7 @@ def load_by_name(lake: Lake, stage_files: DataFrame) -> DataFrame:
 
 
 def upsert_orders(fact: PartitionedTable, staged: DataFrame) -> list[Partition]:
-    """Replace every staged order's lines, wherever they lie. Returns the days rewritten."""
+    """Replace every staged order's lines, on whichever day. Returns the days rewritten."""
     fact.recover()
     corrections = materialize(newest_order_lines(staged))
     orders = materialize(corrections.select("order_id").distinct())
