@@ -109,6 +109,7 @@ class _Slice:
         self.symbols, self.first_row, self.window = search.symbols(texts), first_row, search.window
         self.grams = arrays.rolling_hash(self.symbols.hashes(), search.gram)
         self.grams_per_window = search.window - search.gram + 1
+        self.anchors = arrays.rolling(self.grams, self.grams_per_window, np.minimum)
 
     def rows(self, places: np.ndarray) -> np.ndarray:
         """The text in which each symbol lies."""
@@ -116,8 +117,7 @@ class _Slice:
 
     def passages(self) -> _Passages:
         """All windows, grouped by anchor. Periodic text keeps its anchor, and is cut short."""
-        anchors = arrays.rolling(self.grams, self.grams_per_window, np.minimum)
-        offsets = self.symbols.offsets
+        anchors, offsets = self.anchors, self.symbols.offsets
         ends = np.maximum(offsets[1:] - self.window + 1, offsets[:-1])
         cuts = np.sort(np.concatenate([arrays.run_offsets(anchors), offsets, ends]))
         sizes = np.diff(cuts)
@@ -132,6 +132,13 @@ class _Slice:
         sizes = (np.repeat(sizes, n_parts) - skipped).clip(max=most)
         return _Passages(_high_bits(anchors[first], _KEY_BITS), first, sizes)
 
+    def recurring_keys(self) -> np.ndarray:
+        """The sorted keys of the anchors that stand at several places, even within one passage."""
+        around = np.pad(self.anchors, self.grams_per_window - 1)
+        greatest = arrays.rolling(around, self.grams_per_window, np.maximum)[: len(self.grams)]
+        keys = np.sort(_high_bits(self.grams[self.grams == greatest], _KEY_BITS))
+        return keys[1:][keys[1:] == keys[:-1]]
+
     def content_hashes(self, first: np.ndarray, n_windows: np.ndarray, n_bits: int) -> np.ndarray:
         """A hash of the whole text of each passage."""
         if not len(first):
@@ -177,6 +184,17 @@ def _tally(block: pa.Table, variants: list[np.ndarray], n_buckets: int) -> pa.Ta
     )
 
 
+def _tally_anchors(block: pa.Table, search: RepeatSearch, n_buckets: int) -> pa.Table:
+    """Tally a block's passages. One that may repeat itself, as periodic text does, counts twice."""
+    variants = []
+    for part in _slices(block, search):
+        passages = part.passages()
+        again = [] if search.keeps_first else [passages.among(part.recurring_keys())]
+        for keys, *extent in [passages, *again]:
+            variants.append(keys << _VARIANT_BITS | part.content_hashes(*extent, _VARIANT_BITS))
+    return _tally(block, variants, n_buckets)
+
+
 def _judge_keys(tallies: pa.Table, crowd: int) -> pa.Table:
     """Tell each block which of its keys in one bucket are shared, with a bit for the crowded."""
     entries = pc.list_flatten(tallies["entries"]).to_numpy()
@@ -363,11 +381,7 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch, sharding: Sharding) -> Da
         return by(numbered).cogroup(by(messages)).applyInArrow(step, schema)
 
     def tally_anchors(block: pa.Table) -> pa.Table:
-        variants = []
-        for part in _slices(block, search):
-            keys, *extent = part.passages()
-            variants.append(keys << _VARIANT_BITS | part.content_hashes(*extent, _VARIANT_BITS))
-        return _tally(block, variants, n_blocks)
+        return _tally_anchors(block, search, n_blocks)
 
     def tally_windows(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         _, crowded = _shared_and_crowded(verdicts)

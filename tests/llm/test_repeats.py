@@ -55,6 +55,8 @@ def rows():
         edited[random.randrange(len(edited))] = "edit"
         shared = random.choice([passage, common_line])
         texts += [" ".join(edited), f"{prose(random, 40)} {shared} {prose(random, 40)}"]
+    texts += [prose(random, 9) + f" p{n}," * n + prose(random, 9) for n in range(38, 80, 3)]
+    texts += ["y" * 200, "z" * 201]
     own = prose(random, 60)
     texts += [f"{own} between {own}", f"{prose(random, 30_000)} {passage}"]
     ids = random.sample(range(-20, 500), len(texts))
