@@ -1,5 +1,6 @@
 """Spark session set-up, and settings that hold for the length of one step."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+if sys.platform == "linux":
+    # Hadoop starts a process for every local file that it writes; this makes that cheaper.
+    SESSION_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(

@@ -52,7 +52,7 @@ class FactTable:
 
     def files(self) -> DataFrame:
         """The ``dt`` and ``path`` of every data file. No file is opened."""
-        if not storage.exists(self.spark, f"{self.path}/origin=*/dt=*/*.parquet"):
+        if not storage.exists(self.spark, f"{self.path}/origin=*/dt=*"):
             return empty_table(self.spark, struct_of(dt=FACT["dt"].dataType, path=TEXT))
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
         return storage.load(self.spark, reader, self.path).selectExpr("date(dt) AS dt", "path")

@@ -1,5 +1,4 @@
 import os
-import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,9 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    if sys.platform == "linux":
-        # Hadoop starts a process for every local file that it writes; this makes that cheaper.
-        settings["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
