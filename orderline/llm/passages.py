@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from orderline.llm import arrays
 from orderline.llm.columns import quoted
 from orderline.llm.symbols import Bytes, Words
-from orderline.llm.workers import ship_package, slice_bounds
+from orderline.llm.workers import give_back_memory, ship_package, slice_bounds
 from orderline.session import tasks_for
 
 _KEY_BITS, _VARIANT_BITS = 46, 16
@@ -296,6 +296,7 @@ def _deal_block(
     block: pa.Table, verdicts: pa.Table, search: RepeatSearch, sharding: Sharding
 ) -> pa.Table:
     """A block's different candidate passages, and without text the spans of their copies."""
+    give_back_memory()
     different, folded = _PASSAGE_SCHEMA.empty_table(), []
     for more in _gathered(_candidates(_in_order(block), verdicts, search), sharding.block_bytes):
         different, copies = _fold_copies(pa.concat_tables([different, more]), search.keeps_first)
@@ -321,6 +322,7 @@ def _search_shards(
             columns = [block, row, start + found.starts, start + found.stops, echoes]
             yield pa.record_batch(columns, _SPAN_SCHEMA.names).cast(_SPAN_SCHEMA)
 
+    give_back_memory()
     unfinished = _PASSAGE_SCHEMA.empty_table()
     for more in _gathered(batches, sharding.shard_bytes):
         has_text = pc.field("passage").is_valid()
@@ -333,6 +335,7 @@ def _search_shards(
         yield from repeats(shard[:last_key_start])
         unfinished = shard[last_key_start:]
     yield from repeats(unfinished)
+    give_back_memory()
 
 
 def _cut_block(block: pa.Table, repeats: pa.Table, search: RepeatSearch) -> pa.Table:

@@ -1,5 +1,6 @@
 """Running this package's Python code in tasks."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -39,6 +40,13 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(application)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and allocators hoard."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a table that lies in too few files to keep every core busy."""
     spark = rows.sparkSession
@@ -64,7 +72,9 @@ def map_slices(
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            give_back_memory()
             for start, stop in slice_bounds(batch["text"], SLICE_BYTES):
                 yield from work(batch[start:stop])
+        give_back_memory()
 
     return docs.mapInArrow(in_slices, schema)
