@@ -62,6 +62,7 @@ def folder_markers(verdicts: DataFrame) -> DataFrame:
         verdicts.groupBy("folder")
         .agg(latest_verdict(), F.count("drop_id").alias("n_files"))
         .select("*", "latest.*", object_keys.folder_date("folder").alias("dt"))
+        .withColumn("week", F.trunc("dt", "week"))
         .select(*MARKER.names)
     )
 

@@ -92,9 +92,8 @@ FACT_COLUMNS = tuple(FACT.names)
 
 _VERDICT = struct_of(folder=TEXT, ok=BOOLEAN, message=TEXT, n_records=LONG, n_files=LONG)
 DAY_MARKER = struct_of(_VERDICT, dt=DATE, ym=TEXT)
-MARKER = struct_of(
-    _VERDICT, object_key=TEXT, dropped_at=TIMESTAMP, drop_id=LONG, size_bytes=LONG, dt=DATE
-)
+_JUDGED_FILE = struct_of(object_key=TEXT, dropped_at=TIMESTAMP, drop_id=LONG, size_bytes=LONG)
+MARKER = struct_of(_VERDICT, _JUDGED_FILE, dt=DATE, week=DATE)
 
 MASTER_LINES = struct_of(**dict.fromkeys(MASTER_COLUMNS, TEXT))
 RAW_DAY_LINES = struct_of(folder_dt=TEXT, arrived_at=TIMESTAMP, **dict.fromkeys(LINE_COLUMNS, TEXT))

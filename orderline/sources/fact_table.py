@@ -63,4 +63,5 @@ class FactTable:
             return empty_table(self.spark, schema)
         reader = self.spark.read.format("parquet").schema(schema)
         reader = reader.options(basePath=self.path, pathGlobFilter="*.parquet")
-        return storage.load(self.spark, reader, pattern).select(*schema.names)
+        source = self.path if origins == "*" and days is None else pattern
+        return storage.load(self.spark, reader, source).select(*schema.names)

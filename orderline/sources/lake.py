@@ -45,12 +45,12 @@ class Lake:
 
     @property
     def markers(self) -> PartitionedTable:
-        """One JSON marker per upload folder, filed under the folder's day.
+        """One JSON marker per upload folder, filed under the week of the folder's day.
 
         A folder has one marker, not an ok and a fail marker, so an old success cannot outlive
         a later failure. Each marker is a line of its own, so many feeds do not mean many files.
         """
-        return PartitionedTable(self.spark, self.path("markers"), schemas.MARKER, "dt", "json")
+        return PartitionedTable(self.spark, self.path("markers"), schemas.MARKER, "week", "json")
 
     @property
     def curated(self) -> PartitionedTable:

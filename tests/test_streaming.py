@@ -80,14 +80,15 @@ def test_only_a_newer_valid_file_replaces_its_feeds_day(lake):
     assert stored < all_files(lake.fact.path) and lake.fact.read().count() == 4
 
 
-def test_a_changed_marker_rewrites_only_its_day_and_a_new_one_nothing(lake):
+def test_a_changed_marker_rewrites_only_its_week_and_a_new_one_nothing(lake):
     def drops(at, *keys):
         return [drop(10 * at + n, b"", at=at, object_key=name) for n, name in enumerate(keys)]
 
     deliver(lake, uploads.keep_markers, RAW_DROPS, drops(0, key(), key(day="2015-01-05")))
     before = all_files(lake.markers.path)
     deliver(lake, uploads.keep_markers, RAW_DROPS, drops(1, key(), key("new", "2015-01-05")))
-    assert {file.parent.name for file in before - all_files(lake.markers.path)} == {"dt=2015-01-04"}
+    rewritten = before - all_files(lake.markers.path)
+    assert {file.parent.name for file in rewritten} == {"week=2014-12-29"}
     assert sorted(row.drop_id for row in lake.markers.read().collect()) == [1, 10, 11]
 
 
