@@ -24,7 +24,8 @@ class LicenseModel:
 
     ``biases`` and ``weights`` are already divided by the calibrated temperature. A prediction
     under ``min_probability`` is unknown too. A paragraph with none of the ``cues`` provably cannot
-    beat the unknown class. ``templates`` has the n-grams of each family's notices.
+    beat the unknown class. ``templates`` has the n-grams of each family's notices. Everyday
+    words come first in ``weights``, since Spark searches a map from its start.
     """
 
     families: list[str]
@@ -151,7 +152,7 @@ def fit_license_model(
     return LicenseModel(
         families=families,
         biases=parameters[:, -1].tolist(),
-        weights=dict(zip(grams, parameters.T.tolist())),
+        weights=dict(sorted(zip(grams, parameters.T.tolist()), key=lambda g: -everyday[g[0]])),
         min_probability=min_probability,
         cues=_cues(grams, parameters, (word for word, _ in everyday.most_common())),
         templates=templates,

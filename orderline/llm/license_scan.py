@@ -1,13 +1,13 @@
 """Finding the licences that documents state, paragraph by paragraph.
 
-The classifier is fitted on a bounded sample. The scan itself is DataFrame code: n-grams meet
-their weights in a broadcast join, and only paragraphs that might be notices are shuffled.
+The classifier is fitted on a bounded sample. The scan itself is DataFrame code: the model is a
+constant of the plan, each paragraph is judged where it lies, and only the verdicts are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.llm.columns import constant_table, is_among, let, terms, text_or_empty
+from orderline.llm.columns import constant, constant_table, is_among, let, terms, text_or_empty
 from orderline.llm.fitting import sample_by_id
 from orderline.llm.license_model import LicenseModel, fit_license_model
 from orderline.llm.license_templates import LOOKALIKES, UNKNOWN, templates
@@ -68,57 +68,55 @@ def train_license_model(
     return fit_license_model(labelled, [row.words for row in prose.collect()])
 
 
-def _classified(docs: DataFrame, model: LicenseModel, min_similarity: float) -> DataFrame:
-    """Every paragraph with a cue, classified; and an unknown row for a document without any."""
-    spark = docs.sparkSession
-    weights = constant_table(
-        spark,
-        ({"gram": gram, "weights": own} for gram, own in model.weights.items()),
-        "gram string, weights array<double>",
-    )
-    notices = constant_table(
-        spark,
-        ({"family": family, "templates": own} for family, own in model.templates.items()),
-        "family string, templates array<array<string>>",
+def _prediction(grams: Column, number: Column, model: LicenseModel) -> Column:
+    """The ``family``, ``probability`` and ``similarity`` of a paragraph, from its n-grams."""
+    weights = constant(model.weights, "map<string, array<double>>")
+    templates_of = constant(model.templates, "map<string, array<array<string>>>")
+
+    def add(logits: Column, gram: Column) -> Column:
+        return F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight)
+
+    def share(template: Column) -> Column:
+        return F.size(F.array_intersect(template, grams)) / F.size(template)
+
+    def decide(logits: Column, best: Column) -> Column:
+        probability = 1 / F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - best))
+        likeliest = F.element_at(F.lit(model.families), F.array_position(logits, best).cast("int"))
+        family = F.when(probability >= model.min_probability, likeliest).otherwise(UNKNOWN)
+        return F.struct(
+            number.alias("paragraph"),
+            family.alias("family"),
+            F.round(probability, 6).alias("probability"),
+            F.array_max(F.transform(templates_of[likeliest], share)).alias("similarity"),
+        )
+
+    return let(
+        F.aggregate(grams, constant(model.biases, "array<double>"), add),
+        lambda logits: let(F.array_max(logits), lambda best: decide(logits, best)),
     )
+
+
+def _classified(docs: DataFrame, model: LicenseModel, min_similarity: float) -> DataFrame:
+    """Every paragraph that is given a family, and an unknown row for a document without any."""
+
+    def judge(words: Column, number: Column) -> Column:
+        known = F.filter(_grams(words), lambda gram: is_among(gram, model.weights))
+        has_cue = F.exists(words, lambda word: is_among(word, model.cues))
+        return F.when(has_cue, let(known, lambda grams: _prediction(grams, number, model)))
+
     paragraphs = F.transform(
         F.split(text_or_empty(), PARAGRAPH_BREAK),
-        lambda text, i: F.struct(i.alias("paragraph"), _words(text).alias("words")),
-    )
-    with_cues = F.filter(
-        paragraphs, lambda found: F.exists(found["words"], lambda word: is_among(word, model.cues))
+        lambda text, number: let(_words(text), lambda words: judge(words, number)),
     )
-    known = (
+    notices = F.filter(paragraphs, lambda paragraph: paragraph["family"] != UNKNOWN)
+    is_confirmed = F.coalesce(F.col("similarity") >= min_similarity, F.lit(False))
+    return (
         spread(docs.select("doc_id", "text"))
-        .select("doc_id", F.xxhash64("text").alias("version"), F.inline_outer(with_cues))
-        .withColumn("gram", F.explode_outer(_grams(F.col("words"))))
-        .join(F.broadcast(weights.select("gram", F.col("gram").alias("known"))), "gram", "left")
-        .select("doc_id", "version", "paragraph", F.col("known").alias("gram"))
+        .select("doc_id", F.inline_outer(notices))
+        .fillna({"family": UNKNOWN})
+        .withColumn("confirmed", is_confirmed)
         .distinct()
     )
-    sums = [F.zeroifnull(F.sum(F.col("weights")[i])) for i in range(len(model.families))]
-    logits = [bias + total for bias, total in zip(model.biases, sums)]
-    scored = (
-        known.join(F.broadcast(weights), "gram", "left")
-        .groupBy("doc_id", "version", "paragraph")
-        .agg(F.array(*logits).alias("logits"), F.collect_list("gram").alias("grams"))
-    )
-
-    best = F.array_max("logits")
-    probability = 1 / F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x - best))
-    likeliest = F.element_at(F.lit(model.families), F.array_position("logits", best).cast("int"))
-    is_named = (F.col("probability") >= model.min_probability) & F.col("paragraph").isNotNull()
-    shares = F.transform(
-        "templates", lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)
-    )
-    return (
-        scored.withColumn("probability", F.round(probability, 6))
-        .withColumn("family", F.when(is_named, likeliest).otherwise(UNKNOWN))
-        .join(F.broadcast(notices), "family", "left")
-        .withColumn("similarity", F.array_max(shares))
-        .select("doc_id", "paragraph", "family", "probability", "similarity")
-        .withColumn("confirmed", F.coalesce(F.col("similarity") >= min_similarity, F.lit(False)))
-    )
 
 
 def find_license_notices(
