@@ -23,6 +23,8 @@ from orderline.operators.joins import broadcast_if_small
 from orderline.operators.ordered import scan_in_order
 from orderline.workspace import materialize
 
+# Letters that stay letters when normalised. Some others gain a mark, which joins what follows.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _CLOSING_MARKS = "!#$%&)*,.:;?"
 _PROBE = "The quick  Fox, it's said,\nJUMPS over 1024 (lazy) dogs!! Étretat\tunpacked; ends."
 
@@ -59,7 +61,7 @@ class _Encoder:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         letters = pc.ascii_rtrim(coded.dictionary, _CLOSING_MARKS)
-        is_plain = pc.utf8_is_alpha(letters)
+        is_plain = pc.match_substring_regex(letters, _PLAIN_WORD)
         heads = pc.if_else(is_plain, pc.ascii_lower(letters), coded.dictionary)
         spelled = Bytes(coded.dictionary)
         head_stops = spelled.offsets[:-1] + pc.binary_length(heads).to_numpy()

@@ -40,7 +40,7 @@ def sequence_lengths(pieces):
 def test_every_token_lies_in_exactly_one_piece(spark, name):
     random = Random(1)
     marks = ["a", "Z", "s", "'", ".", "!", "#", "é", "́", "7", " ", " ", "\n", "<|endoftext|>"]
-    noise = ["".join(random.choices(marks, k=60)) for _ in range(100)]
+    noise = ["".join(random.choices(marks, k=60)) for _ in range(100)] + ["GELDİ. \u0958!"]
     rows = [*enumerate([*ODD_TEXTS, *noise, prose(random, 20_000)]), (3, "one"), (None, "no id")]
     pieces = cut_into_pieces(with_clashes(documents(spark, rows)), tokenizer_file(name))
     packed = pack_pieces(with_checksums(pieces)).collect()
