@@ -140,7 +140,7 @@ class CsvRecords:
             layouts = headers.withColumn("layout", layout(F.col("first_record")))
             rest = records.join(broadcast_if_small(layouts), "file").where(~self._is_header())
             rows = rows.union(rest.select(*columns))
-        return rows.select(*columns[:-1], csv_text.fields("value").alias("fields"))
+        return with_costly_columns(rows, {"fields": csv_text.fields("value")}).drop("value")
 
     def _is_header(self) -> Column:
         """Stored records keep their line numbers. Lines that are read again are known by text."""
