@@ -25,6 +25,10 @@ def _record_pattern(separator: str) -> str:
     return rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED}|"|{_LONE_CR})++'
 
 
+def _field_pattern(separator: str) -> str:
+    return rf"(?:{_QUOTED})?+[^{separator}]*+"
+
+
 def without_mark(text: Column) -> Column:
     """The text without a leading byte order mark."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -82,13 +86,20 @@ def _unquote(field: Column) -> Column:
 def fields(record: Column | str, separator: str = ",") -> Column:
     """The fields of one record, empty and trailing empty ones included."""
     record = as_column(record)
-    pattern = rf"{separator}((?:{_QUOTED})?+[^{separator}]*+)"
+    pattern = f"{separator}({_field_pattern(separator)})"
     written = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern), 1)
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
         F.split(record, separator)
     )
 
 
+def field(record: Column | str, place: int, separator: str = ",") -> Column:
+    """One field, counted from 0, without a look at those after it; empty text if it is absent."""
+    any_field = _field_pattern(separator)
+    pattern = rf"\A(?:{any_field}{separator}){{{place}}}+({any_field})"
+    return _unquote(F.regexp_extract(record, pattern, 1))
+
+
 def header(text: Column | str, separator: str = ",") -> Column:
     """The names in the first record, trimmed and lower-cased; null if there is no record."""
     first = null_if_empty(first_record(text, separator))

@@ -58,7 +58,8 @@ def read_master(spark: SparkSession, path: str, *, multiline: bool = True) -> Da
 
     Known headers become column names (``Order ID`` gives ``order_id``); other columns keep
     their header. Records end in LF or CRLF, in any mix. Large files are read in parallel, and
-    more cheaply so if ``multiline=False`` promises that no field holds a line break.
+    more cheaply so if ``multiline=False`` promises that no field holds a line break. A filter on
+    ``order_date`` is applied before the other fields are parsed.
     """
     files = CsvRecords(lambda whole: _text_reader(spark, whole).load(path), multiline=multiline)
     written = F.col("first_record")
@@ -71,8 +72,13 @@ def read_master(spark: SparkSession, path: str, *, multiline: bool = True) -> Da
         is_same = csv_text.fields(first_record) == F.lit(found.header)
         return F.when(is_same, True).otherwise(F.raise_error(OTHER_HEADER))
 
-    values = [null_if_empty(F.get("fields", place)) for place in range(len(found.header))]
-    return files.fields(checked).where("layout").select(values).toDF(*_column_names(found.header))
+    names = _column_names(found.header)
+    date_place = names.index("order_date") if "order_date" in names else None
+    values = [
+        null_if_empty("key" if place == date_place else F.get("fields", place))
+        for place in range(len(names))
+    ]
+    return files.fields(checked, date_place).where("layout").select(values).toDF(*names)
 
 
 def write_csv(lines: DataFrame, path: str, mode: str = "error") -> None:

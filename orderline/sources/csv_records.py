@@ -125,10 +125,11 @@ class CsvRecords:
         )
         return small.unionByName(counted.join(headers.drop("first_place"), "file"))
 
-    def fields(self, layout: Callable[[Column], Column]) -> DataFrame:
+    def fields(self, layout: Callable[[Column], Column], key_place: int | None = None) -> DataFrame:
         """The ``fields`` of each record after a header, with the ``layout`` made of that header.
 
-        The layout is computed once per file.
+        The layout is computed once per file. The field at ``key_place`` is also cut out first, as
+        ``key``, so that records which a filter on it rejects are never split.
         """
         own_layout = {"layout": layout(csv_text.first_record("text"))}
         numbered = F.posexplode(csv_text.records("text")).alias("record_no", "value")
@@ -140,6 +141,8 @@ class CsvRecords:
             layouts = headers.withColumn("layout", layout(F.col("first_record")))
             rest = records.join(broadcast_if_small(layouts), "file").where(~self._is_header())
             rows = rows.union(rest.select(*columns))
+        if key_place is not None:
+            rows = with_costly_columns(rows, {"key": csv_text.field("value", key_place)})
         return with_costly_columns(rows, {"fields": csv_text.fields("value")}).drop("value")
 
     def _is_header(self) -> Column:

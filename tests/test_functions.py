@@ -90,6 +90,15 @@ def test_every_short_text_is_read_as_the_csv_module_reads_it(spark):
         assert records == [row for row in csv.reader(io.StringIO(text)) if row], repr(text)
 
 
+def test_a_single_field_is_cut_out_as_the_csv_module_reads_it(spark):
+    def first_fields(record):
+        return F.array(*[csv_text.field(record, place) for place in range(4)])
+
+    records = ["".join(chosen) for size in range(1, 8) for chosen in product('a,"', repeat=size)]
+    cases = {record: [*next(csv.reader([record])), "", "", ""][:4] for record in records}
+    assert_cases(spark, "string", first_fields, cases | {'"a\n,b",c': ["a\n,b", "c", "", ""]})
+
+
 def test_a_field_of_a_megabyte_is_read_whole(spark):
     field = 'x"\\,\n' * 200_000
     text = 'a,"' + field.replace('"', '""') + '",b'

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderline.analytics.customers import best_customers_by_state
 from orderline.analytics.sales import top_by_sales
+from orderline.operators.ingest import quarantined_rows, slice_days
 from orderline.operators.joins import lookup
 from orderline.operators.staging import current_versions
 from orderline.operators.validation import judge_drops
@@ -15,6 +16,7 @@ from orderline.quality.stage import reconcile
 from orderline.quality.uploads import ragged_records
 from orderline.schedule import within
 from orderline.session import SKEW_SETTINGS, scoped_settings
+from orderline.sources.csv_files import read_master
 from orderline.sources.tables import read_fact, read_table
 from tests.builders import fact, line, valid_body, write_file
 
@@ -67,6 +69,16 @@ def test_raw_text_is_read_once_and_neither_sorted_nor_shuffled(lake, plan):
         assert [count_nodes(text, name) for name in ("Scan", "Sort", "Exchange")] == [1, 0, 0]
 
 
+@pytest.mark.parametrize("job", [slice_days, quarantined_rows])
+def test_master_records_are_chosen_by_date_before_they_are_split(spark, tmp_path, plan, job):
+    write_file(tmp_path / "master.csv", 'Order ID,Order Date\n"A,1","1/4/2015"\nB,pending\n')
+    rows = job(read_master(spark, str(tmp_path / "master.csv")))
+    nodes = re.split(r"^\(\d+\) ", plan(rows), flags=re.MULTILINE)
+    filters = [number for number, node in enumerate(nodes) if node.startswith("Filter")]
+    first_split = next(number for number, node in enumerate(nodes) if "fields#" in node)
+    assert max(filters) < first_split and len(rows.collect()) == 1
+
+
 def test_choosing_versions_shuffles_no_lines(spark, odd_dir, plan):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         text = plan(current_versions(read_table(spark, odd_dir, "staged_lines")))
