@@ -48,6 +48,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def write_step(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet into a new folder, and free the shuffles that led to them."""
+    with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.mode("append").parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and return that table.
 
@@ -57,8 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    with scoped_settings(spark, _WRITE_SETTINGS):
-        rows.write.mode("append").parquet(path)
+    write_step(rows, path)
     table = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables[table] = path
     _scope.get([]).append(table)
