@@ -48,7 +48,7 @@ def _fit(nodes: DataFrame, n_lists: int, n_subspaces: int, max_sample: int) -> P
     """Learn the index from vectors of the commonest length, chosen by a hash of their id."""
     lengths = nodes.groupBy(F.size("vector").alias("length")).count()
     length, n_vectors = lengths.orderBy(F.desc("count"), "length").first()
-    lot = F.xxhash64("node")
+    lot = F.xxhash64("first_id")
     drawn = nodes.where(F.size("vector") == length).select("node", lot.alias("lot"))
     is_near_front = F.col("lot") / 2.0**64 + 0.5 <= (2 * max_sample + 100) / n_vectors
     chosen = drawn.where(is_near_front).orderBy("lot").limit(max_sample)
@@ -179,6 +179,19 @@ def _search(
     return findings
 
 
+def _groups(different: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``n_found`` links and the ``least_id`` that it can reach."""
+    counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_found"))
+    roots = clusters(findings.select("node", F.array("root")))
+    rooted = materialize(
+        counts.join(different, "node")
+        .join(roots, "node", "left")
+        .select("node", "n_found", "first_id", F.coalesce("component", "node").alias("root"))
+    )
+    least_ids = rooted.groupBy("root").agg(F.min("first_id").alias("least_id"))
+    return lookup(rooted, least_ids, ["root"]).select("node", "n_found", "least_id")
+
+
 def group_similar_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -201,8 +214,8 @@ def group_similar_vectors(
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     holds a null or non-finite value; with a null id it is not kept. Vectors of different lengths
-    never link. A repeated row is a copy like any other. Other columns are ignored, and an empty
-    table gives an empty result.
+    never link. A repeated row is a copy like any other, and rows that only share an id are
+    searched and answered apart. Other columns are ignored. An empty table gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -213,11 +226,11 @@ def group_similar_vectors(
         "vec_id", "label", F.size("embedding").alias("length"), F.col("embedding").alias("vector")
     )
     different = materialize(
-        usable.groupBy("label", "length", "vector").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
-        )
+        usable.groupBy("label", "length", "vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = different.withColumns({"n_links": F.col("n_copies") - 1, "component": F.col("node")})
+    linked = different.withColumns({"n_found": F.lit(0), "least_id": F.col("first_id")})
     if n_vectors := different.count():
         scopes = materialize(different.groupBy("label", "length").agg(F.min("node").alias("scope")))
         nodes = different.join(broadcast_if_small(scopes), ["label", "length"]).select(
@@ -226,14 +239,12 @@ def group_similar_vectors(
         n_lists = n_lists or max(1, min(math.isqrt(n_vectors), max_sample // 8))
         index = _fit(different, n_lists, n_subspaces, max_sample)
         findings = _search(nodes, index, threshold, tile_size)
-        counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_found"))
-        roots = clusters(findings.select("node", F.array("root")))
-        linked = lookup(different, counts.join(roots, "node", "left"), ["node"]).withColumn(
-            "n_links", F.col("n_copies") - 1 + F.zeroifnull("n_found")
-        )
+        linked = lookup(different, _groups(different, findings), ["node"])
 
     grouped = usable.join(materialize(linked), ["label", "vector"]).select(
-        "vec_id", "n_links", F.coalesce("component", "node").alias("component_id")
+        "vec_id",
+        (F.col("n_copies") - 1 + F.zeroifnull("n_found")).alias("n_links"),
+        F.coalesce("least_id", "first_id").alias("component_id"),
     )
     alone = embeddings.where(~is_usable).select("vec_id", F.lit(0), "vec_id")
     is_first = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))

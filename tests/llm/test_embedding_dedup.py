@@ -81,3 +81,20 @@ def test_no_vectors_and_no_usable_ones(spark):
     assert group_similar_vectors(frame(spark, EMBEDDINGS, [])).collect() == []
     unusable = frame(spark, EMBEDDINGS, [(4, None, 1)])
     assert group_similar_vectors(unusable).collect() == [(4, 0, 4, True)]
+
+
+def test_rows_that_share_an_id_are_still_vectors_of_their_own(spark):
+    rows_and_answers = [
+        ((1, [1.0, 0.0], 1), (0, 1)),
+        ((1, [0.0, 1.0], 2), (1, 1)),
+        ((2, [1.0, 0.01], 2), (0, 2)),
+        ((3, [0.01, 1.0], 2), (1, 1)),
+        ((4, [-1.0, 0.0], 1), (1, 4)),
+        ((4, [-1.0, 0.01], 1), (1, 4)),
+        ((3, [1.0, 1.0], 1), (0, 3)),
+        ((1, [1.0, 0.0, 0.0], 1), (0, 1)),
+    ]
+    rows = [row for row, _ in rows_and_answers]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = group_similar_vectors(embeddings).select("vec_id", "n_links", "component_id")
+    assert sorted(found.collect()) == sorted((row[0], *answer) for row, answer in rows_and_answers)
