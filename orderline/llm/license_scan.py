@@ -18,7 +18,6 @@ PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)\s*|\s*\n)"
 
 # Sampled text that matches this may be a real notice, so it is not taught as ordinary prose.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi|proprietary|public domain|under|spdx"
-_PROSE_WORDS = 400
 
 
 def _words(paragraph: Column) -> Column:
@@ -35,11 +34,13 @@ def train_license_model(
     examples: DataFrame | None = None,
     *,
     max_prose: int = 1000,
+    max_prose_words: int = 400,
     max_examples: int = 5000,
 ) -> LicenseModel:
     """Fit the classifier on the built-in notices, against ordinary paragraphs of the corpus.
 
-    One paragraph from each of at most ``max_prose`` documents teaches the unknown class.
+    One paragraph from each of at most ``max_prose`` documents teaches the unknown class, with up
+    to ``max_prose_words`` of its words. Only this sample is bounded: the scan reads everything.
     ``examples`` may add at most ``max_examples`` notices, as ``family`` and ``text``, which also
     serve as templates; the family ``unknown`` marks a lookalike. Rows with nulls are skipped.
     """
@@ -60,7 +61,7 @@ def train_license_model(
         docs.join(chosen, "doc_id", "left_semi")
         .select(F.explode(F.array(paragraph)).alias("paragraph"))
         .where(~F.col("paragraph").rlike(_LEGAL_WORDS))
-        .select(F.slice(_words(F.col("paragraph")), 1, _PROSE_WORDS).alias("words"))
+        .select(F.slice(_words(F.col("paragraph")), 1, max_prose_words).alias("words"))
         .orderBy("words")
         .limit(max_prose)
     )
