@@ -16,3 +16,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a folder through all stages, and return the packed pieces."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result, so that a new application can carry on."""
+    return stages.resume_stages(spark, STAGES, sf_dir, work_dir)

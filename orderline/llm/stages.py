@@ -5,7 +5,10 @@ corpus's tables. All but the last return the columns that they were given, whate
 An empty table passes through each of them as an empty table.
 """
 
-from collections.abc import Callable, Iterable
+import json
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,8 @@ from orderline.llm.simhash import group_near_duplicates
 from orderline.llm.substring_dedup import remove_repeated_passages
 from orderline.llm.toxicity import score_toxicity, train_toxicity
 from orderline.operators.joins import broadcast_if_small
-from orderline.workspace import materialize, release
+from orderline.sources import storage
+from orderline.workspace import materialize, release, scratch_scope, write_step
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -91,16 +95,46 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
+@contextmanager
+def _described(spark: SparkSession, name: str) -> Iterator[None]:
+    spark.sparkContext.setJobDescription(name)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setJobDescription(None)
+
+
 def run_stages(
     spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str
 ) -> DataFrame:
     """Apply stages to a corpus's documents. Each result is stored as Parquet and read again."""
     docs = queries.read_corpus(spark, data_dir)
-    try:
-        for name, stage in stages:
-            spark.sparkContext.setJobDescription(name)
+    for name, stage in stages:
+        with _described(spark, name):
             finished, docs = docs, materialize(stage(spark, docs, data_dir))
-            release(finished)
-    finally:
-        spark.sparkContext.setJobDescription(None)
+        release(finished)
+    return docs
+
+
+def resume_stages(
+    spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str, work_dir: str
+) -> DataFrame:
+    """Like :func:`run_stages`, but keep each result in ``work_dir`` and skip the finished stages.
+
+    Every attempt writes a folder of its own, and the stage's ``finished`` file then names it and
+    its input. So a stopped attempt is never read, and nothing is overwritten. A ``work_dir`` that
+    was begun with another ``data_dir`` is refused; tables that changed in place go unnoticed.
+    """
+    docs, source = queries.read_corpus(spark, data_dir), data_dir.rstrip("/")
+    for number, (name, stage) in enumerate(stages, start=1):
+        folder = f"{work_dir}/{number}-{name}"
+        if not storage.file_size(spark, f"{folder}/finished"):
+            attempt = f"attempt-{uuid.uuid4().hex}"
+            with _described(spark, name), scratch_scope():
+                write_step(stage(spark, docs, data_dir), f"{folder}/{attempt}")
+            storage.write_text(spark, f"{folder}/finished", json.dumps([source, attempt]))
+        made_from, attempt = json.loads(storage.read_text(spark, f"{folder}/finished"))
+        if made_from != source:
+            raise ValueError(f"{folder} was made from {made_from}, not from {source}")
+        docs, source = spark.read.parquet(f"{folder}/{attempt}"), attempt
     return docs

@@ -54,6 +54,27 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     )
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents(spark, [(1, "a b"), (2, "a b"), (3, "c")]), [])
+
+    def fail(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id != 3, 'stopped here') is null")
+
+    def resume(first, second, data_dir=folder):
+        chain = [("first", first), ("second", second)]
+        return stages.resume_stages(spark, chain, data_dir, str(tmp_path / "work"))
+
+    with pytest.raises(Exception, match="stopped here"):
+        resume(stages.drop_near_duplicates, fail)
+    kept = resume(fail, stages.cut_repeated_passages).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(1, "a b"), (3, "c")]
+    assert_same_rows(resume(fail, fail).collect(), kept)
+
+    other = write_corpus(tmp_path / "work", documents(spark, []), [])
+    with pytest.raises(ValueError, match="was made from"):
+        resume(fail, fail, other)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), [])).count() == 0
 
