@@ -110,7 +110,7 @@ def _uploads(lake: Lake, options: Namespace) -> DataFrame | str:
     if options.action == "load":
         days = uploads.load_landing_folder(lake, options.landing, convention)
         return f"Loaded {len(days)} day(s)"
-    drops = listing.read_uploads(lake.spark, options.landing)
+    drops = listing.read_uploads(lake.spark, options.landing, only=convention)
     if options.action == "salvage":
         return uploads.salvage_uploads(lake, drops, convention)
     return uploads.validate_uploads(lake, drops, convention, Precedence.CURRENT_FOLDER)

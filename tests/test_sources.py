@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from orderline.quality.stage import summarise_files
 from orderline.session import scoped_settings
+from orderline.sources import listing
 from orderline.sources.batches import batches_by_time
 from orderline.sources.csv_files import read_master, write_csv
 from orderline.sources.listing import list_stage, read_uploads
@@ -135,6 +136,36 @@ def test_a_landing_folder_shows_empty_files_and_odd_names(spark, tmp_path):
     assert len({row.drop_id for row in drops}) == 3 and all(row.dropped_at for row in drops)
 
 
+@pytest.mark.parametrize("store", ["file", "viewfs"])
+def test_no_scan_holds_the_listing_of_a_large_landing_folder(spark, tmp_path, monkeypatch, store):
+    shown = {key("a,{b}", january(day)): b"x" * (day - 1) for day in range(1, 5)}
+    shown |= {key("c"): b"c", key("_d=1"): b"d", "e/f/g/h/deep.txt": b"", "stray.txt": b"s"}
+    hidden = [key(".e"), key("_f"), key("c") + "._COPYING_", "c/_SUCCESS"]
+    for name, body in (shown | dict.fromkeys(hidden, b"h")).items():
+        write_file(tmp_path / name, body, minute(1))
+    link = f"fs.viewfs.mounttable.{store}.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.parent.as_uri())
+    root = str(tmp_path) if store == "file" else f"viewfs://{store}/in/{tmp_path.name}"
+    listed, load = [0], listing.storage.load
+
+    def counting_load(*arguments):
+        scan = load(*arguments)
+        listed.append(len(scan.inputFiles()))
+        return scan
+
+    monkeypatch.setattr(listing.storage, "load", counting_load)
+    monkeypatch.setattr(listing, "FILES_PER_BATCH", 3)
+    drops = read_uploads(spark, root).select("object_key", "body", "dropped_at").collect()
+    assert sorted(drops) == sorted((name, body, minute(1)) for name, body in shown.items())
+    assert max(listed) <= 3
+
+
+def test_a_walked_file_is_the_same_drop_as_a_fetched_one(spark, tmp_path):
+    write_file(tmp_path / key(), b"text")
+    fetched = listing.fetch_uploads(str(tmp_path), frame(spark, "object_key string", [(key(),)]))
+    assert read_uploads(spark, str(tmp_path)).collect() == fetched.collect() != []
+
+
 def test_a_stage_listing_counts_empty_hidden_and_stray_files(spark, tmp_path):
     sizes = {"a.parquet": 7, "c.parquet.tmp": 5, "_SUCCESS": 0, ".a.crc": 2, "b.parquet": 0}
     for number, (name, size) in enumerate(sizes.items()):
