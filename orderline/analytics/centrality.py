@@ -1,9 +1,11 @@
 """Weighted PageRank of products, where an edge weighs as many orders as two products share.
 
-Those edges are never made. A product's ``strength`` is the sum of its weights, and its ``part``
-is the score that it hands on per unit of weight. In each step an order adds up its products'
-parts, and each product receives the sums of its orders, less its own part in each. So a step
-costs two passes over the order lines, however large an order is.
+A product's ``strength`` is the sum of its weights, and its part is the score that it hands on per
+unit of weight. Narrow orders are summed up into edges once, so the steps never see them. The edges
+of a wide order are never made. It is a ``hub`` that adds up its products' parts in each step, and
+each product receives the sums of its hubs, less its own part in each.
+
+The links stay where they were first put. Only scores, and each task's sums of them, travel.
 """
 
 from contextlib import ExitStack
@@ -12,82 +14,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.operators.baskets import TILE_SIZE, Baskets
-from orderline.operators.joins import lookup
-from orderline.session import parallelism
+from orderline.session import tasks_for
 from orderline.workspace import cached, materialize, release
 
 DAMPING = 0.85
 N_STEPS = 20
 
-# Up to this many products and orders, at two numbers each, the parts are broadcast and no step
+# Up to this many products and hubs, at two numbers each, the scores are broadcast and no step
 # shuffles. The same number then bounds the links into one node, which are kept together.
 BROADCAST_NODES = 1_000_000
 
+_LINKS_PER_TASK = 10_000_000
 _STEPS_PER_SAVE = 2
 
 
 def _numbered(rows: DataFrame, key: str, parity: int) -> DataFrame:
-    """Give rows an even or odd ``number``. Sorting first makes a repeated task give the same."""
-    number = 2 * F.monotonically_increasing_id() + parity
-    return materialize(rows.sortWithinPartitions(key).withColumn("number", number))
+    """Give each ``key`` an even or odd ``node``. Sorting makes a repeated task give the same."""
+    keys = rows.select(key).distinct().sortWithinPartitions(key)
+    return materialize(keys.withColumn("node", 2 * F.monotonically_increasing_id() + parity))
+
 
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair."""
+    ends = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
+    return pairs.select(ends.alias("source", "node"), F.col("n_narrow").alias("weight"))
 
-def _hops(lines: DataFrame, products: DataFrame) -> list[DataFrame]:
-    """The links into the orders and back. A ``node`` gets its ``base`` and a ``share`` per source.
 
-    Each product also links to itself, which carries its own part over to be taken off again.
-    """
-    ends = materialize(
-        lines.join(products, "product_id")
-        .selectExpr("number", "hub", "1 AS weight", "strength", "part")
-        .union(products.selectExpr("number", "number", "-n_orders", "strength", "part"))
+def _strengths(edges: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The ``strength`` of each product that has a neighbour, and the ``n_hubs`` that hold it."""
+    sizes = materialize(spokes.groupBy("hub").count())
+    return materialize(
+        edges.selectExpr("node", "weight", "0 AS n_hubs")
+        .union(spokes.join(sizes, "hub").selectExpr("node", "count - 1", "1"))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.sum("n_hubs").alias("n_hubs"))
     )
-    share, base = DAMPING * F.col("weight") / F.col("strength"), (1 - DAMPING) * F.col("part")
-    inward = ends.select("number", "hub", F.lit(1.0), F.lit(0.0))
-    back = ends.select("hub", "number", share, base)
-    return [links.toDF("source", "node", "share", "base") for links in (inward, back)]
-
-
-def _iterate(hops: list[DataFrame], parts: DataFrame, n_steps: int, broadcast: bool) -> DataFrame:
-    """Each node's ``part`` after ``n_steps`` steps."""
-    next_part, saved = F.max("base") + F.sum(F.col("share") * F.col("part")), parts
-    for step in range(1, n_steps + 1):
-        for links in hops:
-            sources = parts.toDF("source", "part")
-            if broadcast:
-                handed = links.join(F.broadcast(sources), "source")
-            else:
-                handed = lookup(links, sources, ["source"], "inner")
-            parts = handed.groupBy("node").agg(next_part.alias("part"))
-        if step % _STEPS_PER_SAVE == 0 or step == n_steps:
-            parts = materialize(parts)
-            release(saved)
-            saved = parts
-    return parts
 
 
-def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The ``score`` after ``n_steps`` steps of each product that was bought with another."""
-    baskets = Baskets.of(fact, tile_size)
-    sizes = baskets.members.groupBy("order_id").count()
-    orders = _numbered(sizes.where("count > 1"), "order_id", 0)
-    lines = baskets.members.join(orders.withColumnRenamed("number", "hub"), "order_id")
-    degrees = F.sum(F.col("count") - 1).alias("strength"), F.count("*").alias("n_orders")
-    products = _numbered(lines.groupBy("product_id").agg(*degrees), "product_id", 1)
-    n_products = products.count()
-    start = products.withColumn("part", 1 / F.col("strength") / max(n_products, 1))
+def _hops(edges: DataFrame, spokes: DataFrame, strengths: DataFrame) -> list[DataFrame]:
+    """The links from scores to the parts of products and hubs, and from those back to products."""
+    own_parts = strengths.selectExpr("node AS source", "node", "1 / strength AS weight")
+    into_hubs = spokes.join(strengths, "node").selectExpr("node", "hub", "1 / strength")
+    from_hubs = spokes.selectExpr("hub", "node", "1")
+    taken_off = strengths.where("n_hubs > 0").selectExpr("node", "node", "-n_hubs")
+    return [own_parts.union(into_hubs), edges.union(from_hubs).union(taken_off)]
+
 
-    hops, broadcast = _hops(lines, start), n_products + orders.count() <= BROADCAST_NODES
+def _iterate(hops: list[DataFrame], products: DataFrame, n_hubs: int, n_steps: int) -> DataFrame:
+    """Each product's ``score`` after ``n_steps`` steps."""
+    n_products = products.count()
+    even_share, broadcast = 1 / max(n_products, 1), n_products + n_hubs <= BROADCAST_NODES
+    n_tasks = tasks_for(products.sparkSession, hops[-1].count(), _LINKS_PER_TASK)
+    scores = saved = products.select("node", F.lit(even_share).alias("score"))
+    handed_on = F.sum(F.col("weight") * F.col("score")).alias("score")
+    damped = (1 - DAMPING) * even_share + DAMPING * F.col("score")
     with ExitStack() as caches:
-        if broadcast:
-            by_node = [links.repartition(parallelism(fact.sparkSession), "node") for links in hops]
-            hops = [caches.enter_context(cached(links)) for links in by_node]
-            # Only a filled cache tells later plans how it is partitioned.
-            hops[0].union(hops[1]).count()
-        parts = _iterate(hops, start.selectExpr("number AS node", "part"), n_steps, broadcast)
-    release(orders)
+        placed = [links.repartition(n_tasks, "node" if broadcast else "source") for links in hops]
+        hops = [caches.enter_context(cached(links)) for links in placed]
+        # Only a filled cache tells later plans how it is partitioned.
+        hops[0].union(hops[1]).count()
+        for step in range(1, n_steps + 1):
+            for links in hops:
+                sources = scores.toDF("source", "score")
+                if broadcast:
+                    sources = F.broadcast(sources)
+                else:
+                    sources = sources.repartition(n_tasks, "source").hint("shuffle_hash")
+                scores = links.join(sources, "source").groupBy("node").agg(handed_on)
+            scores = scores.withColumn("score", damped)
+            if step % _STEPS_PER_SAVE == 0 or step == n_steps:
+                scores = materialize(scores)
+                release(saved)
+                saved = scores
+    return scores
+
+
+def page_ranks(fact: DataFrame, n_steps: int = N_STEPS, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The ``score`` after ``n_steps`` steps of each product that was bought with another."""
+    products = _numbered(fact, "product_id", 1)
+    lines = fact.join(products, "product_id").selectExpr("order_id", "node AS product_id")
+    baskets = Baskets.of(lines, tile_size)
+    pairs, hubs = baskets.narrow_pairs(), _numbered(baskets.wide, "order_id", 0)
+    spokes = materialize(
+        baskets.wide.join(hubs, "order_id").selectExpr("node AS hub", "product_id AS node")
+    )
+    strengths = _strengths(_edges(pairs), spokes)
+    scores = _iterate(_hops(_edges(pairs), spokes, strengths), strengths, hubs.count(), n_steps)
+    release(hubs, spokes)
     return (
-        products.join(parts, F.col("number") == F.col("node"))
-        .join(baskets.neighbour_counts(), "product_id")
-        .select("product_id", "n_neighbours", (F.col("part") * F.col("strength")).alias("score"))
+        products.join(scores, "node")
+        .join(baskets.neighbour_counts(pairs).withColumnRenamed("product_id", "node"), "node")
+        .select("product_id", "n_neighbours", "score")
     )

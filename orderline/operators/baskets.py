@@ -73,7 +73,8 @@ class Baskets:
         Such a pair turns up in a narrow order, or else both its products are in ``needed`` wide
         ones. Only the kin groups of those products are paired.
         """
-        seen = self._with_wide_orders(self.narrow.join(products, "product_id", "left_semi"), needed)
+        narrow = self.narrow.join(products, "product_id", "left_semi")
+        seen = self._with_wide_orders(self._pairs_in(narrow, needed))
         regulars = self.kin.where(F.col("n_wide") >= needed)
         only_wide = (
             self._kin_pairs(regulars)
@@ -91,12 +92,20 @@ class Baskets:
             .agg(F.max("n_both").alias("n_both"))
         )
 
-    def neighbour_counts(self) -> DataFrame:
-        """Each ``product_id`` that shares an order with any other, and its ``n_neighbours``."""
+    def narrow_pairs(self) -> DataFrame:
+        """A stored table of the pairs ``product_a`` < ``product_b`` in ``n_narrow`` orders."""
+        return self._pairs_in(self.narrow, 1)
+
+    def neighbour_counts(self, narrow_pairs: DataFrame | None = None) -> DataFrame:
+        """Each ``product_id`` that shares an order with any other, and its ``n_neighbours``.
+
+        A caller that has the :meth:`narrow_pairs` already can spare their being counted again.
+        """
+        pairs = self.narrow_pairs() if narrow_pairs is None else narrow_pairs
         sizes = self.kin.groupBy(F.col("kin").alias("other")).count()
         reach = self._kin_pairs(self.kin).join(sizes, "other").groupBy("one").sum("count")
         in_wide = self.kin.join(reach.toDF("kin", "n"), "kin").selectExpr("product_id", "n - 1 n")
-        only_narrow = self._with_wide_orders(self.narrow, 1).where("n_shared = 0")
+        only_narrow = self._with_wide_orders(pairs).where("n_shared = 0")
         return (
             in_wide.union(only_narrow.select(F.explode(F.array(*_PAIR)), F.lit(1)))
             .groupBy("product_id")
@@ -133,11 +142,11 @@ class Baskets:
         products = F.array_append("prefix", F.col("product_id")).alias("products")
         return reduce(DataFrame.unionByName, passes).select(products, "n_orders")
 
-    def _with_wide_orders(self, narrow: DataFrame, needed: int) -> DataFrame:
-        """The pairs in narrow orders that might reach ``needed``: ``n_narrow`` and ``n_shared``."""
+    def _pairs_in(self, narrow: DataFrame, needed: int) -> DataFrame:
+        """The pairs in narrow orders that might reach ``needed``, with their ``n_narrow``."""
         lists = narrow.groupBy("order_id").agg(_sorted_products())
         fewer = F.least(F.zeroifnull("wide_a"), F.zeroifnull("wide_b"))
-        pairs = materialize(
+        return materialize(
             _pairs_within(lists)
             .groupBy(F.col("one").alias("product_a"), F.col("other").alias("product_b"))
             .agg(F.count("*").alias("n_narrow"))
@@ -145,11 +154,14 @@ class Baskets:
             .join(self.kin.selectExpr("product_id product_b", "n_wide wide_b"), "product_b", "left")
             .where(F.col("n_narrow") + fewer >= needed)
         )
+
+    def _with_wide_orders(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs from narrow orders the ``n_shared`` wide orders that hold them too."""
         rarer_first = F.expr(
             "if(wide_a <= wide_b, array(product_a, product_b), array(product_b, product_a))"
         )
         shared = (
-            pairs.where(fewer > 0)
+            pairs.where("wide_a > 0 and wide_b > 0")
             .withColumn("product_id", rarer_first[0])
             .join(self.wide, "product_id")
             .withColumn("product_id", rarer_first[1])

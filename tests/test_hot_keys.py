@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from orderline.analytics import centrality
 from orderline.analytics.centrality import DAMPING, page_ranks
 from orderline.analytics.products import bought_together, frequent_sets
 from orderline.operators.baskets import Baskets
@@ -144,3 +145,19 @@ def test_page_rank_counts_wide_orders_in_full(order_lines, orders, monkeypatch,
         scores = {node: (1 - DAMPING) / len(weights) + DAMPING * received[node] for node in weights}
     expected = [(node, len(weights[node]), scores[node]) for node in weights]
     assert_same_rows(page_ranks(order_lines, n_steps=3, tile_size=TILE_SIZE).collect(), expected)
+
+
+@pytest.mark.parametrize("broadcast_nodes", [0, 100])
+def test_page_rank_steps_cost_no_more_when_orders_repeat(spark, monkeypatch, broadcast_nodes):
+    n_links, iterate = [], centrality._iterate
+
+    def counting_iterate(hops, *arguments):
+        n_links.extend(links.count() for links in hops)
+        return iterate(hops, *arguments)
+
+    monkeypatch.setattr(centrality, "_iterate", counting_iterate)
+    monkeypatch.setattr(centrality, "BROADCAST_NODES", broadcast_nodes)
+    products = "explode(array('a', 'b', 'c')) AS product_id"
+    ranks = page_ranks(spark.range(500).selectExpr("string(id) AS order_id", products), n_steps=2)
+    assert_same_rows(ranks.collect(), [(name, 2, 1 / 3) for name in "abc"])
+    assert n_links == [3, 6]
