@@ -10,6 +10,8 @@ from orderline.operators.joins import join_days
 from orderline.operators.staging import is_data_file
 from orderline.schedule import FIRST_DAY, Day, within
 from orderline.schemas import FACT, FACT_COLUMNS, TEXT
+from orderline.session import small_tasks
+from orderline.workspace import materialize
 
 USUAL_WEEKS = 7
 
@@ -119,8 +121,11 @@ def load_counts(fact: DataFrame) -> DataFrame:
     Loading a day k times multiplies the occurrences of all its rows by k, while a line that is
     rightly repeated changes only its own. So k is their greatest common divisor. Only the
     different numbers of occurrences are gathered, of which n rows have fewer than sqrt(2n).
+
+    Nearly all rows differ, so a task holds all that it reads. The counts are therefore computed
+    at once, in tasks of bounded size, and returned as a stored table.
     """
-    return (
+    counts = (
         row_occurrences(fact.where(F.col("dt").isNotNull()))
         .groupBy("dt")
         .agg(
@@ -130,6 +135,8 @@ def load_counts(fact: DataFrame) -> DataFrame:
         )
         .withColumn("surplus_rows", F.expr("n_rows - n_rows div load_count"))
     )
+    with small_tasks(fact.sparkSession, fact.count()):
+        return materialize(counts)
 
 
 def days_maybe_reloaded(fact: DataFrame) -> DataFrame:
