@@ -1,14 +1,14 @@
 """Tables derived for dashboards: the published reports, the daily summary and the products."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderline.analytics import dimensions, sales
 from orderline.functions import amounts
-from orderline.functions.dates import month_label
+from orderline.functions.dates import month_label, month_start
 from orderline.schemas import BOOLEAN, DATE, DOUBLE, FACT, INT, LONG, TEXT, struct_of
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import PartitionedTable, partitions_of
@@ -59,33 +59,55 @@ def publish_reports(lake: Lake) -> DataFrame:
     return _publish(lake, lambda _: fact)
 
 
-def _subtotals(lines: DataFrame, month: Column) -> DataFrame:
-    """Each month's unrounded sales by day, by state and by customer, in one pass."""
-    by_month = lines.select(month, "sales", *[F.col(name).cast("string") for name in _GROUPED_BY])
+def _lot(day: str) -> Column:
+    """The name under which the subtotals of a month's daily or uploaded rows are filed."""
+    month = F.coalesce(month_label(day), F.lit("undated"))
+    return F.concat_ws("-", month, F.when(F.col("is_upload"), "uploads")).alias("ym")
+
+
+def _subtotals(lines: DataFrame) -> DataFrame:
+    """Each lot's unrounded sales by day, by state and by customer, in one pass.
+
+    Dates become text only once they are grouped, since that costs more than adding up a line.
+    """
+    lot = ["month", "is_upload"]
+    grouped_by = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in _GROUPED_BY])
+    label = F.coalesce(*[F.col(name).cast("string") for name in _GROUPED_BY])
     return (
-        by_month.unpivot(["ym", "sales"], _GROUPED_BY, "grouped_by", "label")
-        .groupBy("ym", "grouped_by", "label")
-        .agg(amounts.subtotal("sales").alias("sales"))
+        lines.withColumn("month", month_start("dt"))
+        .groupingSets([[*lot, name] for name in _GROUPED_BY], *lot, *_GROUPED_BY)
+        .agg(grouped_by.alias("grouped_by"), amounts.subtotal("sales").alias("sales"))
+        .select(_lot("month"), "grouped_by", label.alias("label"), "sales")
     )
 
 
+def _lines_of(lake: Lake, lots: Sequence[Row]) -> DataFrame:
+    """The fact rows of some lots, and whether each ``is_upload``."""
+    parts = []
+    for is_upload, read in ((False, lake.fact.daily.read), (True, lake.fact.uploaded)):
+        days = [day for lot in lots if lot.is_upload == is_upload for day in lot.days]
+        parts.append(read(days).select("sales", *_GROUPED_BY, F.lit(is_upload).alias("is_upload")))
+    return reduce(DataFrame.union, parts)
+
+
 def refresh_reports(lake: Lake) -> DataFrame:
     """Like :func:`publish_reports`, but reading only the months whose files have changed.
 
     Each month's subtotals are stored with a hash of the file names that they came from. So this
-    notices the changes of every job, and needs no word from any.
+    notices the changes of every job, and needs no word from any. A month's uploaded rows are a lot
+    of their own, so a batch of uploads reads none of the daily rows again.
     """
     table = lake.table("report_subtotals", SUBTOTAL, "ym")
     table.recover()
-    month = F.coalesce(month_label("dt"), F.lit("undated")).alias("ym")
+    files = lake.fact.files().withColumn("is_upload", F.col("origin") != "daily")
     version = F.bit_xor(F.xxhash64("path")).cast("string").alias("label")
     days = F.flatten(F.collect_set(F.array(F.col("dt").cast("string")))).alias("days")
-    current = lake.fact.files().groupBy(month).agg(version, days)
+    current = files.groupBy(_lot("dt"), "is_upload").agg(version, days)
     known = table.read().where(F.col("grouped_by") == _FILES)
     stale = materialize(current.join(known, ["ym", "label"], "left_anti"))
-    lines = lake.fact.read([day for row in stale.collect() for day in row.days])
-    versions = stale.drop("days").withColumn("grouped_by", F.lit(_FILES))
-    table.replace(_subtotals(lines, month).unionByName(versions, allowMissingColumns=True))
+    lines = _lines_of(lake, stale.collect())
+    versions = stale.select("ym", "label").withColumn("grouped_by", F.lit(_FILES))
+    table.replace(_subtotals(lines).unionByName(versions, allowMissingColumns=True))
     subtotals = table.read(partitions_of(current, "ym"))
 
     def sales_of(column: str) -> DataFrame:

@@ -132,3 +132,23 @@ def test_each_report_is_published_in_its_own_folder(spark, lake):
     marts.publish_reports(lake)
     folders = data_files(lake.path("reports"))
     assert set(folders) == {"daily", "monthly", "top_states", "top_customers"}
+
+
+def test_reports_take_in_uploads_without_reading_the_daily_rows_again(spark, lake):
+    lake.fact.daily.create(fact(spark, [line(4, state="Ohio", customer_id="C"), line(None)]))
+    marts.refresh_reports(lake)
+    for file in Path(lake.fact.daily.path).rglob("part-*"):
+        file.write_bytes(b"unreadable")  # Damage that is made up for the test.
+    uploaded = fact(spark, [line(4, state="Ohio", sales=2.5), line(5, customer_id="C", sales=4.0)])
+    lake.fact.lane(3).append(uploaded.selectExpr("*", "'shop' AS folder"))
+    assert sorted(marts.refresh_reports(lake).collect()) == [
+        ("daily", 1, "2015-01-04", 3.5),
+        ("daily", 2, "2015-01-05", 4.0),
+        ("daily", 3, None, 1.0),
+        ("monthly", 1, "2015-01", 7.5),
+        ("monthly", 2, None, 1.0),
+        ("top_customers", 1, "C", 5.0),
+        ("top_customers", 2, None, 3.5),
+        ("top_states", 1, None, 5.0),
+        ("top_states", 2, "Ohio", 3.5),
+    ]
