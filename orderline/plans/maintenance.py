@@ -11,6 +11,7 @@ from orderline.operators.joins import join_days
 from orderline.operators.repairs import Repair
 from orderline.operators.rows import number_copies
 from orderline.quality.fact import days_maybe_reloaded, load_counts, row_occurrences
+from orderline.session import small_tasks
 from orderline.sources.fact_table import FactTable
 from orderline.sources.lake import Lake
 from orderline.sources.partitioned import (
@@ -30,14 +31,15 @@ def repair_double_loads(lake: Lake) -> DataFrame:
     fact = lake.fact.daily
     fact.recover()
     suspects = fact.read(partitions_of(days_maybe_reloaded(fact.read())))
-    repeated = materialize(load_counts(suspects).where(F.col("load_count") > 1))
+    repeated = load_counts(suspects).where(F.col("load_count") > 1)
     kept = dict(repeated.selectExpr("string(dt)", "n_rows - surplus_rows").collect())
 
     def single_load(stored: DataFrame) -> DataFrame:
         rows = join_days(row_occurrences(stored), repeated.select("dt", "load_count"))
         return number_copies(rows, F.expr("occurrences div load_count"), "copy")
 
-    fact.rewrite(list(kept), single_load, expected_sizes=kept)
+    with small_tasks(lake.spark, sum(kept.values())):
+        fact.rewrite(list(kept), single_load, expected_sizes=kept)
     removed = repeated.select("dt", "load_count", F.col("surplus_rows").alias("rows_removed"))
     removed.write.mode("append").parquet(lake.path("load_repairs"))
     return removed

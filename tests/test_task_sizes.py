@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderline import session
+from orderline.plans import queries
 from orderline.quality.fact import load_counts
 from orderline.session import scoped_settings
+from orderline.sources import partitioned
 from tests.builders import fact, line
 
 N_FILES = 6
@@ -28,3 +30,22 @@ def test_loads_are_counted_in_tasks_of_bounded_size(spark, lines):
     before = spark.conf.getAll
     assert load_counts(lines).first().n_distinct == N_FILES
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.double_load_repair,
+    ],
+)
+def test_days_are_written_from_tasks_of_bounded_size(spark, lines, empty_dir, monkeypatch, job):
+    n_tasks, rebalanced = [], partitioned.rebalanced
+
+    def counting_rebalanced(rows, column):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return rebalanced(rows, column)
+
+    monkeypatch.setattr(partitioned, "rebalanced", counting_rebalanced)
+    monkeypatch.setattr(queries, "read_fact", lambda *_: lines)
+    job(spark, empty_dir)
+    assert n_tasks[0] == N_FILES
