@@ -36,6 +36,7 @@ def test_loads_are_counted_in_tasks_of_bounded_size(spark, lines):
     "job",
     [
         queries.double_load_repair,
+        queries.load_append,
     ],
 )
 def test_days_are_written_from_tasks_of_bounded_size(spark, lines, empty_dir, monkeypatch, job):
