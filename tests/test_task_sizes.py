@@ -38,6 +38,7 @@ def test_loads_are_counted_in_tasks_of_bounded_size(spark, lines):
         queries.double_load_repair,
         queries.load_append,
         queries.load_call_results,
+        queries.load_replace,
     ],
 )
 def test_days_are_written_from_tasks_of_bounded_size(spark, lines, empty_dir, monkeypatch, job):
