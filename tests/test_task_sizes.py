@@ -39,6 +39,7 @@ def test_loads_are_counted_in_tasks_of_bounded_size(spark, lines):
         queries.load_append,
         queries.load_call_results,
         queries.load_replace,
+        queries.postal_code_repair,
     ],
 )
 def test_days_are_written_from_tasks_of_bounded_size(spark, lines, empty_dir, monkeypatch, job):
