@@ -17,7 +17,7 @@ from orderline.operators.staging import (
 )
 from orderline.schedule import Day, run_date
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import Partition, PartitionedTable, partitions_of
+from orderline.sources.partitioned import Partition, PartitionedTable, dealt_out, partitions_of
 from orderline.sources.tables import save_table
 from orderline.workspace import materialize
 
@@ -59,9 +59,12 @@ def replace_staged_days(fact: PartitionedTable, staged: DataFrame) -> list[str]:
 def append_for_calls(fact: PartitionedTable, staged: DataFrame, calls: DataFrame) -> None:
     """Replay loader calls as forced appends: each adds the version that it saw once more."""
     seen = versions_seen(calls, staged).where(F.col("staged_at").isNotNull())
-    times = materialize(seen.groupBy("dt", "staged_at").agg(F.count("*").alias("n_calls")))
-    lines = staged.where(is_data_file()).join(times, ["dt", "staged_at"])
-    fact.append(lines.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_calls"))))
+    counts = F.count("*").alias("n_calls"), F.sum("n_staged").alias("n_rows")
+    times = materialize(seen.groupBy("dt", "staged_at").agg(*counts))
+    lines = staged.where(is_data_file()).join(times.drop("n_rows"), ["dt", "staged_at"])
+    copies = lines.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_calls")))
+    # Copies that lie side by side compress so well that Spark might give them all to one task.
+    fact.append(dealt_out(copies, times.agg(F.sum("n_rows")).first()[0] or 0))
 
 
 def serve_calls(fact: PartitionedTable, staged: DataFrame, calls: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from orderline.schemas import LINE_COLUMNS, MASTER_COLUMNS, STAGED_LINES
 from orderline.sources.batches import batches_by_time
 from orderline.sources.csv_files import read_master, write_csv
 from orderline.sources.lake import Lake
+from orderline.sources.partitioned import in_small_splits
 from orderline.sources.tables import read_fact, read_table
 
 DEFAULT_RUN_DATE = datetime.date(2015, 1, 4)
@@ -35,7 +36,7 @@ def _master_csv(lake: Lake, data_dir: str) -> DataFrame:
 
 def _lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    lake.fact.daily.create(read_fact(spark, data_dir))
+    lake.fact.daily.create(in_small_splits(read_fact(spark, data_dir)))
     return lake
 
 
@@ -188,7 +189,7 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = Lake.scratch(spark).fact.daily
     for batch in batches_by_time(read_fact(spark, data_dir), "ship_date_key"):
-        table.append(batch)
+        table.append(in_small_splits(batch))
     before = maintenance.compact(table).select("dt", "files_before")
     after = (
         table.read()

@@ -13,6 +13,7 @@ from orderline.plans import marts
 from orderline.schemas import FACT_COLUMNS
 from orderline.sources.batches import batches_by_time
 from orderline.sources.lake import Lake
+from orderline.sources.partitioned import in_small_splits
 from orderline.sources.tables import read_fact, read_table
 from orderline.streaming import lines, notices, sales, uploads
 from orderline.streaming.runner import replay
@@ -48,7 +49,7 @@ def stream_load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_notices_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four sales reports after notices have led every announced upload into the fact table."""
     lake, store = Lake.scratch(spark), read_table(spark, data_dir, "raw_drops")
-    lake.fact.daily.create(read_fact(spark, data_dir))
+    lake.fact.daily.create(in_small_splits(read_fact(spark, data_dir)))
     marts.refresh_reports(lake)
 
     def follow_notices(lake: Lake, arriving: DataFrame) -> list[StreamingQuery]:

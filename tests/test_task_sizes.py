@@ -1,5 +1,7 @@
 """Steps that hold whole rows in memory take more tasks, not larger ones, for a larger table."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from orderline.plans import queries
 from orderline.quality.fact import load_counts
 from orderline.session import scoped_settings
 from orderline.sources import partitioned
-from tests.builders import fact, line
+from tests.builders import fact, line, minute, write_tables
 
 N_FILES = 6
+N_LINES = 6000
+TASK_ROWS = 1500
 
 
 @pytest.fixture
@@ -53,3 +57,56 @@ def test_days_are_written_from_tasks_of_bounded_size(spark, lines, empty_dir, mo
     monkeypatch.setattr(queries, "read_fact", lambda *_: lines)
     job(spark, empty_dir)
     assert n_tasks[0] == N_FILES
+
+
+@pytest.fixture
+def largest_tasks(spark, monkeypatch):
+    """For each write by day, the most rows in a task that feeds it, with the limits scaled down."""
+    sizes, rebalanced = [], partitioned.rebalanced
+
+    def measuring_rebalanced(rows, column):
+        tasks = rows.select(F.spark_partition_id()).toArrow()[0].to_pylist()
+        sizes.append(max(Counter(tasks).values(), default=0))
+        return rebalanced(rows, column)
+
+    monkeypatch.setattr(partitioned, "rebalanced", measuring_rebalanced)
+    monkeypatch.setattr(partitioned, "LARGE_SPLIT_ROWS", TASK_ROWS, raising=False)
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        yield sizes
+
+
+def orders(n_lines=N_LINES, **values):
+    return [line(4, order_id=f"O-{number}", **values) for number in range(n_lines)]
+
+
+def staged_orders(n_lines=N_LINES):
+    return orders(n_lines, file_name="a.parquet", staged_at=minute(0), city="staged")
+
+
+def calls(n_calls):
+    return [{"call_id": n, "run_ds": "2015-01-04", "called_at": minute(1)} for n in range(n_calls)]
+
+
+def copies_of(rows):
+    return Counter((row["order_id"], row["city"]) for row in rows)
+
+
+@pytest.mark.parametrize(("n_lines", "n_shuffles"), [(TASK_ROWS, 1), (TASK_ROWS + 1, 2)])
+def test_only_a_large_split_costs_a_second_shuffle(spark, monkeypatch, capsys, n_lines, n_shuffles):
+    monkeypatch.setattr(partitioned, "LARGE_SPLIT_ROWS", TASK_ROWS)
+    rows = spark.range(0, 2 * n_lines, 1, 2).select(F.expr("date_from_unix_date(int(id)) AS dt"))
+    partitioned.rebalanced(partitioned.in_small_splits(rows)).explain()
+    assert capsys.readouterr().out.count("Exchange") == n_shuffles
+
+
+@pytest.mark.parametrize(
+    ("n_stored", "n_staged", "n_calls"), [(N_LINES, 1, 1), (1, N_LINES, 1), (1, 100, 60)]
+)
+def test_large_row_groups_and_many_calls_are_appended_from_small_tasks(
+    spark, tmp_path, largest_tasks, n_stored, n_staged, n_calls
+):
+    stored, staged = orders(n_stored, city="stored"), staged_orders(n_staged)
+    tables = {"fact_order_line": stored, "staged_lines": staged, "load_calls": calls(n_calls)}
+    loaded = queries.load_append(spark, write_tables(tmp_path, tables))
+    assert copies_of(loaded.collect()) == copies_of(stored + staged * n_calls)
+    assert max(largest_tasks) <= TASK_ROWS
