@@ -14,7 +14,7 @@ from orderline.operators.joins import join_days, lookup
 from orderline.operators.staging import is_data_file, version_rows
 from orderline.schemas import DATE, FACT, FACT_COLUMNS, INT, LONG, TEXT, TIMESTAMP, struct_of
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import PartitionedTable, partitions_of
+from orderline.sources.partitioned import PartitionedTable, in_small_splits, partitions_of
 from orderline.workspace import materialize
 
 LOAD = struct_of(dt=DATE, staged_at=TIMESTAMP, n_rows=LONG, state=TEXT, year_no=INT)
@@ -45,7 +45,7 @@ def _finish_started(lake: Lake, staged: DataFrame) -> list[str]:
     if started.isEmpty():
         return []
     newest = started.groupBy("dt").agg(F.max("staged_at").alias("staged_at"))
-    days = lake.fact.daily.replace(version_rows(staged, newest))
+    days = lake.fact.daily.replace(in_small_splits(version_rows(staged, newest)))
     _mark(lake, started, "done")
     return days
 
@@ -72,7 +72,7 @@ def load_with_history(lake: Lake, staged: DataFrame) -> list[str]:
     from_fact = join_days(lake.fact.daily.read(partitions_of(firsts)), firsts)
     from_stage = lines.join(loads.where("next_at is not null"), _KEY)
     replaced = from_stage.select(*FACT_COLUMNS, _load_name("next_at")).unionByName(from_fact)
-    replaced_lines(lake).replace(replaced)
+    replaced_lines(lake).replace(in_small_splits(replaced))
     _mark(lake, loads, "started")
     return sorted({*resumed, *_finish_started(lake, staged)})
 

@@ -17,7 +17,13 @@ from orderline.operators.staging import (
 )
 from orderline.schedule import Day, run_date
 from orderline.sources.lake import Lake
-from orderline.sources.partitioned import Partition, PartitionedTable, dealt_out, partitions_of
+from orderline.sources.partitioned import (
+    Partition,
+    PartitionedTable,
+    dealt_out,
+    in_small_splits,
+    partitions_of,
+)
 from orderline.sources.tables import save_table
 from orderline.workspace import materialize
 
@@ -89,7 +95,7 @@ def serve_calls(fact: PartitionedTable, staged: DataFrame, calls: DataFrame) ->
         )
     )
     last_seen = seen.groupBy("dt").agg(F.max("staged_at").alias("staged_at"))
-    fact.replace(version_rows(staged, last_seen))
+    fact.replace(in_small_splits(version_rows(staged, last_seen)))
     return answers
 
 

@@ -110,3 +110,18 @@ def test_large_row_groups_and_many_calls_are_appended_from_small_tasks(
     loaded = queries.load_append(spark, write_tables(tmp_path, tables))
     assert copies_of(loaded.collect()) == copies_of(stored + staged * n_calls)
     assert max(largest_tasks) <= TASK_ROWS
+
+
+def test_calls_load_a_large_row_group_from_small_tasks(spark, tmp_path, largest_tasks):
+    tables = {"staged_lines": staged_orders(), "load_calls": calls(2)}
+    answers = queries.load_call_results(spark, write_tables(tmp_path, tables)).collect()
+    assert [(row.rows_loaded, row.rows_in_day) for row in answers] == [(N_LINES, N_LINES)] * 2
+    assert 0 < max(largest_tasks) <= TASK_ROWS
+
+
+def test_loads_that_can_be_undone_are_written_from_small_tasks(spark, tmp_path, largest_tasks):
+    newer = orders(file_name="b.parquet", staged_at=minute(1), sales=2.0)
+    tables = {"staged_lines": staged_orders() + newer}
+    day = queries.load_rollback(spark, write_tables(tmp_path, tables)).first()
+    assert (day.rows_after, day.sales_after) == (N_LINES, 2 * N_LINES)
+    assert max(largest_tasks) <= TASK_ROWS
