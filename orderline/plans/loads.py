@@ -59,7 +59,7 @@ def load_days(lake: Lake, days: Sequence[Day], *, append: bool = False) -> list[
 
 def replace_staged_days(fact: PartitionedTable, staged: DataFrame) -> list[str]:
     """Replace each staged day with its newest version, and return these days."""
-    return fact.replace(current_versions(staged))
+    return fact.replace(in_small_splits(current_versions(staged)))
 
 
 def append_for_calls(fact: PartitionedTable, staged: DataFrame, calls: DataFrame) -> None:

@@ -125,7 +125,7 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after every staged day has replaced the loaded one."""
     lake = _lake_with_fact(spark, data_dir)
     stage = lake.table("stage", STAGED_LINES)
-    stage.create(read_table(spark, data_dir, "staged_lines"))
+    stage.create(in_small_splits(read_table(spark, data_dir, "staged_lines")))
     loads.replace_staged_days(lake.fact.daily, stage.read())
     return lake.fact.read()
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderline import session
-from orderline.plans import queries
+from orderline.plans import loads, queries
 from orderline.quality.fact import load_counts
 from orderline.session import scoped_settings
 from orderline.sources import partitioned
+from orderline.sources.tables import read_table
 from tests.builders import fact, line, minute, write_tables
 
 N_FILES = 6
@@ -125,3 +126,12 @@ def test_loads_that_can_be_undone_are_written_from_small_tasks(spark, tmp_path,
     day = queries.load_rollback(spark, write_tables(tmp_path, tables)).first()
     assert (day.rows_after, day.sales_after) == (N_LINES, 2 * N_LINES)
     assert max(largest_tasks) <= TASK_ROWS
+
+
+def test_a_large_row_group_replaces_its_days_from_small_tasks(spark, lake, tmp_path, largest_tasks):
+    tables = {"fact_order_line": orders(city="stored"), "staged_lines": staged_orders()}
+    data_dir = write_tables(tmp_path, tables)
+    loads.replace_staged_days(lake.fact.daily, read_table(spark, data_dir, "staged_lines"))
+    for loaded in (lake.fact.read(), queries.load_replace(spark, data_dir)):
+        assert copies_of(loaded.collect()) == copies_of(staged_orders())
+    assert max(largest_tasks) <= TASK_ROWS
