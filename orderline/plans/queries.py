@@ -209,7 +209,8 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each postal code when the fact table is written with repaired codes."""
     lines = read_fact(spark, data_dir)
-    Lake.scratch(spark).fact.daily.create(lines.withColumns(repairs.postal_codes()))
+    repaired = in_small_splits(lines).withColumns(repairs.postal_codes())
+    Lake.scratch(spark).fact.daily.create(repaired)
     return repairs.postal_code_report(lines)
 
 

@@ -135,3 +135,18 @@ def test_a_large_row_group_replaces_its_days_from_small_tasks(spark, lake, tmp_p
     for loaded in (lake.fact.read(), queries.load_replace(spark, data_dir)):
         assert copies_of(loaded.collect()) == copies_of(staged_orders())
     assert max(largest_tasks) <= TASK_ROWS
+
+
+def test_a_large_row_group_is_repaired_in_small_tasks(spark, tmp_path, largest_tasks):
+    data_dir = write_tables(tmp_path, {"fact_order_line": orders(postal_code="1234.0")})
+    report = queries.postal_code_repair(spark, data_dir).collect()
+    assert report == [("1234.0", "01234", "repaired", N_LINES)]
+    assert 0 < max(largest_tasks) <= TASK_ROWS
+
+
+def test_rows_that_one_task_has_changed_are_published_from_small_tasks(spark, lake, largest_tasks):
+    lake.fact.daily.create(fact(spark, [line(4)]))
+    changed = orders(city="changed")
+    lake.fact.daily.rewrite(["2015-01-04"], lambda _: fact(spark, changed).coalesce(1))
+    assert copies_of(lake.fact.read().collect()) == copies_of(changed)
+    assert max(largest_tasks) <= TASK_ROWS
